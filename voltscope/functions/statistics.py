@@ -26,8 +26,6 @@ def sample_std(value: Sql) -> Sql:
 
 def pearson(x: Sql, y: Sql) -> Sql:
     """Correlation of two values that are null in the same rows; null if either is constant."""
-    if x == y:
-        return only_if(varies(x), "1D")
     ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
     return only_if(f"{varies(x)} AND {varies(y)}", ratio)
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -29,6 +31,13 @@ VECTOR, LABEL, WEIGHT = "_features", "_label", "_weight"
 CELLS_PER_TASK = 100_000
 
 
+class Variances(NamedTuple):
+    """The label's variance within cells, which no model can remove, and between their means."""
+
+    within: float
+    between: float
+
+
 @dataclass(frozen=True)
 class Cells:
     """Feature vectors with their rows' count, mean label and label variance."""
@@ -40,9 +49,16 @@ class Cells:
         """The cells that meet a condition on the extra columns given to ``collapse``."""
         return Cells(self.frame.where(condition), self.feature_stages)
 
-    def noise(self) -> float | None:
-        """The mean squared error within cells, which no model can remove; ``None`` if empty."""
-        return self.frame.selectExpr(f"sum({WEIGHT} * _variance) / sum({WEIGHT})").first()[0]
+    @cached_property
+    def variances(self) -> Variances | None:
+        """How the label of the underlying rows varies; ``None`` if there are no rows."""
+        within, square, mean = self.frame.selectExpr(
+            *(
+                f"sum({WEIGHT} * {value}) / sum({WEIGHT})"
+                for value in ("_variance", f"{LABEL} * {LABEL}", LABEL)
+            )
+        ).first()
+        return None if mean is None else Variances(within, max(0.0, square - mean * mean))
 
 
 def collapse(

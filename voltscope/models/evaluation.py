@@ -13,6 +13,7 @@ from voltscope.models.inputs import PREDICTION
 from voltscope.models.split import Split
 from voltscope.models.trees import TreeModel
 from voltscope.operators.frames import aggregate, aggregate_by_each, aggregate_to_rows
+from voltscope.operators.joins import once_per_value
 from voltscope.runtime import small_frame
 
 
@@ -28,6 +29,23 @@ def predict(model: Model, df: DataFrame, output: str = PREDICTION) -> DataFrame:
     return model.transform(df).selectExpr(*idents(df.columns), f"{PREDICTION} AS {ident(output)}")
 
 
+def predict_all(
+    models: Mapping[str, Model], df: DataFrame, inputs: Sequence[str] = ()
+) -> DataFrame:
+    """Add one column per model, named by its key.
+
+    If the models read only ``inputs``, and those have few combinations, name them: each
+    combination is then scored once, which for a forest is far cheaper than scoring every row.
+    """
+
+    def score(rows: DataFrame) -> DataFrame:
+        for output, model in models.items():
+            rows = predict(model, rows, output)
+        return rows
+
+    return once_per_value(df, inputs, score) if inputs else score(df)
+
+
 def rmse(predictions: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """The row count ``n`` and the ``rmse`` of ``prediction``, overall or per group."""
     measures = {"n": "count(*)", "rmse": root_mean_squared_error(PREDICTION, ident(label))}
@@ -51,16 +69,16 @@ def errors_by_segment(predictions: DataFrame, label: str, dimensions: Sequence[s
     return segments.select("dimension", "item", *measures)
 
 
-def compare_models(models: Mapping[str, Model], split: Split, label: str) -> DataFrame:
+def compare_models(
+    models: Mapping[str, Model], split: Split, label: str, inputs: Sequence[str] = ()
+) -> DataFrame:
     """Each model's test ``rmse``, beside the ``baseline_rmse`` of predicting the training mean.
 
-    All models are scored in one pass over the same rows.
+    All models are scored in one pass over the same rows. For ``inputs``, see ``predict_all``.
     """
     training_mean = split.train.selectExpr(f"avg({ident(label)})").scalar()
-    scored = split.test
     outputs = {name: f"_prediction_{place}" for place, name in enumerate(models)}
-    for name, model in models.items():
-        scored = predict(model, scored, outputs[name])
+    scored = predict_all({outputs[name]: models[name] for name in models}, split.test, inputs)
     n_train, n_test = split.sizes
     rows = [
         {

@@ -26,6 +26,9 @@ DEFAULT_SEED = 42
 # Up to this many training rows, a forest resamples single rows; see ``fit_random_forest``.
 ROW_BOOTSTRAP_LIMIT = 250_000
 BLOCKS_PER_CELL = 64
+# A gain below this share of the label's variance is floating-point noise. Deep boosted trees
+# would go on splitting on it, at the cost of a Spark job per level.
+NEGLIGIBLE_GAIN = 1e-12
 
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT}
 
@@ -113,6 +116,8 @@ def fit_gbt(
 def boost(cells: Cells, n_rounds: int, max_depth: int = 5, seed: int = DEFAULT_SEED) -> TreeModel:
     """``fit_gbt`` on cells, which several fits can share."""
     booster = GBTRegressor(maxIter=n_rounds, maxDepth=max_depth, seed=seed, **_COLUMNS)
+    if cells.variances:
+        booster.setMinInfoGain(NEGLIGIBLE_GAIN * cells.variances.between)
     return _grow(booster, cells)
 
 
@@ -121,9 +126,9 @@ def rmse_by_round(model: TreeModel, cells: Cells) -> dict[int, float]:
 
     It is empty if there are no cells or no trees.
     """
-    noise = cells.noise()
-    if model.ensemble is None or noise is None:
+    if model.ensemble is None or cells.variances is None:
         return {}
+    noise = cells.variances.within
     misfits = model.ensemble.evaluateEachIteration(cells.frame, "squared")
     return {n_trees: math.sqrt(misfit + noise) for n_trees, misfit in enumerate(misfits, start=1)}
 
@@ -144,7 +149,7 @@ def boosting_curve(
 
 
 def _grow(estimator: Estimator, cells: Cells) -> TreeModel:
-    if cells.frame.isEmpty():
+    if cells.variances is None:
         trees = SQLTransformer(statement=f"SELECT *, double(NULL) AS {PREDICTION} FROM __THIS__")
     else:
         trees = estimator.fit(cells.frame)

@@ -13,9 +13,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from voltscope.functions.missing import finite_or_null
-from voltscope.functions.sql import Sql, aliased, all_of, ident, literal, only_if
-from voltscope.functions.statistics import pearson
-from voltscope.operators.frames import aggregate_to_rows
+from voltscope.functions.sql import Sql, aliased, all_of, array, ident, literal, only_if, record
+from voltscope.operators.frames import aggregate, derive
 
 
 @dataclass(frozen=True)
@@ -37,24 +36,66 @@ def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def corr_sections(df: DataFrame, sections: Mapping[str, Section]) -> DataFrame:
-    """Several matrices at once, told apart by the ``section`` column."""
-    used = {name for section in sections.values() for name in (*section.columns, *section.requires)}
-    known = df.selectExpr(*aliased({name: finite_or_null(ident(name)) for name in sorted(used)}))
-    rows = [
-        {"section": literal(name), **_pair(a, b, section.requires)}
-        for name, section in sections.items()
+    """Several matrices at once, told apart by the ``section`` column.
+
+    Rows are grouped by which of their values are known, and one covariance matrix is taken per
+    such pattern. Each pair then pools the patterns that it can use. A row thus costs the same
+    however many sections and row subsets there are.
+    """
+    names = sorted({name for part in sections.values() for name in (*part.columns, *part.requires)})
+    pairs = array(
+        record(
+            {
+                "section": literal(title),
+                "col_a": literal(a),
+                "col_b": literal(b),
+                "x": literal(names.index(min(a, b))),
+                "y": literal(names.index(max(a, b))),
+                "needs": array(literal(names.index(name)) for name in (a, b, *section.requires)),
+            }
+        )
+        for title, section in sections.items()
         for a, b in product(section.columns, repeat=2)
-    ]
-    return aggregate_to_rows(known, rows)
-
-
-def _pair(a: str, b: str, requires: Sequence[str]) -> dict[str, Sql]:
-    """Names are sorted, so (a, b) and (b, a) are one aggregate to Spark and exactly equal."""
-    usable = all_of(f"{ident(name)} IS NOT NULL" for name in sorted({a, b, *requires}))
-    x, y = (only_if(usable, ident(name)) for name in sorted((a, b)))
-    return {
-        "col_a": literal(a),
-        "col_b": literal(b),
-        "n": f"count_if({usable})",
-        "pearson_r": pearson(x, y),
+    )
+    parts = (
+        _moments_by_pattern(df, names)
+        .selectExpr("*", f"inline({pairs})")
+        .where("n = 0 OR forall(needs, place -> known[place])")
+    )
+    return _pooled_correlation(parts, ["section", "col_a", "col_b"])
+
+
+def _moments_by_pattern(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Arrays in the order of ``names``. An extra row with n = 0 stands in for an empty table."""
+    values = {f"value_{place}": finite_or_null(ident(name)) for place, name in enumerate(names)}
+    flags = {f"has_{value}": f"{value} IS NOT NULL" for value in values}
+    measures = {
+        "n": "count(*)",
+        "known": array(flags),
+        "mean": array(f"avg({value})" for value in values),
+        "low": array(f"min({value})" for value in values),
+        "high": array(f"max({value})" for value in values),
+        "covariance": array(
+            array(f"covar_pop({min(a, b)}, {max(a, b)})" for b in values) for a in values
+        ),
     }
+    patterns = aggregate(derive(df.selectExpr(*aliased(values)), flags), list(flags), measures)
+    return patterns.unionByName(df.sparkSession.sql("SELECT 0L AS n"), allowMissingColumns=True)
+
+
+def _pooled_correlation(parts: DataFrame, pair: Sequence[str]) -> DataFrame:
+    """Add up covariances within and between the patterns of each pair of places ``x``, ``y``."""
+    over_pair = f"OVER (PARTITION BY {', '.join(pair)})"
+    offsets = {
+        f"offset_{v}": f"mean[{v}] - try_divide(sum(n * mean[{v}]) {over_pair}, sum(n) {over_pair})"
+        for v in "xy"
+    }
+
+    def comoment(v: str, w: str) -> Sql:
+        return f"sum(n * (covariance[{v}][{w}] + offset_{v} * offset_{w}))"
+
+    scale = f"sqrt({comoment('x', 'x')}) * sqrt({comoment('y', 'y')})"
+    ratio = f"IF(col_a = col_b, 1D, try_divide({comoment('x', 'y')}, {scale}))"
+    both_vary = all_of(f"min(low[{v}]) < max(high[{v}])" for v in "xy")
+    measures = {"n": "sum(n)", "pearson_r": only_if(both_vary, ratio)}
+    return aggregate(derive(parts, offsets), pair, measures)

@@ -10,14 +10,17 @@ from collections.abc import Callable, Iterator
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from voltscope.functions.sql import ident, literal, only_if
+from voltscope.functions.sql import aliased, array, ident, literal, only_if
 from voltscope.functions.statistics import sample_std
 from voltscope.operators.frames import aggregate, derive
 from voltscope.operators.ordering import value_frequencies, with_positions
 from voltscope.operators.projection import measured_rows
+from voltscope.runtime import shuffle_partitions
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def mean_ci(
@@ -54,48 +57,52 @@ def mean_ci_bootstrap(
     separately, which spreads a large group over many tasks.
     """
     frequencies = value_frequencies(measured_rows(df, key, value), key, value)
-    chunks = aggregate(
-        derive(with_positions(frequencies), {"_chunk": f"_serial DIV {chunk_size}"}),
-        ["_key", "_slice", "_chunk"],
-        {
-            "group_seed": f"shiftrightunsigned(xxhash64({seed}, _key), 1)",
-            "start": "min(_below)",
-            "total": "max(_total)",
-            "entries": "sort_array(collect_list(struct(double(_value) AS value, _n AS n)))",
-        },
-    ).selectExpr("* EXCEPT (entries)", "entries.value AS values", "entries.n AS counts")
-    schema = chunks.selectExpr("_key", "values AS parts").schema
-    parts = chunks.mapInPandas(_chunk_resampler(resamples), schema).selectExpr(
-        "_key", "posexplode(parts) AS (resample, part)"
-    )
-    means = aggregate(parts, ["_key", "resample"], {"mean": "sum(part)"})
-    tails = f"array({literal((1 - level) / 2)}, {literal((1 + level) / 2)})"
+    means = _resampled_means(frequencies, resamples, seed, chunk_size)
+    tails = array(map(literal, [(1 - level) / 2, (1 + level) / 2]))
     intervals = aggregate(means, ["_key"], {"_ends": f"percentile(mean, {tails})"})
 
     measures = {
         "n": "sum(_n)",
-        "_mean": "sum(double(_value) * _n) / sum(_n)",
-        "_least": "double(min(_value))",
-        "_greatest": "double(max(_value))",
+        output: "sum(double(_value) * _n) / sum(_n)",
+        "_least": "min(_value)",
+        "_greatest": "max(_value)",
+    }
+    ends = {
+        name: only_if("n > 1", f"greatest(_least, least(_ends[{place}], _greatest))")
+        for place, name in enumerate(["ci_low", "ci_high"])
     }
-    low, high = (only_if("n > 1", f"greatest(_least, least(_ends[{i}], _greatest))") for i in (0, 1))
-    return (
-        aggregate(frequencies, ["_key"], measures)
-        .join(intervals, ["_key"])
-        .selectExpr(
-            f"_key AS {ident(key)}",
-            "n",
-            f"_mean AS {ident(output)}",
-            f"{low} AS ci_low",
-            f"{high} AS ci_high",
-        )
-    )
-
-
-def _chunk_resampler(resamples: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    groups = aggregate(frequencies, ["_key"], measures).join(intervals, ["_key"])
+    return groups.selectExpr(f"_key AS {ident(key)}", "n", ident(output), *aliased(ends))
+
+
+def _resampled_means(
+    frequencies: DataFrame, resamples: int, seed: int, chunk_size: int
+) -> DataFrame:
+    """``(_key, resample, mean)``, added up from the parts that each chunk contributes."""
+    chunk = ["_key", "_slice", "_chunk"]
+    entries = "sort_array(collect_list(struct(double(_value) AS value, _n AS n)))"
+    measures = {
+        "group_seed": f"shiftrightunsigned(xxhash64({seed}, _key), 1)",
+        "start": "min(_below)",
+        "total": "max(_total)",
+        "values": f"{entries}.value",
+        "counts": f"{entries}.n",
+    }
+    numbered = derive(with_positions(frequencies), {"_chunk": f"_serial DIV {chunk_size}"})
+    # Chunks are small in bytes but costly to resample, so Spark must not merge their tasks.
+    spread = numbered.repartition(shuffle_partitions(frequencies.sparkSession), *chunk)
+    chunks = aggregate(spread, chunk, measures).select("_key", *measures)
+
+    schema = chunks.selectExpr("_key", "CAST(NULL AS array<double>) AS parts").schema
+    parts = chunks.mapInArrow(_chunk_resampler(resamples), schema)
+    unfolded = parts.selectExpr("_key", "posexplode(parts) AS (resample, part)")
+    return aggregate(unfolded, ["_key", "resample"], {"mean": "sum(part)"})
+
+
+def _chunk_resampler(resamples: int) -> Callable[[Batches], Batches]:
     """Build the task that gives, for each chunk, its part of every resampled mean.
 
-    The functions are nested so that they travel with the task, and executors need only NumPy.
+    The functions are nested so that they travel with the task to executors without this package.
     """
 
     def draws_below(position: int, total: int, group_seed: int) -> np.ndarray:
@@ -116,19 +123,19 @@ def _chunk_resampler(resamples: int) -> Callable[[Iterator[pd.DataFrame]], Itera
                 start, below, inside = middle, below + left, inside - left
         return below + inside if position == stop else below
 
-    def part_of_means(chunk) -> np.ndarray:
-        n_rows = int(chunk.counts.sum())
-        before, through = (
-            draws_below(position, chunk.total, chunk.group_seed)
-            for position in (chunk.start, chunk.start + n_rows)
-        )
-        generator = np.random.default_rng([chunk.group_seed, 2, chunk.start])
-        hits = generator.multinomial(through - before, chunk.counts / n_rows)
-        return (hits * chunk.values).sum(axis=1) / chunk.total
-
-    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def part_of_means(
+        group_seed: int, start: int, total: int, values: list[float], counts: list[int]
+    ) -> np.ndarray:
+        stop = start + sum(counts)
+        draws = draws_below(stop, total, group_seed) - draws_below(start, total, group_seed)
+        generator = np.random.default_rng([group_seed, 2, start])
+        hits = generator.multinomial(draws, np.divide(counts, stop - start))
+        return (hits * values).sum(axis=1) / total
+
+    def resample(batches: Batches) -> Batches:
         for batch in batches:
-            parts = [part_of_means(chunk) for chunk in batch.itertuples()]
-            yield pd.DataFrame({"_key": batch["_key"], "parts": parts})
+            chunks = batch.drop_columns("_key").to_pylist()
+            parts = pa.array([part_of_means(**chunk) for chunk in chunks], pa.list_(pa.float64()))
+            yield pa.record_batch({"_key": batch["_key"], "parts": parts})
 
     return resample

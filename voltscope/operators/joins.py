@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
-from voltscope.functions.sql import Sql, ident
+from voltscope.functions.sql import Sql, ident, idents
 from voltscope.operators.frames import derive
 from voltscope.operators.sketches import approx_frequent_values
-from voltscope.runtime import materialize
+from voltscope.runtime import materialize, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 # Memory that a broadcast row needs besides its text: per row in the hash table, and per column.
@@ -39,6 +41,18 @@ def join_lookup(
     return _salted_join(df, stored, key, how)
 
 
+def once_per_value(
+    df: DataFrame, columns: Sequence[str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the columns that a costly ``step`` derives from ``columns``, which have few values.
+
+    The step sees each combination of values once, and its results are joined back to the rows.
+    """
+    key = {"_inputs": f"struct({', '.join(idents(columns))})"}
+    results = derive(step(df.select(*idents(columns)).distinct()), key).drop(*columns)
+    return join_lookup(derive(df, key), results, "_inputs").drop("_inputs")
+
+
 def _size_in_bytes(df: DataFrame) -> int:
     sizes = [str(ROW_OVERHEAD_BYTES + COLUMN_BYTES * len(df.columns))] + [
         f"ifnull(octet_length(CAST({ident(field.name)} AS STRING)), 0)"
@@ -50,7 +64,7 @@ def _size_in_bytes(df: DataFrame) -> int:
 
 def _salted_join(df: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Spread the rows of hot keys over many salts, and copy only those keys' lookup rows."""
-    n_salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_partitions(df.sparkSession)
     is_hot = _is_hot_key(df, key)
     spread = derive(df, {"_salt": f"IF({is_hot}, pmod(spark_partition_id(), {n_salts}), 0)"})
     copied = derive(lookup, {"_salt": f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))"})

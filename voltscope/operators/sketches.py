@@ -23,13 +23,14 @@ FREQUENT_ITEMS_ERROR = 3.5
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Estimate each column's number of different values, null being one of them."""
-    names = list(columns or df.columns)
-    sketches = {f"_sketch_{place}": _distinct_sketch(name) for place, name in enumerate(names)}
+    working = {name: f"_{place}" for place, name in enumerate(columns or df.columns)}
+    hashes = df.selectExpr(*aliased({column: _hashed(name) for name, column in working.items()}))
+    sketches = {column: _distinct_sketch(column) for column in hashes.columns}
     rows = [
-        {"column_name": literal(name), "approx_distinct": _merged_estimate(sketch)}
-        for name, sketch in zip(names, sketches, strict=True)
+        {"column_name": literal(name), "approx_distinct": _merged_estimate(column)}
+        for name, column in working.items()
     ]
-    return aggregate_to_rows(aggregate(_with_merge_group(df), ["_merge_group"], sketches), rows)
+    return aggregate_to_rows(aggregate(_with_merge_group(hashes), ["_merge_group"], sketches), rows)
 
 
 def approx_distinct_cube(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
@@ -38,8 +39,8 @@ def approx_distinct_cube(df: DataFrame, by: Sequence[str], column: str) -> DataF
     A null key marks a total over that key, so rows with a null key are left out. Rows are
     sketched once, at the finest level, and the totals merge those sketches.
     """
-    measures = {"_n": "count(*)", "_sketch": _distinct_sketch(column)}
-    finest = aggregate(filter_not_null(df, *by), by, measures)
+    hashes = derive(filter_not_null(df, *by), {"_hash": _hashed(column)})
+    finest = aggregate(hashes, by, {"_n": "count(*)", "_sketch": _distinct_sketch("_hash")})
     totals = {"n_rows": "sum(_n)", "approx_distinct": _merged_estimate("_sketch")}
     return finest.cube(*idents(by)).agg(*map(F.expr, aliased(totals)))
 
@@ -86,9 +87,13 @@ def _with_merge_group(df: DataFrame) -> DataFrame:
     return derive(df, {"_merge_group": f"pmod(spark_partition_id(), {MERGE_GROUPS})"})
 
 
-def _distinct_sketch(column: str) -> Sql:
-    """Hashing first lets the sketch take any type, and gives null a value of its own."""
-    return f"hll_sketch_agg(xxhash64({ident(column)}), {HLL_PRECISION})"
+def _hashed(column: str) -> Sql:
+    """Hashing first lets a sketch take any type, and gives null a value of its own."""
+    return f"xxhash64({ident(column)})"
+
+
+def _distinct_sketch(hashes: Sql) -> Sql:
+    return f"hll_sketch_agg({hashes}, {HLL_PRECISION})"
 
 
 def _merged_estimate(sketch: Sql) -> Sql:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltscope.models import evaluation, trees, tuning
+from voltscope.models import trees, tuning
 from voltscope.operators.frames import derive
 from voltscope.operators.projection import filter_not_null
 from voltscope.plans import inputs
@@ -34,7 +34,7 @@ def engineered_price_predictions(spark: SparkSession, data_dir: str) -> DataFram
     dated = filter_not_null(inputs.registrations(spark, data_dir), "registered_on")
     split = pricing.price_split(dated, ["registered_on"]).materialized()
     model = pricing.fit_engineered_price(split.train)
-    predictions = pricing.held_out_predictions({"prediction": model}, split)
+    predictions = pricing.held_out_predictions({"prediction": model}, split, inputs=())
     return derive(predictions, pricing.ENGINEERED_FEATURES).select(
         VEHICLE, "interaction", YEAR, "reg_month", PRICE, "prediction"
     )
@@ -61,7 +61,7 @@ def tuned_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out errors of the linear, forest, boosted and tuned models on one split."""
     split = inputs.price_split(spark, data_dir)
-    return evaluation.compare_models(pricing.fit_price_models(split), split, PRICE)
+    return pricing.comparison_report(pricing.fit_price_models(split), split)
 
 
 def price_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltscope.functions import features
 from voltscope.functions.sql import only_if
-from voltscope.models.evaluation import Model, feature_importances, held_out_rmse, predict
+from voltscope.functions.statistics import root_mean_squared_error
+from voltscope.models import evaluation
+from voltscope.models.evaluation import Model
 from voltscope.models.linear import LinearModel, fit_linear
 from voltscope.models.split import Split, train_test_split
 from voltscope.models.trees import TreeModel, fit_gbt, fit_random_forest
 from voltscope.models.tuning import DEFAULT_GRID, Grid, Search, grid_search
 from voltscope.operators.duplicates import count_copies
+from voltscope.operators.frames import aggregate
 from voltscope.registry import rules
 from voltscope.registry.cleaning import clean_rows, priced_rows
 from voltscope.registry.rules import PRICE, RANGE, VEHICLE, YEAR
@@ -24,7 +27,8 @@ from voltscope.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
-MODEL_COLUMNS = (VEHICLE, RANGE, YEAR, PRICE)
+MODEL_INPUTS = (RANGE, YEAR)
+MODEL_COLUMNS = (VEHICLE, *MODEL_INPUTS, PRICE)
 MODEL_NAMES = ("linear", "forest", "boosted_10", "boosted_20", "tuned")
 
 PLAIN_FEATURES = {RANGE: RANGE, YEAR: YEAR}
@@ -94,16 +98,24 @@ def fit_price_models(
 
 def importance_report(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
     """Feature importances of the forest and the longer boosted model of ``fit_price_models``."""
-    return feature_importances(spark, {"forest": models["forest"], "boosted": models["boosted_20"]})
+    explained = {"forest": models["forest"], "boosted": models["boosted_20"]}
+    return evaluation.feature_importances(spark, explained)
 
 
-def held_out_predictions(models: Mapping[str, Model], split: Split) -> DataFrame:
+def comparison_report(models: Mapping[str, Model], split: Split) -> DataFrame:
+    """The held-out errors of the models of ``fit_price_models``, side by side."""
+    return evaluation.compare_models(models, split, PRICE, MODEL_INPUTS)
+
+
+def held_out_predictions(
+    models: Mapping[str, Model], split: Split, inputs: Sequence[str] = MODEL_INPUTS
+) -> DataFrame:
     """The test rows with one column per model, named by its key. Each test RMSE is logged."""
-    predictions = split.test
-    for output, model in models.items():
-        logger.info("Test RMSE of %s: %s", output, held_out_rmse(model, split, PRICE))
-        predictions = predict(model, predictions, output)
-    return predictions.drop("_draw")
+    predictions = evaluation.predict_all(models, split.test, inputs).drop("_draw")
+    errors = {output: root_mean_squared_error(output, PRICE) for output in models}
+    for output, error in aggregate(predictions, [], errors).first().asDict().items():
+        logger.info("Test RMSE of %s: %s", output, error)
+    return predictions
 
 
 def scorable_rows(registrations: DataFrame) -> DataFrame:
@@ -125,7 +137,7 @@ def estimate_prices(registrations: DataFrame, model_folder: str) -> DataFrame:
     """The stored forest's ``estimate`` for every row it can score, beside any ``known_price``."""
     spark = registrations.sparkSession
     model = TreeModel.load(spark, VersionedFolder(spark, model_folder).latest().path)
-    return predict(model, scorable_rows(registrations), "estimate")
+    return evaluation.predict_all({"estimate": model}, scorable_rows(registrations), MODEL_INPUTS)
 
 
 def _without_repeats(rows: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:

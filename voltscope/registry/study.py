@@ -8,13 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from voltscope.models.evaluation import compare_models
 from voltscope.models.tuning import DEFAULT_GRID, Grid
 from voltscope.operators.frames import require_columns
 from voltscope.operators.profiling import table_profile
 from voltscope.registry import charts, pricing, quality, reports
 from voltscope.registry.cleaning import clean_registry
-from voltscope.registry.rules import PRICE
 from voltscope.registry.schema import REGISTRY_COLUMNS
 from voltscope.runtime import run_concurrently, shared_folder, small_frame
 from voltscope.sources.stored import StoredTable
@@ -78,7 +76,7 @@ def run_study(
     def save_models(rows: DataFrame) -> None:
         split = pricing.price_split(rows).materialized()
         models = pricing.fit_price_models(split, grid=grid)
-        save("compare_models", compare_models(models, split, PRICE))
+        save("compare_models", pricing.comparison_report(models, split))
         save("feature_importances", pricing.importance_report(spark, models))
 
     clean = save("clean_registry", clean_registry(registrations))

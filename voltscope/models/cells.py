@@ -31,11 +31,17 @@ VECTOR, LABEL, WEIGHT = "_features", "_label", "_weight"
 CELLS_PER_TASK = 100_000
 
 
-class Variances(NamedTuple):
-    """The label's variance within cells, which no model can remove, and between their means."""
+class LabelSummary(NamedTuple):
+    """The mean, extremes and variance of the cell means, and the variance within cells.
 
-    within: float
-    between: float
+    No model can remove the latter, since it gives all rows of a cell the same prediction.
+    """
+
+    mean: float
+    least: float
+    greatest: float
+    variance_between: float
+    variance_within: float
 
 
 @dataclass(frozen=True)
@@ -50,15 +56,17 @@ class Cells:
         return Cells(self.frame.where(condition), self.feature_stages)
 
     @cached_property
-    def variances(self) -> Variances | None:
-        """How the label of the underlying rows varies; ``None`` if there are no rows."""
-        within, square, mean = self.frame.selectExpr(
-            *(
-                f"sum({WEIGHT} * {value}) / sum({WEIGHT})"
-                for value in ("_variance", f"{LABEL} * {LABEL}", LABEL)
-            )
-        ).first()
-        return None if mean is None else Variances(within, max(0.0, square - mean * mean))
+    def labels(self) -> LabelSummary | None:
+        """A summary of the labels; ``None`` if there are no cells."""
+        weighted_means = (
+            f"sum({WEIGHT} * {value}) / sum({WEIGHT})"
+            for value in (LABEL, f"{LABEL} * {LABEL}", "_variance")
+        )
+        summary = self.frame.selectExpr(f"min({LABEL})", f"max({LABEL})", *weighted_means)
+        least, greatest, mean, mean_square, within = summary.first()
+        if mean is None:
+            return None
+        return LabelSummary(mean, least, greatest, max(0.0, mean_square - mean * mean), within)
 
 
 def collapse(

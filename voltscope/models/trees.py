@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -15,11 +15,11 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import DataFrame, SparkSession
 
-from voltscope.functions.sql import idents, only_if, unquoted
+from voltscope.functions.sql import Sql, idents, literal, only_if, unquoted
 from voltscope.models.cells import FEATURE_PREFIX, LABEL, VECTOR, WEIGHT, Cells, collapse
 from voltscope.models.inputs import PREDICTION, Features, all_finite
 from voltscope.models.split import Split
-from voltscope.operators.frames import other_columns
+from voltscope.operators.frames import derive
 from voltscope.runtime import small_frame
 
 DEFAULT_SEED = 42
@@ -30,20 +30,21 @@ BLOCKS_PER_CELL = 64
 # would go on splitting on it, at the cost of a Spark job per level.
 NEGLIGIBLE_GAIN = 1e-12
 
-_COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT}
+_OUTPUT = "_output"
+_COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "predictionCol": _OUTPUT}
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """An MLlib pipeline of three stages: feature expressions, vector assembly and the trees."""
+    """An MLlib pipeline: feature expressions, vector assembly, the trees, and the prediction."""
 
     pipeline: PipelineModel
 
     @property
     def ensemble(self) -> GBTRegressionModel | RandomForestRegressionModel | None:
         """The trees, or ``None`` if there were no rows to grow them on."""
-        last_stage = self.pipeline.stages[-1]
-        return None if isinstance(last_stage, SQLTransformer) else last_stage
+        _, _, *trees, _ = self.pipeline.stages
+        return trees[0] if trees else None
 
     @property
     def importances(self) -> dict[str, float]:
@@ -51,17 +52,16 @@ class TreeModel:
 
         The names come from the assembler, so they cannot get out of step with the vector.
         """
-        names = [unquoted(column).removeprefix(FEATURE_PREFIX) for column in self._inputs]
+        inputs = self.pipeline.stages[1].getInputCols()
+        names = [unquoted(column).removeprefix(FEATURE_PREFIX) for column in inputs]
         if self.ensemble is None:
             return dict.fromkeys(names, 0.0)
         return dict(zip(names, self.ensemble.featureImportances.toArray().tolist(), strict=True))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``prediction`` to a table or a stream."""
-        prediction = only_if(all_finite(self._inputs), PREDICTION)
-        return self.pipeline.transform(df.drop(PREDICTION)).selectExpr(
-            *idents(other_columns(df, [PREDICTION])), f"{prediction} AS {PREDICTION}"
-        )
+        rows = df.drop(PREDICTION)
+        return self.pipeline.transform(rows).select(*idents(rows.columns), PREDICTION)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model, feature preparation included, into a new folder."""
@@ -72,10 +72,6 @@ class TreeModel:
         """Read a model that ``save`` wrote."""
         return cls(PipelineModel.read().session(spark).load(path))
 
-    @property
-    def _inputs(self) -> list[str]:
-        return self.pipeline.stages[1].getInputCols()
-
 
 def fit_random_forest(
     train: DataFrame,
@@ -97,8 +93,14 @@ def fit_random_forest(
     else:
         unit = f"pmod(xxhash64({', '.join(idents(train.columns))}), {BLOCKS_PER_CELL})"
     units = collapse(train, features, label, apart={"_unit": unit}, trees_per_pass=num_trees)
+    if units.labels is None:
+        return _assemble(units)
+    # Of very few rows a resample may be empty, and its tree then says 0. So the trees learn the
+    # distance from the mean, for which 0 is the right guess.
+    mean, least, greatest, *_ = map(literal, units.labels)
     forest = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed, **_COLUMNS)
-    return _grow(forest, units)
+    trees = forest.fit(derive(units.frame, {LABEL: f"{LABEL} - {mean}"}))
+    return _assemble(units, trees, f"greatest({least}, least({mean} + {_OUTPUT}, {greatest}))")
 
 
 def fit_gbt(
@@ -115,10 +117,11 @@ def fit_gbt(
 
 def boost(cells: Cells, n_rounds: int, max_depth: int = 5, seed: int = DEFAULT_SEED) -> TreeModel:
     """``fit_gbt`` on cells, which several fits can share."""
+    if cells.labels is None:
+        return _assemble(cells)
     booster = GBTRegressor(maxIter=n_rounds, maxDepth=max_depth, seed=seed, **_COLUMNS)
-    if cells.variances:
-        booster.setMinInfoGain(NEGLIGIBLE_GAIN * cells.variances.between)
-    return _grow(booster, cells)
+    booster.setMinInfoGain(NEGLIGIBLE_GAIN * cells.labels.variance_between)
+    return _assemble(cells, booster.fit(cells.frame))
 
 
 def rmse_by_round(model: TreeModel, cells: Cells) -> dict[int, float]:
@@ -126,9 +129,9 @@ def rmse_by_round(model: TreeModel, cells: Cells) -> dict[int, float]:
 
     It is empty if there are no cells or no trees.
     """
-    if model.ensemble is None or cells.variances is None:
+    if model.ensemble is None or cells.labels is None:
         return {}
-    noise = cells.variances.within
+    noise = cells.labels.variance_within
     misfits = model.ensemble.evaluateEachIteration(cells.frame, "squared")
     return {n_trees: math.sqrt(misfit + noise) for n_trees, misfit in enumerate(misfits, start=1)}
 
@@ -148,9 +151,10 @@ def boosting_curve(
     )
 
 
-def _grow(estimator: Estimator, cells: Cells) -> TreeModel:
-    if cells.variances is None:
-        trees = SQLTransformer(statement=f"SELECT *, double(NULL) AS {PREDICTION} FROM __THIS__")
-    else:
-        trees = estimator.fit(cells.frame)
-    return TreeModel(PipelineModel([*cells.feature_stages, trees]))
+def _assemble(cells: Cells, trees: Transformer | None = None, outcome: Sql = _OUTPUT) -> TreeModel:
+    """The pipeline from raw rows to a prediction, which is null if there are no trees."""
+    preparation, assembler = cells.feature_stages
+    prediction = only_if(all_finite(assembler.getInputCols()), outcome if trees else "double(NULL)")
+    finish = SQLTransformer(statement=f"SELECT *, {prediction} AS {PREDICTION} FROM __THIS__")
+    stages = [preparation, assembler, trees, finish]
+    return TreeModel(PipelineModel([stage for stage in stages if stage]))

@@ -50,14 +50,15 @@ def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
     A narrow pass finds the keys. Only their rows are then compared column by column, through
     aggregates of fixed size, so a key may have any number of rows.
     """
-    measures = {"_n_rows": "sum(n_copies)", "_n_versions": "count(*)"}
-    conflicts = aggregate(count_copies(df, [key]), [key], measures).where("_n_versions > 1")
-    differing = names_where({name: _differs(ident(name)) for name in other_columns(df, [key])})
-    return aggregate(
-        join_lookup(df, conflicts, key),
-        [key],
-        {"n_rows": "max(_n_rows)", "n_versions": "max(_n_versions)", "differing_columns": differing},
-    )
+    counts = {"_n_rows": "sum(n_copies)", "_n_versions": "count(*)"}
+    conflicts = aggregate(count_copies(df, [key]), [key], counts).where("_n_versions > 1")
+    differences = {name: _differs(ident(name)) for name in other_columns(df, [key])}
+    measures = {
+        "n_rows": "max(_n_rows)",
+        "n_versions": "max(_n_versions)",
+        "differing_columns": names_where(differences),
+    }
+    return aggregate(join_lookup(df, conflicts, key), [key], measures)
 
 
 def _differs(value: Sql) -> Sql:

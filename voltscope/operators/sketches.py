@@ -66,19 +66,20 @@ def approx_frequent_values(
     most_that_can_pass = math.ceil(1 / (cutoff - margin))
 
     values = filter_not_null(df, column).selectExpr(f"{ident(column)} AS _value")
-    # Spark cannot combine zero sketches, so one null is always added; it is not counted.
-    padded = values.union(df.sparkSession.range(0, 1, 1, 1).selectExpr("NULL"))
     partial = aggregate(
-        _with_merge_group(padded),
+        _with_merge_group(values),
         ["_merge_group"],
-        {"_n": "count(_value)", "_sketch": f"approx_top_k_accumulate(_value, {tracked})"},
+        {"_n": "count(*)", "_sketch": f"approx_top_k_accumulate(_value, {tracked})"},
     )
+    # The constant key is needed: without a key, Spark's combine fails on an empty partition.
     merged = aggregate(
-        partial, [], {"_n": "sum(_n)", "_sketch": f"approx_top_k_combine(_sketch, {tracked})"}
+        derive(partial, {"_merge_group": "0"}),
+        ["_merge_group"],
+        {"_n": "sum(_n)", "_sketch": f"approx_top_k_combine(_sketch, {tracked})"},
     )
     return (
-        merged.selectExpr("_n", f"inline(approx_top_k_estimate(_sketch, {most_that_can_pass + 1}))")
-        .where(f"item IS NOT NULL AND count >= _n * {literal(cutoff)}")
+        merged.selectExpr("_n", f"inline(approx_top_k_estimate(_sketch, {most_that_can_pass}))")
+        .where(f"count >= _n * {literal(cutoff)}")
         .selectExpr(f"item AS {ident(column)}", "count AS approx_n")
     )
 

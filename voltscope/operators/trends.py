@@ -38,7 +38,8 @@ def _zero_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """A count of 0 for every group and every month within the span of ``counts``."""
     span = aggregate(counts, [], {"first": "min(month_end)", "last": "max(month_end)"})
     steps = "sequence(0, int(months_between(last, first)))"
-    calendar = span.selectExpr(f"transform({steps}, i -> last_day(add_months(first, i))) AS _months")
+    months = f"transform({steps}, step -> last_day(add_months(first, step)))"
+    calendar = span.selectExpr(f"{months} AS _months")
     if by:
         calendar = counts.select(*idents(by)).distinct().withColumn("_months", calendar.scalar())
     return calendar.selectExpr(*idents(by), "explode(_months) AS month_end", "0L AS n")

@@ -51,7 +51,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     An upload that came in parts may lie in a subfolder named ``file_name=<its name>``.
     """
     lines = spark.read.schema("value string").text(path)
-    name = "string(file_name)" if "file_name" in lines.columns else "_metadata.file_name"
+    own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    name = "string(file_name)" if "file_name" in lines.columns else own_name
     return lines.selectExpr(f"{name} AS file_name", "value AS line_text")
 
 

@@ -36,9 +36,10 @@ class StoredTable:
     def replace(self, df: DataFrame) -> DataFrame:
         """Store ``df``, which may be derived from this table, and return the stored rows."""
         version = self.folder.replace(df.write.parquet)
+        stored = self._spark.read.schema(df.schema).parquet(version.path)
         if self._catalog_name:
-            register_table(self._spark, self._catalog_name, version.path)
-        return self._spark.read.schema(df.schema).parquet(version.path)
+            register_table(self._spark, self._catalog_name, version.path, stored.schema)
+        return stored
 
 
 class MergedTable:

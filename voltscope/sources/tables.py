@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from voltscope.functions.sql import literal
 
@@ -22,16 +23,19 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.table(name)
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Make ``name`` an external catalog table over the Parquet files at ``path``.
 
-    An existing external table is pointed at the new files in one step, and no file is touched.
-    A managed table or a view of that name belongs to someone else and is refused.
+    An existing external table is pointed at the new files in one step, or defined anew if its
+    columns have changed. No file is touched. A managed table or a view of that name belongs to
+    someone else and is refused.
     """
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet")
-    elif spark.catalog.getTable(name).tableType == "EXTERNAL":
-        spark.sql(f"ALTER TABLE IDENTIFIER({literal(name)}) SET LOCATION {literal(path)}")
-        spark.catalog.refreshTable(name)
-    else:
-        raise ValueError(f"{name} exists and is not an external table")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        if scan_table(spark, name).schema == schema:
+            spark.sql(f"ALTER TABLE IDENTIFIER({literal(name)}) SET LOCATION {literal(path)}")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE IDENTIFIER({literal(name)})")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)

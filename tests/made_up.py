@@ -51,6 +51,7 @@ _ODD_VALUES = {
 _ODD_NUMBERS = [None, "", "  ", " +215 ", "00215", "215.0", "4.15E4", ".5", "5.", ".", "-3", "0"]
 _ODD_NUMBERS += ["+0", "0.00", "-0", "NaN", " NaN", "nan", "Infinity", "1e999", "1e", "41,500"]
 _ODD_NUMBERS += ["12D", "0x1F", "1_0", "\t7", "7 ", "٢١٥", "2147483648", "9" * 20, "1.2.3"]
+_ODD_FILE_NAMES = ["a.csv", "A.csv", "007", "in/ä +1%.csv"]
 _ODD_DATES = ["2021-02-29", " 2020-02-29 ", "29/02/2020", "2020-2-9", "2020", "0000-01-01", "soon"]
 
 
@@ -130,7 +131,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "registry_feed": with_repeats(feed),
         "registry_text": [{"row_id": number, **as_text()} for number in range(500)],
         "registry_lines": [
-            {"line_id": number, "file_name": rng.choice(["a.csv", "A.csv", "7"]), "line_text": text}
+            {"line_id": number, "file_name": rng.choice(_ODD_FILE_NAMES), "line_text": text}
             for number, text in enumerate(with_repeats([line() for _ in range(600)]))
         ],
     }

@@ -42,7 +42,7 @@ def test_every_line_gets_the_first_verdict_that_fits(lines):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_any_text_survives_being_written_and_loaded(lines, quoting):
     generator = random.Random(5)
-    alphabet = ['"', '"', ",", " ", "\\", "#", "\t", "'", "a", "é", "\x01", " ", "﻿"]
+    alphabet = ['"', '"', ",", " ", "\\", "#", "\t", "'", "a", "é", "\x00", " ", "﻿"]
 
     def text():
         return "".join(generator.choices(alphabet, k=generator.randrange(6))) or None
@@ -59,9 +59,10 @@ def test_loading_twice_doubles_nothing(spark, tmp_path):
     sound = registration(1, city='Old "Town", East')
     misspelt = registration(2, electric_range="215.0", registered_on="2021-02-29", county="")
     uploads = tmp_path / "uploads"
-    uploads.mkdir()
+    (uploads / "June").mkdir(parents=True)
     (uploads / "a.csv").write_text("\r\n".join([HEADER, csv_line(sound), "", "see note", HEADER]))
-    (uploads / "b +1.csv").write_text("\n".join([csv_line(sound), csv_line(misspelt), '3,"cut']))
+    second = [csv_line(sound), csv_line(misspelt), '3,"cut']
+    (uploads / "June" / "b +1.csv").write_text("\n".join(second))
 
     for _ in range(2):
         table = StoredTable(spark, str(tmp_path / "table"), "uploaded")

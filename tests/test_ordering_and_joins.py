@@ -39,7 +39,9 @@ def test_numbering_matches_a_local_sort(table, rows):
     assert_rows(numbered, [(*row, place, len(rows)) for place, row in enumerate(ordered, start=1)])
 
 
-def test_a_long_run_of_equal_rows_is_numbered_in_several_tasks(skewed):
+def test_a_long_run_of_equal_rows_is_numbered_in_several_tasks(skewed, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
     numbered = number_rows(skewed.select("key"), ["key"])
 
     assert sorted(column(numbered, "place")) == list(range(1, 8001))

@@ -112,6 +112,17 @@ def test_county_means_are_current_after_every_batch(spark, deliver, tmp_path):
         assert_rows(job.catch_up(deliver(messages)), expected)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, deliver, tmp_path):
+    job = MonthlyRegistrations(spark, str(tmp_path / "job"))
+
+    query = job.start(deliver([message(1, "new", 1)] * 30_000 + [message(2, "new", 1)]))
+    query.awaitTermination()
+
+    state = query.lastProgress["stateOperators"][0]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 10
+    assert_rows(job.result().select("n"), [(2,)])
+
+
 def test_a_file_counts_however_old_its_time_stamp(spark, deliver, tmp_path):
     job = CurrentVehicles(spark, str(tmp_path / "job"))
     job.catch_up(deliver([message(1, "new", 1)]))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from voltscope.functions.hashing import fingerprint
-from voltscope.functions.sql import Sql, aliased, ident, idents
+from voltscope.functions.sql import Sql, aliased, ident, idents, only_if
 from voltscope.functions.statistics import varies
 from voltscope.functions.text import names_where
 from voltscope.operators.frames import aggregate, other_columns
@@ -22,26 +22,34 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def fingerprinted(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, and a 128-bit fingerprint in place of all the others.
+
+    Equal rows stay equal, and for a wide table they shrink to a small part of their size. Among
+    a trillion different rows, the chance that any two become equal is about 1e-15.
+    """
+    return df.selectExpr(*idents(keep), *aliased(fingerprint(other_columns(df, keep))))
+
+
 def count_copies(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per different row of ``df``, holding only the ``keep`` columns and ``n_copies``.
 
-    The other columns cross the shuffle as a 128-bit fingerprint, which for a wide table is a
-    small part of their size. Among a trillion different rows, the chance that any two are
-    mistaken for copies is about 1e-15.
+    The other columns cross the shuffle as a fingerprint.
     """
-    narrow = df.selectExpr(*idents(keep), *aliased(fingerprint(other_columns(df, keep))))
+    narrow = fingerprinted(df, keep)
     counted = aggregate(narrow, narrow.columns, {"n_copies": "count(*)"})
     return counted.select(*idents(keep), "n_copies")
 
 
+def duplicate_measures(among: Sql = "true") -> dict[str, Sql]:
+    """The aggregates of ``duplicate_count``, over some or all rows of ``count_copies``."""
+    n_rows, n_distinct = f"ifnull(sum({only_if(among, 'n_copies')}), 0)", f"count_if({among})"
+    return {"n_rows": n_rows, "n_distinct": n_distinct, "n_duplicates": f"{n_rows} - {n_distinct}"}
+
+
 def duplicate_count(df: DataFrame) -> DataFrame:
     """One row: ``n_rows``, ``n_distinct`` and the surplus copies, ``n_duplicates``."""
-    measures = {
-        "n_rows": "ifnull(sum(n_copies), 0)",
-        "n_distinct": "count(*)",
-        "n_duplicates": "ifnull(sum(n_copies), 0) - count(*)",
-    }
-    return aggregate(count_copies(df), [], measures)
+    return aggregate(count_copies(df), [], duplicate_measures())
 
 
 def conflicting_keys(df: DataFrame, key: str) -> DataFrame:

@@ -35,7 +35,7 @@ def join_lookup(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup join is inner, left, semi or anti, not {how!r}")
-    stored = materialize(lookup)
+    stored = lookup if lookup.is_cached else materialize(lookup)
     if _size_in_bytes(stored) <= broadcast_limit:
         return df.join(F.broadcast(stored), [key], how)
     return _salted_join(df, stored, key, how)

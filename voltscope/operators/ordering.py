@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltscope.functions.sql import array, ident, idents
 from voltscope.operators.frames import aggregate, derive
-from voltscope.runtime import materialize
+from voltscope.runtime import materialize, shuffle_partitions
 
 SortKey = str | Column
 
@@ -25,14 +25,19 @@ def descending(column: str) -> Column:
 
 
 def number_rows(
-    df: DataFrame, order: Sequence[SortKey], output: str = "place", total: str | None = None
+    df: DataFrame,
+    order: Sequence[SortKey],
+    output: str = "place",
+    total: str | None = None,
+    ties: bool = True,
 ) -> DataFrame:
     """Number all rows from 1 in the given order; equal rows take consecutive numbers.
 
     The table is sorted into slices, and each slice continues where the one before it stops.
     Only one line per slice is collected. ``total`` names an extra column for the row count.
+    Pass ``ties=False`` if no two rows are equal in the order, to let a small table use few slices.
     """
-    sliced = _sorted_slices(df, order)
+    sliced = _pin_to_slices(_sort_spreading_ties(df, order) if ties else sort_by(df, order))
     spans = aggregate(sliced, ["_slice"], {"first": "min(_serial)", "n_rows": "count(*)"})
     shifts: dict[int, int] = {}
     rows_so_far = 0
@@ -73,7 +78,7 @@ def value_frequencies(df: DataFrame, key: str, value: str) -> DataFrame:
     """
     pairs = df.selectExpr(f"{ident(key)} AS _key", f"{ident(value)} AS _value")
     counts = aggregate(pairs, ["_key", "_value"], {"_n": "count(*)"})
-    return _sorted_slices(counts, ["_key", "_value"])
+    return _pin_to_slices(sort_by(counts, ["_key", "_value"]))
 
 
 def with_positions(frequencies: DataFrame) -> DataFrame:
@@ -93,13 +98,22 @@ def with_positions(frequencies: DataFrame) -> DataFrame:
     return derive(placed, {"_below": f"_earlier + {within_slice}"}).drop("_earlier")
 
 
-def _sorted_slices(df: DataFrame, order: Sequence[SortKey]) -> DataFrame:
-    """Sort ``df`` and pin every row to its slice (a range partition) and its serial number.
+def _sort_spreading_ties(df: DataFrame, order: Sequence[SortKey]) -> DataFrame:
+    """Sort with the input partition as last key, so a long run of equal rows spans many tasks.
 
-    The input partition breaks ties, so a long run of equal rows is spread over many slices.
-    Slice boundaries come from a sample; storing the result makes every reader see the same ones.
+    The number of tasks is fixed. Spark would merge them by size, and equal rows compress so well
+    that the whole run would end up in one task again.
+    """
+    keys = _sort_keys([*order, "_origin"])
+    ranges = _with_origin(df).repartitionByRange(shuffle_partitions(df.sparkSession), *keys)
+    return ranges.sortWithinPartitions(*keys).drop("_origin")
+
+
+def _pin_to_slices(ordered: DataFrame) -> DataFrame:
+    """Store sorted rows, each with its slice (a range partition) and its serial number.
+
+    Slice boundaries come from a sample; storing the rows makes every reader see the same ones.
     """
-    ordered = sort_by(_with_origin(df), [*order, "_origin"]).drop("_origin")
     pins = {"_slice": "spark_partition_id()", "_serial": "monotonically_increasing_id()"}
     return materialize(derive(ordered, pins))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField
+from pyspark.sql.types import IntegralType, StructField
 
 from voltscope.functions.missing import finite_or_null, is_missing, is_unknown, present_or_null
 from voltscope.functions.sql import Sql, aliased, array, ident, literal, record
@@ -17,8 +17,18 @@ from voltscope.operators.projection import select_columns
 
 
 def preview(df: DataFrame, n: int = 5, order: Sequence[SortKey] | None = None) -> DataFrame:
-    """The first ``n`` rows in the given order, by default that of all columns from the left."""
-    return sort_by(df, order or df.columns).limit(n)
+    """The first ``n`` rows in the given order, by default that of all columns from the left.
+
+    If the order starts with a whole number, such as an id, that column alone is read first. Its
+    n-th value then lets the scan of all columns skip nearly every part of a columnar table.
+    """
+    order = order or df.columns
+    leading = order[0]
+    if isinstance(leading, str) and isinstance(fields_of(df, [leading])[0].dataType, IntegralType):
+        front = sort_by(select_columns(df, [leading]), [leading]).limit(n)
+        (last,) = front.selectExpr(f"ifnull(max({ident(leading)}), 0)").first()
+        df = df.where(f"{ident(leading)} IS NULL OR {ident(leading)} <= {last}")
+    return sort_by(df, order).limit(n)
 
 
 def row_count(df: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def approx_distinct_cube(df: DataFrame, by: Sequence[str], column: str) -> DataF
     return finest.cube(*idents(by)).agg(*map(F.expr, aliased(totals)))
 
 
-def approx_quartiles(df: DataFrame, key: str, value: str, accuracy: int = 10_000) -> DataFrame:
+def approx_quartiles(df: DataFrame, key: str, value: str, accuracy: int = 2000) -> DataFrame:
     """Per non-null key: ``n`` and values within ``n / accuracy`` places of the three quartiles."""
     quartiles = f"percentile_approx({as_double(ident(value))}, array(0.25, 0.5, 0.75), {accuracy})"
     measures = {f"q{place + 1}": f"{quartiles}[{place}]" for place in range(3)}

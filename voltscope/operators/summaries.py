@@ -34,7 +34,7 @@ def cross_counts(df: DataFrame, row_key: str, column_key: str) -> DataFrame:
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """The whole frequency table, with ``place`` counting from the most frequent value."""
-    return number_rows(frequencies(df, [column]), [descending("n"), column])
+    return number_rows(frequencies(df, [column]), [descending("n"), column], ties=False)
 
 
 def top_k_by_count(df: DataFrame, column: str, k: int = 10) -> DataFrame:
@@ -89,6 +89,6 @@ def rank_by_mean(
     ``in_highest`` marks the first ``k`` places and ``in_lowest`` the last ``k``.
     """
     means = mean_by(drop_missing(df, [key, value]), [key], value, output)
-    ranked = number_rows(means, [descending(output), key], total="_n_groups")
+    ranked = number_rows(means, [descending(output), key], total="_n_groups", ties=False)
     marks = {"in_highest": f"place <= {k}", "in_lowest": f"place > _n_groups - {k}"}
     return derive(ranked, marks).drop("_n_groups")

@@ -1,8 +1,8 @@
 """Ready-to-run jobs. Each is a function of ``(spark, data_dir)`` that returns its result.
 
 ``data_dir`` holds the input tables as ``<name>.parquet``. A job that stores tables puts them in
-a new folder under ``spark.checkpoint.dir``; the ``registry`` and ``streaming`` packages do the
-same work in folders of your choice.
+a folder under ``spark.checkpoint.dir``; the ``registry`` and ``streaming`` packages do the same
+work in folders of your choice.
 
 Where SQL can state what a job ``some_job`` returns, ``SOME_JOB_SQL`` beside it does so, in
 DuckDB's dialect and in the plainest way. The tests hold each job to that statement.

@@ -20,7 +20,7 @@ from voltscope.plans.shared_sql import (
 )
 from voltscope.registry import cleaning, rules
 from voltscope.registry.rules import DISTRICT, NUMERIC_COLUMNS, PRICE, RANGE, VEHICLE, YEAR
-from voltscope.runtime import new_work_folder
+from voltscope.runtime import work_folder
 from voltscope.sources.stored import StoredTable
 
 _ZEROS_AS_NULL = (
@@ -126,8 +126,8 @@ FROM {NAMED_ROWS} AS named LEFT JOIN by_model USING (model)
 
 
 def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean registry, which the grouped reports and the price models read."""
-    table = StoredTable(spark, new_work_folder(spark, "clean-registry"))
+    """Store the clean registry that reports and models read, in place of an earlier run's."""
+    table = StoredTable(spark, work_folder(spark, "clean-registry", data_dir))
     return table.replace(cleaning.clean_registry(inputs.registrations(spark, data_dir)))
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltscope.plans import inputs
 from voltscope.registry.study import run_study
-from voltscope.runtime import new_work_folder
+from voltscope.runtime import work_folder
 
 
 def full_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the registry, store all reports, chart tables and model results, and list them."""
-    return run_study(inputs.registrations(spark, data_dir), new_work_folder(spark, "study"))
+    return run_study(inputs.registrations(spark, data_dir), work_folder(spark, "study", data_dir))

@@ -10,7 +10,7 @@ from voltscope.operators.projection import filter_not_null
 from voltscope.plans import inputs
 from voltscope.registry import pricing
 from voltscope.registry.rules import PRICE, VEHICLE, YEAR
-from voltscope.runtime import new_work_folder
+from voltscope.runtime import work_folder
 from voltscope.sources.stored import StoredTable
 
 
@@ -73,7 +73,7 @@ def price_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the forest, load it again, and store a price estimate for the whole registry."""
     registrations = inputs.registrations(spark, data_dir)
-    folder = new_work_folder(spark, "price-estimates")
+    folder = work_folder(spark, "price-estimates", data_dir)
     pricing.publish_price_estimator(registrations, f"{folder}/model")
     estimates = pricing.estimate_prices(registrations, f"{folder}/model")
     return StoredTable(spark, f"{folder}/table").replace(estimates)

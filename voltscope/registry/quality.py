@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from voltscope.functions.missing import is_placeholder, is_unknown
 from voltscope.functions.sql import all_of, literal
 from voltscope.operators.audits import rule_funnel
-from voltscope.operators.duplicates import duplicate_count
+from voltscope.operators.duplicates import count_copies, duplicate_measures, fingerprinted
 from voltscope.operators.frames import aggregate, aggregate_to_rows, derive
 from voltscope.registry import rules
-from voltscope.registry.cleaning import clean_rows, with_standard_names
+from voltscope.registry.cleaning import with_standard_names
 from voltscope.runtime import materialize
 
 
@@ -42,10 +42,19 @@ def missing_by_stage(registrations: DataFrame) -> DataFrame:
 
 
 def duplicates_by_stage(registrations: DataFrame) -> DataFrame:
-    """Surplus copies before and after cleaning, which makes rows equal that differed in case."""
-    raw = duplicate_count(registrations).selectExpr("'raw' AS stage", "*")
-    clean = duplicate_count(clean_rows(registrations)).selectExpr("'clean' AS stage", "*")
-    return raw.union(clean)
+    """Surplus copies before and after cleaning, which makes rows equal that differed in case.
+
+    The table is read and hashed once, and a clean row then enters both stages.
+    """
+    stages = f"IF({rules.IS_CLEAN}, array('raw', 'clean'), array('raw'))"
+    rows = fingerprinted(derive(registrations, {"stage": stages}), ["stage", *rules.NAME_COLUMNS])
+    names = {name: f"IF(stage = 'clean', upper({name}), {name})" for name in rules.NAME_COLUMNS}
+    staged = derive(derive(rows, {"stage": "explode(stage)"}), names)
+    counts = [
+        {"stage": literal(stage), **duplicate_measures(among=f"stage = {literal(stage)}")}
+        for stage in ("raw", "clean")
+    ]
+    return aggregate_to_rows(count_copies(staged, ["stage"]), counts)
 
 
 def cleaning_funnel(registrations: DataFrame) -> DataFrame:

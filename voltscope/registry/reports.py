@@ -50,7 +50,7 @@ def adoption_report(registrations: DataFrame, k: int = 10) -> DataFrame:
     counts = materialize(
         aggregate_by_each(_clean(registrations), [YEAR, *leading], {"n": "count(*)"})
     )
-    years = number_rows(counts.where(f"dimension = '{YEAR}'"), [YEAR])
+    years = number_rows(counts.where(f"dimension = '{YEAR}'"), [YEAR], ties=False)
     leaders = top_per_group(
         counts.where(f"dimension <> '{YEAR}'"), ["dimension"], [descending("n"), *leading], k
     )

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start a session that leaves master, memory and partitioning to ``spark-submit``."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording a call site for every column expression costs milliseconds each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -48,9 +50,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def work_folder(spark: SparkSession, purpose: str, subject: str) -> str:
+    """A path under the shared folder that is the same in every run on the same ``subject``."""
+    token = uuid.uuid5(uuid.NAMESPACE_URL, subject).hex
+    return f"{shared_folder(spark).rstrip('/')}/voltscope/{purpose}-{token}"
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/voltscope/{purpose}-{uuid.uuid4().hex}"
+    return work_folder(spark, purpose, subject=uuid.uuid4().hex)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -64,6 +72,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors while the block runs. What they lose is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few local rows, sent through Arrow so that it needs no Python worker."""
     columns = StructType.fromDDL(schema)

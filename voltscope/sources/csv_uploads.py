@@ -1,7 +1,7 @@
 """Loading CSV files of doubtful quality, with a verdict on every line.
 
 Spark's CSV reader repairs or swallows broken quoting without saying so. Here files are read as
-lines, each line is checked against RFC 4180, and only sound records reach the CSV parser. A
+lines, each line is checked against RFC 4180, and only sound records are taken apart. A
 record is one line, so large files split across tasks and nothing is shuffled.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltscope.functions.sql import Sql, aliased, ident, literal
-from voltscope.functions.text import matches, parse_as
+from voltscope.functions.text import INTEGER_PATTERN, matches, parse_as
 from voltscope.operators.frames import aggregate, derive
 from voltscope.sources.stored import StoredTable
 
@@ -23,17 +23,16 @@ SKIPPED = ("empty", "header")
 REJECTED = ("bad_quotes", "bad_width", "bad_id")
 ACCEPTED = "accepted"
 
-# One RFC 4180 field: quoted with inner quotes doubled, or free of quotes and commas.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_OUTER_QUOTES = r'\A"|"\z'
-_PARSER_OPTIONS = {"quote": '"', "escape": '"'}
+# One RFC 4180 field: quoted with inner quotes doubled, or free of quotes and commas. Nothing in
+# it backtracks or recurses, so a line of any length is safe.
+_FIELD = r'(?>"(?:[^"]+|"")*+"|[^",]*)'
 
 
 @dataclass(frozen=True)
 class CsvLayout:
     """The typed columns of a record, and the title that each has in a file's header.
 
-    The first column is the record's id.
+    The first column is the record's id, a whole number.
     """
 
     schema: StructType
@@ -46,13 +45,13 @@ class CsvLayout:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line_text)`` for every line of a file, a folder or a glob.
+    """``(file_name, line_text)`` for every line of a file, a glob, or a folder at any depth.
 
     An upload that came in parts may lie in a subfolder named ``file_name=<its name>``.
     """
-    lines = spark.read.schema("value string").text(path)
-    own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    name = "string(file_name)" if "file_name" in lines.columns else own_name
+    lines = spark.read.schema("value string").text(path, recursiveFileLookup=True)
+    subfolder = f"regexp_extract({_unescaped('_metadata.file_path')}, '/file_name=([^/]+)/', 1)"
+    name = f"coalesce(nullif({_unescaped(subfolder)}, ''), {_unescaped('_metadata.file_name')})"
     return lines.selectExpr(f"{name} AS file_name", "value AS line_text")
 
 
@@ -75,15 +74,16 @@ def accepted_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
     An empty field is null. So is a field that does not spell its type, and its row is kept.
     """
-    as_text = ", ".join(f"{ident(layout.titles[name])} string" for name in layout.schema.names)
-    records = (
+    fields = f"regexp_extract_all(concat(line_text, ','), {literal(f'({_FIELD}),')}, 1)"
+    texts = {name: _content(f"fields[{place}]") for place, name in enumerate(layout.schema.names)}
+    typed = {field.name: parse_as(ident(field.name), field.dataType) for field in layout.schema}
+    return (
         classify_lines(lines, layout)
         .where(f"verdict = '{ACCEPTED}'")
-        .select(F.from_csv("line_text", as_text, _PARSER_OPTIONS).alias("record"))
+        .selectExpr(f"{fields} AS fields")
+        .selectExpr(*aliased(texts))
+        .selectExpr(*aliased(typed))
     )
-    texts = {name: f"nullif(record.{ident(title)}, '')" for name, title in layout.titles.items()}
-    typed = {field.name: parse_as(texts[field.name], field.dataType) for field in layout.schema}
-    return records.selectExpr(*aliased(typed))
 
 
 def rejected_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -111,8 +111,23 @@ def load_uploads(
     return table.replace(accepted_records(lines, layout))
 
 
+def _unescaped(path: Sql) -> Sql:
+    """Undo the percent-encoding of a path, in which a plus sign stands for itself."""
+    return f"try_url_decode(replace({path}, '+', '%2B'))"
+
+
 def _record_id(layout: CsvLayout) -> Sql:
-    """The typed first field of a well-quoted line, found without parsing the other fields."""
-    field = f"regexp_extract(line_text, {literal(_FIELD)}, 0)"
-    content = f"regexp_replace({field}, {literal(_OUTER_QUOTES)}, '')"
-    return parse_as(content, layout.schema[0].dataType)
+    """The whole number in the first field of a record, found without parsing the other fields."""
+    pattern = rf'\A("?) *+({INTEGER_PATTERN}) *+\1(?:,|\z)'
+    digits = f"regexp_extract(line_text, {literal(pattern)}, 2)"
+    return f"try_cast({digits} AS {layout.schema[0].dataType.simpleString()})"
+
+
+def _content(field: Sql) -> Sql:
+    """What a well-quoted field says; null if that is nothing."""
+    inside = f"substr({field}, 2, length({field}) - 2)"
+    return f"""CASE
+        WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"') THEN replace({inside}, '""', '"')
+        ELSE {field}
+    END"""

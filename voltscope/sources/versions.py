@@ -87,8 +87,7 @@ class VersionedFolder:
         return version
 
     def _versions(self) -> list[Version]:
-        root = self._hadoop_path(self.path)
-        entries = self._files.listStatus(root) if self._files.exists(root) else []
+        entries = self._files.globStatus(self._hadoop_path(f"{self.path}/v*-*-*")) or []
         names = (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
         return [Version(int(m[1]), int(m[2]), f"{self.path}/{m[0]}") for m in names if m]
 

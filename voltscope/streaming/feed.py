@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from voltscope.functions.sql import Sql
@@ -27,4 +31,20 @@ def first_deliveries(messages: DataFrame, *columns: Sql) -> DataFrame:
     A copy may come any time later, so there is no watermark, and the state keeps one id for every
     message. Filter the stream first to keep that state small.
     """
-    return messages.selectExpr("message_id", *columns).dropDuplicates(["message_id"])
+    rows = messages.selectExpr("message_id", *columns)
+    return _without_nearby_copies(rows).dropDuplicates(["message_id"])
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Thin out copies before the shuffle, one Arrow batch at a time.
+
+    Spark does this by itself for a table but not for a stream, where a message that was
+    delivered a billion times would send all its copies to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch["message_id"], return_index=True)
+            yield batch.take(first_places)
+
+    return rows.mapInArrow(thin_out, rows.schema)

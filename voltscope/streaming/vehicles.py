@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltscope.functions.sql import all_of, only_if
 from voltscope.operators.changes import latest_per_key
+from voltscope.operators.joins import join_lookup
 from voltscope.operators.summaries import sum_by
 from voltscope.registry import rules
 from voltscope.registry.rules import MESSAGE_ORDER, RANGE, VEHICLE
 from voltscope.registry.schema import REGISTRY_COLUMNS
+from voltscope.runtime import cached
 from voltscope.sources.stored import MergedTable
 from voltscope.streaming.base import UpdateJob
 
@@ -64,16 +66,17 @@ class CountyRanges(UpdateJob):
 
     def _apply(self, batch: DataFrame, number: int) -> bool:
         """The totals go first, because they are worked out from the vehicles before the batch."""
-        self._totals.merge(self._change_in_totals(batch), number)
-        return self._vehicles.merge(batch, number)
-
-    def _change_in_totals(self, batch: DataFrame) -> DataFrame:
+        with cached(_latest_messages(batch)) as arrived, cached(self._stored(arrived)) as before:
+            after = _latest_messages(arrived.unionByName(before))
+            change = _contributions(after, sign=1).union(_contributions(before, sign=-1))
+            self._totals.merge(change, number)
+            return self._vehicles.merge(arrived, number)
+
+    def _stored(self, arrived: DataFrame) -> DataFrame:
+        """The messages that have been in force so far for the vehicles of a batch."""
         if not self._vehicles.exists():
-            return _contributions(_latest_messages(batch), sign=1)
-        touched = batch.select(VEHICLE).distinct()
-        before = self._vehicles.read(restrict=lambda rows: rows.join(touched, VEHICLE, "semi"))
-        after = _latest_messages(batch.unionByName(before))
-        return _contributions(after, sign=1).union(_contributions(before, sign=-1))
+            return arrived.where("false")
+        return self._vehicles.read(partial(join_lookup, lookup=arrived, key=VEHICLE, how="semi"))
 
 
 def _contributions(vehicles: DataFrame, sign: int) -> DataFrame:

@@ -46,6 +46,16 @@ def test_boosting_on_cells_equals_boosting_on_rows(split):
         assert [error**2 for error in column(curve, name)] == pytest.approx(list(squared_errors))
 
 
+def test_the_first_trees_are_the_shorter_model(spark, split, tmp_path):
+    short, long = (trees.fit_gbt(split.train, FEATURES, "label", n, max_depth=2) for n in (2, 4))
+
+    trees.first_trees(long, 2).save(spark, str(tmp_path / "model"))
+    cut = trees.TreeModel.load(spark, str(tmp_path / "model"))
+
+    assert_rows(cut.transform(split.test), short.transform(split.test).collect())
+    assert cut.importances == pytest.approx(short.importances)
+
+
 def test_search_equals_fitting_every_setting_separately(split):
     booster = GBTRegressor()
     settings = ParamGridBuilder().addGrid(booster.maxDepth, [1, 3]).addGrid(booster.maxIter, [1, 3])

@@ -7,7 +7,6 @@ table is read once, and the hundreds of passes that boosting needs run over the
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,7 +21,7 @@ from voltscope.functions.sql import Sql, aliased, idents
 from voltscope.functions.statistics import population_variance
 from voltscope.models.inputs import Features, feature_expressions, fittable_rows
 from voltscope.operators.frames import aggregate
-from voltscope.runtime import materialize
+from voltscope.runtime import materialize, tasks_for
 
 FEATURE_PREFIX = "_feature_"
 VECTOR, LABEL, WEIGHT = "_features", "_label", "_weight"
@@ -70,11 +69,7 @@ class Cells:
 
 
 def collapse(
-    df: DataFrame,
-    features: Features,
-    label: str,
-    apart: Mapping[str, Sql] | None = None,
-    trees_per_pass: int = 1,
+    df: DataFrame, features: Features, label: str, apart: Mapping[str, Sql] | None = None
 ) -> Cells:
     """Reduce rows to cells, stored in as many partitions as a pass over them keeps busy.
 
@@ -92,5 +87,4 @@ def collapse(
     preparation = SQLTransformer(statement=f"SELECT *, {', '.join(aliased(inputs))} FROM __THIS__")
     assembler = VectorAssembler(inputCols=idents(inputs), outputCol=VECTOR, handleInvalid="keep")
     cells = materialize(assembler.transform(aggregate(points, list(keys), measures)))
-    n_tasks = max(1, math.ceil(cells.count() * trees_per_pass / CELLS_PER_TASK))
-    return Cells(cells.coalesce(n_tasks), [preparation, assembler])
+    return Cells(cells.coalesce(tasks_for(cells.count(), CELLS_PER_TASK)), [preparation, assembler])

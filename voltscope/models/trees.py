@@ -20,15 +20,18 @@ from voltscope.models.cells import FEATURE_PREFIX, LABEL, VECTOR, WEIGHT, Cells,
 from voltscope.models.inputs import PREDICTION, Features, all_finite
 from voltscope.models.split import Split
 from voltscope.operators.frames import derive
-from voltscope.runtime import small_frame
+from voltscope.runtime import shuffle_partitions, small_frame, tasks_for
 
 DEFAULT_SEED = 42
 # Up to this many training rows, a forest resamples single rows; see ``fit_random_forest``.
 ROW_BOOTSTRAP_LIMIT = 250_000
 BLOCKS_PER_CELL = 64
+FOREST_ROWS_PER_TASK = 5000
 # A gain below this share of the label's variance is floating-point noise. Deep boosted trees
 # would go on splitting on it, at the cost of a Spark job per level.
 NEGLIGIBLE_GAIN = 1e-12
+# Every boosting task carries all the trees since the last checkpoint.
+TREES_PER_CHECKPOINT = 4
 
 _OUTPUT = "_output"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "predictionCol": _OUTPUT}
@@ -88,18 +91,20 @@ def fit_random_forest(
     large table. So beyond ``row_bootstrap_limit`` rows, those with equal features are pooled
     into random blocks, and the blocks are resampled. Every row still counts with full weight.
     """
-    if train.count() <= row_bootstrap_limit:
+    n_rows = train.count()
+    if n_rows <= row_bootstrap_limit:
         unit = "monotonically_increasing_id()"
     else:
         unit = f"pmod(xxhash64({', '.join(idents(train.columns))}), {BLOCKS_PER_CELL})"
-    units = collapse(train, features, label, apart={"_unit": unit}, trees_per_pass=num_trees)
+    units = collapse(train, features, label, apart={"_unit": unit})
     if units.labels is None:
         return _assemble(units)
     # Of very few rows a resample may be empty, and its tree then says 0. So the trees learn the
     # distance from the mean, for which 0 is the right guess.
     mean, least, greatest, *_ = map(literal, units.labels)
     forest = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed, **_COLUMNS)
-    trees = forest.fit(derive(units.frame, {LABEL: f"{LABEL} - {mean}"}))
+    n_tasks = min(tasks_for(n_rows, FOREST_ROWS_PER_TASK), shuffle_partitions(train.sparkSession))
+    trees = forest.fit(derive(units.frame, {LABEL: f"{LABEL} - {mean}"}).repartition(n_tasks))
     return _assemble(units, trees, f"greatest({least}, least({mean} + {_OUTPUT}, {greatest}))")
 
 
@@ -120,10 +125,28 @@ def boost(cells: Cells, n_rounds: int, max_depth: int = 5, seed: int = DEFAULT_S
     if cells.labels is None:
         return _assemble(cells)
     booster = GBTRegressor(maxIter=n_rounds, maxDepth=max_depth, seed=seed, **_COLUMNS)
+    booster.setCheckpointInterval(TREES_PER_CHECKPOINT)
     booster.setMinInfoGain(NEGLIGIBLE_GAIN * cells.labels.variance_between)
     return _assemble(cells, booster.fit(cells.frame))
 
 
+def first_trees(model: TreeModel, n_rounds: int) -> TreeModel:
+    """The boosted model that the same fit would have given, had it stopped after ``n_rounds``.
+
+    MLlib has a constructor for this, but only in its JVM API.
+    """
+    if model.ensemble is None or n_rounds >= len(model.ensemble.treeWeights):
+        return model
+    preparation, assembler, ensemble, finish = model.pipeline.stages
+    whole = ensemble._java_obj
+    construct = SparkSession.active()._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    shorter = construct(
+        whole.uid(), whole.trees()[:n_rounds], whole.treeWeights()[:n_rounds], whole.numFeatures()
+    )
+    trees = GBTRegressionModel._from_java(shorter.copy(whole.extractParamMap()))
+    return TreeModel(PipelineModel([preparation, assembler, trees, finish]))
+
+
 def rmse_by_round(model: TreeModel, cells: Cells) -> dict[int, float]:
     """The RMSE over the cells' rows of a boosted model's first 1, 2, 3, ... trees.
 

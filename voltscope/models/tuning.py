@@ -16,7 +16,7 @@ from voltscope.models.cells import collapse
 from voltscope.models.evaluation import held_out_rmse
 from voltscope.models.inputs import Features
 from voltscope.models.split import Split
-from voltscope.models.trees import TreeModel, boost, rmse_by_round
+from voltscope.models.trees import TreeModel, boost, first_trees, rmse_by_round
 from voltscope.runtime import run_concurrently, small_frame
 
 
@@ -63,19 +63,23 @@ def grid_search(
     """Validate all settings on the same folds of the training rows, and refit the best.
 
     The rows are read once. A shorter boosted model is the beginning of a longer one, so one fit
-    per depth and fold scores every number of trees: 9 fits instead of 27 for the default grid.
-    Up to ``parallelism`` fits, by default all, run at the same time. Ties go to the simpler
-    setting, and a fold with nothing to fit or nothing to score is left out of the mean.
+    per depth and fold scores every number of trees, and one more per depth, on all training
+    rows, holds the refit of whichever wins. For the default grid that makes 12 fits instead of
+    28, and none waits for another: up to ``parallelism``, by default all, run at the same time.
+
+    Ties go to the simpler setting. A fold with nothing to fit or to score is left out of the mean.
     """
     cells = collapse(split.train, features, label, apart={"_fold": split.fold(grid.folds)})
 
-    def validate(depth: int, fold: int) -> dict[int, float]:
-        model = boost(cells.where(f"_fold <> {fold}"), max(grid.n_rounds), depth)
-        return rmse_by_round(model, cells.where(f"_fold = {fold}"))
+    def fit(depth: int, held_fold: int | None) -> tuple[TreeModel, dict[int, float]]:
+        is_held = "false" if held_fold is None else f"_fold = {held_fold}"
+        model = boost(cells.where(f"NOT {is_held}"), max(grid.n_rounds), depth)
+        return model, rmse_by_round(model, cells.where(is_held))
 
-    runs = product(sorted(grid.depths, reverse=True), range(grid.folds))
-    tasks = {run: partial(validate, *run) for run in runs}
-    curves = run_concurrently(split.rows.sparkSession, tasks, parallelism)
+    runs = product(grid.depths, [*range(grid.folds), None])
+    tasks = {run: partial(fit, *run) for run in runs}
+    outcomes = run_concurrently(split.rows.sparkSession, tasks, parallelism)
+    curves = {run: curve for run, (_, curve) in outcomes.items()}
 
     def mean_rmse(setting: Setting) -> float | None:
         of_depth = [curves[setting.max_depth, fold] for fold in range(grid.folds)]
@@ -84,7 +88,8 @@ def grid_search(
 
     cv_rmse = {setting: mean_rmse(setting) for setting in grid.settings}
     best = min(cv_rmse, key=lambda s: math.inf if cv_rmse[s] is None else cv_rmse[s])
-    return Search(cv_rmse, best, boost(cells, best.n_rounds, best.max_depth))
+    refitted, _ = outcomes[best.max_depth, None]
+    return Search(cv_rmse, best, first_trees(refitted, best.n_rounds))
 
 
 def evaluate_tuned(search: Search, split: Split, label: str) -> DataFrame:

@@ -18,10 +18,12 @@ from voltscope.functions.statistics import sample_std
 from voltscope.operators.frames import aggregate, derive
 from voltscope.operators.ordering import value_frequencies, with_positions
 from voltscope.operators.projection import measured_rows
-from voltscope.runtime import shuffle_partitions
+from voltscope.runtime import tasks_for
 
 Batches = Iterator[pa.RecordBatch]
 
+DRAWS_PER_TASK = 10_000_000
+
 
 def mean_ci(
     df: DataFrame, key: str, value: str, level: float = 0.95, output: str = "mean"
@@ -89,9 +91,9 @@ def _resampled_means(
         "counts": f"{entries}.n",
     }
     numbered = derive(with_positions(frequencies), {"_chunk": f"_serial DIV {chunk_size}"})
-    # Chunks are small in bytes but costly to resample, so Spark must not merge their tasks.
-    spread = numbered.repartition(shuffle_partitions(frequencies.sparkSession), *chunk)
-    chunks = aggregate(spread, chunk, measures).select("_key", *measures)
+    # Chunks are small in bytes but costly to resample, so their tasks are sized by that cost.
+    n_tasks = tasks_for(frequencies.count() * resamples, DRAWS_PER_TASK)
+    chunks = aggregate(numbered.repartition(n_tasks, *chunk), chunk, measures).drop(*chunk[1:])
 
     schema = chunks.selectExpr("_key", "CAST(NULL AS array<double>) AS parts").schema
     parts = chunks.mapInArrow(_chunk_resampler(resamples), schema)

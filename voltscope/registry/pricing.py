@@ -15,7 +15,7 @@ from voltscope.models import evaluation
 from voltscope.models.evaluation import Model
 from voltscope.models.linear import LinearModel, fit_linear
 from voltscope.models.split import Split, train_test_split
-from voltscope.models.trees import TreeModel, fit_gbt, fit_random_forest
+from voltscope.models.trees import TreeModel, first_trees, fit_gbt, fit_random_forest
 from voltscope.models.tuning import DEFAULT_GRID, Grid, Search, grid_search
 from voltscope.operators.duplicates import count_copies
 from voltscope.operators.frames import aggregate
@@ -89,11 +89,14 @@ def fit_price_models(
     fits = {
         "linear": lambda: fit_linear_price(split.train),
         "forest": lambda: fit_forest_price(split.train),
-        "boosted_10": lambda: fit_boosted_price(split.train, 10),
         "boosted_20": lambda: fit_boosted_price(split.train, 20),
         "tuned": lambda: tune_boosted_price(split, grid).model,
     }
-    return run_concurrently(split.rows.sparkSession, {name: fits[name] for name in names})
+    needed = ("boosted_20" if name == "boosted_10" else name for name in names)
+    models = run_concurrently(split.rows.sparkSession, {name: fits[name] for name in needed})
+    if "boosted_10" in names:
+        models["boosted_10"] = first_trees(models["boosted_20"], 10)
+    return {name: models[name] for name in names}
 
 
 def importance_report(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:

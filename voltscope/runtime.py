@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -66,6 +67,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(n_items: int, per_task: int) -> int:
+    """How many tasks, at least one, give each about ``per_task`` items of work."""
+    return max(1, math.ceil(n_items / per_task))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives the loss of any executor."""
     shared_folder(df.sparkSession)

@@ -25,6 +25,7 @@ from voltscope.runtime import materialize, tasks_for
 
 FEATURE_PREFIX = "_feature_"
 VECTOR, LABEL, WEIGHT = "_features", "_label", "_weight"
+_VARIANCE = "_variance"
 
 # Each tree level is a Spark job, so a few full tasks are much faster than many near-empty ones.
 CELLS_PER_TASK = 100_000
@@ -59,7 +60,7 @@ class Cells:
         """A summary of the labels; ``None`` if there are no cells."""
         weighted_means = (
             f"sum({WEIGHT} * {value}) / sum({WEIGHT})"
-            for value in (LABEL, f"{LABEL} * {LABEL}", "_variance")
+            for value in (LABEL, f"{LABEL} * {LABEL}", _VARIANCE)
         )
         summary = self.frame.selectExpr(f"min({LABEL})", f"max({LABEL})", *weighted_means)
         least, greatest, mean, mean_square, within = summary.first()
@@ -71,20 +72,29 @@ class Cells:
 def collapse(
     df: DataFrame, features: Features, label: str, apart: Mapping[str, Sql] | None = None
 ) -> Cells:
-    """Reduce rows to cells, stored in as many partitions as a pass over them keeps busy.
-
-    Rows that differ in an ``apart`` expression, such as their fold, never share a cell.
-    """
-    inputs = {FEATURE_PREFIX + name: value for name, value in feature_expressions(features).items()}
+    """Reduce rows to cells. Rows that differ in an ``apart`` expression, like a fold, never mix."""
+    inputs = _inputs(features)
     keys = {**inputs, **(apart or {})}
     rows = fittable_rows(df, inputs.values(), label)
     points = rows.selectExpr(*aliased({**keys, "_y": plain(label)}))
-    measures = {
-        WEIGHT: "double(count(*))",
-        LABEL: "avg(_y)",
-        "_variance": population_variance("_y"),
-    }
+    measures = {WEIGHT: "double(count(*))", LABEL: "avg(_y)", _VARIANCE: population_variance("_y")}
+    return _stored(aggregate(points, list(keys), measures), inputs)
+
+
+def cell_per_row(df: DataFrame, features: Features, label: str) -> Cells:
+    """Every row as a cell of its own, for methods that must tell rows apart."""
+    inputs = _inputs(features)
+    columns = {**inputs, WEIGHT: "1D", LABEL: plain(label), _VARIANCE: "0D"}
+    return _stored(fittable_rows(df, inputs.values(), label).selectExpr(*aliased(columns)), inputs)
+
+
+def _inputs(features: Features) -> dict[str, Sql]:
+    return {FEATURE_PREFIX + name: value for name, value in feature_expressions(features).items()}
+
+
+def _stored(points: DataFrame, inputs: Mapping[str, Sql]) -> Cells:
+    """Store the points with their vectors, to be read by as many tasks as they keep busy."""
     preparation = SQLTransformer(statement=f"SELECT *, {', '.join(aliased(inputs))} FROM __THIS__")
     assembler = VectorAssembler(inputCols=idents(inputs), outputCol=VECTOR, handleInvalid="keep")
-    cells = materialize(assembler.transform(aggregate(points, list(keys), measures)))
+    cells = materialize(assembler.transform(points))
     return Cells(cells.coalesce(tasks_for(cells.count(), CELLS_PER_TASK)), [preparation, assembler])

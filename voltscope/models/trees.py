@@ -16,7 +16,15 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 
 from voltscope.functions.sql import Sql, idents, literal, only_if, unquoted
-from voltscope.models.cells import FEATURE_PREFIX, LABEL, VECTOR, WEIGHT, Cells, collapse
+from voltscope.models.cells import (
+    FEATURE_PREFIX,
+    LABEL,
+    VECTOR,
+    WEIGHT,
+    Cells,
+    cell_per_row,
+    collapse,
+)
 from voltscope.models.inputs import PREDICTION, Features, all_finite
 from voltscope.models.split import Split
 from voltscope.operators.frames import derive
@@ -93,10 +101,10 @@ def fit_random_forest(
     """
     n_rows = train.count()
     if n_rows <= row_bootstrap_limit:
-        unit = "monotonically_increasing_id()"
+        units = cell_per_row(train, features, label)
     else:
-        unit = f"pmod(xxhash64({', '.join(idents(train.columns))}), {BLOCKS_PER_CELL})"
-    units = collapse(train, features, label, apart={"_unit": unit})
+        block = f"pmod(xxhash64({', '.join(idents(train.columns))}), {BLOCKS_PER_CELL})"
+        units = collapse(train, features, label, apart={"_block": block})
     if units.labels is None:
         return _assemble(units)
     # Of very few rows a resample may be empty, and its tree then says 0. So the trees learn the

@@ -59,7 +59,8 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     (axis,) = axes or [NO_AXIS]
     hits = usable.selectExpr(f"{axis.bin_of(column)} AS bin", "1 AS n")
     every_bin = df.sparkSession.range(0, axis.bins, 1, 1).selectExpr("int(id) AS bin", "0 AS n")
-    return aggregate(hits.union(every_bin), ["bin"], {"n": "sum(n)"}).selectExpr(
+    counts = aggregate(hits.union(every_bin), ["bin"], {"n": "sum(n)"})
+    return counts.orderBy("bin").selectExpr(
         "bin", f"{axis.edge('bin')} AS bin_low", f"{axis.edge('bin + 1')} AS bin_high", "n"
     )
 

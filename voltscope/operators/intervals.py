@@ -59,9 +59,9 @@ def mean_ci_bootstrap(
     separately, which spreads a large group over many tasks.
     """
     frequencies = value_frequencies(measured_rows(df, key, value), key, value)
-    means = _resampled_means(frequencies, resamples, seed, chunk_size)
+    sums = _resampled_sums(frequencies, resamples, seed, chunk_size)
     tails = array(map(literal, [(1 - level) / 2, (1 + level) / 2]))
-    intervals = aggregate(means, ["_key"], {"_ends": f"percentile(mean, {tails})"})
+    intervals = aggregate(sums, ["_key"], {"_ends": f"percentile(total, {tails})"})
 
     measures = {
         "n": "sum(_n)",
@@ -70,17 +70,17 @@ def mean_ci_bootstrap(
         "_greatest": "max(_value)",
     }
     ends = {
-        name: only_if("n > 1", f"greatest(_least, least(_ends[{place}], _greatest))")
+        name: only_if("n > 1", f"greatest(_least, least(_ends[{place}] / n, _greatest))")
         for place, name in enumerate(["ci_low", "ci_high"])
     }
     groups = aggregate(frequencies, ["_key"], measures).join(intervals, ["_key"])
     return groups.selectExpr(f"_key AS {ident(key)}", "n", ident(output), *aliased(ends))
 
 
-def _resampled_means(
+def _resampled_sums(
     frequencies: DataFrame, resamples: int, seed: int, chunk_size: int
 ) -> DataFrame:
-    """``(_key, resample, mean)``, added up from the parts that each chunk contributes."""
+    """``(_key, resample, total)``, added up from the parts that each chunk contributes."""
     chunk = ["_key", "_slice", "_chunk"]
     entries = "sort_array(collect_list(struct(double(_value) AS value, _n AS n)))"
     measures = {
@@ -98,11 +98,11 @@ def _resampled_means(
     schema = chunks.selectExpr("_key", "CAST(NULL AS array<double>) AS parts").schema
     parts = chunks.mapInArrow(_chunk_resampler(resamples), schema)
     unfolded = parts.selectExpr("_key", "posexplode(parts) AS (resample, part)")
-    return aggregate(unfolded, ["_key", "resample"], {"mean": "sum(part)"})
+    return aggregate(unfolded, ["_key", "resample"], {"total": "sum(part)"})
 
 
 def _chunk_resampler(resamples: int) -> Callable[[Batches], Batches]:
-    """Build the task that gives, for each chunk, its part of every resampled mean.
+    """Build the task that gives, for each chunk, its part of the sum of every resample.
 
     The functions are nested so that they travel with the task to executors without this package.
     """
@@ -125,19 +125,19 @@ def _chunk_resampler(resamples: int) -> Callable[[Batches], Batches]:
                 start, below, inside = middle, below + left, inside - left
         return below + inside if position == stop else below
 
-    def part_of_means(
+    def part_of_sums(
         group_seed: int, start: int, total: int, values: list[float], counts: list[int]
     ) -> np.ndarray:
         stop = start + sum(counts)
         draws = draws_below(stop, total, group_seed) - draws_below(start, total, group_seed)
         generator = np.random.default_rng([group_seed, 2, start])
         hits = generator.multinomial(draws, np.divide(counts, stop - start))
-        return (hits * values).sum(axis=1) / total
+        return (hits * values).sum(axis=1)
 
     def resample(batches: Batches) -> Batches:
         for batch in batches:
             chunks = batch.drop_columns("_key").to_pylist()
-            parts = pa.array([part_of_means(**chunk) for chunk in chunks], pa.list_(pa.float64()))
+            parts = pa.array([part_of_sums(**chunk) for chunk in chunks], pa.list_(pa.float64()))
             yield pa.record_batch({"_key": batch["_key"], "parts": parts})
 
     return resample

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltscope.operators import projection
 from voltscope.plans import inputs
 from voltscope.plans.shared_sql import SEGMENT
-from voltscope.registry import cleaning, rules
+from voltscope.registry import cleaning
 from voltscope.registry.rules import DISTRICT, PRICE, RANGE, VEHICLE
 from voltscope.registry.schema import TITLES, with_titles
 

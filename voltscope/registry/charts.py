@@ -20,7 +20,7 @@ _GRID_NAMES = {
 
 def registration_trend(registrations: DataFrame) -> DataFrame:
     """Line chart: registrations per month."""
-    return monthly_trend(registrations, "registered_on")
+    return monthly_trend(registrations, "registered_on").orderBy("month_end")
 
 
 def range_histogram(registrations: DataFrame, bins: int = 20) -> DataFrame:

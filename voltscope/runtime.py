@@ -20,10 +20,14 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session that leaves master, memory and partitioning to ``spark-submit``."""
+    """Start a session that leaves master, memory and partitioning to ``spark-submit``.
+
+    On a single machine, shuffles get one task per core unless a number has been set.
+    """
     defaults = {
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -31,7 +35,10 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    if _is_local(spark) and SHUFFLE_SETTING not in spark.conf.getAll:
+        spark.conf.set(SHUFFLE_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="voltscope-")
     if context.getCheckpointDir() is None:
@@ -64,7 +71,7 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle before Spark merges small ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def tasks_for(n_items: int, per_task: int) -> int:
@@ -106,3 +113,7 @@ def run_concurrently(
             key: pool.submit(inheritable_thread_target(spark)(task)) for key, task in tasks.items()
         }
         return {key: future.result() for key, future in futures.items()}
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

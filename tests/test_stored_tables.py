@@ -72,6 +72,14 @@ def test_the_catalog_follows_a_change_of_columns(spark, tmp_path):
     assert_rows(spark.table("widened"), [("a", 0)])
 
 
+def test_the_catalog_recovers_from_files_that_have_gone(spark, tmp_path):
+    spark.sql(f"CREATE TABLE orphaned (id bigint) USING parquet LOCATION '{tmp_path}/gone'")
+
+    StoredTable(spark, str(tmp_path / "new"), "orphaned").replace(spark.range(2))
+
+    assert spark.table("orphaned").count() == 2
+
+
 def test_a_managed_table_is_never_taken_over(spark, tmp_path):
     spark.range(3).write.saveAsTable("someone_elses")
 

@@ -51,9 +51,10 @@ def test_an_absent_column_stops_the_study_before_it_writes(spark, odd_data, tmp_
     assert not list(tmp_path.iterdir())
 
 
-def test_a_run_after_a_stop_leaves_each_result_whole(spark, odd_data, tmp_path, monkeypatch):
+@pytest.mark.parametrize("resume", [False, True])
+def test_a_run_after_a_stop_leaves_results_whole(spark, odd_data, tmp_path, monkeypatch, resume):
     registrations = inputs.registrations(spark, odd_data)
-    spark.sql("CREATE DATABASE study")
+    spark.sql("CREATE DATABASE IF NOT EXISTS study")
 
     def stop(*args, **kwargs):
         raise InterruptedError
@@ -61,8 +62,11 @@ def test_a_run_after_a_stop_leaves_each_result_whole(spark, odd_data, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(pricing, "fit_price_models", stop)
         run_study(registrations, str(tmp_path), "study")
-    sizes = dict(run_study(registrations, str(tmp_path), "study", Grid([2, 3], [2])).collect())
+    report = run_study(registrations, str(tmp_path), "study", Grid([2, 3], [2]), resume)
 
+    sizes = dict(report.collect())
+    rewritten = bool(StoredTable(spark, str(tmp_path / "clean_registry")).folder.unused())
+    assert rewritten != resume
     assert (sizes.pop("compare_models"), sizes.pop("feature_importances")) == (5, 4)
     assert set(sizes) == set(JOB_OF_RESULT)
     with connect(odd_data) as connection:

@@ -54,7 +54,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the whole study and store every result."""
-    return run_study(_registry(spark, options), options.output, options.database)
+    registrations = _registry(spark, options)
+    return run_study(registrations, options.output, options.database, resume=options.resume)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -144,7 +145,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    add("study", _study, needs="--registry --output", takes="--database")
+    study = add("study", _study, needs="--registry --output", takes="--database")
+    study.add_argument("--resume", action="store_true", help="keep the results already stored")
+
     add("load", _load, needs="--uploads --output --quarantine", takes="--name")
     add("clean", _clean, needs="--registry --output", takes="--name")
     add("merge", _merge, needs="--feed --output", takes="--registry --name")

@@ -13,10 +13,12 @@ from voltscope.functions.sql import Sql, ident, idents, literal
 from voltscope.operators.frames import aggregate, derive
 from voltscope.runtime import materialize
 
+DRAW = "_draw"
+
 
 @dataclass(frozen=True)
 class Split:
-    """A table whose rows each carry a ``_draw`` that decides their set and their fold."""
+    """A table whose rows each carry a number, ``DRAW``, that decides their set and their fold."""
 
     rows: DataFrame
     train_share: float
@@ -24,7 +26,7 @@ class Split:
     @property
     def is_test(self) -> Sql:
         """True for the held-out rows."""
-        return f"(_draw / {DRAW_LIMIT} >= {literal(self.train_share)})"
+        return f"({DRAW} / {DRAW_LIMIT} >= {literal(self.train_share)})"
 
     @property
     def train(self) -> DataFrame:
@@ -50,11 +52,11 @@ class Split:
         """A row's cross-validation fold, from 0. Rows that share a key share a fold."""
         if folds < 2:
             raise ValueError("Cross-validation needs at least two folds")
-        return f"int(_draw % {folds})"
+        return f"int({DRAW} % {folds})"
 
     def labelled(self, output: str = "split_name") -> DataFrame:
         """All rows, each marked 'train' or 'test'."""
-        return derive(self.rows, {output: f"IF({self.is_test}, 'test', 'train')"}).drop("_draw")
+        return derive(self.rows, {output: f"IF({self.is_test}, 'test', 'train')"}).drop(DRAW)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Split:
         """The same split after a step that filters rows or adds columns."""
@@ -74,4 +76,4 @@ def train_test_split(
     repartitioning other rows never moves them.
     """
     identity = ident(key) if key else f"xxhash64({', '.join(idents(df.columns))})"
-    return Split(derive(df, {"_draw": draw(identity, seed)}), float(train_share))
+    return Split(derive(df, {DRAW: draw(identity, seed)}), float(train_share))

@@ -14,7 +14,7 @@ from voltscope.functions.statistics import root_mean_squared_error
 from voltscope.models import evaluation
 from voltscope.models.evaluation import Model
 from voltscope.models.linear import LinearModel, fit_linear
-from voltscope.models.split import Split, train_test_split
+from voltscope.models.split import DRAW, Split, train_test_split
 from voltscope.models.trees import TreeModel, first_trees, fit_gbt, fit_random_forest
 from voltscope.models.tuning import DEFAULT_GRID, Grid, Search, grid_search
 from voltscope.operators.duplicates import count_copies
@@ -114,7 +114,7 @@ def held_out_predictions(
     models: Mapping[str, Model], split: Split, inputs: Sequence[str] = MODEL_INPUTS
 ) -> DataFrame:
     """The test rows with one column per model, named by its key. Each test RMSE is logged."""
-    predictions = evaluation.predict_all(models, split.test, inputs).drop("_draw")
+    predictions = evaluation.predict_all(models, split.test, inputs).drop(DRAW)
     errors = {output: root_mean_squared_error(output, PRICE) for output in models}
     for output, error in aggregate(predictions, [], errors).first().asDict().items():
         logger.info("Test RMSE of %s: %s", output, error)

@@ -42,6 +42,8 @@ ANALYSES_OF_CLEAN_ROWS: dict[str, Analysis] = {
     "value_counts": reports.city_ranking,
     "cross_counts": reports.types_by_country,
 }
+MODEL_RESULTS = ("compare_models", "feature_importances")
+RESULTS = ("clean_registry", *ANALYSES_OF_ALL_ROWS, *ANALYSES_OF_CLEAN_ROWS, *MODEL_RESULTS)
 
 
 def run_study(
@@ -49,40 +51,62 @@ def run_study(
     output_folder: str,
     database: str | None = None,
     grid: Grid = DEFAULT_GRID,
+    resume: bool = False,
     parallelism: int = 4,
 ) -> DataFrame:
     """Store every result as its own table, and return ``(result_name, n_rows)`` for each.
 
     A result lies at ``<output_folder>/<result_name>``, where ``StoredTable`` reads it, and is
     also published in the catalog if ``database`` is given. The registry is cleaned once, and the
-    grouped reports and the models read the stored clean table. Each table is replaced
-    atomically, so after a stop the study can simply run again.
+    grouped reports and the models read the stored clean table.
+
+    Each table is replaced atomically, so after a stop the study can simply run again. If the
+    input has not changed, ``resume`` saves time by keeping the results that are already there.
     """
     spark = registrations.sparkSession
-    require_columns(registrations, REGISTRY_COLUMNS)
-    shared_folder(spark)
-    row_counts: dict[str, int] = {}
-
-    def save(name: str, result: DataFrame) -> DataFrame:
-        catalog_name = f"{database}.{name}" if database else None
-        stored = StoredTable(spark, f"{output_folder}/{name}", catalog_name).replace(result)
-        row_counts[name] = stored.count()
-        logger.info("Saved %s with %d rows", name, row_counts[name])
-        return stored
+    _check_prerequisites(registrations, database)
+    tables = {
+        name: StoredTable(spark, f"{output_folder}/{name}", database and f"{database}.{name}")
+        for name in RESULTS
+    }
+    pending = {name for name in RESULTS if not (resume and tables[name].exists())}
 
     def save_analysis(name: str, analysis: Analysis, rows: DataFrame) -> None:
-        save(name, analysis(rows))
+        if name in pending:
+            tables[name].replace(analysis(rows))
+            logger.info("Saved %s", name)
 
     def save_models(rows: DataFrame) -> None:
-        split = pricing.price_split(rows).materialized()
-        models = pricing.fit_price_models(split, grid=grid)
-        save("compare_models", pricing.comparison_report(models, split))
-        save("feature_importances", pricing.importance_report(spark, models))
+        if pending.intersection(MODEL_RESULTS):
+            split = pricing.price_split(rows).materialized()
+            models = pricing.fit_price_models(split, grid=grid)
+            tables["compare_models"].replace(pricing.comparison_report(models, split))
+            tables["feature_importances"].replace(pricing.importance_report(spark, models))
+            logger.info("Saved %s", " and ".join(MODEL_RESULTS))
 
-    clean = save("clean_registry", clean_registry(registrations))
+    save_analysis("clean_registry", clean_registry, registrations)
+    clean = tables["clean_registry"].read()
     tasks = {"models": partial(save_models, clean)}
     for analyses, rows in ((ANALYSES_OF_ALL_ROWS, registrations), (ANALYSES_OF_CLEAN_ROWS, clean)):
         for name, analysis in analyses.items():
             tasks[name] = partial(save_analysis, name, analysis, rows)
     run_concurrently(spark, tasks, parallelism)
-    return small_frame(spark, sorted(row_counts.items()), "result_name string, n_rows bigint")
+
+    for name in tables.keys() - pending:
+        tables[name].publish()
+    counts = {name: partial(_stored_rows, table) for name, table in tables.items()}
+    sizes = run_concurrently(spark, counts, parallelism)
+    return small_frame(spark, sizes.items(), "result_name string, n_rows bigint")
+
+
+def _check_prerequisites(registrations: DataFrame, database: str | None) -> None:
+    """Fail before anything is written if a column, the database or the shared folder is absent."""
+    spark = registrations.sparkSession
+    require_columns(registrations, REGISTRY_COLUMNS)
+    if database and not spark.catalog.databaseExists(database):
+        raise ValueError(f"The catalog has no database {database}")
+    shared_folder(spark)
+
+
+def _stored_rows(table: StoredTable) -> int:
+    return table.read().count()

@@ -6,7 +6,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
@@ -106,13 +106,19 @@ def run_concurrently(
 ) -> dict[Key, Result]:
     """Run independent chains of Spark jobs side by side, starting them in the order given.
 
-    The tasks inherit the caller's job group and tags, so cancelling those cancels them too.
+    The tasks inherit the caller's job group and tags, so cancelling those cancels them too. After
+    a failure no further task starts, and it is raised once the running ones have ended.
     """
     with ThreadPoolExecutor(max_workers=parallelism or len(tasks) or 1) as pool:
         futures = {
             key: pool.submit(inheritable_thread_target(spark)(task)) for key, task in tasks.items()
         }
-        return {key: future.result() for key, future in futures.items()}
+        try:
+            for future in as_completed(futures.values()):
+                future.result()
+        finally:
+            pool.shutdown(cancel_futures=True)
+    return {key: future.result() for key, future in futures.items()}
 
 
 def _is_local(spark: SparkSession) -> bool:

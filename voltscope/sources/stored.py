@@ -36,10 +36,13 @@ class StoredTable:
     def replace(self, df: DataFrame) -> DataFrame:
         """Store ``df``, which may be derived from this table, and return the stored rows."""
         version = self.folder.replace(df.write.parquet)
-        stored = self._spark.read.schema(df.schema).parquet(version.path)
+        self.publish()
+        return self._spark.read.schema(df.schema).parquet(version.path)
+
+    def publish(self) -> None:
+        """Point the table's catalog name, if it has one, at the current rows."""
         if self._catalog_name:
-            register_table(self._spark, self._catalog_name, version.path, stored.schema)
-        return stored
+            register_table(self._spark, self._catalog_name, self.folder.latest().path)
 
 
 class MergedTable:
@@ -64,6 +67,10 @@ class MergedTable:
         self._combine = combine
         self._defer = defer
 
+    def exists(self) -> bool:
+        """Whether an update has ever been completed."""
+        return bool(self.folder.current())
+
     def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """One row per key. ``restrict`` picks keys before any rows are combined."""
         versions = self.folder.current()
@@ -74,10 +81,6 @@ class MergedTable:
             rows = restrict(rows)
         return self._combine(rows) if len(versions) > 1 else rows
 
-    def exists(self) -> bool:
-        """Whether an update has ever been completed."""
-        return bool(self.folder.current())
-
     def merge(self, update: DataFrame, number: int) -> bool:
         """Take in an update, unless its number has been seen; return whether it was new."""
         versions = self.folder.current()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from voltscope.functions.sql import literal
 
@@ -23,13 +22,14 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.table(name)
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Make ``name`` an external catalog table over the Parquet files at ``path``.
 
     An existing external table is pointed at the new files in one step, or defined anew if its
     columns have changed. No file is touched. A managed table or a view of that name belongs to
     someone else and is refused.
     """
+    schema = spark.read.parquet(path).schema
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")

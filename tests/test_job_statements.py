@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,16 +15,38 @@ UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEva
 
 
 @pytest.fixture(scope="module", params=["small_data", "odd_data", "constant_data", "empty_data"])
-def data(request):
-    data_dir = request.getfixturevalue(request.param)
-    with connect(data_dir) as connection:
-        yield data_dir, connection
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def connection(data_dir):
+    with connect(data_dir) as opened:
+        yield opened
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """Starts the selected jobs a few at a time, since one alone leaves most cores idle."""
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        result.collect()
+        return result
+
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.originalname == test_job_matches_its_statement.__name__
+    }
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in STATED_JOBS if name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, data, name, capsys):
-    data_dir, connection = data
-    result = JOBS[name](spark, data_dir)
+def test_job_matches_its_statement(runs, connection, name, capsys):
+    result = runs[name].result()
 
     assert_matches_sql(result, connection, statement_of(JOBS[name]))
     result.explain()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Jobs that start at the same moment must not undo each other's settings.
+_STARTING = threading.Lock()
 
 
 class FeedJob(ABC):
@@ -33,7 +36,7 @@ class FeedJob(ABC):
         """Process the feed at an interval such as '1 minute', or else up to its present end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(self._prepare(feed)).trigger(**trigger)
-        with _session_defaults(self.spark, STATE_STORE_DEFAULTS):
+        with _STARTING, _session_defaults(self.spark, STATE_STORE_DEFAULTS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

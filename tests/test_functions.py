@@ -1,4 +1,4 @@
-"""Expression builders: quoting, parsing and hashing."""
+"""Expression builders: quoting, parsing and hashing. The malformed texts are made up."""
 
 from __future__ import annotations
 

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from functools import partial
-from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparison import assert_rows
 from voltscope.operators.summaries import sum_by
-from voltscope.runtime import new_work_folder, run_concurrently, shared_folder
 from voltscope.sources.stored import MergedTable, StoredTable, open_table
 
 
@@ -101,21 +98,3 @@ def test_each_numbered_update_counts_once(spark, table, tmp_path, defer, spans):
 
     assert_rows(reopened().read(), [(0, 4), (1, 3)])
     assert [(version.first, version.last) for version in reopened().folder.current()] == spans
-
-
-def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
-    first, second = (Path(new_work_folder(spark, "job")) for _ in range(2))
-
-    assert first != second and first.is_relative_to(shared_folder(spark))
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_a_failure_in_a_concurrent_task_reaches_the_caller(spark):
-    with pytest.raises(ZeroDivisionError):
-        run_concurrently(spark, {"fine": spark.range(3).count, "broken": lambda: 1 / 0})

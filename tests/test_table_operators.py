@@ -1,4 +1,4 @@
-"""Profiling, cleaning and summaries on a table small enough to check by hand.
+"""Profiling, cleaning and summaries on a made-up table small enough to check by hand.
 
 Its column names hold spaces and a dot, which every operator must take literally.
 """

@@ -13,7 +13,7 @@ from voltscope.functions.hashing import fingerprint
 from voltscope.functions.sql import Sql, aliased, ident, idents, only_if
 from voltscope.functions.statistics import varies
 from voltscope.functions.text import names_where
-from voltscope.operators.frames import aggregate, other_columns
+from voltscope.operators.frames import aggregate, derive, other_columns
 from voltscope.operators.joins import join_lookup
 
 
@@ -55,19 +55,16 @@ def duplicate_count(df: DataFrame) -> DataFrame:
 def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
     """The non-null keys that have several different rows, and the columns in which these differ.
 
-    A narrow pass finds the keys. Only their rows are then compared column by column, through
-    aggregates of fixed size, so a key may have any number of rows.
+    A pass over fingerprints finds the keys. Only their rows are then compared column by column,
+    by the least and greatest hash, so a key may have any number of rows and no text is shuffled.
     """
     counts = {"_n_rows": "sum(n_copies)", "_n_versions": "count(*)"}
     conflicts = aggregate(count_copies(df, [key]), [key], counts).where("_n_versions > 1")
-    differences = {name: _differs(ident(name)) for name in other_columns(df, [key])}
+    compared = other_columns(df, [key])
+    hashes = derive(df, {name: f"xxhash64({ident(name)})" for name in compared})
     measures = {
         "n_rows": "max(_n_rows)",
         "n_versions": "max(_n_versions)",
-        "differing_columns": names_where(differences),
+        "differing_columns": names_where({name: varies(ident(name)) for name in compared}),
     }
-    return aggregate(join_lookup(df, conflicts, key), [key], measures)
-
-
-def _differs(value: Sql) -> Sql:
-    return f"{varies(value)} OR count({value}) BETWEEN 1 AND count(*) - 1"
+    return aggregate(join_lookup(hashes, conflicts, key), [key], measures)

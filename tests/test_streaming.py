@@ -145,11 +145,13 @@ def test_a_restart_keeps_the_model(spark, odd_data, deliver, tmp_path):
 
 def test_a_running_job_takes_new_files_and_leaves_the_session_alone(spark, deliver, tmp_path):
     job = MonthlyRegistrations(spark, str(tmp_path / "job"))
-    query = job.start(deliver([message(1, "new", 1)]), every="100 milliseconds")
+    query = job.start(deliver([message(1, "new", 1)]), every="100 milliseconds", partitions=3)
     try:
         assert not set(STATE_STORE_DEFAULTS) & set(spark.conf.getAll)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
         query.processAllAvailable()
-        assert "rocksdbGetCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+        (state,) = query.lastProgress["stateOperators"]
+        assert "rocksdbGetCount" in state["customMetrics"] and state["numShufflePartitions"] == 3
         staged = tmp_path / "next.parquet"
         made_up.write_rows(staged, "registry_feed", [message(1, "new", 1), message(2, "new", 1)])
         staged.rename(tmp_path / "inbox" / staged.name)

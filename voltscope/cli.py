@@ -107,7 +107,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = STREAMS[options.stream](spark, options.output)
     if isinstance(job, PriceScores) and options.registry:
         job.ensure_model(_registry(spark, options))
-    job.start(read_feed(spark, options.feed, options.batch_bytes), options.every).awaitTermination()
+    feed = read_feed(spark, options.feed, options.batch_bytes)
+    job.start(feed, options.every, options.partitions).awaitTermination()
     return job.result()
 
 
@@ -162,5 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, needs="--feed --output", takes="--registry")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    stream.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES)
+    stream.add_argument("--partitions", type=int, help="tasks per batch, fixed at the first start")
+    stream.add_argument(
+        "--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="how much a batch may read"
+    )
     return parser

@@ -17,16 +17,19 @@ from voltscope.plans.shared_sql import (
     upper,
 )
 from voltscope.registry.schema import REGISTRY_COLUMNS
-from voltscope.runtime import new_work_folder
+from voltscope.runtime import new_work_folder, shuffle_partitions, tasks_for
+from voltscope.streaming.base import FeedJob
 from voltscope.streaming.counts import DailyMissingCounts, MonthlyRegistrations, TopCities
 from voltscope.streaming.records import CleanRecords, PriceScores
 from voltscope.streaming.vehicles import CountyRanges, CurrentVehicles
 
+MESSAGES_PER_TASK = 10_000
+
 
 def streamed_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean records as they arrive, and append each one once to a table."""
     job = CleanRecords(spark, new_work_folder(spark, "clean-records"))
-    return job.catch_up(inputs.feed_stream(spark, data_dir))
+    return _replay(job, data_dir)
 
 
 STREAMED_CLEAN_RECORDS_SQL = f"""
@@ -40,7 +43,7 @@ def streamed_price_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a price for each arriving record, with the linear model fitted on the registry."""
     job = PriceScores(spark, new_work_folder(spark, "price-scores"))
     job.ensure_model(inputs.registrations(spark, data_dir))
-    return job.catch_up(inputs.feed_stream(spark, data_dir))
+    return _replay(job, data_dir)
 
 
 STREAMED_PRICE_SCORES_SQL = f"""
@@ -53,7 +56,7 @@ FROM {MESSAGES} AS scored WHERE change_kind <> 'remove'
 def streamed_current_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current record of every vehicle, from changes that come late and repeated."""
     job = CurrentVehicles(spark, new_work_folder(spark, "current-vehicles"))
-    return job.catch_up(inputs.feed_stream(spark, data_dir))
+    return _replay(job, data_dir)
 
 
 STREAMED_CURRENT_VEHICLES_SQL = f"""
@@ -65,7 +68,7 @@ FROM {LATEST_MESSAGES} WHERE change_kind <> 'remove'
 def streamed_county_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the mean range per county while vehicles are added, moved, corrected and removed."""
     job = CountyRanges(spark, new_work_folder(spark, "county-ranges"))
-    return job.catch_up(inputs.feed_stream(spark, data_dir))
+    return _replay(job, data_dir)
 
 
 STREAMED_COUNTY_RANGES_SQL = f"""
@@ -78,7 +81,7 @@ GROUP BY county
 def streamed_monthly_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly count of new vehicles, correcting past months for back-dated records."""
     job = MonthlyRegistrations(spark, new_work_folder(spark, "monthly-registrations"))
-    return job.catch_up(inputs.feed_stream(spark, data_dir))
+    return _replay(job, data_dir)
 
 
 STREAMED_MONTHLY_REGISTRATIONS_SQL = f"""
@@ -90,7 +93,7 @@ FROM {MESSAGES} WHERE change_kind = 'new' AND registered_on IS NOT NULL GROUP BY
 def streamed_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep, for each month, the ten cities with the most new vehicles."""
     job = TopCities(spark, new_work_folder(spark, "top-cities"))
-    return job.catch_up(inputs.feed_stream(spark, data_dir))
+    return _replay(job, data_dir)
 
 
 STREAMED_TOP_CITIES_SQL = f"""
@@ -107,7 +110,7 @@ QUALIFY place <= 10
 def streamed_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving records for missing values and placeholder zeros, per day and column."""
     job = DailyMissingCounts(spark, new_work_folder(spark, "missing-counts"))
-    return job.catch_up(inputs.feed_stream(spark, data_dir))
+    return _replay(job, data_dir)
 
 
 STREAMED_MISSING_COUNTS_SQL = union_all(
@@ -118,3 +121,10 @@ STREAMED_MISSING_COUNTS_SQL = union_all(
     for name in REGISTRY_COLUMNS
     if name != "vehicle_id"
 )
+
+
+def _replay(job: FeedJob, data_dir: str) -> DataFrame:
+    """Run a job over the whole feed, in no more partitions than a feed of that size can fill."""
+    needed = tasks_for(inputs.feed(job.spark, data_dir).count(), MESSAGES_PER_TASK)
+    partitions = min(needed, shuffle_partitions(job.spark))
+    return job.catch_up(inputs.feed_stream(job.spark, data_dir), partitions)

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from voltscope.runtime import SHUFFLE_SETTING
+
 # The ids of all messages seen outgrow the heap, so state goes to RocksDB unless the session
 # says otherwise. With changelogs, a batch uploads only its own changes.
 STATE_STORE_DEFAULTS = {
@@ -32,16 +34,23 @@ class FeedJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process the feed at an interval such as '1 minute', or else up to its present end."""
+    def start(
+        self, feed: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process the feed at an interval such as '1 minute', or else up to its present end.
+
+        ``partitions`` replaces the session's number of shuffle tasks. Spark does not adapt it for
+        a stream with state, and keeps the number of the first start for good.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(self._prepare(feed)).trigger(**trigger)
-        with _STARTING, _session_defaults(self.spark, STATE_STORE_DEFAULTS):
+        overrides = {SHUFFLE_SETTING: str(partitions)} if partitions else {}
+        with _STARTING, _stream_settings(self.spark, overrides):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+    def catch_up(self, feed: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        self.start(feed).awaitTermination()
+        self.start(feed, partitions=partitions).awaitTermination()
         return self.result()
 
     @abstractmethod
@@ -88,14 +97,18 @@ class UpdateJob(FeedJob):
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply unset settings just while a query starts, which is when it copies the session's."""
-    chosen = spark.conf.getAll
-    unset = [name for name in defaults if name not in chosen]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _stream_settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings just while a query starts, which is when it copies them."""
+    before = spark.conf.getAll
+    defaults = {name: value for name, value in STATE_STORE_DEFAULTS.items() if name not in before}
+    changes = {**defaults, **overrides}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name in changes:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)

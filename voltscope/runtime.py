@@ -48,14 +48,12 @@ def shared_folder(spark: SparkSession) -> str:
     because a folder on one machine is invisible to the others and is lost with it.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not _is_local(spark):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="voltscope-")
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        if not named and not _is_local(spark):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="voltscope-"))
+    return named or context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str, subject: str) -> str:

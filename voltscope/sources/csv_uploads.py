@@ -47,7 +47,8 @@ class CsvLayout:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_text)`` for every line of a file, a glob, or a folder at any depth.
 
-    An upload that came in parts may lie in a subfolder named ``file_name=<its name>``.
+    An upload that came in parts may lie in a subfolder named ``file_name=<its name>``. As always
+    in Spark, files whose names start with a dot or an underscore are not read.
     """
     lines = spark.read.schema("value string").text(path, recursiveFileLookup=True)
     subfolder = f"regexp_extract({_unescaped('_metadata.file_path')}, '/file_name=([^/]+)/', 1)"

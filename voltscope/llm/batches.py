@@ -78,6 +78,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], offsets)
 
 
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text starts."""
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    return np.frombuffer(pa.concat_arrays([texts]).buffers()[2], np.uint8, offsets[-1]), offsets
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, column
 from tests.llm import made_up
 from tests.llm.made_up import words_of
 from voltscope.llm import queries
@@ -63,6 +63,7 @@ def test_a_mix_meets_its_targets_in_blended_shards_however_the_rows_lie(spark, m
 
     rows = mix(sized).collect()
     assert_rows(mix(sized.repartition(3)), rows)
+    assert column(mix(sized).select("doc_id"), "doc_id") == [row.doc_id for row in rows]
     words, shards = Counter(), defaultdict(list)
     for row in rows:
         words[row.source] += row.size

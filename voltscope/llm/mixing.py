@@ -92,11 +92,11 @@ class Mixture:
         taken = join_lookup(rows, deal, "block_id").where(
             "epoch < whole_passes OR block < last_block OR array_contains(picked, key)"
         )
-        shuffled = "PARTITION BY shard ORDER BY xxhash64(key, epoch)"
-        placed = taken.selectExpr(
-            "whole", "epoch", "shard", f"row_number() OVER ({shuffled}) - 1L AS position"
-        )
-        return unwrapped(placed, "epoch", "shard", "position")
+        drawn = taken.selectExpr("whole", "epoch", "shard", "xxhash64(key, epoch) AS luck")
+        # The window would sort as well, but not for a caller who has no use for ``position``.
+        shuffled = drawn.repartition("shard").sortWithinPartitions("shard", "luck")
+        position = "row_number() OVER (PARTITION BY shard ORDER BY luck) - 1L"
+        return unwrapped(derive(shuffled, {"position": position}), "epoch", "shard", "position")
 
 
 def mix_sources(

@@ -14,6 +14,7 @@ N_FEATURES = 2**FEATURE_BITS
 # An n-gram is the low bytes of a 32-bit word. The multiplier is 2**32 over the golden ratio.
 NGRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 MULTIPLIER = np.uint32(0x9E3779B1)
+BYTES_AT_ONCE = 2**18
 # Digits and punctuation say little about the language, and so count as space.
 LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
@@ -48,9 +49,11 @@ def ngram_vector(text: str) -> np.ndarray:
     """Square roots of the shares of the hashed n-grams of one to four bytes: a unit vector."""
     letters = b" %s   " % text.lower().encode().translate(LETTERS_ONLY)
     windows = np.ndarray(len(letters) - 4, "<u4", letters, strides=1)
-    features = ((windows & NGRAM_MASKS) * MULTIPLIER) >> (32 - FEATURE_BITS)
-    counts = np.bincount(features.ravel(), minlength=N_FEATURES).astype(np.float32)
-    return np.sqrt(counts / features.size)
+    counts = np.zeros(N_FEATURES, np.float32)
+    for start in range(0, len(windows), BYTES_AT_ONCE):
+        hashes = (windows[start : start + BYTES_AT_ONCE] & NGRAM_MASKS) * MULTIPLIER
+        counts += np.bincount(hashes.ravel() >> (32 - FEATURE_BITS), minlength=N_FEATURES)
+    return np.sqrt(counts / counts.sum())
 
 
 def train_machine(

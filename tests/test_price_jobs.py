@@ -9,8 +9,9 @@ import pytest
 
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_rows, column, connect
-from voltscope.plans import tree_prices
+from voltscope.plans import inputs, linear_prices, tree_prices
 from voltscope.plans.shared_sql import MODEL_ROWS, PRICED
+from voltscope.registry import pricing
 
 # Tree models must bring the error of predicting the mean price down to this share.
 REQUIRED_RATIO = 0.65
@@ -82,13 +83,58 @@ def test_boosting_curve(spark, medium_data, error_limit):
     assert column(curve, "test_rmse")[-1] < error_limit
 
 
-def test_tuning(spark, medium_data, error_limit):
+@pytest.fixture(scope="module")
+def searches():
+    return []
+
+
+@pytest.fixture
+def one_search(searches, monkeypatch):
+    """Lets the jobs that tune on the same rows share a single run over the full grid."""
+    tune = pricing.tune_boosted_price
+
+    def tune_once(*arguments):
+        if not searches:
+            searches.append(tune(*arguments))
+        return searches[0]
+
+    monkeypatch.setattr(pricing, "tune_boosted_price", tune_once)
+
+
+def test_tuning(spark, medium_data, duck, error_limit, one_search):
     rows = tree_prices.boosted_price_tuning(spark, medium_data).collect()
+    predictions = tree_prices.tuned_price_predictions(spark, medium_data)
 
     assert [row[:2] for row in rows] == [(depth, n) for depth in (5, 10, 15) for n in (10, 20, 30)]
     (best,) = [row for row in rows if row.is_best]
     assert best.cv_rmse == min(row.cv_rmse for row in rows)
     assert max(best.test_rmse, *(row.cv_rmse for row in rows)) < error_limit
+    assert_matches_sql(predictions.drop("prediction"), duck, TEST_ROWS)
+    assert rmse_of(predictions) == pytest.approx(best.test_rmse)
+
+
+def test_each_compared_error_is_that_of_its_model(spark, medium_data, one_search):
+    boosted = tree_prices.boosted_price_predictions(spark, medium_data)
+    expected = {
+        "linear": rmse_of(linear_prices.linear_price_predictions(spark, medium_data)),
+        "forest": rmse_of(tree_prices.forest_price_predictions(spark, medium_data)),
+        "boosted_10": rmse_of(boosted, "prediction_10"),
+        "boosted_20": rmse_of(boosted, "prediction_20"),
+        "tuned": rmse_of(tree_prices.tuned_price_predictions(spark, medium_data)),
+    }
+
+    rows = tree_prices.price_model_comparison(spark, medium_data).collect()
+
+    assert {row.model_name: row.rmse for row in rows} == pytest.approx(expected)
+    assert all(r.rmse < REQUIRED_RATIO * r.baseline_rmse for r in rows if r.model_name != "linear")
+
+
+def test_callers_get_the_test_error_with_the_predictions(spark, small_data):
+    split = inputs.price_split(spark, small_data)
+
+    held_out = pricing.held_out_predictions({"line": pricing.fit_linear_price(split.train)}, split)
+
+    assert held_out.rmse == {"line": pytest.approx(rmse_of(held_out.rows, "line"))}
 
 
 def test_range_matters_more_than_year(spark, medium_data):

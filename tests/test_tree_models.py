@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from tests.comparison import assert_rows, column
@@ -96,14 +96,50 @@ def test_a_tie_goes_to_the_simplest_setting(split):
     assert search.model.importances == {"weak": 0.0, "strong": 0.0}
 
 
-def test_a_forest_on_blocks_is_as_good_as_one_on_rows(split):
-    on_rows, on_blocks = (
-        trees.fit_random_forest(split.train, FEATURES, "label", row_bootstrap_limit=limit)
-        for limit in (10_000, 0)
+def priced_rows(spark, n_rows):
+    """300 values of one feature, far more than MLlib's 32 bins, and noise with a deviation of 866."""
+    return spark.range(0, n_rows, 1, 8).selectExpr(
+        "id",
+        "2010 + pmod(hash(id, 1), 16) AS weak",
+        "10 + pmod(hash(id, 2), 300) AS strong",
+        "2e4 + strong * strong / 2 + 400 * (weak - 2010) + pmod(hash(id, 3), 3000) AS label",
     )
 
-    errors = [evaluation.held_out_rmse(model, split, "label") for model in (on_rows, on_blocks)]
-    assert errors[1] == pytest.approx(errors[0], rel=0.15) and errors[0] < 5
+
+def test_a_large_forest_is_mllibs_own_on_the_rows(spark):
+    large = train_test_split(priced_rows(spark, 330_000), "id").materialized()
+    plain = RandomForestRegressor(numTrees=100, seed=trees.DEFAULT_SEED).fit(vectors(large.train))
+
+    model = trees.fit_random_forest(large.train, FEATURES, "label")
+
+    some = large.test.where("id < 3000")
+    expected = plain.transform(vectors(some)).select("id", "prediction").collect()
+    assert large.sizes[0] > 250_000
+    assert_rows(model.transform(some).select("id", "prediction"), expected)
+    (scores,) = evaluation.compare_models({"forest": model}, large, "label", FEATURES).collect()
+    assert scores.rmse < 0.65 * scores.baseline_rmse
+
+
+def test_with_many_values_cells_fit_within_three_percent_of_rows(spark):
+    many = train_test_split(priced_rows(spark, 12_000), "id").materialized()
+    on_rows = GBTRegressor(maxIter=5).fit(vectors(many.train))
+
+    on_cells = trees.fit_gbt(many.train, FEATURES, "label", n_rounds=5)
+
+    expected = RegressionEvaluator().evaluate(on_rows.transform(vectors(many.test)))
+    assert evaluation.held_out_rmse(on_cells, many, "label") == pytest.approx(expected, rel=0.03)
+
+
+def test_one_enormous_label_does_not_stop_ordinary_splits(spark, table):
+    rows = priced_rows(spark, 3000).selectExpr("weak", "strong DIV 10 AS strong", "label")
+    outlier = table([(2010, 0, 1e13)], "weak int, strong long, label double")
+
+    model = trees.fit_gbt(rows.union(outlier), FEATURES, "label", n_rounds=3)
+
+    n_values, error = model.transform(rows).selectExpr(
+        "count(DISTINCT prediction)", "median(abs(prediction - label))"
+    ).first()
+    assert n_values > 15 and error < 2000
 
 
 def test_a_forest_on_two_rows_predicts_between_their_labels(table):

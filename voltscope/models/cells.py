@@ -32,7 +32,7 @@ CELLS_PER_TASK = 100_000
 
 
 class LabelSummary(NamedTuple):
-    """The mean, extremes and variance of the cell means, and the variance within cells.
+    """The mean and extremes of the cell means, and the variance within cells.
 
     No model can remove the latter, since it gives all rows of a cell the same prediction.
     """
@@ -40,7 +40,6 @@ class LabelSummary(NamedTuple):
     mean: float
     least: float
     greatest: float
-    variance_between: float
     variance_within: float
 
 
@@ -59,14 +58,11 @@ class Cells:
     def labels(self) -> LabelSummary | None:
         """A summary of the labels; ``None`` if there are no cells."""
         weighted_means = (
-            f"sum({WEIGHT} * {value}) / sum({WEIGHT})"
-            for value in (LABEL, f"{LABEL} * {LABEL}", _VARIANCE)
+            f"sum({WEIGHT} * {value}) / sum({WEIGHT})" for value in (LABEL, _VARIANCE)
         )
         summary = self.frame.selectExpr(f"min({LABEL})", f"max({LABEL})", *weighted_means)
-        least, greatest, mean, mean_square, within = summary.first()
-        if mean is None:
-            return None
-        return LabelSummary(mean, least, greatest, max(0.0, mean_square - mean * mean), within)
+        least, greatest, mean, within = summary.first()
+        return None if mean is None else LabelSummary(mean, least, greatest, within)
 
 
 def collapse(
@@ -78,23 +74,26 @@ def collapse(
     rows = fittable_rows(df, inputs.values(), label)
     points = rows.selectExpr(*aliased({**keys, "_y": plain(label)}))
     measures = {WEIGHT: "double(count(*))", LABEL: "avg(_y)", _VARIANCE: population_variance("_y")}
-    return _stored(aggregate(points, list(keys), measures), inputs)
+    preparation, assembler = _feature_stages(inputs)
+    cells = materialize(assembler.transform(aggregate(points, list(keys), measures)))
+    return Cells(cells.coalesce(tasks_for(cells.count(), CELLS_PER_TASK)), [preparation, assembler])
 
 
 def cell_per_row(df: DataFrame, features: Features, label: str) -> Cells:
     """Every row as a cell of its own, for methods that must tell rows apart."""
     inputs = _inputs(features)
     columns = {**inputs, WEIGHT: "1D", LABEL: plain(label), _VARIANCE: "0D"}
-    return _stored(fittable_rows(df, inputs.values(), label).selectExpr(*aliased(columns)), inputs)
+    points = fittable_rows(df, inputs.values(), label).selectExpr(*aliased(columns))
+    preparation, assembler = _feature_stages(inputs)
+    return Cells(assembler.transform(points), [preparation, assembler])
 
 
 def _inputs(features: Features) -> dict[str, Sql]:
     return {FEATURE_PREFIX + name: value for name, value in feature_expressions(features).items()}
 
 
-def _stored(points: DataFrame, inputs: Mapping[str, Sql]) -> Cells:
-    """Store the points with their vectors, to be read by as many tasks as they keep busy."""
-    preparation = SQLTransformer(statement=f"SELECT *, {', '.join(aliased(inputs))} FROM __THIS__")
-    assembler = VectorAssembler(inputCols=idents(inputs), outputCol=VECTOR, handleInvalid="keep")
-    cells = materialize(assembler.transform(points))
-    return Cells(cells.coalesce(tasks_for(cells.count(), CELLS_PER_TASK)), [preparation, assembler])
+def _feature_stages(inputs: Mapping[str, Sql]) -> tuple[SQLTransformer, VectorAssembler]:
+    return (
+        SQLTransformer(statement=f"SELECT *, {', '.join(aliased(inputs))} FROM __THIS__"),
+        VectorAssembler(inputCols=idents(inputs), outputCol=VECTOR, handleInvalid="keep"),
+    )

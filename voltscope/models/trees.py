@@ -1,4 +1,4 @@
-"""Random forests and boosted trees with squared error, grown by MLlib on weighted cells."""
+"""Random forests and boosted trees with squared error, grown by MLlib."""
 
 from __future__ import annotations
 
@@ -28,16 +28,9 @@ from voltscope.models.cells import (
 from voltscope.models.inputs import PREDICTION, Features, all_finite
 from voltscope.models.split import Split
 from voltscope.operators.frames import derive
-from voltscope.runtime import shuffle_partitions, small_frame, tasks_for
+from voltscope.runtime import small_frame
 
 DEFAULT_SEED = 42
-# Up to this many training rows, a forest resamples single rows; see ``fit_random_forest``.
-ROW_BOOTSTRAP_LIMIT = 250_000
-BLOCKS_PER_CELL = 64
-FOREST_ROWS_PER_TASK = 5000
-# A gain below this share of the label's variance is floating-point noise. Deep boosted trees
-# would go on splitting on it, at the cost of a Spark job per level.
-NEGLIGIBLE_GAIN = 1e-12
 # Every boosting task carries all the trees since the last checkpoint.
 TREES_PER_CHECKPOINT = 4
 
@@ -91,29 +84,20 @@ def fit_random_forest(
     num_trees: int = 100,
     max_depth: int = 5,
     seed: int = DEFAULT_SEED,
-    row_bootstrap_limit: int = ROW_BOOTSTRAP_LIMIT,
 ) -> TreeModel:
-    """Fit the mean of ``num_trees`` trees, each grown on a bootstrap resample.
+    """Fit the mean of ``num_trees`` trees, each grown on a bootstrap resample of the rows.
 
-    MLlib keeps a resampling count per point and tree, which would be many times the size of a
-    large table. So beyond ``row_bootstrap_limit`` rows, those with equal features are pooled
-    into random blocks, and the blocks are resampled. Every row still counts with full weight.
+    MLlib passes over ``train`` several times, so store it first if it is costly to compute.
     """
-    n_rows = train.count()
-    if n_rows <= row_bootstrap_limit:
-        units = cell_per_row(train, features, label)
-    else:
-        block = f"pmod(xxhash64({', '.join(idents(train.columns))}), {BLOCKS_PER_CELL})"
-        units = collapse(train, features, label, apart={"_block": block})
-    if units.labels is None:
-        return _assemble(units)
+    rows = cell_per_row(train, features, label)
+    if rows.labels is None:
+        return _assemble(rows)
     # Of very few rows a resample may be empty, and its tree then says 0. So the trees learn the
     # distance from the mean, for which 0 is the right guess.
-    mean, least, greatest, *_ = map(literal, units.labels)
+    mean, least, greatest, _ = map(literal, rows.labels)
     forest = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed, **_COLUMNS)
-    n_tasks = min(tasks_for(n_rows, FOREST_ROWS_PER_TASK), shuffle_partitions(train.sparkSession))
-    trees = forest.fit(derive(units.frame, {LABEL: f"{LABEL} - {mean}"}).repartition(n_tasks))
-    return _assemble(units, trees, f"greatest({least}, least({mean} + {_OUTPUT}, {greatest}))")
+    trees = forest.fit(derive(rows.frame, {LABEL: f"{LABEL} - {mean}"}))
+    return _assemble(rows, trees, f"greatest({least}, least({mean} + {_OUTPUT}, {greatest}))")
 
 
 def fit_gbt(
@@ -134,7 +118,6 @@ def boost(cells: Cells, n_rounds: int, max_depth: int = 5, seed: int = DEFAULT_S
         return _assemble(cells)
     booster = GBTRegressor(maxIter=n_rounds, maxDepth=max_depth, seed=seed, **_COLUMNS)
     booster.setCheckpointInterval(TREES_PER_CHECKPOINT)
-    booster.setMinInfoGain(NEGLIGIBLE_GAIN * cells.labels.variance_between)
     return _assemble(cells, booster.fit(cells.frame))
 
 

@@ -18,7 +18,7 @@ def forest_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out vehicles as a random forest on log range and model year prices them."""
     split = inputs.price_split(spark, data_dir)
     model = pricing.fit_forest_price(split.train)
-    return pricing.held_out_predictions({"prediction": model}, split)
+    return pricing.held_out_predictions({"prediction": model}, split).rows
 
 
 def boosted_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def boosted_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     split = inputs.price_split(spark, data_dir)
     models = pricing.fit_price_models(split, ["boosted_10", "boosted_20"])
     columns = {"prediction_10": models["boosted_10"], "prediction_20": models["boosted_20"]}
-    return pricing.held_out_predictions(columns, split)
+    return pricing.held_out_predictions(columns, split).rows
 
 
 def engineered_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def engineered_price_predictions(spark: SparkSession, data_dir: str) -> DataFram
     dated = filter_not_null(inputs.registrations(spark, data_dir), "registered_on")
     split = pricing.price_split(dated, ["registered_on"]).materialized()
     model = pricing.fit_engineered_price(split.train)
-    predictions = pricing.held_out_predictions({"prediction": model}, split, inputs=())
+    predictions = pricing.held_out_predictions({"prediction": model}, split, inputs=()).rows
     return derive(predictions, pricing.ENGINEERED_FEATURES).select(
         VEHICLE, "interaction", YEAR, "reg_month", PRICE, "prediction"
     )
@@ -55,7 +55,7 @@ def tuned_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out vehicles as the best cross-validated boosted model prices them."""
     split = inputs.price_split(spark, data_dir)
     search = pricing.tune_boosted_price(split)
-    return pricing.held_out_predictions({"prediction": search.model}, split)
+    return pricing.held_out_predictions({"prediction": search.model}, split).rows
 
 
 def price_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

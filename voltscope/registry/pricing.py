@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -110,15 +111,23 @@ def comparison_report(models: Mapping[str, Model], split: Split) -> DataFrame:
     return evaluation.compare_models(models, split, PRICE, MODEL_INPUTS)
 
 
+class HeldOut(NamedTuple):
+    """The test rows with one column of predictions per model, and each model's RMSE on them."""
+
+    rows: DataFrame
+    rmse: dict[str, float | None]
+
+
 def held_out_predictions(
     models: Mapping[str, Model], split: Split, inputs: Sequence[str] = MODEL_INPUTS
-) -> DataFrame:
-    """The test rows with one column per model, named by its key. Each test RMSE is logged."""
-    predictions = evaluation.predict_all(models, split.test, inputs).drop(DRAW)
+) -> HeldOut:
+    """Score the test rows once with every model, under its key. Each test RMSE is also logged."""
+    rows = materialize(evaluation.predict_all(models, split.test, inputs).drop(DRAW))
     errors = {output: root_mean_squared_error(output, PRICE) for output in models}
-    for output, error in aggregate(predictions, [], errors).first().asDict().items():
+    rmse = aggregate(rows, [], errors).first().asDict()
+    for output, error in rmse.items():
         logger.info("Test RMSE of %s: %s", output, error)
-    return predictions
+    return HeldOut(rows, rmse)
 
 
 def scorable_rows(registrations: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -75,23 +76,22 @@ def test_a_restart_that_repeats_a_batch(spark, odd_data, odd_files, deliver, tmp
     assert_matches_sql(result, connect(odd_data), STATEMENTS[job_class])
 
 
-@pytest.mark.parametrize(
-    ("job_class", "second"), [(CountyRanges, "vehicles"), (TopCities, "table")]
-)
-def test_a_stop_between_the_two_tables_of_a_job(
-    spark, odd_data, odd_files, deliver, tmp_path, monkeypatch, job_class, second
+@pytest.mark.parametrize("job_class", [CountyRanges, TopCities])
+def test_a_stop_between_what_a_job_remembers_and_its_result(
+    spark, odd_data, odd_files, deliver, tmp_path, monkeypatch, job_class
 ):
     folder = str(tmp_path / "job")
     commit = VersionedFolder.commit
 
-    def stop_at_second_table(self, *args, **kwargs):
-        if self.path.endswith(second):
+    def stop_at_result(self, write, *args, **kwargs):
+        if self.path.endswith("table"):
+            write(str(tmp_path / "never-committed"))
             raise InterruptedError
-        return commit(self, *args, **kwargs)
+        return commit(self, write, *args, **kwargs)
 
     job_class(spark, folder).catch_up(deliver(odd_files[0]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedFolder, "commit", stop_at_second_table)
+        patch.setattr(VersionedFolder, "commit", stop_at_result)
         job_class(spark, folder).catch_up(deliver(odd_files[1]))
     result = job_class(spark, folder).catch_up(deliver(odd_files[2]))
 
@@ -112,6 +112,35 @@ def test_county_means_are_current_after_every_batch(spark, deliver, tmp_path):
         assert_rows(job.catch_up(deliver(messages)), expected)
 
 
+def test_a_small_batch_looks_up_only_its_own_vehicles(spark, deliver, tmp_path):
+    job = CountyRanges(spark, str(tmp_path / "job"))
+    fleet = [message(vehicle, "new", vehicle) for vehicle in range(10_240)]
+    moves = [[message(-vehicle, "update", vehicle, day=1, county="Elm")] for vehicle in (1, 9000)]
+
+    job.catch_up(deliver(fleet))
+    query = job.start(deliver(*moves))
+    query.awaitTermination()
+
+    states = [progress["stateOperators"][0] for progress in query.recentProgress]
+    assert [(state["numRowsTotal"], state["numRowsUpdated"]) for state in states] == [(40, 1)] * 2
+    assert all(state["customMetrics"]["rocksdbGetCount"] <= 3 for state in states)
+    assert_rows(job.result(), [("Birch", 10_238, 100.0), ("Elm", 2, 100.0)])
+
+
+def test_times_of_change_are_compared_as_written(spark, deliver, tmp_path):
+    # The session's clocks skip from 2:00 to 3:00 on this day.
+    times = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 3, 10)]
+    times += [datetime(9999, 1, 1), datetime(9999, 1, 1, microsecond=1)]
+    messages = [
+        message(-i, "update", i // 2, county="Late" if i % 2 else "Early") | {"changed_at": time}
+        for i, time in enumerate(times)
+    ]
+
+    result = CountyRanges(spark, str(tmp_path / "job")).catch_up(deliver(messages))
+
+    assert_rows(result, [("Late", 2, 100.0)])
+
+
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, deliver, tmp_path):
     job = MonthlyRegistrations(spark, str(tmp_path / "job"))
 

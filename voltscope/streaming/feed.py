@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +32,21 @@ def first_deliveries(messages: DataFrame, *columns: Sql) -> DataFrame:
     message. Filter the stream first to keep that state small.
     """
     rows = messages.selectExpr("message_id", *columns)
-    return _without_nearby_copies(rows).dropDuplicates(["message_id"])
+    return thin_out(rows, "message_id").dropDuplicates(["message_id"])
 
 
-def _without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Thin out copies before the shuffle, one Arrow batch at a time.
+def thin_out(rows: DataFrame, key: str, version: Sequence[str] = ()) -> DataFrame:
+    """Of each Arrow batch, pass on one row per key: that with the greatest ``version``.
 
-    Spark does this by itself for a table but not for a stream, where a message that was
-    delivered a billion times would send all its copies to one task.
+    Spark does this by itself before it shuffles a table, but not for a stream, where a key with
+    a billion rows would send them all to one task.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def latest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, first_places = np.unique(batch["message_id"], return_index=True)
+            if version:
+                batch = batch.sort_by([(column, "descending") for column in version])
+            _, first_places = np.unique(batch[key], return_index=True)
             yield batch.take(first_places)
 
-    return rows.mapInArrow(thin_out, rows.schema)
+    return rows.mapInArrow(latest, rows.schema)

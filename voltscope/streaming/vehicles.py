@@ -6,20 +6,31 @@ message ids. A removal is stored like any message, so that an older one cannot u
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from voltscope.functions.sql import all_of, only_if
 from voltscope.operators.changes import latest_per_key
-from voltscope.operators.joins import join_lookup
+from voltscope.operators.frames import derive
 from voltscope.operators.summaries import sum_by
 from voltscope.registry import rules
 from voltscope.registry.rules import MESSAGE_ORDER, RANGE, VEHICLE
 from voltscope.registry.schema import REGISTRY_COLUMNS
-from voltscope.runtime import cached
 from voltscope.sources.stored import MergedTable
 from voltscope.streaming.base import UpdateJob
+from voltscope.streaming.feed import thin_out
+
+# Up to 256 consecutive ids share an entry of the state, which saves most calls into Python.
+_BLOCK_BITS = 8
+# The time as written, which no time zone can shift and no pandas type can overflow.
+_MICROSECOND_OF_CHANGE = (
+    "(1440L * unix_date(date(changed_at)) + 60 * hour(changed_at) + minute(changed_at)) * 60000000"
+    " + bigint(extract(SECOND FROM changed_at) * 1000000)"
+)
 
 _latest_messages = partial(latest_per_key, key=VEHICLE, version=MESSAGE_ORDER)
 
@@ -46,14 +57,13 @@ class CurrentVehicles(UpdateJob):
 class CountyRanges(UpdateJob):
     """Keeps the mean range per county while vehicles are added, moved, corrected and removed.
 
-    A narrow table remembers what each vehicle contributes. For the vehicles in a batch, the old
-    contribution is taken out of the county totals and the new one is put in. The totals are
-    whole numbers, so they never drift.
+    Spark's state store remembers what each vehicle contributes, so a batch looks up only its own
+    vehicles. Their old contributions are taken out of the county totals and the new ones are put
+    in. The totals are whole numbers, so they never drift.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._vehicles = MergedTable(spark, f"{folder}/vehicles", _latest_messages, defer=True)
         self._totals = MergedTable(spark, f"{folder}/table", partial(sum_by, keys=["county"]))
 
     def result(self) -> DataFrame:
@@ -62,23 +72,43 @@ class CountyRanges(UpdateJob):
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
         counts_in = only_if(all_of([f"NOT {rules.IS_REMOVAL}", rules.IS_CLEAN]), "county")
-        return feed.selectExpr(VEHICLE, *MESSAGE_ORDER, f"{counts_in} AS county", RANGE)
+        messages = feed.selectExpr(
+            VEHICLE,
+            f"{_MICROSECOND_OF_CHANGE} AS moment",
+            "message_id",
+            f"{counts_in} AS county",
+            f"ifnull({RANGE}, 0L) AS miles",
+        )
+        return _county_changes(thin_out(messages, VEHICLE, ["moment", "message_id"]))
 
     def _apply(self, batch: DataFrame, number: int) -> bool:
-        """The totals go first, because they are worked out from the vehicles before the batch."""
-        with cached(_latest_messages(batch)) as arrived, cached(self._stored(arrived)) as before:
-            after = _latest_messages(arrived.unionByName(before))
-            change = _contributions(after, sign=1).union(_contributions(before, sign=-1))
-            self._totals.merge(change, number)
-            return self._vehicles.merge(arrived, number)
-
-    def _stored(self, arrived: DataFrame) -> DataFrame:
-        """The messages that have been in force so far for the vehicles of a batch."""
-        if not self._vehicles.exists():
-            return arrived.where("false")
-        return self._vehicles.read(partial(join_lookup, lookup=arrived, key=VEHICLE, how="semi"))
-
-
-def _contributions(vehicles: DataFrame, sign: int) -> DataFrame:
-    counted = vehicles.where("county IS NOT NULL")
-    return counted.selectExpr("county", f"{sign}L AS n", f"{sign}L * {RANGE} AS total_range")
+        return self._totals.merge(batch, number)
+
+
+def _county_changes(messages: DataFrame) -> DataFrame:
+    """What each batch adds to the counties' ``n`` and ``total_range``, or takes from them."""
+
+    def update(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState):
+        stored = state.get[0] if state.exists else []
+        vehicles = {vehicle: rest for vehicle, *rest in stored}
+        changes = []
+        for batch in batches:
+            for vehicle, *arrived, _ in batch.itertuples(index=False, name=None):
+                before = vehicles.get(vehicle)
+                if before is None or arrived[:2] > before[:2]:
+                    vehicles[vehicle] = arrived
+                    changes += [(1, *arrived[2:]), *([(-1, *before[2:])] if before else [])]
+        if changes:
+            state.update(([(vehicle, *rest) for vehicle, rest in vehicles.items()],))
+        counted = [(county, n, n * miles) for n, county, miles in changes if county is not None]
+        if counted:
+            yield pd.DataFrame(counted, columns=["county", "n", "total_range"])
+
+    blocks = derive(messages, {"block": f"shiftright({VEHICLE}, {_BLOCK_BITS})"})
+    return blocks.groupBy("block").applyInPandasWithState(
+        update,
+        outputStructType="county string, n bigint, total_range bigint",
+        stateStructType=f"vehicles array<{messages.schema.simpleString()}>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )

@@ -10,7 +10,7 @@ from voltscope.cli import main
 from voltscope.plans import cleaning, inputs, ranges, streams, upkeep
 from voltscope.plans.index import JOBS
 from voltscope.registry.schema import with_titles
-from voltscope.sources.stored import open_table
+from voltscope.sources.stored import StoredTable, open_table
 
 
 def test_all_jobs_are_listed(capsys):
@@ -58,3 +58,13 @@ def test_from_uploads_to_price_estimates(spark, tmp_path):
 def test_a_first_merge_needs_the_registry(spark, tmp_path):
     with pytest.raises(SystemExit, match="--registry"):
         main(["merge", "--feed", "feed", "--output", str(tmp_path)], spark)
+
+
+def test_superseded_versions_are_listed_and_left_in_place(spark, tmp_path, capsys):
+    for size in (1, 2, 3):
+        StoredTable(spark, str(tmp_path)).replace(spark.range(size))
+
+    main(["unused", "--table", str(tmp_path)], spark)
+
+    listing = capsys.readouterr().out
+    assert [str(path) in listing for path in sorted(tmp_path.iterdir())] == [True, True, False]

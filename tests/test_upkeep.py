@@ -2,17 +2,43 @@
 
 from __future__ import annotations
 
+import pytest
+
+from tests import made_up
 from tests.comparison import assert_matches_sql, assert_rows, connect
 from tests.made_up import frame, message, registration
 from voltscope.plans import inputs
-from voltscope.plans.upkeep import REFRESHED_RANGE_SUMMARY_SQL
-from voltscope.registry.upkeep import RangeSummary, merge_feed
-from voltscope.sources.stored import StoredTable
+from voltscope.plans.upkeep import MERGED_REGISTRY_SQL, REFRESHED_RANGE_SUMMARY_SQL
+from voltscope.registry.upkeep import RangeSummary, merge_feed, start_registry
+from voltscope.sources import keyed
+from voltscope.sources.keyed import KeyedTable
+from voltscope.sources.stored import unused_folders
+from voltscope.sources.versions import VersionedFolder
+
+
+@pytest.fixture
+def stopped(monkeypatch):
+    """Runs an update that stops when a table's files are written but not yet committed."""
+    commit = VersionedFolder.commit
+
+    def run(update, table_name=""):
+        def write_and_stop(folder, write, first, last):
+            def failing(path):
+                write(path)
+                raise InterruptedError
+
+            return commit(folder, failing if folder.path.endswith(table_name) else write, first, last)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(VersionedFolder, "commit", write_and_stop)
+            update()
+
+    return run
 
 
 def test_the_latest_message_decides_and_merging_again_changes_nothing(spark, tmp_path):
-    registry = StoredTable(spark, str(tmp_path))
-    registry.replace(frame(spark, "registrations", map(registration, [1, 1, 2, 2, 3, 4])))
+    registry = KeyedTable(spark, str(tmp_path))
+    start_registry(registry, frame(spark, "registrations", map(registration, [1, 1, 2, 2, 3, 4])))
     messages = [
         message(10, "update", 2, day=5, city=None),
         message(11, "update", 2, day=4, city="Older"),
@@ -32,12 +58,72 @@ def test_the_latest_message_decides_and_merging_again_changes_nothing(spark, tmp
         )
 
 
+def test_deliveries_may_be_merged_in_any_order_and_in_steps(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "KEYS_PER_STEP", 50)
+    start_registry(KeyedTable(spark, str(tmp_path)), inputs.registrations(spark, odd_data))
+
+    for delivery in ("month(changed_at) > 2", "month(changed_at) <= 2"):
+        registry = KeyedTable(spark, str(tmp_path), "merged_in_steps")
+        merged = merge_feed(registry, inputs.feed(spark, odd_data).where(delivery))
+
+    for result in (merged, spark.table("merged_in_steps")):
+        assert_matches_sql(result, connect(odd_data), MERGED_REGISTRY_SQL)
+
+
+def test_one_vehicle_rewrites_one_part_and_a_stop_changes_nothing(spark, tmp_path, stopped):
+    registry = KeyedTable(spark, str(tmp_path))
+    start_registry(registry, frame(spark, "registrations", map(registration, range(100))))
+    removal = frame(spark, "registry_feed", [message(1, "remove", 7)])
+    before = set(registry.parts.paths())
+
+    stopped(lambda: merge_feed(registry, removal))
+    assert registry.read().count() == 100
+    assert merge_feed(KeyedTable(spark, str(tmp_path)), removal).count() == 99
+
+    (replaced,) = before - set(registry.parts.paths())
+    KeyedTable(spark, str(tmp_path)).parts.tidy()
+    assert replaced in unused_folders(spark, str(tmp_path))
+    registry.parts.tidy()
+    assert replaced not in unused_folders(spark, str(tmp_path)) and registry.read().count() == 99
+
+
+def test_a_hot_vehicle_stays_spread_over_files(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("1L AS vehicle_id", "id AS census_tract")
+    registry = KeyedTable(spark, str(tmp_path))
+    start_registry(registry, rows)
+
+    arrivals = [message(vehicle, "new", vehicle) for vehicle in range(2, 60)]
+    merged = merge_feed(registry, frame(spark, "registry_feed", arrivals))
+
+    per_file = merged.selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert per_file.selectExpr("sum(count)", "max(count) <= 50000").first() == (200_058, True)
+
+
+def test_deliveries_with_late_copies_and_stops_give_the_summary_of_one_pass(
+    spark, odd_data, tmp_path, stopped
+):
+    messages = made_up.odd_tables()["registry_feed"]
+    first, second, late_copy = (
+        frame(spark, "registry_feed", part) for part in (messages[:200], messages[200:], messages[:9])
+    )
+    summary = RangeSummary(spark, str(tmp_path))
+    summary.start(inputs.registrations(spark, odd_data))
+
+    stopped(lambda: summary.add_messages(first), "ledger")
+    stopped(lambda: summary.add_messages(second), "summary")
+    for delivery in (first, second, late_copy):
+        result = RangeSummary(spark, str(tmp_path)).add_messages(delivery)
+
+    assert_matches_sql(result, connect(odd_data), REFRESHED_RANGE_SUMMARY_SQL)
+
+
 def test_months_may_come_in_any_order_and_twice(spark, odd_data, tmp_path):
     RangeSummary(spark, str(tmp_path)).start(inputs.registrations(spark, odd_data))
 
     for month in (3, 1, 3, 4, 2, 1):
         summary = RangeSummary(spark, str(tmp_path))
-        summary.add_months(inputs.feed(spark, odd_data).where(f"month(sent_at) = {month}"))
+        summary.add_messages(inputs.feed(spark, odd_data).where(f"month(sent_at) = {month}"))
 
     assert_matches_sql(summary.summary.read(), connect(odd_data), REFRESHED_RANGE_SUMMARY_SQL)
 
@@ -51,5 +137,5 @@ def test_pooled_deviations_keep_their_precision(spark, tmp_path):
     before = summary.start(frame(spark, "registrations", stored))
     assert_rows(before, [(2020, "ACME", 1, float(large), None), (2020, "FLAT", 1, 100.0, None)])
 
-    after = summary.add_months(frame(spark, "registry_feed", messages))
+    after = summary.add_messages(frame(spark, "registry_feed", messages))
     assert_rows(after, [(2020, "ACME", 2, large - 1.0, 2**0.5), (2020, "FLAT", 2, 100.0, 0.0)])

@@ -18,10 +18,11 @@ from voltscope.registry import pricing
 from voltscope.registry.cleaning import clean_registry
 from voltscope.registry.schema import UPLOAD_LAYOUT, from_titles
 from voltscope.registry.study import run_study
-from voltscope.registry.upkeep import RangeSummary, merge_feed
-from voltscope.runtime import build_session
+from voltscope.registry.upkeep import RangeSummary, merge_feed, start_registry
+from voltscope.runtime import build_session, small_frame
 from voltscope.sources.csv_uploads import load_uploads
-from voltscope.sources.stored import StoredTable, open_table
+from voltscope.sources.keyed import KeyedTable
+from voltscope.sources.stored import StoredTable, open_table, unused_folders
 from voltscope.streaming.counts import DailyMissingCounts, MonthlyRegistrations, TopCities
 from voltscope.streaming.feed import DEFAULT_BATCH_BYTES, read_feed
 from voltscope.streaming.records import CleanRecords, PriceScores
@@ -49,7 +50,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("voltscope").setLevel(logging.INFO)
-    options.command(spark or build_session("voltscope"), options).show(options.rows, truncate=40)
+    result = options.command(spark or build_session("voltscope"), options)
+    result.show(options.rows, truncate=options.width)
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -88,18 +90,18 @@ def _estimate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge the change feed into a stored registry, which the first run copies from --registry."""
-    registry = StoredTable(spark, options.output, options.name)
+    registry = KeyedTable(spark, options.output, options.name)
     if not registry.exists():
-        registry.replace(_registry(spark, options))
+        start_registry(registry, _registry(spark, options))
     return merge_feed(registry, open_table(spark, options.feed))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Add whole months of the feed to the range summary, which starts from --registry."""
+    """Add any part of the feed to the range summary, which starts from --registry."""
     summary = RangeSummary(spark, options.output)
-    if not summary.parts.exists():
+    if not summary.ledger.exists():
         summary.start(_registry(spark, options))
-    return summary.add_months(open_table(spark, options.feed))
+    return summary.add_messages(open_table(spark, options.feed))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -112,6 +114,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the folders that a stored table no longer needs. Nothing is removed."""
+    folders = [(folder,) for folder in unused_folders(spark, options.table)]
+    listed = small_frame(spark, folders, "folder string")
+    return StoredTable(spark, options.output).replace(listed) if options.output else listed
+
+
 def _registry(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not options.registry:
         raise SystemExit("The first run needs --registry")
@@ -132,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
         "--data": {"metavar": "FOLDER", "help": "holds the tables as <name>.parquet"},
         "--uploads": {"metavar": "PATH", "help": "a CSV file, a folder of them, or a glob"},
         "--output": {"metavar": "FOLDER", "help": "where the result is stored"},
+        "--table": {"metavar": "FOLDER", "help": "a table that this library has stored"},
         "--quarantine": {"metavar": "FOLDER", "help": "where broken lines are stored"},
         "--model": {"metavar": "FOLDER", "help": "where the price model is stored"},
         "--name": {"help": "also publish the result as this catalog table"},
@@ -143,17 +153,19 @@ def _parser() -> argparse.ArgumentParser:
         for flag in [*needs.split(), *takes.split()]:
             sub.add_argument(flag, required=flag in needs.split(), **shared[flag])
         sub.add_argument("--rows", type=int, default=20, help="how many result rows to print")
-        sub.set_defaults(command=command)
+        sub.set_defaults(command=command, width=40)
         return sub
 
     study = add("study", _study, needs="--registry --output", takes="--database")
-    study.add_argument("--resume", action="store_true", help="keep the results already stored")
+    study.add_argument("--resume", action="store_true", help="keep what the last run has stored")
 
     add("load", _load, needs="--uploads --output --quarantine", takes="--name")
     add("clean", _clean, needs="--registry --output", takes="--name")
     add("merge", _merge, needs="--feed --output", takes="--registry --name")
     add("refresh", _refresh, needs="--feed --output", takes="--registry")
 
+    add("unused", _unused, needs="--table", takes="--output").set_defaults(width=0)
+
     run = add("run", _run, needs="--data", takes="--output")
     run.add_argument("job", choices=JOBS, metavar="JOB")
 

@@ -1,4 +1,4 @@
-"""Applying a log of changes to a table."""
+"""Reducing a log of changes to those in force."""
 
 from __future__ import annotations
 
@@ -6,10 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from voltscope.functions.sql import Sql, ident
-from voltscope.operators.joins import join_lookup
 from voltscope.operators.ordering import descending, top_per_group
-from voltscope.operators.projection import select_columns
 
 
 def latest_per_key(changes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -19,16 +16,3 @@ def latest_per_key(changes: DataFrame, key: str, version: Sequence[str]) -> Data
     """
     order = [descending(column) for column in version]
     return top_per_group(changes, [key], order, k=1, output="_place").drop("_place")
-
-
-def apply_changes(
-    table: DataFrame, changes: DataFrame, key: str, version: Sequence[str], is_removal: Sql
-) -> DataFrame:
-    """The table after all changes, whatever their order and however often each was delivered.
-
-    A changed key loses all its rows and gets its latest change instead, unless that is a
-    removal. Other keys keep their rows, repeats included.
-    """
-    untouched = join_lookup(table, changes.select(ident(key)).distinct(), key, "anti")
-    current = latest_per_key(changes, key, version).where(f"({is_removal}) IS NOT TRUE")
-    return select_columns(untouched, table.columns).union(select_columns(current, table.columns))

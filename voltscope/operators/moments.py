@@ -23,8 +23,8 @@ def partial_moments(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return aggregate(filter_not_null(df, value), by, measures)
 
 
-def pool_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge rows of ``partial_moments`` into ``n``, ``mean`` and the sample ``std`` per group.
+def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge rows of ``partial_moments`` into one such row per group.
 
     Deviations within and between the parts are added up, which unlike a sum of squares loses no
     precision when the mean is large. A window holds one row per part.
@@ -33,7 +33,13 @@ def pool_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     centred = derive(parts, {"_offset": f"total / n - sum(total) {group} / sum(n) {group}"})
     measures = {
         "n": "sum(n)",
-        "mean": "sum(total) / sum(n)",
-        "std": "sqrt(try_divide(sum(squared_deviations + n * _offset * _offset), sum(n) - 1))",
+        "total": "sum(total)",
+        "squared_deviations": "sum(squared_deviations + n * _offset * _offset)",
     }
     return aggregate(centred, by, measures)
+
+
+def finish_moments(moments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Turn each group's one row of moments into ``n``, ``mean`` and the sample ``std``."""
+    std = "sqrt(try_divide(squared_deviations, n - 1)) AS std"
+    return moments.selectExpr(*idents(by), "n", "total / n AS mean", std)

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltscope.functions.sql import literal
+from voltscope.operators.frames import aggregate
 from voltscope.plans import inputs
 from voltscope.plans.shared_sql import CLEAN, LATEST_MESSAGES, MESSAGES, upper
-from voltscope.registry.upkeep import RangeSummary, merge_feed
+from voltscope.registry.upkeep import SENT_MONTH, RangeSummary, merge_feed, start_registry
 from voltscope.runtime import new_work_folder
-from voltscope.sources.stored import StoredTable
+from voltscope.sources.keyed import KeyedTable
 
 _RECORD = "* EXCLUDE (message_id, change_kind, changed_at, sent_at)"
 
 
 def merged_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of the registry, and merge the new, changed and removed vehicles into it."""
-    registry = StoredTable(spark, new_work_folder(spark, "registry"))
-    registry.replace(inputs.registrations(spark, data_dir))
-    return merge_feed(registry, inputs.feed(spark, data_dir))
+    registry = KeyedTable(spark, new_work_folder(spark, "registry"))
+    start_registry(registry, inputs.registrations(spark, data_dir))
+    merged = merge_feed(registry, inputs.feed(spark, data_dir))
+    registry.parts.tidy()
+    return merged
 
 
 MERGED_REGISTRY_SQL = f"""
@@ -31,7 +35,16 @@ def refreshed_range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the range summary per model year and make, and add each month's new vehicles to it."""
     summary = RangeSummary(spark, new_work_folder(spark, "range-summary"))
     summary.start(inputs.registrations(spark, data_dir))
-    return summary.add_months(inputs.feed(spark, data_dir))
+    feed = inputs.feed(spark, data_dir)
+    spans = aggregate(
+        feed.selectExpr(f"{SENT_MONTH} AS month", "sent_at"),
+        ["month"],
+        {"first": "string(min(sent_at))", "last": "string(max(sent_at))"},
+    )
+    # A range of times reaches the scan, which then skips the files of other months.
+    for _, first, last in sorted(spans.collect()):
+        summary.add_messages(feed.where(f"sent_at BETWEEN {literal(first)} AND {literal(last)}"))
+    return summary.summary.read()
 
 
 REFRESHED_RANGE_SUMMARY_SQL = f"""

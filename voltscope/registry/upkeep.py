@@ -4,58 +4,76 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltscope.operators.changes import apply_changes
-from voltscope.operators.moments import partial_moments, pool_moments
+from voltscope.functions.sql import literal
+from voltscope.operators.frames import derive
+from voltscope.operators.moments import finish_moments, merge_moments, partial_moments
 from voltscope.registry import rules
 from voltscope.registry.cleaning import clean_rows
 from voltscope.registry.rules import RANGE, VEHICLE, YEAR
 from voltscope.runtime import materialize
+from voltscope.sources.keyed import KeyedTable
+from voltscope.sources.partitioned import PART, PartitionedTable
 from voltscope.sources.stored import StoredTable
 
+MESSAGE_VERSION = "struct<changed_at: timestamp_ntz, message_id: bigint>"
+SENT_MONTH = "CAST(100 * year(sent_at) + month(sent_at) AS STRING)"
 
-def merge_feed(registry: StoredTable, feed: DataFrame) -> DataFrame:
+
+def start_registry(registry: KeyedTable, registrations: DataFrame) -> None:
+    """Store a copy of the registrations for ``merge_feed`` to keep current."""
+    registry.start(registrations, VEHICLE, MESSAGE_VERSION)
+
+
+def merge_feed(registry: KeyedTable, feed: DataFrame) -> DataFrame:
     """Insert, replace and remove vehicles by their latest message; return the stored result.
 
-    Every message is taken to be newer than the stored rows, so pass the whole feed since the
-    registry was first stored. Merging it again changes nothing.
+    Pass any part of the feed, such as the last delivery. A message that is repeated, or older than
+    the one in force, changes nothing.
     """
-    merged = apply_changes(registry.read(), feed, VEHICLE, rules.MESSAGE_ORDER, rules.IS_REMOVAL)
-    return registry.replace(merged)
+    return registry.merge(feed, rules.MESSAGE_ORDER, rules.IS_REMOVAL)
 
 
 class RangeSummary:
-    """Mean and deviation of range per model year and make, kept current month by month.
+    """Mean and deviation of range per model year and make, kept current from the feed.
 
-    Beside the ``summary`` table lies a small table of ``parts``, with what the registry and each
-    month contributed. A month is merged by putting its part in place and pooling the parts, so
-    the registry is read only once, and a month that is offered again counts once.
+    Beside the ``summary`` lies a ``ledger``, with the totals so far and, per month of sending, the
+    ids of the messages in them. Both change in one commit, so each message counts exactly once,
+    and an update reads only the ids of its own months.
     """
 
     GROUP = (YEAR, "make")
+    TOTALS = "totals"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.summary = StoredTable(spark, f"{folder}/summary")
-        self.parts = StoredTable(spark, f"{folder}/parts")
+        self.ledger = PartitionedTable(spark, f"{folder}/ledger")
 
     def start(self, registrations: DataFrame) -> DataFrame:
         """Begin afresh from the clean rows of the registry; return the stored summary."""
-        rows = clean_rows(registrations).selectExpr("'registry' AS source", *self.GROUP, RANGE)
-        return self._store(self._parts_of(rows))
+        totals = partial_moments(clean_rows(registrations), self.GROUP, RANGE)
+        no_message = {"message_id": "bigint(NULL)", "month": "string(NULL)"}
+        self.ledger.replace(derive(totals, {**no_message, PART: literal(self.TOTALS)}))
+        return self._publish()
 
-    def add_months(self, feed: DataFrame) -> DataFrame:
-        """Merge in the new vehicles of one or more whole months of ``sent_at``, in any order."""
+    def add_messages(self, feed: DataFrame) -> DataFrame:
+        """Add the new vehicles of any part of the feed, except those that already count."""
         messages = clean_rows(feed.where(rules.IS_NEW)).selectExpr(
-            "message_id", "last_day(sent_at) AS source", *self.GROUP, RANGE
+            "message_id", f"{SENT_MONTH} AS month", *self.GROUP, RANGE
         )
-        months = self._parts_of(messages.distinct())
-        offered = materialize(months.withColumn("source", months["source"].cast("string")))
-        kept = self.parts.read().join(offered.select("source").distinct(), "source", "anti")
-        return self._store(kept.unionByName(offered))
+        offered = materialize(messages.distinct())
+        months = [month for (month,) in offered.select("month").distinct().collect()]
+        known = self.ledger.read(months).select("message_id", "month")
+        fresh = offered.join(known, "message_id", "anti")
 
-    def _parts_of(self, rows: DataFrame) -> DataFrame:
-        return partial_moments(rows, ["source", *self.GROUP], RANGE)
+        before = self.ledger.read([self.TOTALS]).drop(*known.columns)
+        added = partial_moments(fresh, self.GROUP, RANGE)
+        totals = merge_moments(before.unionByName(added), self.GROUP)
+        ids = derive(known.union(fresh.select(known.columns)), {PART: "month"})
+        update = derive(totals, {PART: literal(self.TOTALS)})
+        self.ledger.rewrite([update.unionByName(ids, allowMissingColumns=True)])
+        return self._publish()
 
-    def _store(self, parts: DataFrame) -> DataFrame:
-        pooled = pool_moments(self.parts.replace(parts), self.GROUP)
+    def _publish(self) -> DataFrame:
+        finished = finish_moments(self.ledger.read([self.TOTALS]), self.GROUP)
         names = {"mean": "avg_range", "std": "std_range"}
-        return self.summary.replace(pooled.withColumnsRenamed(names))
+        return self.summary.replace(finished.withColumnsRenamed(names))

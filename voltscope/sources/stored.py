@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltscope.sources.keyed import KeyedTable
+from voltscope.sources.partitioned import PartitionedTable
 from voltscope.sources.tables import register_table, scan_table
 from voltscope.sources.versions import Version, VersionedFolder
 
@@ -17,8 +19,14 @@ from voltscope.sources.versions import Version, VersionedFolder
 class StoredTable:
     """A table that is replaced as a whole, and optionally published under a catalog name."""
 
-    def __init__(self, spark: SparkSession, path: str, catalog_name: str | None = None) -> None:
-        self.folder = VersionedFolder(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        catalog_name: str | None = None,
+        run_id: str | None = None,
+    ) -> None:
+        self.folder = VersionedFolder(spark, path, run_id)
         self._spark = spark
         self._catalog_name = catalog_name
 
@@ -71,14 +79,12 @@ class MergedTable:
         """Whether an update has ever been completed."""
         return bool(self.folder.current())
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """One row per key. ``restrict`` picks keys before any rows are combined."""
+    def read(self) -> DataFrame:
+        """One row per key."""
         versions = self.folder.current()
         if not versions:
             raise FileNotFoundError(f"Nothing has been stored at {self.folder.path}")
         rows = self._spark.read.parquet(*_paths(versions))
-        if restrict:
-            rows = restrict(rows)
         return self._combine(rows) if len(versions) > 1 else rows
 
     def merge(self, update: DataFrame, number: int) -> bool:
@@ -102,8 +108,20 @@ def open_table(spark: SparkSession, location: str) -> DataFrame:
     """Read a catalog table by name, or a stored table or plain Parquet by a path with a slash."""
     if "/" not in location:
         return scan_table(spark, location)
-    stored = StoredTable(spark, location)
-    return stored.read() if stored.exists() else spark.read.parquet(location)
+    for table in (KeyedTable(spark, location), StoredTable(spark, location)):
+        if table.exists():
+            return table.read()
+    return spark.read.parquet(location)
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that a stored table no longer reads, for a retention job to remove.
+
+    Ask only while nothing writes to the table: an unfinished write is among them.
+    """
+    table = PartitionedTable(spark, path)
+    versions = sorted(_paths(table.folder.unused()))
+    return versions + table.superseded() if table.exists() else versions
 
 
 def _paths(versions: Sequence[Version]) -> list[str]:

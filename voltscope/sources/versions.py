@@ -37,10 +37,11 @@ class VersionedFolder:
 
     The object removes versions that it wrote itself once they have been out of use for a whole
     update, which leaves readers time to finish. What earlier runs left is never removed; see
-    ``unused``.
+    ``unused``. Versions carry the ``run_id`` that the object was given, if any.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, run_id: str | None = None) -> None:
+        self._run_marker = run_id and f"_RUN-{run_id}"
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         root = self._hadoop_path(path)
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -68,6 +69,22 @@ class VersionedFolder:
         current = self.current()
         return [version for version in self._versions() if version not in current]
 
+    def is_from_this_run(self) -> bool:
+        """Whether the version committed last carries this object's run id."""
+        last = self.current()[-1:] if self._run_marker else []
+        return any(self.entries(version, self._run_marker) for version in last)
+
+    def entries(self, version: Version, pattern: str) -> list[str]:
+        """The paths in a version whose names match a glob."""
+        found = self._files.globStatus(self._hadoop_path(f"{version.path}/{pattern}")) or []
+        return [f"{version.path}/{entry.getPath().getName()}" for entry in found]
+
+    def remove_own(self, is_spent: Callable[[str], bool]) -> None:
+        """Remove spent entries from the versions that this object wrote, and from no others."""
+        for version in self._written:
+            for path in filter(is_spent, self.entries(version, "*")):
+                self._files.delete(self._hadoop_path(path), True)
+
     def replace(self, write: Callable[[str], None]) -> Version:
         """Let ``write`` fill a new path, which then takes the place of everything before it."""
         current = self.current()
@@ -78,6 +95,8 @@ class VersionedFolder:
         in_use = self.current()
         version = Version(first, last, f"{self.path}/v{first:06}-{last:06}-{uuid.uuid4().hex[:8]}")
         write(version.path)
+        if self._run_marker:
+            self._files.create(self._hadoop_path(f"{version.path}/{self._run_marker}")).close()
         self._files.create(self._marker(version)).close()
 
         for own in self._written:

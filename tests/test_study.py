@@ -8,7 +8,7 @@ from tests.comparison import assert_matches_sql, assert_rows, connect
 from voltscope.models.tuning import Grid
 from voltscope.plans import inputs
 from voltscope.plans.index import JOBS, statement_of
-from voltscope.registry import cleaning, pricing
+from voltscope.registry import cleaning, pricing, study
 from voltscope.registry.study import run_study
 from voltscope.sources.stored import StoredTable
 
@@ -74,3 +74,26 @@ def test_a_run_after_a_stop_leaves_results_whole(spark, odd_data, tmp_path, monk
             stored = StoredTable(spark, str(tmp_path / name)).read()
             assert_matches_sql(stored, connection, statement_of(JOBS[job]))
             assert sizes[name] == stored.count() == spark.table(f"study.{name}").count()
+
+
+@pytest.mark.parametrize("begun", [True, False])
+def test_a_resumed_run_keeps_no_result_of_another_run(
+    spark, odd_data, constant_data, tmp_path, monkeypatch, begun
+):
+    def stop(rows):
+        raise InterruptedError
+
+    def run(data_dir, analysis, resume):
+        monkeypatch.setattr(study, "ANALYSES_OF_ALL_ROWS", {"ids": analysis})
+        return run_study(inputs.registrations(spark, data_dir), str(tmp_path), resume=resume)
+
+    monkeypatch.setattr(study, "ANALYSES_OF_CLEAN_ROWS", {})
+    monkeypatch.setattr(study, "RESULTS", ("clean_registry", "ids"))
+    run(odd_data, lambda rows: rows.select("vehicle_id"), resume=False)
+    if begun:
+        with pytest.raises(InterruptedError):
+            run(constant_data, stop, resume=False)
+
+    report = run(constant_data, lambda rows: rows.select("vehicle_id"), resume=True)
+
+    assert_rows(report, [("clean_registry", 21), ("ids", 21)])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -60,16 +62,20 @@ def run_study(
     also published in the catalog if ``database`` is given. The registry is cleaned once, and the
     grouped reports and the models read the stored clean table.
 
-    Each table is replaced atomically, so after a stop the study can simply run again. If the
-    input has not changed, ``resume`` saves time by keeping the results that are already there.
+    Each table is replaced atomically, so after a stop the study can simply run again. With
+    ``resume`` it continues the run that began last, provided that one read the same files, and
+    keeps only the results that carry that run's id.
     """
     spark = registrations.sparkSession
     _check_prerequisites(registrations, database)
+    run_id = _begin_run(registrations, StoredTable(spark, f"{output_folder}/run"), resume)
     tables = {
-        name: StoredTable(spark, f"{output_folder}/{name}", database and f"{database}.{name}")
+        name: StoredTable(
+            spark, f"{output_folder}/{name}", database and f"{database}.{name}", run_id
+        )
         for name in RESULTS
     }
-    pending = {name for name in RESULTS if not (resume and tables[name].exists())}
+    pending = {name for name in RESULTS if not tables[name].folder.is_from_this_run()}
 
     def save_analysis(name: str, analysis: Analysis, rows: DataFrame) -> None:
         if name in pending:
@@ -108,5 +114,16 @@ def _check_prerequisites(registrations: DataFrame, database: str | None) -> None
     shared_folder(spark)
 
 
+def _begin_run(registrations: DataFrame, record: StoredTable, resume: bool) -> str:
+    """The id of the run to resume, or a new one, recorded before any result is written."""
+    files = hashlib.sha256("\n".join(sorted(registrations.inputFiles())).encode()).hexdigest()
+    last = record.read().first() if resume and record.exists() else None
+    if last and last["files"] == files:
+        return last["run_id"]
+    run_id, columns = uuid.uuid4().hex, "run_id string, files string"
+    record.replace(small_frame(registrations.sparkSession, [(run_id, files)], columns))
+    return run_id
+
+
 def _stored_rows(table: StoredTable) -> int:
     return table.read().count()

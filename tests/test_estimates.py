@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.comparison import assert_rows, column, connect
+from voltscope.operators import sampling
 from voltscope.operators.sampling import sample_per_group
 from voltscope.operators.sketches import approx_distinct_counts, approx_frequent_values
 from voltscope.plans import charts, estimates
@@ -124,3 +125,19 @@ def test_copies_are_drawn_in_proportion_whatever_the_partitioning(spark):
     thirds, _ = np.histogram(column(sample, "value"), bins=[-1, 0, 300, 40_000])
     assert thirds.sum() == 900 and thirds == pytest.approx([300] * 3, abs=50)
     assert_rows(sample_per_group(rows.repartition(5), "segment", 900), sample.collect())
+
+
+def test_only_candidates_are_shuffled_and_they_give_the_sample_of_all_rows(spark, monkeypatch):
+    segment = "IF(id < 20, NULL, id % 2) AS segment"
+    rows = spark.range(400_000).selectExpr(segment, "IF(id % 3 = 0, id % 9000, id) AS value")
+    possible_winners, n_shuffled = sampling._possible_winners, []
+
+    def count_and_pass_all(df, *arguments):
+        n_shuffled.append(possible_winners(df, *arguments).distinct().count())
+        return df
+
+    sample = sample_per_group(rows, "segment", 50).collect()
+    monkeypatch.setattr(sampling, "_possible_winners", count_and_pass_all)
+
+    assert_rows(sample_per_group(rows, "segment", 50), sample)
+    assert len(sample) == 120 and n_shuffled[0] < 40_000

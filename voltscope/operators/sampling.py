@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from voltscope.functions.hashing import exponential
-from voltscope.functions.sql import ident, idents
+from voltscope.functions.sql import Sql, ident, idents, literal
 from voltscope.operators.frames import aggregate, derive
+from voltscope.operators.joins import join_lookup
 from voltscope.operators.ordering import top_per_group
 
+# A row that should be drawn is overlooked with a chance of e to the minus this, about 1e-13.
+SURETY = 30
+
 
 def sample_per_group(df: DataFrame, group: str, size: int, seed: int = 42) -> DataFrame:
     """Draw ``size`` rows of each group uniformly without replacement, or all if it has fewer.
@@ -23,7 +29,8 @@ def sample_per_group(df: DataFrame, group: str, size: int, seed: int = 42) -> Da
     def wait(copy: str) -> str:
         return f"{exponential([f'bigint({copy})', *columns], seed)} / (_n_copies - {copy})"
 
-    counted = aggregate(df, df.columns, {"_n_copies": "count(*)"})
+    candidates = _possible_winners(df, group, size, exponential(["bigint(0)", *columns], seed))
+    counted = aggregate(candidates, df.columns, {"_n_copies": "count(*)"})
     timed = derive(counted, {"_arrival": wait("0")})
     leaders = top_per_group(timed, [group], ["_arrival", *df.columns], size, output="_leader")
 
@@ -32,3 +39,18 @@ def sample_per_group(df: DataFrame, group: str, size: int, seed: int = 42) -> Da
     unfolded = derive(copies, {"_arrival": arrival})
     winners = top_per_group(unfolded, [group], ["_arrival", "_leader"], size, output="_place")
     return winners.select(*columns)
+
+
+def _possible_winners(df: DataFrame, group: str, size: int, first_wait: Sql) -> DataFrame:
+    """All copies of the few rows that could be drawn, found without shuffling the table.
+
+    A group's count gives a deadline by which ``size`` rows will have arrived. A row that waits w
+    meets it only with at least w / deadline copies, so it is enough that each copy speaks up with
+    a small multiple of the inverse chance. Their number grows with the logarithm of the table.
+    """
+    arrivals = size + SURETY + math.sqrt(SURETY * (2 * size + SURETY))
+    deadline = f"ifnull(-ln(1 - {literal(arrivals)} / count(*)), {literal(math.inf)})"
+    rows = derive(df, {"_group": f"struct({ident(group)})", "_wait": first_wait})
+    timed = join_lookup(rows, aggregate(rows, ["_group"], {"_deadline": deadline}), "_group")
+    named = timed.where(f"rand(0) * _wait < {SURETY} * _deadline").select("_wait").distinct()
+    return join_lookup(rows, named, "_wait", "semi").select(*idents(df.columns))

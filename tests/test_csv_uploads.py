@@ -76,3 +76,16 @@ def test_loading_twice_doubles_nothing(spark, tmp_path):
         quarantine.read(),
         [("a.csv", "see note", "bad_width"), ("b +1.csv", '3,"cut', "bad_quotes")],
     )
+
+
+def test_files_that_spark_passes_over_are_named_in_the_quarantine(spark, tmp_path):
+    passed_over = ["_a.csv", ".b.csv", "June/c.csv._COPYING_"]
+    (tmp_path / "uploads" / "June").mkdir(parents=True)
+    for name in [*passed_over, "_SUCCESS", "d.csv"]:
+        (tmp_path / "uploads" / name).write_text(csv_line(registration()))
+    table, quarantine = (StoredTable(spark, str(tmp_path / name)) for name in ("table", "rejects"))
+
+    csv_uploads.load_uploads(spark, str(tmp_path / "uploads"), UPLOAD_LAYOUT, table, quarantine)
+
+    assert table.read().count() == 1
+    assert_rows(quarantine.read(), [(n.split("/")[-1], None, "unread_file") for n in passed_over])

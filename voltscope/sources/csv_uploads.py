@@ -17,12 +17,17 @@ from pyspark.sql.types import StructType
 from voltscope.functions.sql import Sql, aliased, ident, literal
 from voltscope.functions.text import INTEGER_PATTERN, matches, parse_as
 from voltscope.operators.frames import aggregate, derive
+from voltscope.operators.joins import join_lookup
+from voltscope.runtime import small_frame
 from voltscope.sources.stored import StoredTable
 
 SKIPPED = ("empty", "header")
 REJECTED = ("bad_quotes", "bad_width", "bad_id")
 ACCEPTED = "accepted"
+UNREAD = "unread_file"
 
+_QUARANTINE_SCHEMA = "file_name string, line_text string, verdict string"
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
 # One RFC 4180 field: quoted with inner quotes doubled, or free of quotes and commas. Nothing in
 # it backtracks or recurses, so a line of any length is safe.
 _FIELD = r'(?>"(?:[^"]+|"")*+"|[^",]*)'
@@ -100,15 +105,40 @@ def audit_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     return aggregate(classify_lines(lines, layout), ["file_name"], counts)
 
 
+def unread_files(spark: SparkSession, path: str) -> list[str]:
+    """The names at ``path`` that Spark passes over as hidden or unfinished, markers apart."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    names: list[str] = []
+    while files.globStatus(hadoop_path(f"{path}/*")):
+        hidden = files.globStatus(hadoop_path(f"{path}/{_HIDDEN_NAMES}")) or []
+        names += (entry.getPath().getName() for entry in hidden)
+        path += "/*"
+    return sorted(name for name in set(names) if name != "_SUCCESS" and not name.endswith(".crc"))
+
+
 def load_uploads(
-    spark: SparkSession, path: str, layout: CsvLayout, table: StoredTable, quarantine: StoredTable
+    spark: SparkSession,
+    path: str,
+    layout: CsvLayout,
+    table: StoredTable,
+    quarantine: StoredTable,
+    manifest: DataFrame | None = None,
 ) -> DataFrame:
     """Replace ``table`` by the records at ``path`` and ``quarantine`` by the broken lines.
 
-    The quarantine comes first, so a loaded table never lacks the account of what it left out.
+    The quarantine comes first, so a loaded table never lacks the account of what it left out. It
+    also names the ``unread_files``. Where uploads are kept under generated names, a ``manifest``
+    of ``(file_name, original_name)`` lets it show the names that their senders know.
     """
     lines = read_lines(spark, path)
-    quarantine.replace(rejected_lines(lines, layout))
+    rejected = rejected_lines(lines, layout)
+    if manifest is not None:
+        rejected = join_lookup(rejected, manifest, "file_name", "left").selectExpr(
+            "ifnull(original_name, file_name) AS file_name", "line_text", "verdict"
+        )
+    unread = [(name, None, UNREAD) for name in unread_files(spark, path)]
+    quarantine.replace(rejected.union(small_frame(spark, unread, _QUARANTINE_SCHEMA)))
     return table.replace(accepted_records(lines, layout))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltscope.functions.sql import array, ident, idents
+from voltscope.functions.sql import Sql, array, ident, idents
 from voltscope.operators.frames import aggregate, derive
 from voltscope.runtime import materialize, shuffle_partitions
 
@@ -70,14 +70,15 @@ def top_per_group(
     return leaders(df, by)
 
 
-def value_frequencies(df: DataFrame, key: str, value: str) -> DataFrame:
+def value_frequencies(df: DataFrame, key: str, value: str, weight: Sql = "1") -> DataFrame:
     """Count each value of each key, and store the counts sorted and cut into slices.
 
     Gives ``(_key, _value, _n, _slice, _serial)``. A key with very many different values spans
-    several slices, and ``_serial`` rises by one from row to row within a slice.
+    several slices, and ``_serial`` rises by one from row to row within a slice. Each row counts
+    ``weight`` times.
     """
-    pairs = df.selectExpr(f"{ident(key)} AS _key", f"{ident(value)} AS _value")
-    counts = aggregate(pairs, ["_key", "_value"], {"_n": "count(*)"})
+    pairs = df.selectExpr(f"{ident(key)} AS _key", f"{ident(value)} AS _value", f"{weight} AS _n")
+    counts = aggregate(pairs, ["_key", "_value"], {"_n": "sum(_n)"})
     return _pin_to_slices(sort_by(counts, ["_key", "_value"]))
 
 

@@ -14,6 +14,7 @@ from voltscope.plans import (
     estimates,
     extracts,
     features,
+    fleet,
     linear_prices,
     overview,
     quality,
@@ -37,6 +38,7 @@ _MODULES = (
     charts,
     estimates,
     features,
+    fleet,
     linear_prices,
     tree_prices,
     upkeep,

@@ -1,13 +1,16 @@
-"""Bringing stored tables up to date from the change feed, in batches."""
+"""Bringing stored tables and models up to date from the change feed, in batches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltscope.functions.sql import literal
+from voltscope.models.selection import ModelInService, challenge
 from voltscope.operators.frames import aggregate
 from voltscope.plans import inputs
 from voltscope.plans.shared_sql import CLEAN, LATEST_MESSAGES, MESSAGES, upper
+from voltscope.registry import pricing
+from voltscope.registry.rules import PRICE
 from voltscope.registry.upkeep import SENT_MONTH, RangeSummary, merge_feed, start_registry
 from voltscope.runtime import new_work_folder
 from voltscope.sources.keyed import KeyedTable
@@ -31,6 +34,15 @@ SELECT {_RECORD} FROM {LATEST_MESSAGES} WHERE change_kind <> 'remove'
 """
 
 
+def retrained_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the linear price model, merge the feed, and replace the model if a retrained one wins."""
+    service = ModelInService(spark, new_work_folder(spark, "price-model"))
+    before = inputs.price_split(spark, data_dir)
+    service.replace(pricing.fit_linear_price(before.train), n_train=before.sizes[0])
+    current = pricing.price_split(merged_registry(spark, data_dir)).materialized()
+    return challenge(service, pricing.RETRAINING_CANDIDATES, current, PRICE)
+
+
 def refreshed_range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the range summary per model year and make, and add each month's new vehicles to it."""
     summary = RangeSummary(spark, new_work_folder(spark, "range-summary"))

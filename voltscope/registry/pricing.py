@@ -13,6 +13,7 @@ from voltscope.functions import features
 from voltscope.functions.sql import only_if
 from voltscope.functions.statistics import root_mean_squared_error
 from voltscope.models import evaluation
+from voltscope.models.clusters import k_means
 from voltscope.models.evaluation import Model
 from voltscope.models.linear import LinearModel, fit_linear
 from voltscope.models.split import DRAW, Split, train_test_split
@@ -78,6 +79,13 @@ def fit_engineered_price(train: DataFrame) -> TreeModel:
     return fit_gbt(train, ENGINEERED_FEATURES, PRICE)
 
 
+RETRAINING_CANDIDATES = {
+    "linear": fit_linear_price,
+    "forest": fit_forest_price,
+    "boosted_20": fit_boosted_price,
+}
+
+
 def tune_boosted_price(split: Split, grid: Grid = DEFAULT_GRID) -> Search:
     """Cross-validate boosted trees on range and model year, and refit the best setting."""
     return grid_search(split, PLAIN_FEATURES, PRICE, grid)
@@ -130,6 +138,12 @@ def held_out_predictions(
     return HeldOut(rows, rmse)
 
 
+def market_segments(registrations: DataFrame, n_segments: int = 5) -> DataFrame:
+    """The rows of ``price_split``, clustered by price, range and year, with the cheapest first."""
+    rows = price_split(registrations).rows.select(VEHICLE, RANGE, PRICE, YEAR)
+    return k_means(materialize(rows), [PRICE, RANGE, YEAR], n_segments, "segment")
+
+
 def scorable_rows(registrations: DataFrame) -> DataFrame:
     """Every row with a positive range and a model year, and its ``known_price`` if it has one."""
     known_price = f"{only_if(rules.HAS_PRICE, PRICE)} AS known_price"

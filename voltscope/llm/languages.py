@@ -120,14 +120,20 @@ def group_into_families(
 
 
 def _examples(docs: DataFrame, texts_per_class: int, seed: int) -> DataFrame:
-    """Sparse vectors of each language's first different texts by hash, with their ``place``."""
+    """Sparse vectors of each language's first different texts by hash, with their ``place``.
+
+    A language's number of texts tells how small those hashes are, so only a few are shuffled.
+    """
     usable = docs.where(f"lang IS NOT NULL AND text RLIKE {literal(LETTER)}")
-    keyed = usable.selectExpr("lang", f"xxhash64({seed}, text) AS key", f"{TEXT} AS text")
-    keys = keyed.select("lang", "key").distinct()
-    drawn = materialize(top_per_group(keys, ["lang"], ["key"], texts_per_class))
-    if drawn.where("place = 1").count() > MAX_LANGUAGES:
+    key = f"shiftrightunsigned(xxhash64({seed}, text), 1)"
+    keyed = usable.selectExpr("lang", f"{key} AS key", f"{TEXT} AS text")
+    counts = aggregate(keyed, ["lang"], {"n_texts": "approx_count_distinct(key)"})
+    sizes = counts.limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
-    texts = keyed.join(F.broadcast(drawn), ["lang", "key"]).dropDuplicates(["lang", "key"])
+    sized = F.broadcast(small_frame(docs.sparkSession, sizes, "lang string, n_texts long"))
+    early = keyed.join(sized, "lang").where(f"key / pow(2, 63) * n_texts <= {2 * texts_per_class + 30}")
+    texts = top_per_group(early.dropDuplicates(["lang", "key"]), ["lang"], ["key"], texts_per_class)
     schema = "lang string, place int, excerpt int, features array<int>, values array<float>"
     return materialize(map_texts(texts, _vectors, schema))
 

@@ -27,7 +27,8 @@ def extract(table):
 
     def texts(pages, **options):
         rows = [(i, f"https://Site.example/{i}", page) for i, page in enumerate(pages)]
-        return [row.text for row in sorted(extract_main_text(table(rows, PAGES), **options).collect())]
+        extracted = extract_main_text(table(rows, PAGES), **options)
+        return [row.text for row in sorted(extracted.collect())]
 
     return texts
 
@@ -96,6 +97,15 @@ def test_an_article_loses_a_standing_notice_and_comments_but_not_a_shared_quotat
     assert extract(pages) == list(map("\n".join, articles))
 
 
+def test_without_marks_the_article_is_the_element_around_the_title(extract):
+    page = (
+        f"<div class=k1>{prose(1, 9)}</div><div class=k2><h1>Title</h1><p>{prose(2)}</div>"
+        f"<div class=k2><h2>More</h2><p>{prose(3, 20)}</div><div class=k3><p>{prose(4, 30)}</div>"
+    )
+
+    assert extract([page]) == [f"Title\n{prose(2)}\nMore\n{prose(3, 20)}"]
+
+
 def test_copies_and_versions_of_an_article_keep_it(extract):
     versions = [f"{prose(1)} {i}" for i in range(8)]
 

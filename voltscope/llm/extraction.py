@@ -11,11 +11,12 @@ itself names as such is therefore removed afterwards.
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
-from itertools import compress
+from itertools import accumulate, compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +47,11 @@ BLOCK_SHARE = 0.7
 VERSIONS_SHARE = 0.6
 # Without a title, marked content must hold this share of a page's text to be taken for all of it.
 CONTENT_SHARE = 0.25
+# With a title but no marks, it must hold this share.
+TITLED_SHARE = 0.4
 
 
-@dataclass(frozen=True)
-class Evidence:
+class Evidence(NamedTuple):
     """What makes text boilerplate, always on at least ``min_pages`` different pages.
 
     Either ``page_share`` of the pages have it, or ``slot_share`` of the words in its place of the
@@ -61,7 +63,8 @@ class Evidence:
     slot_share: float
 
 
-OUTSIDE_ARTICLE = Evidence(min_pages=3, page_share=0.5, slot_share=0.5)
+ELSEWHERE = Evidence(min_pages=3, page_share=0.5, slot_share=0.5)
+BESIDE_MAIN_TEXT = Evidence(min_pages=3, page_share=0.7, slot_share=1)
 INSIDE_ARTICLE = Evidence(min_pages=5, page_share=0.7, slot_share=0.9)
 
 
@@ -115,21 +118,22 @@ def _parse(batch: pa.RecordBatch) -> Columns:
     columns = dict(zip(batch.column_names, zip(*rows, strict=True), strict=True))
     pack = zstandard.ZstdCompressor().compress
     blocks = (json.dumps(read_blocks(html), ensure_ascii=False) for html in columns.pop("html"))
-    return {**columns, "blocks": [pack(page.encode()) for page in blocks], "copies": [*rows.values()]}
+    packed = [pack(page.encode()) for page in blocks]
+    return {**columns, "blocks": packed, "copies": list(rows.values())}
 
 
 def _extract_tile(min_words: int, tile: pa.Table) -> Columns:
     unpack = zstandard.ZstdDecompressor().decompress
     pages = [
-        [Block(*fields) for fields in json.loads(unpack(page))] for page in tile["blocks"].to_pylist()
+        [Block(*fields) for fields in json.loads(unpack(page))]
+        for page in tile["blocks"].to_pylist()
     ]
     unique = iter(_unique_runs(pages, min_words))
     texts, n_repeated = [], []
     for page in pages:
         rest = [Block(next(unique), *block[1:]) for block in page]
         n_repeated.append(_chars(page) - _chars(rest))
-        content = _content([block for block in rest if block.text and not block.furniture])
-        texts.append("\n".join(block.text for block in content))
+        texts.append("\n".join(block.text for block in _content(rest)))
     carried = {name: tile[name] for name in ("page_id", "url", "copies")}
     return {**carried, "text": texts, "n_repeated_chars": n_repeated}
 
@@ -148,20 +152,20 @@ def _unique_runs(pages: Sequence[Sequence[Block]], min_words: int) -> list[str]:
     paths = np.unique([block.path for block in blocks], return_inverse=True)[1]
     n_pages = _pages_sharing(words, paths, page_of, min_words)
 
-    inside = np.array([block.level == ARTICLE and not block.furniture for block in blocks])
-    min_pages = np.where(inside, INSIDE_ARTICLE.min_pages, OUTSIDE_ARTICLE.min_pages)
-    page_share = np.where(inside, INSIDE_ARTICLE.page_share, OUTSIDE_ARTICLE.page_share)
-    slot_share = np.where(inside, INSIDE_ARTICLE.slot_share, OUTSIDE_ARTICLE.slot_share)
-    covered = n_pages >= np.maximum(min_pages, page_share * len(articles))[block_of]
-    n_covered = np.bincount(block_of, covered)
-
     slots = np.unique([block.slot for block in blocks], return_inverse=True)[1]
     slot_words = np.bincount(slots, n_words)
     slot_repeats = np.bincount(slots[block_of], n_pages > 1)
+    in_main_slot = slots == np.argmax(slot_words - slot_repeats)
+    inside = np.array([block.level == ARTICLE and not block.furniture for block in blocks])
+    evidence = np.array([ELSEWHERE, BESIDE_MAIN_TEXT, INSIDE_ARTICLE])
+    min_pages, page_share, slot_share = evidence[np.where(inside, 2, in_main_slot)].T
+
+    covered = n_pages >= np.maximum(min_pages, page_share * len(articles))[block_of]
+    n_covered = np.bincount(block_of, covered)
     in_template_slot = (
         ((slot_repeats / slot_words)[slots] >= slot_share)
         & (distinct_per_group(slots, page_of)[slots] >= min_pages)
-        & (slots != np.argmax(slot_words - slot_repeats))
+        & ~in_main_slot
         & ~(inside & np.array([block.tag in HEADINGS for block in blocks]))
     )
     dropped = in_template_slot | (n_covered >= BLOCK_SHARE * n_words)
@@ -193,15 +197,45 @@ def _pages_sharing(
     return owners_sharing(tokens, page_of[block_of], min_words)[places]
 
 
-def _content(blocks: list[Block]) -> list[Block]:
-    """Narrow a page down to the region that its markup calls the content, if that is credible."""
-    for level in (ARTICLE, MAIN):
-        marked = [block for block in blocks if block.level >= level]
-        if any(block.tag == "h1" for block in marked):
-            return marked
-        if marked and _chars(marked) >= CONTENT_SHARE * _chars(blocks):
-            return [block for block in blocks if block.level >= level or block.tag == "h1"]
-    return blocks
+def _content(page: Sequence[Block]) -> list[Block]:
+    """Narrow a page down to its article, by the plainest sign of it that the page gives."""
+    if article := _marked(_readable(page), ARTICLE):
+        return article
+    titled = _around_title(page)
+    return _marked(titled, MAIN) or titled
+
+
+def _marked(blocks: Sequence[Block], level: int) -> list[Block]:
+    """The region that the markup calls the content, or nothing if that is not credible."""
+    marked = [block for block in blocks if block.level >= level]
+    if any(block.tag == "h1" for block in marked):
+        return marked
+    if marked and _chars(marked) >= CONTENT_SHARE * _chars(blocks):
+        return [block for block in blocks if block.level >= level or block.tag == "h1"]
+    return []
+
+
+def _around_title(page: Sequence[Block]) -> list[Block]:
+    """The smallest element with the title and much of the text, and whatever continues it.
+
+    Where nothing marks the article, that still leaves out the comments and teasers after it.
+    """
+    titles = [i for i, block in enumerate(page) if block.tag == "h1" and _readable([block])]
+    needed = TITLED_SHARE * _chars(_readable(page))
+    for title in titles[:1]:
+        for depth in sorted(set(accumulate((b.depth for b in page[title + 1 :]), min)))[::-1]:
+            breaks = [i for i, block in enumerate(page) if block.depth < depth] + [len(page)]
+            after = bisect_right(breaks, title)
+            inside = _readable(page[breaks[after - 1] : breaks[after]])
+            if _chars(inside) - len(page[title].text) >= needed:
+                slots = {block.slot for block in inside}
+                last = max(i for i, block in enumerate(page) if block.slot in slots)
+                return _readable(page[breaks[after - 1] : last + 1])
+    return _readable(page)
+
+
+def _readable(blocks: Sequence[Block]) -> list[Block]:
+    return [block for block in blocks if block.text and not block.furniture]
 
 
 def _chars(blocks: Sequence[Block]) -> int:

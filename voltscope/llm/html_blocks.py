@@ -17,7 +17,9 @@ BLOCK_TAGS = HEADINGS | frozenset(
     "figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNREAD_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -44,12 +46,17 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 # Class names such as "has-sidebar" or "tag-social" describe an element and do not name it.
 DESCRIBING_WORDS = frozenset("category has layout no tag with without".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# As in "post-1234", where the same element of a template is named differently on every page.
+SERIAL_NUMBER = re.compile(r"\d{3,}")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 LINK_SHARE = 0.8
 
 
 class Block(NamedTuple):
-    """A run of text. ``path`` is a hash of the tags around it, and ``slot`` includes their names."""
+    """A run of text, with a hash of the tags around it, ``path``, and one with their names too.
+
+    ``depth`` counts the elements that hold both this block and the one before it.
+    """
 
     text: str
     tag: str
@@ -57,6 +64,7 @@ class Block(NamedTuple):
     slot: int
     level: int
     furniture: bool
+    depth: int
 
 
 class _Element(NamedTuple):
@@ -88,6 +96,7 @@ class _BlockReader(HTMLParser):
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked_chars = 0
+        self.shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -107,6 +116,7 @@ class _BlockReader(HTMLParser):
             if self.open[-1].tag in BLOCK_TAGS:
                 self.end_block()
             self.open_tags[self.open.pop().tag] -= 1
+        self.shared_depth = min(self.shared_depth, len(self.open))
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].unread:
@@ -122,7 +132,10 @@ class _BlockReader(HTMLParser):
             is_prose = is_content and (tag == "p" or tag in HEADINGS)
             is_menu = self.linked_chars > LINK_SHARE * len(text) and not is_prose
             furniture = is_menu or (bool(inner.furniture) and not is_title)
-            self.blocks.append(Block(text, tag, inner.path, inner.slot, inner.level, furniture))
+            self.blocks.append(
+                Block(text, tag, inner.path, inner.slot, inner.level, furniture, self.shared_depth)
+            )
+            self.shared_depth = len(self.open)
         self.pieces, self.linked_chars = [], 0
 
 
@@ -145,7 +158,8 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     elif any(CONTENT_WORDS.issuperset(name) for name in names):
         level = max(level, MAIN)
     path = zlib.crc32(tag.encode(), parent.path)
-    slot = zlib.crc32(f"{tag}{names}".encode(), parent.slot)
+    classes = SERIAL_NUMBER.sub("", attributes.get("class") or "")
+    slot = zlib.crc32(f"{tag}{names}{classes}".encode(), parent.slot)
     return _Element(tag, tag, path, slot, level, furniture, unread, link)
 
 

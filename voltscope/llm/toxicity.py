@@ -51,23 +51,26 @@ STEM_LENGTHS = (4, 5, 6)
 MIN_TOXIC_TEXTS = 3
 MIN_SURPRISE = 8.0
 MIN_LIFT = 0.4
-# It must also bear this share of the blame, on average, for the toxic texts that have it.
+# A stem with this lift stands for all its words, which then need no evidence of their own.
+SURE_LIFT = 0.9
+# A term must also bear this share of the blame, on average, for the toxic texts that have it.
 MIN_BLAME = 0.04
 BLAME_ROUNDS = 3
 
 # What a given term and a learned one weigh without evidence, spelled exactly and misspelled,
 # and how many texts of evidence that is worth.
 GIVEN_WEIGHTS = (1.0, 0.8)
-LEARNED_WEIGHTS = (0.0, 0.0)
+LEARNED_WEIGHTS = (0.25, 0.25)
 PRIOR_TEXTS = 2
-# Likewise for the constant and for plain, further, quoted, addressed and densely used terms.
-PRIOR_COEFFICIENTS = (-4.0, 2.0, 2.0, 0.5, 3.0, 1.0)
+# Likewise for the constant, for plain, further, quoted, addressed and densely used terms,
+# and for a text's length, with which chance matches add up.
+PRIOR_COEFFICIENTS = (-4.0, 2.0, 2.0, 0.5, 3.0, 1.0, 0.0)
 PRIOR_PRECISION = 0.5
 MAX_NEWTON_STEPS = 100
 
 
 class Tally(NamedTuple):
-    """Mentions per text and spelling. Term ``t`` is spelling ``2t``, and ``2t + 1`` if misspelled."""
+    """Mentions per text and spelling. Term ``t`` has spelling ``2t``, or misspelled ``2t + 1``."""
 
     row: np.ndarray
     spelling: np.ndarray
@@ -137,31 +140,33 @@ def _suspects(words: DataFrame, base_rate: float) -> list[str]:
     surprise = (
         f"n_toxic * ln({rate} / {base}) + ifnull(n_clean * ln((1 - {rate}) / (1 - {base})), 0)"
     )
-    leaning = words.where(
-        f"n_toxic >= {MIN_TOXIC_TEXTS} AND {surprise} >= {MIN_SURPRISE} "
-        f"AND ({rate} - {base}) / (1 - {base}) >= {MIN_LIFT}"
+    leaning = words.selectExpr("*", f"({rate} - {base}) / (1 - {base}) AS lift").where(
+        f"n_toxic >= {MIN_TOXIC_TEXTS} AND {surprise} >= {MIN_SURPRISE} AND lift >= {MIN_LIFT}"
     )
-    top = leaning.orderBy(F.expr(surprise).desc(), "word").limit(MAX_CANDIDATES)
-    return [row["word"] for row in top.collect()]
+    top = leaning.orderBy(F.expr(surprise).desc(), "word").limit(MAX_CANDIDATES).collect()
+    sure = {row.word for row in top if row.lift >= SURE_LIFT}
+    return [
+        row.word
+        for row in top
+        if sure.isdisjoint({row.word[:n] + STEM for n in STEM_LENGTHS} - {row.word})
+    ]
 
 
 def _to_blame(toxic: DataFrame, given: Sequence[str], suspects: Sequence[str]) -> list[str]:
     """The suspects that explain toxic texts, and do not merely occur in a much copied one.
 
     Each text divides one unit of blame among its terms, by the blame they had the round before.
+    The first term that matches a word counts, so the most specific ones are put first.
     """
-    terms = [*given, *suspects]
+    terms = [*given, *sorted(suspects, key=lambda term: (term.endswith(STEM), -len(term)))]
     tally, _ = _collect_tally(toxic, [(term, 0) for term in terms], ())
-    term = tally.spelling // 2
-    n_texts = np.maximum(np.bincount(term, minlength=len(terms)), 1)
-    blame = np.ones(len(terms))
+    term, blame = tally.spelling // 2, np.ones(len(terms))
     for _ in range(BLAME_ROUNDS):
         shares = blame[term] / np.bincount(tally.row, blame[term])[tally.row]
-        blame = np.bincount(term, shares, len(terms)) / n_texts
-    guilty = zip(suspects, blame[len(given) :] >= MIN_BLAME, strict=True)
-    learned = [word for word, is_guilty in guilty if is_guilty][:MAX_LEARNED_TERMS]
-    # The first term that matches counts, so the most specific ones come first.
-    return sorted(learned, key=lambda term: (term.endswith(STEM), -len(term)))
+        blame = np.bincount(term, shares, len(terms))
+    guilty = np.flatnonzero(blame > MIN_BLAME * np.bincount(term, minlength=len(terms)))
+    worst = guilty[np.argsort(-blame[guilty], kind="stable")[:MAX_LEARNED_TERMS]]
+    return [terms[place] for place in sorted(worst) if place >= len(given)]
 
 
 def _ordinary_words(words: DataFrame, terms: Sequence[tuple[str, int]]) -> list[str]:
@@ -248,7 +253,8 @@ def _pairs(codes: np.ndarray, rows: np.ndarray, n_rows: int) -> tuple[np.ndarray
 def _near(terms: Sequence[tuple[str, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     lexicon = FuzzyLexicon(terms)
     for batch in batches:
-        yield batch.filter([bool(lexicon.match(word)) for word in batch["word"].to_pylist()]).to_pydict()
+        is_near = [bool(lexicon.match(word)) for word in batch["word"].to_pylist()]
+        yield batch.filter(is_near).to_pydict()
 
 
 def _tallies(
@@ -299,8 +305,8 @@ def _features(tally: Tally, weights: np.ndarray, n_words: np.ndarray) -> np.ndar
     strongest = np.zeros(len(n_words))
     np.maximum.at(strongest, tally.row, weights * (tally.n_plain > 0))
     per_hundred_words = 100 * plain / np.maximum(n_words, 1)
-    amounts = np.log1p([plain, plain - strongest, quoted, addressed, per_hundred_words])
-    return np.column_stack([np.ones(len(n_words)), *amounts])
+    amounts = [plain, plain - strongest, quoted, addressed, per_hundred_words, n_words / 1000]
+    return np.column_stack([np.ones(len(n_words)), *np.log1p(amounts)])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -23,7 +23,8 @@ def no_docs(table) -> DataFrame:
 def documents(medium_data) -> dict[int, dict]:
     """The generated documents by id, with their labels where they have any."""
     rows, labels = (
-        pq.read_table(f"{medium_data}/{name}.parquet").to_pylist() for name in ("documents", "labels")
+        pq.read_table(f"{medium_data}/{name}.parquet").to_pylist()
+        for name in ("documents", "labels")
     )
     by_id = {row["doc_id"]: row for row in rows}
     for label in labels:

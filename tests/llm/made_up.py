@@ -34,7 +34,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def odd_documents() -> list[tuple]:
-    """Nulls in every column, empty and very long texts, repeats, and columns with clashing names."""
+    """Nulls in every column, empty and very long texts, repeats, and clashing column names."""
     rows = [
         (NULL_TEXT, None, None, None),
         (EMPTY, "", "en", "a"),

@@ -99,5 +99,6 @@ def test_the_job_takes_whole_documents_up_to_each_target(spark, medium_data, doc
     weights = {source: (5, 2, 1)[i % 3] for i, source in enumerate(sorted(sizes))}
     targets = capped_targets(sizes, weights, Fraction(1), Fraction(3))
     assert len(rows) == len(documents)
-    assert all((r.source_size, r.target) == (sizes[r.source], float(targets[r.source])) for r in rows)
+    assert all(row.source_size == sizes[row.source] for row in rows)
+    assert all(row.target == float(targets[row.source]) for row in rows)
     assert all(abs(taken[source] / targets[source] - 1) < 0.03 for source in sizes)

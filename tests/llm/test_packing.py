@@ -18,7 +18,8 @@ from voltscope.llm import configurations, queries, tokenization
 from voltscope.llm.packing import pack_pieces
 from voltscope.llm.tokenization import make_encoder, token_pieces, vocabulary_path
 
-FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0 　a1.é中😀<", " ", "the", "'s", "<|endoftext|>"]
+SPACES = " \n\t\x0b\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE} "
+FRAGMENTS = [*SPACES, *"a1.é中😀<", "the", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

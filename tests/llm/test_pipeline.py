@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -12,10 +13,15 @@ from tests.llm import made_up
 from tests.llm.made_up import prose
 from voltscope.llm.queries import PACKING_VOCABULARY
 from voltscope.llm.tokenization import vocabulary_path
+from voltscope.operators import joins
 from voltscope.runtime import materialize
 
 
-def test_the_sequences_hold_the_filtered_redacted_and_mixed_texts(spark, table, tmp_path):
+@pytest.mark.parametrize("lookup_bytes", [0, 2**40], ids=["broadcast joins", "salted joins"])
+def test_the_sequences_hold_the_filtered_redacted_and_mixed_texts(
+    spark, table, tmp_path, monkeypatch, lookup_bytes
+):
+    monkeypatch.setattr(joins, "_size_in_bytes", lambda lookup: lookup_bytes)
     texts = {
         1: (prose(1, 100), "a"),
         2: (f"{prose(1, 100)} more", "a"),

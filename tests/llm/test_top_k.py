@@ -37,7 +37,8 @@ def random_vectors(n, width, spread, scale):
 def test_many_tiles_equal_scoring_every_pair(table, width, spread, scale):
     rows = list(enumerate(random_vectors(900, width, spread, scale).tolist()))
 
-    found = top_inner_products(table(rows[::6], VECTORS), table(rows, VECTORS), 4, max_tile_rows=100)
+    asked, offered = table(rows[::6], VECTORS), table(rows, VECTORS)
+    found = top_inner_products(asked, offered, 4, max_tile_rows=100)
 
     assert_rows(found, every_pair(rows[::6], rows, 4))
 

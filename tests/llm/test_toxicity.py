@@ -22,7 +22,8 @@ def distance(a, b):
     d = {(i, j): max(i, j) for i in range(len(a) + 1) for j in range(len(b) + 1)}
     for i, j in list(d):
         if i and j:
-            d[i, j] = min(d[i - 1, j] + 1, d[i, j - 1] + 1, d[i - 1, j - 1] + (a[i - 1] != b[j - 1]))
+            changed = d[i - 1, j - 1] + (a[i - 1] != b[j - 1])
+            d[i, j] = min(d[i - 1, j] + 1, d[i, j - 1] + 1, changed)
         if i > 1 and j > 1 and a[i - 2 : i] == b[j - 2 : j][::-1]:
             d[i, j] = min(d[i, j], d[i - 2, j - 2] + 1)
     return d[len(a), len(b)]

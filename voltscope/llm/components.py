@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     merges: list[DataFrame] = []
     while edges.count() > edges_per_task:
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        ranked = (f"struct(xxhash64({len(merges)}, {end}), {end} AS id)" for end in both_ways.columns)
+        seed = len(merges)
+        ranked = (f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in both_ways.columns)
         first = f"min(least({', '.join(ranked)})).id"
         merges.append(materialize(aggregate(both_ways, ["node"], {"component": first})))
         merged = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")

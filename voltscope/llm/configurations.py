@@ -102,7 +102,7 @@ def solve_relaxation(
 
 
 def dearest_fillings(prices: np.ndarray) -> tuple[list[float], list[Configuration]]:
-    """Knapsack by dynamic programming: for each room, the highest price that fits, and its pieces."""
+    """Knapsack by dynamic programming: each room's highest total price, and the pieces for it."""
     values, fillings = np.zeros(len(prices)), [()]
     for room in range(1, len(prices)):
         options = prices[room:0:-1] + values[:room]
@@ -144,7 +144,9 @@ def pieces_of(plan: Mapping[Configuration, float]) -> Counter[int]:
     return histogram
 
 
-def _rounded(amounts: Mapping[Configuration, float], histogram: Histogram) -> Counter[Configuration]:
+def _rounded(
+    amounts: Mapping[Configuration, float], histogram: Histogram
+) -> Counter[Configuration]:
     """Whole sequences, with fractions carried between configurations of the same longest piece."""
     plan: Counter[Configuration] = Counter()
     allowed = {length: math.ceil(ROUNDED_SHARE * n) for length, n in histogram.items()}

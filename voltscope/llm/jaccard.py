@@ -94,7 +94,8 @@ def _prepared(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     head = "struct(doc_id IS NULL AS unnamed, doc_id, key)"
     rows = derive(materialize(profile_texts(texts, similarity)), {"head": head})
     shared = {name: f"first({name})" for name in ("size", "rare", "hubs")}
-    sets = aggregate(rows.where("size > 0"), ["digest"], {"head": "min(head)", "n": "count(*)", **shared})
+    measures = {"head": "min(head)", "n": "count(*)", **shared}
+    sets = aggregate(rows.where("size > 0"), ["digest"], measures)
     neighbourhoods = find_neighbourhoods(derive(sets, {"node": "head.key.high"}), similarity)
     members = map_texts(
         join_lookup(derive(texts, {"node": "key.high"}), neighbourhoods, "node"),
@@ -213,7 +214,8 @@ def _link_tile(similarity: Similarity, every_pair: bool, tile: pa.Table) -> Colu
     firsts, seconds, jaccards = [], [], []
     for i, end in enumerate(ends[:-1]):
         others = np.arange(i + 1, end)
-        others = others[(component[others] != component[i]) & (within_part | (part[others] != part[i]))]
+        others = others[within_part | (part[others] != part[i])]
+        others = others[component[others] != component[i]]
         needed = similarity.least_overlap(size[i], size[others])
         possible = most_overlap(signatures[i], signatures[others], size[i] + size[others]) >= needed
         for j, least in zip(others[possible], needed[possible], strict=True):

@@ -70,7 +70,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     are ignored, and an empty table gives an empty result.
     """
     step = partial(_predictions, docs.sparkSession.sparkContext.broadcast(_plain(model)))
-    return map_texts(texts_of(docs), step, "doc_id long, lang_pred string, family string, score double")
+    schema = "doc_id long, lang_pred string, family string, score double"
+    return map_texts(texts_of(docs), step, schema)
 
 
 def fit_languages(
@@ -107,7 +108,7 @@ def fit_languages(
 def group_into_families(
     profiles: Mapping[str, np.ndarray], families: Mapping[str, str]
 ) -> dict[str, list[str]]:
-    """The languages of each family. One that is neither listed nor akin to another founds its own."""
+    """The languages of each family. One neither listed nor akin to another founds its own."""
     listed = {code: name for name, codes in families.items() for code in codes.split()}
     family_of = {lang: listed[lang] for lang in profiles if lang in listed}
     for lang, profile in profiles.items():
@@ -132,7 +133,8 @@ def _examples(docs: DataFrame, texts_per_class: int, seed: int) -> DataFrame:
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
     sized = F.broadcast(small_frame(docs.sparkSession, sizes, "lang string, n_texts long"))
-    early = keyed.join(sized, "lang").where(f"key / pow(2, 63) * n_texts <= {2 * texts_per_class + 30}")
+    ample = 2 * texts_per_class + 30
+    early = keyed.join(sized, "lang").where(f"key / pow(2, 63) * n_texts <= {ample}")
     texts = top_per_group(early.dropDuplicates(["lang", "key"]), ["lang"], ["key"], texts_per_class)
     schema = "lang string, place int, excerpt int, features array<int>, values array<float>"
     return materialize(map_texts(texts, _vectors, schema))
@@ -169,7 +171,9 @@ def _vectors(batch: pa.RecordBatch) -> Columns:
 
 def _profile(examples: pa.Table) -> Columns:
     ordered = examples.sort_by([("place", "ascending"), ("excerpt", "ascending")])
-    features, values = (pc.list_flatten(ordered[name]).to_numpy() for name in ("features", "values"))
+    features, values = (
+        pc.list_flatten(ordered[name]).to_numpy() for name in ("features", "values")
+    )
     total = np.bincount(features, values, N_FEATURES)
     unit = (total / np.linalg.norm(total)).astype(np.float32)
     return {"lang": examples["lang"][:1], "profile": [unit.tobytes()]}
@@ -188,6 +192,7 @@ def _plain(model: LanguageModel) -> tuple:
 
 def _predictions(shared: Broadcast, batch: pa.RecordBatch) -> Columns:
     families, languages = shared.value
-    model = LanguageModel(Contest(*families), {name: Contest(*languages[name]) for name in languages})
+    contests = {name: Contest(*contest) for name, contest in languages.items()}
+    model = LanguageModel(Contest(*families), contests)
     lang_pred, family, score = zip(*map(model.predict, batch["text"].to_pylist()), strict=True)
     return {"doc_id": batch["doc_id"], "lang_pred": lang_pred, "family": family, "score": score}

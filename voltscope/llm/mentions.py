@@ -42,7 +42,7 @@ class Mentions(NamedTuple):
 
 
 class MentionFinder:
-    """Finds terms, each given with the edits it tolerates. ``ordinary`` words are no misspellings."""
+    """Finds terms within the edits that each tolerates. ``ordinary`` words are no misspellings."""
 
     def __init__(self, terms: Sequence[tuple[str, int]], ordinary: Collection[str] = ()) -> None:
         self.lexicon = FuzzyLexicon(terms)
@@ -70,7 +70,8 @@ class MentionFinder:
         reported = window(pc.is_in(forms, pa.array(REPORTING)), -CUE_WINDOW, -1).any(axis=1)
         aimed = window(pc.is_in(forms, pa.array(ADDRESSING)), -CUE_WINDOW, CUE_WINDOW).any(axis=1)
         quoted = in_quotes | (reported & ~aimed)
-        return Mentions(row, terms[words.codes[at]], edits[words.codes[at]], quoted, aimed & ~quoted)
+        found = words.codes[at]
+        return Mentions(row, terms[found], edits[found], quoted, aimed & ~quoted)
 
     def _match(self, forms: pa.Array) -> np.ndarray:
         distinct = forms.dictionary_encode()

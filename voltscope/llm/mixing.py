@@ -173,12 +173,13 @@ def _key(seed: int) -> Sql:
 def _in_blocks(rows: DataFrame, quotas: Sequence[Quota]) -> DataFrame:
     """Add each row's quota, its ``block`` within the source and its ``block_id`` among all."""
     firsts = offsets_of([quota.n_blocks for quota in quotas]).tolist()
+    plans = [
+        (q.source, i, firsts[i], q.n_blocks, q.whole_passes, q.remainder, q.last_block, q.picked)
+        for i, q in enumerate(quotas)
+    ]
     table = small_frame(
         rows.sparkSession,
-        [
-            (q.source, i, firsts[i], q.n_blocks, q.whole_passes, q.remainder, q.last_block, q.picked)
-            for i, q in enumerate(quotas)
-        ],
+        plans,
         "name string, number int, first_block long, n_blocks long, whole_passes long, "
         "remainder long, last_block long, picked array<long>",
     )
@@ -193,7 +194,8 @@ def _last_blocks(rows: DataFrame) -> DataFrame:
     sliced = derive(blocks, {"slice": f"block DIV {BLOCKS_PER_SLICE}"})
     running = with_preceding(sliced, "number", ["block"], "size")
     last = running.where("preceding < remainder AND remainder <= preceding + size")
-    inside = join_lookup(rows, last.selectExpr("block_id", "remainder - preceding AS room"), "block_id")
+    rooms = last.selectExpr("block_id", "remainder - preceding AS room")
+    inside = join_lookup(rows, rooms, "block_id")
     place = ["number", "block", "room"]
     documents = aggregate(inside, [*place, "key"], {"size": "sum(size)"})
     return aggregate(documents, place, {"documents": "collect_list(struct(key, size))"})
@@ -218,4 +220,5 @@ def _deal(tree: SplittingTree, batches: Iterator[pa.RecordBatch]) -> Iterator[Co
     for batch in batches:
         for shard in batch["id"].to_pylist():
             source, epoch, block = tree.blocks_of(shard)
-            yield {"block_id": firsts[source] + block, "epoch": epoch, "shard": [shard] * len(block)}
+            shards = np.full(len(block), shard)
+            yield {"block_id": firsts[source] + block, "epoch": epoch, "shard": shards}

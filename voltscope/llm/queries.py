@@ -140,7 +140,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = f"{_fold(4)} = 2"
     identified = identify_languages(docs, fit_languages(docs.where(f"NOT {held_out}")))
-    return identified.selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score", "family")
+    return identified.selectExpr(
+        "doc_id", f"{held_out} AS held_out", "lang_pred", "score", "family"
+    )
 
 
 def _fold(n_folds: int) -> Sql:

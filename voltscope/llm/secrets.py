@@ -37,7 +37,8 @@ class Form(NamedTuple):
 
 FORMS = {
     "assign": Form(
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         12,
     ),
     "access": Form(r"(AKIA[A-Z0-9]+)", 18),
@@ -97,7 +98,7 @@ class SecretScanner:
         for kind, (pattern, min_length) in FORMS.items():
             for row, text in _texts_matching(texts, pattern):
                 spans = (m.span(m.lastindex) for m in re.finditer(pattern, text, re.ASCII))
-                found[row] += (Span(kind, *span) for span in spans if span[1] - span[0] >= min_length)
+                found[row] += (Span(kind, at, end) for at, end in spans if end - at >= min_length)
         for row, text in _texts_matching(texts, CANDIDATE):
             found[row] += self._random_strings(text, found[row])
         return [sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind))) for spans in found]
@@ -123,7 +124,9 @@ class SecretScanner:
     def _encoding(self) -> tiktoken.Encoding:
         lines = map(bytes.split, self.vocabulary.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return tiktoken.Encoding("scan", pat_str=TOKEN_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "scan", pat_str=TOKEN_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
 
 
 def find_secrets(
@@ -167,7 +170,8 @@ def _listed(layout: pa.DataType, _: pa.Array, found: Sequence[Sequence[Span]]) -
 
 def _redacted(texts: pa.Array, found: Sequence[Sequence[Span]]) -> pa.Array:
     """The new texts, and null for the many that have no secret and need not be sent back."""
-    changed = (_without(texts[i].as_py(), spans) if spans else None for i, spans in enumerate(found))
+    rows = zip(texts, found, strict=True)
+    changed = (_without(text.as_py(), spans) if spans else None for text, spans in rows)
     return pa.array(changed, pa.string())
 
 

@@ -49,7 +49,7 @@ class SplittingTree:
         return first, quotas
 
     def blocks_of(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The source, pass and block of each draw. No two draws of any shards agree in all three."""
+        """The source, pass and block of each draw. No two draws anywhere agree in all three."""
         first, quotas = self.share_of(shard)
         source = np.repeat(np.arange(len(quotas)), quotas)
         draw = np.arange(len(source)) + (first + quotas - np.cumsum(quotas))[source]

@@ -85,7 +85,8 @@ def top_inner_products(
 
     unbounded = derive(queries, {"cell": "0L", "to_beat": literal(-math.inf)})
     first = materialize(search(unbounded, candidates.where("cell = 0")))
-    bars = aggregate(first, ["serial"], {"to_beat": f"IF(count(*) = {k}, double(min(score)), NULL)"})
+    last_score = f"IF(count(*) = {k}, double(min(score)), NULL)"
+    bars = aggregate(first, ["serial"], {"to_beat": last_score})
     bounded = queries.join(bars, "serial", "left").fillna({"to_beat": -math.inf})
     routed = derive(bounded, {"cell": f"explode({_cells_in_reach(buckets)})"}).where("cell > 0")
     hits = first.union(search(routed, candidates.where("cell > 0")))

@@ -41,7 +41,9 @@ RULES = (
     Rule("capitals", "capital_share < 0.2", "capital_share > 0.5"),
     Rule("exclamations", "exclamations_per_word < 0.05", "exclamations_per_word > 0.3"),
     Rule("function_words", "short_word_share > 0.15", "short_word_share < 0.03"),
-    Rule("word_length", "mean_word_length BETWEEN 3 AND 9", "mean_word_length NOT BETWEEN 2 AND 14"),
+    Rule(
+        "word_length", "mean_word_length BETWEEN 3 AND 9", "mean_word_length NOT BETWEEN 2 AND 14"
+    ),
     Rule(
         "sentences",
         "sentence_ends_per_word BETWEEN 0.03 AND 0.3",

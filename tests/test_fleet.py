@@ -130,7 +130,8 @@ def test_only_a_better_model_goes_into_service(spark, tmp_path):
         for candidates in ({"no_fit": no_fit, "line": line, "tree": tree}, {"line": line})
     ]
 
-    assert [report.first() for report in reports] == [(n, split.sizes[0]) for n in ("tree", "serving")]
+    n_train, _ = split.sizes
+    assert [report.first() for report in reports] == [("tree", n_train), ("serving", n_train)]
     assert isinstance(service.load()[0], TreeModel)
     spoiled_label = f"IF({split.is_test}, 1e9, y) AS y"
     spoiled = split.transform(lambda rows: rows.selectExpr("* EXCEPT (y)", spoiled_label))

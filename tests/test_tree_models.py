@@ -97,7 +97,7 @@ def test_a_tie_goes_to_the_simplest_setting(split):
 
 
 def priced_rows(spark, n_rows):
-    """300 values of one feature, far more than MLlib's 32 bins, and noise with a deviation of 866."""
+    """One feature has 300 values, far more than MLlib's 32 bins."""
     return spark.range(0, n_rows, 1, 8).selectExpr(
         "id",
         "2010 + pmod(hash(id, 1), 16) AS weak",

@@ -27,7 +27,8 @@ def stopped(monkeypatch):
                 write(path)
                 raise InterruptedError
 
-            return commit(folder, failing if folder.path.endswith(table_name) else write, first, last)
+            is_hit = folder.path.endswith(table_name)
+            return commit(folder, failing if is_hit else write, first, last)
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(VersionedFolder, "commit", write_and_stop)
@@ -105,7 +106,8 @@ def test_deliveries_with_late_copies_and_stops_give_the_summary_of_one_pass(
 ):
     messages = made_up.odd_tables()["registry_feed"]
     first, second, late_copy = (
-        frame(spark, "registry_feed", part) for part in (messages[:200], messages[200:], messages[:9])
+        frame(spark, "registry_feed", part)
+        for part in (messages[:200], messages[200:], messages[:9])
     )
     summary = RangeSummary(spark, str(tmp_path))
     summary.start(inputs.registrations(spark, odd_data))

@@ -67,7 +67,8 @@ def _settled_starts(
             means, cost = [row.mean for row in own], sum(row.cost for row in own)
             draws = [row.draw for row in own if row.draw and len(own) < k]
             before = best[start]
-            if not draws and len(own) == len(before.means) and cost >= (1 - TOLERANCE) * before.cost:
+            is_complete = not draws and len(own) == len(before.means)
+            if is_complete and cost >= (1 - TOLERANCE) * before.cost:
                 del centres[start]
             else:
                 best[start] = _Start(cost, [centres[start][row.cluster] for row in own], means)
@@ -80,7 +81,9 @@ def _settled_starts(
 def _clusters(
     points: DataFrame, axes: Sequence[str], centres: dict[int, Centres], seed: int
 ) -> list[Row]:
-    nearest = (f"struct({start} AS start, {_nearest(axes, centres[start])} AS to)" for start in centres)
+    nearest = (
+        f"struct({start} AS start, {_nearest(axes, own)} AS to)" for start, own in centres.items()
+    )
     placed = points.selectExpr("_n", *axes, f"inline({array(nearest)})").selectExpr("*", "to.*")
     wait = f"{exponential(['start', *axes], seed)} / (_n * distance)"
     measures = {

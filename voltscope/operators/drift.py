@@ -54,7 +54,8 @@ def drift(
         "n_period": "max(total_period)",
         "distance": only_if("max(total_baseline) > 0 AND max(total_period) > 0", distance),
     }
-    return aggregate(after.join(before, ["column_name", "_value"]), [period, "column_name"], measures)
+    compared = after.join(before, ["column_name", "_value"])
+    return aggregate(compared, [period, "column_name"], measures)
 
 
 def _value(number: Sql, category: Sql) -> Sql:

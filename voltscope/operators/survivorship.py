@@ -18,7 +18,7 @@ def nulls_last(values: Sequence[Sql]) -> Sql:
 def consolidate(
     df: DataFrame, key: str, precedence: Sql, groups: Sequence[Sequence[str]]
 ) -> DataFrame:
-    """One row per key, with ``n_rows``; each group of columns comes from the first row that has any.
+    """One row per key, with ``n_rows``. A group of columns comes from the first row that has any.
 
     Rows are ordered by ``precedence``, and then by their values in table order. Of the rows with
     the same gaps only the first can contribute, so even a huge key is soon reduced to a few rows.

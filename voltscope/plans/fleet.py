@@ -48,7 +48,7 @@ GROUP BY vehicle_id
 
 
 def fleet_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each county's vehicles at every month's end, and the additions, removals and moves between."""
+    """Each county's vehicles at every month's end, and the month's additions, losses and moves."""
     return fleet.fleet_balance(inputs.registrations(spark, data_dir), inputs.feed(spark, data_dir))
 
 

@@ -35,7 +35,7 @@ SELECT {_RECORD} FROM {LATEST_MESSAGES} WHERE change_kind <> 'remove'
 
 
 def retrained_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the linear price model, merge the feed, and replace the model if a retrained one wins."""
+    """Serve the linear price model, merge the feed, and replace the model if a new one wins."""
     service = ModelInService(spark, new_work_folder(spark, "price-model"))
     before = inputs.price_split(spark, data_dir)
     service.replace(pricing.fit_linear_price(before.train), n_train=before.sizes[0])

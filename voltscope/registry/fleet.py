@@ -42,7 +42,8 @@ def fleet_balance(registrations: DataFrame, feed: DataFrame) -> DataFrame:
     first, last = messages.selectExpr("ifnull(min(month), 1)", "ifnull(max(month), 0)").first()
     home = f"min({nulls_last([_LATEST_FIRST, 'county'])}).county"
     starts = aggregate(registrations, [VEHICLE], {"county": home})
-    state = f"struct({', '.join(rules.MESSAGE_ORDER)}, county, NOT {rules.IS_REMOVAL} AS is_present)"
+    order = ", ".join(rules.MESSAGE_ORDER)
+    state = f"struct({order}, county, NOT {rules.IS_REMOVAL} AS is_present)"
     ends = aggregate(messages, [VEHICLE, "month"], {"state": f"max({state})"})
     history = ends.select(VEHICLE, "state.county", "month", "state.is_present").union(
         starts.selectExpr("*", str(first - 1), "true")
@@ -122,7 +123,9 @@ def _flows(history: DataFrame) -> DataFrame:
     """The ``FLOWS`` per county and month, from each vehicle's state and the one before it."""
     earlier = f"OVER (PARTITION BY {VEHICLE} ORDER BY month)"
     steps = history.selectExpr(
-        "*", f"lag(county) {earlier} AS origin", f"lag(is_present, 1, false) {earlier} AS was_present"
+        "*",
+        f"lag(county) {earlier} AS origin",
+        f"lag(is_present, 1, false) {earlier} AS was_present",
     )
     entries = steps.where("is_present != was_present OR NOT county <=> origin").selectExpr(
         "month",

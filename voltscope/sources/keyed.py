@@ -73,7 +73,8 @@ class KeyedTable:
     ) -> Iterator[DataFrame]:
         """Untouched rows go from their part's files to its new ones without a shuffle."""
         for parts in steps:
-            stored, changes = self.parts.read(parts), arrived.where(f"{part} IN ({', '.join(parts)})")
+            stored = self.parts.read(parts)
+            changes = arrived.where(f"{part} IN ({', '.join(parts)})")
             with cached(changes.select(ident(key))) as keys:
                 rivals = join_lookup(stored.where(f"{_VERSION} IS NOT NULL"), keys, key, "semi")
                 latest = latest_per_key(changes.unionByName(rivals), key, [_VERSION])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from voltscope.sources.versions import VersionedFolder
 
@@ -22,6 +23,7 @@ class PartitionedTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = VersionedFolder(spark, path)
         self._spark = spark
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -39,7 +41,8 @@ class PartitionedTable:
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given parts, or of all. No other file is opened."""
         paths = self.paths(parts)
-        return self._spark.read.schema(self._spark.read.parquet(paths[0]).schema).parquet(*paths)
+        self._schema = self._schema or self._spark.read.parquet(paths[0]).schema
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def replace(self, df: DataFrame) -> None:
         """Store ``df`` in place of everything before it."""
@@ -49,6 +52,7 @@ class PartitionedTable:
             df.drop(PART).limit(0).write.parquet(f"{path}/{_COLUMNS}")
 
         self.folder.replace(write)
+        self._schema = df.drop(PART).schema
 
     def rewrite(self, frames: Iterable[DataFrame]) -> None:
         """Replace, in one commit, those parts that the frames have rows for."""

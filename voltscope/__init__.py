@@ -9,6 +9,7 @@ The packages build on one another:
 ``registry``   the vehicle registry's rules, reports, charts, price models and upkeep
 ``streaming``  jobs that keep tables current from the registry's change feed
 ``plans``      ready-to-run jobs, each a function of ``(spark, data_dir)``
+``llm``        optional operators that prepare text for training language models
 """
 
 __version__ = "0.1.0"

@@ -51,7 +51,8 @@ def k_means(
     points = derive(cells, dict(zip(axes, point, strict=True)))
     best = min(_settled_starts(points, axes, min(k, n_cells), n_starts, seed))
     numbers = (str(sorted(best.means).index(mean) + 1) for mean in best.means)
-    return derive(df, {output: f"{array(numbers)}[{_nearest(point, best.centres)}.cluster]"})
+    nearest = _least(_distances(point, _table(best.centres), len(best.centres)))
+    return derive(df, {output: f"{array(numbers)}[{nearest}]"})
 
 
 def _settled_starts(
@@ -61,13 +62,14 @@ def _settled_starts(
     centres = {start: [[0.5] * len(axes)] for start in range(n_starts)}
     best = dict.fromkeys(centres, _Start(math.inf, [], []))
     for number in range(MAX_PASSES):
-        clusters = _clusters(points, axes, centres, seed + number)
+        is_short = any(len(own) < k for own in centres.values())
+        clusters = _clusters(points, axes, centres, seed + number if is_short else None)
         for start in list(centres):
             own = [row for row in clusters if row.start == start]
             means, cost = [row.mean for row in own], sum(row.cost for row in own)
             draws = [row.draw for row in own if row.draw and len(own) < k]
             before = best[start]
-            is_complete = not draws and len(own) == len(before.means)
+            is_complete = not draws and len(own) == len(centres[start]) == len(before.means)
             if is_complete and cost >= (1 - TOLERANCE) * before.cost:
                 del centres[start]
             else:
@@ -79,28 +81,43 @@ def _settled_starts(
 
 
 def _clusters(
-    points: DataFrame, axes: Sequence[str], centres: dict[int, Centres], seed: int
+    points: DataFrame, axes: Sequence[str], centres: dict[int, Centres], seed: int | None
 ) -> list[Row]:
-    nearest = (
-        f"struct({start} AS start, {_nearest(axes, own)} AS to)" for start, own in centres.items()
+    """Each cluster's mean and cost. Given a seed, also a drawn point, which costs a sort."""
+    starts = (f"struct({start}, {_table(own)})" for start, own in centres.items())
+    paired = points.selectExpr("_n", *axes, f"inline({array(starts)}) AS (start, centres)")
+    distances = _distances(axes, "centres", max(map(len, centres.values())))
+    placed = paired.selectExpr("_n", *axes, "start", f"{distances} AS distances").selectExpr(
+        "*", "array_min(distances) AS distance", f"{_least('distances')} AS cluster"
     )
-    placed = points.selectExpr("_n", *axes, f"inline({array(nearest)})").selectExpr("*", "to.*")
-    wait = f"{exponential(['start', *axes], seed)} / (_n * distance)"
     measures = {
         "mean": array(f"sum(_n * {axis}) / sum(_n)" for axis in axes),
         "cost": "sum(_n * distance)",
-        "draw": f"min(IF(distance > 0, struct({wait} AS wait, {array(axes)} AS point), NULL))",
+        "draw": "false",
     }
+    if seed is not None:
+        wait = f"{exponential(['start', *axes], seed)} / (_n * distance) AS wait"
+        measures["draw"] = f"min(IF(distance > 0, struct({wait}, {array(axes)} AS point), NULL))"
     return sorted(aggregate(placed, ["start", "cluster"], measures).collect())
 
 
-def _nearest(point: Sequence[Sql], centres: Centres) -> Sql:
-    """The squared ``distance`` to the nearest centre, and that centre's place as ``cluster``."""
-    options = []
-    for place, centre in enumerate(centres):
-        squares = (f"pow({x} - {literal(c)}, 2)" for x, c in zip(point, centre, strict=True))
-        options.append(f"struct({' + '.join(squares)} AS distance, {place} AS cluster)")
-    return f"array_min({array(options)})"
+def _table(centres: Centres) -> Sql:
+    """As one constant, centres stay out of the generated code, which passes can then share."""
+    return array(array(map(literal, centre)) for centre in centres)
+
+
+def _distances(point: Sequence[Sql], centres: Sql, n_centres: int) -> Sql:
+    """The squared distance to each centre, and null where there are fewer centres."""
+
+    def to(place: int) -> Sql:
+        gaps = (f"({x} - get({centres}, {place})[{axis}])" for axis, x in enumerate(point))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return array(map(to, range(n_centres)))
+
+
+def _least(distances: Sql) -> Sql:
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
 def _scaled(column: str, least: float, greatest: float) -> Sql:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import statistics
 from itertools import product
 
 import numpy as np
@@ -12,7 +13,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.comparison import assert_rows, column, connect
-from voltscope.operators import binning, correlation, intervals, quantiles
+from voltscope.functions.statistics import pearson
+from voltscope.operators import binning, correlation, intervals, profiling, quantiles
+from voltscope.operators.frames import aggregate
 from voltscope.plans import charts
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -176,3 +179,51 @@ def test_a_constant_correlates_with_nothing(spark):
     result = correlation.corr_pairs(rows, ["id", "flat"]).orderBy("col_a", "col_b")
 
     assert column(result, "pearson_r") == [None, None, None, 1.0]
+
+
+HUGE_COLUMNS = {
+    "ordinary": [1.0, 5.0, 2.0, 9.0, 4.0, 3.0],
+    "one_outlier": [3e4, 1e200, 5e4, 2e4, None, 1e4],
+    "near_the_limit": [1.7e308, 1.1e308, None, 1.6e308, 0.9e308, 1.2e308],
+    "either_side_of_huge": [2e144, 5e144, -4e144, 1e144, 3e144, 9e144],
+    "negative": [-1e300, -3e299, 7.0, -2e300, -1e160, None],
+    "huge_where_others_are_unknown": [4.0, 1.0, 8.0, 2.0, 1e250, 6.0],
+}
+
+
+@pytest.fixture(scope="module")
+def huge_values(table):
+    return table(zip(*HUGE_COLUMNS.values()), ", ".join(f"{name} double" for name in HUGE_COLUMNS))
+
+
+def scaled_correlation(a, b):
+    """The number of known pairs, and NumPy's correlation once each side is divided by its peak."""
+    pairs = np.array([pair for pair in zip(HUGE_COLUMNS[a], HUGE_COLUMNS[b]) if None not in pair])
+    return len(pairs), float(np.corrcoef((pairs / np.abs(pairs).max(axis=0)).T)[0, 1])
+
+
+def test_huge_values_have_a_mean_and_a_deviation(huge_values):
+    known = {name: [x for x in xs if x is not None] for name, xs in HUGE_COLUMNS.items()}
+
+    summary = profiling.describe_numeric(huge_values, list(HUGE_COLUMNS))
+
+    expected = [(name, statistics.mean(xs), statistics.stdev(xs)) for name, xs in known.items()]
+    assert_rows(summary.select("column_name", "mean_value", "std_dev"), expected)
+
+
+def test_huge_values_correlate_in_a_matrix(huge_values):
+    result = correlation.corr_pairs(huge_values, list(HUGE_COLUMNS))
+
+    pairs = product(HUGE_COLUMNS, repeat=2)
+    assert_rows(result, [(a, b, *scaled_correlation(a, b)) for a, b in pairs])
+
+
+def test_huge_values_correlate_in_an_aggregate(huge_values):
+    pairs = list(product(HUGE_COLUMNS, repeat=2))
+    sides = ((f"IF({b} IS NULL, NULL, {a})", f"IF({a} IS NULL, NULL, {b})") for a, b in pairs)
+    stacked = ", ".join(f"{place}, {x}, {y}" for place, (x, y) in enumerate(sides))
+    rows = huge_values.selectExpr(f"stack({len(pairs)}, {stacked}) AS (place, x, y)")
+
+    result = aggregate(rows, ["place"], {"r": pearson("x", "y")})
+
+    assert_rows(result, enumerate(scaled_correlation(a, b)[1] for a, b in pairs))

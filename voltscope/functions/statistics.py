@@ -1,12 +1,22 @@
-"""Aggregates that stay well defined on constant input.
+"""Aggregates that stay well defined on constant input and on huge values.
 
 Merging partial moments leaves a trace of floating-point noise, so a constant column can show
 a tiny variance and an arbitrary correlation. Comparing minimum and maximum is exact.
+
+The square of a huge value overflows. Such values are therefore also summed up in a larger unit,
+in the same pass. The unit is a power of two, so dividing by it loses no digit.
 """
 
 from __future__ import annotations
 
-from voltscope.functions.sql import Sql, only_if
+from voltscope.functions.missing import finite_or_null
+from voltscope.functions.sql import Sql, as_double, literal, only_if
+
+# Up to this size, the squares of 2**60 values add up to a finite sum.
+HUGE = literal(2.0**480)
+HUGE_UNIT = literal(2.0**600)
+# Beside a huge value, one below this size is lost in rounding.
+NEGLIGIBLE = literal(2.0**400)
 
 
 def varies(value: Sql) -> Sql:
@@ -14,6 +24,11 @@ def varies(value: Sql) -> Sql:
     return f"(min({value}) < max({value}))"
 
 
+def mean(value: Sql) -> Sql:
+    """The average, also of values whose sum overflows."""
+    return _without_overflow("avg", value)
+
+
 def population_variance(value: Sql) -> Sql:
     """Variance with divisor n, exactly 0 for a constant."""
     return f"IF(NOT {varies(value)}, 0D, var_pop({value}))"
@@ -21,15 +36,38 @@ def population_variance(value: Sql) -> Sql:
 
 def sample_std(value: Sql) -> Sql:
     """Standard deviation with divisor n - 1: null below two values, exactly 0 for a constant."""
-    return f"IF(count({value}) > 1 AND NOT {varies(value)}, 0D, stddev_samp({value}))"
+    deviation = _without_overflow("stddev_samp", value)
+    return f"IF(count({value}) > 1 AND NOT {varies(value)}, 0D, {deviation})"
 
 
 def pearson(x: Sql, y: Sql) -> Sql:
     """Correlation of two values that are null in the same rows; null if either is constant."""
-    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    return only_if(f"{varies(x)} AND {varies(y)}", ratio)
+
+    def ratio(a: Sql, b: Sql) -> Sql:
+        return f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
+
+    def with_y(a: Sql) -> Sql:
+        return f"IF({_has_huge(y)}, {ratio(a, _in_huge_units(y))}, {ratio(a, y)})"
+
+    correlation = f"IF({_has_huge(x)}, {with_y(_in_huge_units(x))}, {with_y(x)})"
+    return only_if(f"{varies(x)} AND {varies(y)}", correlation)
 
 
 def root_mean_squared_error(predicted: Sql, actual: Sql) -> Sql:
     """RMSE over the rows that have both values; null if there is none."""
     return f"sqrt(avg(pow(({predicted}) - ({actual}), 2)))"
+
+
+def _without_overflow(function: str, value: Sql) -> Sql:
+    """An aggregate that grows in proportion to its values."""
+    plain = finite_or_null(f"{function}({value})")
+    return f"ifnull({plain}, {function}({_in_huge_units(value)}) * {HUGE_UNIT})"
+
+
+def _has_huge(value: Sql) -> Sql:
+    return f"(min({value}) < -{HUGE} OR max({value}) > {HUGE})"
+
+
+def _in_huge_units(value: Sql) -> Sql:
+    """Ordinary values become zero, because arithmetic that underflows is slow."""
+    return f"IF(abs({as_double(value)}) < {NEGLIGIBLE}, 0D, ({value}) / {HUGE_UNIT})"

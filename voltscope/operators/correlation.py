@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
 
 from voltscope.functions.missing import finite_or_null
 from voltscope.functions.sql import Sql, aliased, all_of, array, ident, literal, only_if, record
+from voltscope.functions.statistics import HUGE, HUGE_UNIT
 from voltscope.operators.frames import aggregate, derive
 
 
@@ -60,42 +62,54 @@ def corr_sections(df: DataFrame, sections: Mapping[str, Section]) -> DataFrame:
     parts = (
         _moments_by_pattern(df, names)
         .selectExpr("*", f"inline({pairs})")
-        .where("n = 0 OR forall(needs, place -> known[place])")
+        .where("n = 0 OR forall(needs, place -> huge[place] IS NOT NULL)")
     )
     return _pooled_correlation(parts, ["section", "col_a", "col_b"])
 
 
 def _moments_by_pattern(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Arrays in the order of ``names``. An extra row with n = 0 stands in for an empty table."""
+    """Arrays in the order of ``names``. An extra row with n = 0 stands in for an empty table.
+
+    In a pattern, each value is unknown, ordinary or huge. The moments of huge values are taken in
+    a larger unit, in which their squares do not overflow.
+    """
     values = {f"value_{place}": finite_or_null(ident(name)) for place, name in enumerate(names)}
-    flags = {f"has_{value}": f"{value} IS NOT NULL" for value in values}
+    flags = {f"huge_{value}": f"abs({value}) > {HUGE}" for value in values}
+    scaled = {f"scaled_{v}": f"IF(huge_{v}, {v} / {HUGE_UNIT}, {v})" for v in values}
     measures = {
         "n": "count(*)",
-        "known": array(flags),
-        "mean": array(f"avg({value})" for value in values),
+        "huge": array(flags),
+        "mean": array(f"avg({value})" for value in scaled),
         "low": array(f"min({value})" for value in values),
         "high": array(f"max({value})" for value in values),
         "covariance": array(
-            array(f"covar_pop({min(a, b)}, {max(a, b)})" for b in values) for a in values
+            array(f"covar_pop({min(a, b)}, {max(a, b)})" for b in scaled) for a in scaled
         ),
     }
-    patterns = aggregate(derive(df.selectExpr(*aliased(values)), flags), list(flags), measures)
+    rows = reduce(derive, [flags, scaled], df.selectExpr(*aliased(values)))
+    patterns = aggregate(rows, list(flags), measures)
     return patterns.unionByName(df.sparkSession.sql("SELECT 0L AS n"), allowMissingColumns=True)
 
 
 def _pooled_correlation(parts: DataFrame, pair: Sequence[str]) -> DataFrame:
     """Add up covariances within and between the patterns of each pair of places ``x``, ``y``."""
     over_pair = f"OVER (PARTITION BY {', '.join(pair)})"
+    # Where a pair has huge values, its other patterns are brought to their unit.
+    units = {
+        f"unit_{v}": f"IF(any(huge[{v}]) {over_pair} AND NOT huge[{v}], {HUGE_UNIT}, 1D)"
+        for v in "xy"
+    }
+    means = {f"mean_{v}": f"mean[{v}] / unit_{v}" for v in "xy"}
     offsets = {
-        f"offset_{v}": f"mean[{v}] - try_divide(sum(n * mean[{v}]) {over_pair}, sum(n) {over_pair})"
+        f"offset_{v}": f"mean_{v} - try_divide(sum(n * mean_{v}) {over_pair}, sum(n) {over_pair})"
         for v in "xy"
     }
 
     def comoment(v: str, w: str) -> Sql:
-        return f"sum(n * (covariance[{v}][{w}] + offset_{v} * offset_{w}))"
+        return f"sum(n * (covariance[{v}][{w}] / unit_{v} / unit_{w} + offset_{v} * offset_{w}))"
 
     scale = f"sqrt({comoment('x', 'x')}) * sqrt({comoment('y', 'y')})"
     ratio = f"IF(col_a = col_b, 1D, try_divide({comoment('x', 'y')}, {scale}))"
     both_vary = all_of(f"min(low[{v}]) < max(high[{v}])" for v in "xy")
     measures = {"n": "sum(n)", "pearson_r": only_if(both_vary, ratio)}
-    return aggregate(derive(parts, offsets), pair, measures)
+    return aggregate(reduce(derive, [units, means, offsets], parts), pair, measures)

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType, StructField
 
 from voltscope.functions.missing import finite_or_null, is_missing, is_unknown, present_or_null
 from voltscope.functions.sql import Sql, aliased, array, ident, literal, record
-from voltscope.functions.statistics import sample_std
+from voltscope.functions.statistics import mean, sample_std
 from voltscope.functions.text import names_where
 from voltscope.operators.frames import aggregate, aggregate_to_rows, fields_of, stack_columns
 from voltscope.operators.ordering import SortKey, descending, sort_by, top_per_group
@@ -85,7 +85,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         {
             "column_name": literal(name),
             "n": f"count({ident(name)})",
-            "mean_value": f"avg({ident(name)})",
+            "mean_value": mean(ident(name)),
             "std_dev": sample_std(ident(name)),
             "min_value": f"min({ident(name)})",
             "max_value": f"max({ident(name)})",

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from voltscope.functions.sql import literal
-from voltscope.functions.statistics import pearson
+from voltscope.functions.statistics import mean, pearson
 from voltscope.operators import profiling, summaries
 from voltscope.operators.correlation import Section, corr_sections
 from voltscope.operators.frames import aggregate, aggregate_by_each, derive
@@ -113,7 +113,7 @@ def range_price_by_segment(registrations: DataFrame) -> DataFrame:
     measures = {
         "n": "count(*)",
         "avg_range": f"avg({RANGE})",
-        "avg_price": f"avg({PRICE})",
+        "avg_price": mean(PRICE),
         "pearson_r": pearson(RANGE, PRICE),
     }
     return aggregate(cleaning.priced_rows(registrations), ["make", "ev_type"], measures)

@@ -50,7 +50,8 @@ def least_reachable(nodes, edges):
 def groups_of_every_pair(rows, similarity):
     sets = {doc_id: shingle_set(text, similarity.words) for doc_id, text in rows}
     least = least_reachable(sets, links(sets, similarity))
-    return [(doc_id, len(sets[doc_id]), least[doc_id]) for doc_id in sets]
+    firsts = {sets[doc_id]: doc_id for doc_id in sorted(sets, reverse=True) if sets[doc_id]}
+    return [(i, len(each), least[i], firsts.get(each, i)) for i, each in sets.items()]
 
 
 def variants(seed, n_words, n_copies, most_edits):
@@ -145,7 +146,8 @@ def test_odd_rows(odd_docs, no_docs):
     groups = similar_groups(odd_docs).drop("n_shingles")
     kept = drop_near_copies(odd_docs)
 
-    assert_rows(groups, [(i, made_up.REPEATED if i == made_up.COPY else i) for i, *_ in rows])
+    originals = [(i, made_up.REPEATED if i == made_up.COPY else i) for i, *_ in rows]
+    assert_rows(groups, [(i, original, original) for i, original in originals])
     assert kept.dtypes == odd_docs.dtypes
     assert_rows(kept, {row for row in rows if row[0] != made_up.COPY})
     assert similar_groups(no_docs).count() == 0

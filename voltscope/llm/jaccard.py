@@ -43,14 +43,19 @@ ROW_KEY = wide_hash("doc_id", "text")
 def similar_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), sets_per_part: int = SETS_PER_PART
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for each row: the least id that links lead to.
+    """``(doc_id, n_shingles, component_id, representative_id)`` for each row.
+
+    The component is the least id that links lead to. The representative is the least id with the
+    very same set, and stands for the row in ``similar_pairs``.
 
     Null and empty texts have no shingles and are linked with nothing. Links depend on texts
     alone, so repeated rows are copies, and a null id names a group only if it has no other.
     Further columns are ignored, and an empty table gives an empty result.
     """
     grouped = _grouped(docs, similarity, sets_per_part)
-    return grouped.selectExpr("doc_id", "size AS n_shingles", "head.doc_id AS component_id")
+    return grouped.selectExpr(
+        "doc_id", "size AS n_shingles", "head.doc_id AS component_id", "representative_id"
+    )
 
 
 def drop_near_copies(
@@ -70,7 +75,8 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link ``(doc_id, other_id, jaccard)`` between different sets, each by its least id.
 
-    The result grows with the square of a group's size, which ``similar_groups`` avoids.
+    With the representatives of ``similar_groups``, that is the whole join without spelling out
+    copies. The result grows with the square of a group's size, which ``similar_groups`` avoids.
     """
     _, _, members = _prepared(docs, similarity)
     banded = derive(_banded(members, similarity), {"component": "node", "core": "NULL"})
@@ -108,16 +114,21 @@ def _prepared(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, sets_per_part: int) -> DataFrame:
-    """``(doc_id, key, size, head)`` for each row, where ``head`` is its group's first row."""
+    """``(doc_id, key, size, head, representative_id)``; ``head`` is the group's first row."""
     rows, sets, members = _prepared(docs, similarity)
     components = _components(_banded(members, similarity), similarity, sets_per_part)
     linked = join_lookup(members.select("node", "digest", "head"), components, "node")
     heads = aggregate(linked, ["component"], {"head": "min(head)"})
     near = join_lookup(linked.drop("head"), heads, "component").select("digest", "head")
-    copied = sets.where("n > 1").select("digest", "head")
-    leaders = aggregate(near.union(copied), ["digest"], {"leader": "min(head)"})
+    copied = sets.where("n > 1").selectExpr("digest", "head", "head.doc_id AS original")
+    leaders = aggregate(
+        copied.unionByName(near, allowMissingColumns=True),
+        ["digest"],
+        {"leader": "min(head)", "original": "min(original)"},
+    )
     led = join_lookup(rows.drop("rare", "hubs"), leaders, "digest", "left")
-    return led.selectExpr("doc_id", "key", "size", "ifnull(leader, head) AS head")
+    representative = "ifnull(original, doc_id) AS representative_id"
+    return led.selectExpr("doc_id", "key", "size", "ifnull(leader, head) AS head", representative)
 
 
 def _banded(members: DataFrame, similarity: Similarity) -> DataFrame:

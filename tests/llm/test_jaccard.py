@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import string
 from fractions import Fraction
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from hypothesis import strategies as st
 from tests.comparison import assert_rows
 from tests.llm import made_up
 from tests.llm.made_up import DOCUMENTS, prose, words_of
-from voltscope.llm import jaccard, queries, shingles
+from voltscope.llm import jaccard, neighbourhoods, queries, shingles
 from voltscope.llm.components import connected_components
 from voltscope.llm.jaccard import drop_near_copies, similar_groups, similar_pairs
 from voltscope.llm.shingles import Similarity
@@ -86,6 +87,39 @@ def test_bitmaps_never_understate_an_overlap(first, second):
     assert bound >= shingles.overlap(*sets) == len(first & second)
 
 
+@settings(max_examples=300)
+@given(st.integers(1, 100), st.integers(1, 400))
+def test_sets_of_any_similar_sizes_must_meet_at_least_once(percent, size):
+    similarity = Similarity(threshold=Fraction(percent, 100))
+    partners = np.arange(size, similarity.largest_partner(size) + 1)
+
+    assert similarity.least_meetings(size, partners).min() >= 1
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 33, 1000])
+def test_postings_of_similar_size_meet_or_share_a_hub_once(batch_rows):
+    chance = random.Random(0)
+    lengths = {-1: 2, -2: 32, -3: 33, -4: 120, -5: 400}
+    postings = sorted(
+        (shingle, chance.randint(100, 100 + n // 2 * (n > 33)), node)
+        for shingle, n in lengths.items()
+        for node in range(-1000 * shingle, -1000 * shingle + n)
+    )
+    batches = pa.table(list(zip(*postings)), ["shingle", "size", "node"]).to_batches(batch_rows)
+
+    found = [
+        tie
+        for ties in neighbourhoods._meetings(STRICT, batches)
+        for tie in zip(ties["a"].tolist(), ties["b"].tolist())
+    ]
+
+    ties = set(found)
+    assert len(ties) == len(found)
+    for (shingle, size, a), (other_shingle, other_size, b) in combinations(postings, 2):
+        if shingle == other_shingle and other_size <= STRICT.largest_partner(size):
+            assert (b, a) in ties or {(a, shingle), (b, shingle)} <= ties
+
+
 @pytest.mark.parametrize("edges_per_task", [10_000, 60])
 def test_components_of_a_path_a_hub_and_random_edges(table, edges_per_task):
     chance = random.Random(0)
@@ -140,6 +174,21 @@ def test_a_flood_of_near_copies_needs_no_tiles_between_its_parts(table, monkeypa
     assert sent_on == [0]
 
 
+def test_unranked_stock_phrases_chain_no_texts_and_hide_no_copy(table, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "RANKED_SHINGLES", 1)
+    chance = random.Random(0)
+    phrases = [prose(10_000 + i, 4) for i in range(60)]
+    passages = (f"{prose(i, 30)} {chance.choice(phrases)}" for i in range(8000))
+    texts = list(map(" ".join, batched(passages, 4)))
+    docs = table(enumerate([*texts, *(f"{text} more" for text in texts[:50])]), DOCUMENTS)
+
+    _, _, members = jaccard._prepared(docs, STRICT)
+
+    neighbourhood = dict(members.select("doc_id", "neighbourhood").collect())
+    assert all(neighbourhood[i] == neighbourhood[len(texts) + i] for i in range(50))
+    assert len(neighbourhood) < 150
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = made_up.odd_documents()
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,13 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(node, component)`` for each end of the edges ``(a, b)``; a component is its least node.
 
-    Each round merges every node into its first neighbour in a random order, which removes a
+    Every task first reduces its own edges to one per node, about ``edges_per_task`` at a time.
+    Each round then merges every node into its first neighbour in a random order, which removes a
     constant share of the nodes on average, even on a long path. Hubs are reduced before each
     shuffle and salted in joins. Once ``edges_per_task`` or fewer edges remain, a task ends the job.
     """
-    edges = materialize(edges.select("a", "b"))
+    to_stars = partial(map_batches, step=partial(_stars, edges_per_task), schema="a long, b long")
+    edges = materialize(to_stars(edges.select("a", "b")))
     merges: list[DataFrame] = []
     while edges.count() > edges_per_task:
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
@@ -34,7 +37,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         merged = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
         edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    labels = map_batches(edges.coalesce(1), _label_in_memory, "node long, component long")
+    labels = to_stars(edges.coalesce(1)).toDF("node", "component")
     if not merges:
         return materialize(labels)
     for merge in reversed(merges):
@@ -51,11 +54,21 @@ def _renamed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
     )
 
 
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _stars(max_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Edges from each node to the least that it reaches. Up to ``max_edges`` are seen at once."""
+    ends, n_edges = [], 0
+    for batch in batches:
+        ends.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+        n_edges += len(batch)
+        if n_edges > max_edges:
+            yield _to_least_nodes(ends)
+            ends, n_edges = [], 0
+    if ends:
+        yield _to_least_nodes(ends)
+
+
+def _to_least_nodes(ends: Sequence[np.ndarray]) -> Columns:
     """Hook each root under the least root next to it and shorten the paths, until none differ."""
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
     nodes, (a, b) = np.unique(np.hstack(ends), return_inverse=True)
     root = np.arange(len(nodes))
     while len(a):
@@ -64,4 +77,4 @@ def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             root = root[root]
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    yield {"node": nodes, "component": nodes[root]}
+    return {"a": nodes, "b": nodes[root]}

@@ -99,7 +99,7 @@ def _prepared(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     )
     head = "struct(doc_id IS NULL AS unnamed, doc_id, key)"
     rows = derive(materialize(profile_texts(texts, similarity)), {"head": head})
-    shared = {name: f"first({name})" for name in ("size", "rare", "hubs")}
+    shared = {name: f"first({name})" for name in ("size", "rare", "hubs", "tolerated")}
     measures = {"head": "min(head)", "n": "count(*)", **shared}
     sets = aggregate(rows.where("size > 0"), ["digest"], measures)
     neighbourhoods = find_neighbourhoods(derive(sets, {"node": "head.key.high"}), similarity)

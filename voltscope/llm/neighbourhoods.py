@@ -3,6 +3,9 @@
 With shingles in one order for all texts, similar sets must have several shingles of their short
 prefixes in common. Putting widespread shingles last keeps licence lines and stock phrases out of
 the prefixes. That order decides only how much work is saved, never which texts are similar.
+
+A large corpus has more stock phrases than can be ranked, and most prefixes then hold one or two.
+Those must not chain all texts into one neighbourhood, so a prefix is made to do without a few.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,25 +23,27 @@ from pyspark.sql import functions as F
 from voltscope.llm.batches import Columns, long_lists, map_batches, map_texts
 from voltscope.llm.components import connected_components
 from voltscope.llm.shingles import Similarity, set_digest, shingle_sets
-from voltscope.operators.frames import aggregate
+from voltscope.operators.frames import aggregate, derive
 
 # So many of the most widespread shingles are broadcast with their counts, in 16 bytes each.
 RANKED_SHINGLES = 2**19
-# Sets whose prefixes share a shingle with this count are neighbours, without being paired up.
+# A shingle with this count is a hub: its sets are not paired up.
 HUB_COUNT = 64
-# So are the sets of any other shingle, where more than this many are of similar size.
+# Any other shingle is a hub to a crowd, which is more than this many of its sets of similar size.
 CROWD = 32
 
 PROFILE_SCHEMA = (
     "doc_id long, key struct<high: long, low: long>, size long, digest binary, "
-    "rare array<long>, hubs array<long>"
+    "rare array<long>, hubs array<long>, tolerated long"
 )
+MEETING_SCHEMA = "a long, b long, is_hub boolean, needed long"
 
 
 def profile_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace the ``text`` of each ``(doc_id, key, text)`` by its set's size, digest and prefix.
 
     The prefix comes in two arrays: ``hubs`` has its widespread shingles and ``rare`` the rest.
+    ``tolerated`` is how many hubs the set can ignore.
     """
     repeats = map_texts(texts, partial(_repeats, similarity), "shingle long, n long")
     counts = aggregate(repeats, ["shingle"], {"n": "sum(n)"})
@@ -53,17 +59,22 @@ def profile_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def find_neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, neighbourhood)`` for those of ``(node, size, rare, hubs)`` that may have a partner.
+    """``(node, neighbourhood)`` for those profiles, each with a ``node``, that may have a partner.
 
-    A set gives at most ``CROWD`` rows per shingle of its prefix, however many sets resemble it.
+    Sets are neighbours if their prefixes meet often enough, or if they share a hub and both have
+    more hubs than they can ignore. A set gives at most ``CROWD`` rows per shingle of its prefix,
+    however many sets resemble it.
     """
     postings = sets.selectExpr("explode(rare) AS shingle", "size", "node")
     lists = postings.repartition("shingle").sortWithinPartitions("shingle", "size", "node")
-    meetings = map_batches(lists, partial(_meetings, similarity), "a long, b long, needed long")
-    pairs = aggregate(meetings, ["a", "b"], {"enough": "count(*) >= min(needed)"}).where("enough")
+    meetings = map_batches(lists, partial(_meetings, similarity), MEETING_SCHEMA)
+    counted = aggregate(meetings, meetings.columns, {"n": "count(*)"})
     # A hub is a node itself. If its hash equals that of a set, two neighbourhoods merely merge.
-    spokes = sets.selectExpr("node AS a", "explode(hubs) AS b")
-    return connected_components(pairs.select("a", "b").union(spokes)).toDF("node", "neighbourhood")
+    spokes = sets.selectExpr("node", "explode(hubs)", "true", "tolerated + 1")
+    ties = counted.where("is_hub OR n >= needed").drop("n").union(spokes)
+    weighed = derive(ties, {"n_hubs": "count_if(is_hub) OVER (PARTITION BY a)"})
+    edges = weighed.where("NOT is_hub OR n_hubs >= needed")
+    return connected_components(edges).toDF("node", "neighbourhood")
 
 
 def _repeats(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
@@ -85,23 +96,25 @@ def _profiles(similarity: Similarity, ranking: Broadcast, batch: pa.RecordBatch)
         is_hub = counts[prefix] >= HUB_COUNT
         rare.append(shingles[prefix[~is_hub]])
         hubs.append(shingles[prefix[is_hub]])
+    sizes = np.array([len(shingles) for shingles in sets], np.int64)
     return {
         "doc_id": batch["doc_id"],
         "key": batch["key"],
-        "size": [len(shingles) for shingles in sets],
+        "size": sizes,
         "digest": [set_digest(shingles) for shingles in sets],
         "rare": long_lists(rare),
         "hubs": long_lists(hubs),
+        "tolerated": similarity.tolerated(sizes),
     }
 
 
 def _meetings(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Pair each posting with those before it that have its shingle and a similar size.
 
-    ``needed`` is how often a similar pair must meet. In a crowd once is enough, and so a posting
-    that follows another crowded one reaches the whole crowd through it.
+    If they are a crowd, it and they are tied to the shingle as a hub instead, each of them once.
+    ``needed`` is how often a similar pair must meet, or how many hubs a set cannot ignore.
     """
-    carried = np.empty((3, 0), np.int64)
+    carried, carried_ties = np.empty((3, 0), np.int64), np.empty(0, bool)
     for batch in batches:
         postings = np.hstack([carried, [column.to_numpy() for column in batch.columns]])
         shingle, size, node = postings
@@ -112,15 +125,22 @@ def _meetings(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iter
             return rows[size[rows] <= similarity.largest_partner(size[rows - gap])]
 
         rows = np.arange(carried.shape[1], len(node))
-        crowded = np.zeros(len(node), dtype=bool)
-        crowded[within_reach(rows, CROWD)] = True
-        for gap in range(1, CROWD + 1):
+        ends_crowd = np.zeros(len(node) + CROWD, dtype=bool)
+        ends_crowd[within_reach(rows, CROWD)] = True
+        in_crowd = sliding_window_view(ends_crowd, CROWD + 1).any(axis=1)
+        was_tied = np.pad(carried_ties, (0, len(batch)))
+        tied = in_crowd & ~was_tied
+        yield _ties(node[tied], shingle[tied], similarity.tolerated(size[tied]) + 1, is_hub=True)
+
+        rows = rows[~ends_crowd[rows]]
+        for gap in range(1, CROWD):
             rows = within_reach(rows, gap)
             if not len(rows):
                 break
-            sizes = size[rows - gap], size[rows]
-            unseen = np.maximum(*map(similarity.beyond_prefix, sizes))
-            needed = np.where(crowded[rows], 1, similarity.least_overlap(*sizes) - unseen)
-            yield {"a": node[rows - gap], "b": node[rows], "needed": needed}
-            rows = rows[~(crowded[rows] & crowded[rows - 1])]
-        carried = postings[:, -CROWD:]
+            needed = similarity.least_meetings(size[rows - gap], size[rows])
+            yield _ties(node[rows], node[rows - gap], needed, is_hub=False)
+        carried, carried_ties = postings[:, -CROWD:], (in_crowd | was_tied)[-CROWD:]
+
+
+def _ties(a: np.ndarray, b: np.ndarray, needed: np.ndarray, is_hub: bool) -> Columns:
+    return {"a": a, "b": b, "is_hub": np.full(len(a), is_hub), "needed": needed}

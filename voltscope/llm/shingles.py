@@ -18,6 +18,8 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 BITMAP_BITS_PER_SHINGLE = 4
 # A prefix holds one more shingle than it must for every so many, which makes chance matches rare.
 SHINGLES_PER_EXTRA = 50
+# It holds as many again, and this number besides, so that some of its shingles can be ignored.
+MIN_TOLERATED = 2
 
 Sizes = int | np.ndarray
 
@@ -49,8 +51,22 @@ class Similarity:
 
     def beyond_prefix(self, size: Sizes) -> Sizes:
         """How many shingles a set's prefix leaves out: fewer than it shares with any partner."""
+        return np.maximum(self._spare(size) - self.tolerated(size) - size // SHINGLES_PER_EXTRA, 0)
+
+    def tolerated(self, size: Sizes) -> Sizes:
+        """How many shingles of a set's prefix can be ignored without losing a partner."""
+        spare = self._spare(size)
+        return np.minimum(MIN_TOLERATED + spare // SHINGLES_PER_EXTRA, spare)
+
+    def least_meetings(self, size: Sizes, other: Sizes) -> Sizes:
+        """Similar sets' prefixes share so many shingles besides tolerated ones: one or more."""
+        unseen = np.maximum(self.beyond_prefix(size), self.beyond_prefix(other))
+        return self.least_overlap(size, other) - unseen - self.tolerated(np.maximum(size, other))
+
+    def _spare(self, size: Sizes) -> Sizes:
+        """All but one of the shingles that a set shares with its smallest possible partner."""
         top, bottom = self.threshold.as_integer_ratio()
-        return np.maximum(-(-top * size // bottom) - 1 - size // SHINGLES_PER_EXTRA, 0)
+        return -(-top * size // bottom) - 1
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:

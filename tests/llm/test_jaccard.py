@@ -17,7 +17,7 @@ from tests.comparison import assert_rows
 from tests.llm import made_up
 from tests.llm.made_up import DOCUMENTS, prose, words_of
 from voltscope.llm import jaccard, neighbourhoods, queries, shingles
-from voltscope.llm.components import connected_components
+from voltscope.llm.components import connected_components, to_stars
 from voltscope.llm.jaccard import drop_near_copies, similar_groups, similar_pairs
 from voltscope.llm.shingles import Similarity
 
@@ -131,6 +131,17 @@ def test_components_of_a_path_a_hub_and_random_edges(table, edges_per_task):
     assert_rows(found, least_reachable({end for edge in edges for end in edge}, edges).items())
 
 
+def test_stars_have_fewer_edges_and_the_same_components(table, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    edges = [edge for first in (0, 100) for edge in combinations(range(first, first + 30), 2)]
+    nodes = {end for edge in edges for end in edge}
+
+    stars = to_stars(table(edges, "a long, b long").coalesce(2), max_edges=120).collect()
+
+    assert len(stars) < len(edges) / 2
+    assert least_reachable(nodes, stars) == least_reachable(nodes, edges)
+
+
 @pytest.mark.parametrize(
     ("similarity", "sets_per_part"),
     [(STRICT, 512), (Similarity(), 16), (Similarity(2, Fraction(2, 5)), 64)],

@@ -20,13 +20,11 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(node, component)`` for each end of the edges ``(a, b)``; a component is its least node.
 
-    Every task first reduces its own edges to one per node, about ``edges_per_task`` at a time.
-    Each round then merges every node into its first neighbour in a random order, which removes a
+    Each round merges every node into its first neighbour in a random order, which removes a
     constant share of the nodes on average, even on a long path. Hubs are reduced before each
     shuffle and salted in joins. Once ``edges_per_task`` or fewer edges remain, a task ends the job.
     """
-    to_stars = partial(map_batches, step=partial(_stars, edges_per_task), schema="a long, b long")
-    edges = materialize(to_stars(edges.select("a", "b")))
+    edges = materialize(edges.select("a", "b"))
     merges: list[DataFrame] = []
     while edges.count() > edges_per_task:
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
@@ -37,7 +35,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         merged = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
         edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    labels = to_stars(edges.coalesce(1)).toDF("node", "component")
+    labels = to_stars(edges.coalesce(1), edges_per_task).toDF("node", "component")
     if not merges:
         return materialize(labels)
     for merge in reversed(merges):
@@ -46,6 +44,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return materialize(_renamed(labels, "component", least))
 
 
+def to_stars(edges: DataFrame, max_edges: int = EDGES_PER_TASK) -> DataFrame:
+    """Thin out the edges ``(a, b)`` without a shuffle, leaving the components as they are.
+
+    A task takes its edges about ``max_edges`` at a time, or all at once if it has no more, and
+    keeps one from each node to the least node that it reaches.
+    """
+    return map_batches(edges.select("a", "b"), partial(_stars, max_edges), "a long, b long")
+
+
 def _renamed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the values of ``column`` that ``names``, a table of old and new values, lists."""
     joined = join_lookup(df, names.toDF(column, "new"), column, "left")
@@ -55,7 +62,6 @@ def _renamed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
 
 
 def _stars(max_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Edges from each node to the least that it reaches. Up to ``max_edges`` are seen at once."""
     ends, n_edges = [], 0
     for batch in batches:
         ends.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))

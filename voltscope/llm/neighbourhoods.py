@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltscope.llm.batches import Columns, long_lists, map_batches, map_texts
-from voltscope.llm.components import connected_components
+from voltscope.llm.components import connected_components, to_stars
 from voltscope.llm.shingles import Similarity, set_digest, shingle_sets
 from voltscope.operators.frames import aggregate, derive
 
@@ -74,7 +74,7 @@ def find_neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ties = counted.where("is_hub OR n >= needed").drop("n").union(spokes)
     weighed = derive(ties, {"n_hubs": "count_if(is_hub) OVER (PARTITION BY a)"})
     edges = weighed.where("NOT is_hub OR n_hubs >= needed")
-    return connected_components(edges).toDF("node", "neighbourhood")
+    return connected_components(to_stars(edges)).toDF("node", "neighbourhood")
 
 
 def _repeats(similarity: Similarity, batch: pa.RecordBatch) -> Columns:

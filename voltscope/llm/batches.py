@@ -32,7 +32,8 @@ def map_batches(
     layout = arrow_layout(schema)
 
     def run(batches):
-        return (pa.RecordBatch.from_pydict(columns, layout) for columns in step(batches))
+        yield from (pa.RecordBatch.from_pydict(columns, layout) for columns in step(batches))
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -54,18 +55,27 @@ def map_groups(
     )
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; a reused worker would keep it through later jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def arrow_layout(schema: str) -> pa.Schema:
     """The Arrow form of a schema written in SQL."""
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice exceeds ``SLICE_BYTES`` by one text at most."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a slice exceeds ``slice_bytes`` by one text at most."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // SLICE_BYTES))
+        starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // slice_bytes))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+            release_memory()
 
 
 def split_words(texts: pa.Array) -> Words:

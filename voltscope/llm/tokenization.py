@@ -24,6 +24,8 @@ MAX_VOCABULARY_BYTES = 64 * 2**20
 # A task forgets the words it has encoded once they and their ids take this much memory.
 MAX_REMEMBERED_BYTES = 32 * 2**20
 WORDS_AT_ONCE = 256
+# Encoding takes many times the memory of its text, so its slices are smaller than elsewhere.
+BYTES_AT_ONCE = 2**20
 # First bytes of the white space characters beyond ASCII, in UTF-8.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -150,7 +152,7 @@ def _pieces(
     # Spark has given this task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", BYTES_AT_ONCE):
         encoder = encoder or make_encoder(Tokenizer.from_buffer(vocabulary.value))
         ids, offsets = encoder(batch["text"])
         ids, n_ids = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE), np.diff(offsets) + 1

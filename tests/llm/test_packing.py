@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.comparison import assert_rows
 from tests.llm import made_up
 from voltscope.llm import configurations, queries, tokenization
-from voltscope.llm.packing import pack_pieces
+from voltscope.llm.packing import assemble_sequences, pack_pieces
 from voltscope.llm.tokenization import make_encoder, token_pieces, vocabulary_path
 
 SPACES = " \n\t\x0b\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE} "
@@ -102,6 +102,23 @@ def test_odd_rows_make_the_round_trip(odd_docs, no_docs, tokenizer, many_partiti
     assert packed(no_docs).count() == 0
 
 
+def test_assembled_sequences_come_apart_into_the_pieces_again(odd_docs, tokenizer):
+    path = vocabulary_path(queries.PACKING_VOCABULARY)
+    placed = pack_pieces(token_pieces(odd_docs, path, capacity=64, end_id=2), 64)
+
+    sequences = assemble_sequences(placed).collect()
+
+    found = Counter(
+        (doc_id, ids.tobytes())
+        for _, token_ids, doc_ids, offsets in sequences
+        for doc_id, ids in zip(doc_ids, np.split(np.frombuffer(token_ids, "<u4"), offsets[1:]))
+    )
+    rows = made_up.odd_documents()
+    assert found == Counter((row[0], ids) for row in rows for *_, ids in cut(tokenizer, row[1], 64))
+    assert len(sequences) < found.total()
+    assert assemble_sequences(placed.limit(0)).count() == 0
+
+
 def test_a_length_that_cannot_be_placed_keeps_its_row(table):
     rows = [(length, "kept", "replaced") for length in (None, 0, 11, 10)]
 

@@ -51,6 +51,23 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return unwrapped(placed, *places)
 
 
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """``(sequence_id, token_ids, doc_ids, offsets)`` from packed ``token_pieces``, for a trainer.
+
+    The two arrays tell whose pieces start where, so that attention can be kept inside each. A
+    sequence has no more pieces than tokens, so no group is large. Rows without a place are left
+    out, further columns are ignored, and an empty table gives an empty result.
+    """
+    in_order = "sort_array(collect_list(struct(offset, doc_id, token_ids)))"
+    rows = placed.where("sequence_id IS NOT NULL")
+    return aggregate(rows, ["sequence_id"], {"pieces": in_order}).selectExpr(
+        "sequence_id",
+        "aggregate(pieces.token_ids, X'', (ids, more) -> concat(ids, more)) AS token_ids",
+        "pieces.doc_id AS doc_ids",
+        "pieces.offset AS offsets",
+    )
+
+
 def _slots(plan: Mapping[Configuration, int]) -> Iterator[tuple[int, ...]]:
     """For each length of each configuration, the ranks of the pieces that go there."""
     next_rank: Counter[int] = Counter()

@@ -76,6 +76,19 @@ def families():
     return list(enumerate(texts))
 
 
+@pytest.fixture
+def sent_on(monkeypatch):
+    """How many sets each join has sent on to the tiles between parts."""
+    counts, pairs_of_parts = [], jaccard._pairs_of_parts
+
+    def watched(placed):
+        counts.append(placed.count())
+        return pairs_of_parts(placed)
+
+    monkeypatch.setattr(jaccard, "_pairs_of_parts", watched)
+    return counts
+
+
 @settings(max_examples=200)
 @given(*[st.sets(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 99), min_size=1)] * 2)
 def test_bitmaps_never_understate_an_overlap(first, second):
@@ -171,14 +184,7 @@ def test_a_similarity_exactly_at_the_threshold_links(table):
     assert [row.component_id for row in sorted(groups.collect())] == [0, 0, 2, 3, 4, 4, 6, 7]
 
 
-def test_a_flood_of_near_copies_needs_no_tiles_between_its_parts(table, monkeypatch):
-    sent_on, pairs_of_parts = [], jaccard._pairs_of_parts
-
-    def watched(placed):
-        sent_on.append(placed.count())
-        return pairs_of_parts(placed)
-
-    monkeypatch.setattr(jaccard, "_pairs_of_parts", watched)
+def test_a_flood_of_near_copies_needs_no_tiles_between_its_parts(table, sent_on):
     docs = table([(i, f"{prose(1)} {i}") for i in range(3000)], DOCUMENTS)
 
     assert_rows(similar_groups(docs).groupBy("component_id").count(), [(0, 3000)])
@@ -200,6 +206,35 @@ def test_unranked_stock_phrases_chain_no_texts_and_hide_no_copy(table, monkeypat
     assert len(neighbourhood) < 150
 
 
+def test_dividing_by_exact_counts_loses_no_link(table, families, monkeypatch):
+    monkeypatch.setattr(jaccard, "SPRAWLING_PARTS", 1)
+    # Pages that are similar to their bare template, but not to one another.
+    pages = [prose(20, 100), *(f"{prose(20, 100)} {prose(200 + i, 12)}" for i in range(80))]
+    rows = [*families, *enumerate(pages, len(families))]
+    firsts = {shingle_set(text, 4): doc_id for doc_id, text in reversed(rows)}
+
+    groups = similar_groups(table(rows, DOCUMENTS), STRICT, sets_per_part=16)
+    pairs = similar_pairs(table(rows, DOCUMENTS), STRICT, sets_per_part=16)
+
+    assert_rows(groups, groups_of_every_pair(rows, STRICT))
+    assert_rows(pairs, links({doc_id: each for each, doc_id in firsts.items()}, STRICT))
+
+
+def test_chained_texts_and_pages_of_a_template_need_no_tiles_between_parts(
+    table, sent_on, monkeypatch
+):
+    monkeypatch.setattr(neighbourhoods, "RANKED_SHINGLES", 1)
+    passages = [prose(20_000 + i, 60) for i in range(5)]
+    quoting = [f"{passages[i % 5]} {prose(i, 60)} {passages[(i + 1) % 5]}" for i in range(600)]
+    pages = [" ".join([prose(30_000, 100), *(f"{i}-{n}" for n in range(12))]) for i in range(600)]
+    texts = [*quoting, *pages, *(f"{text} more" for text in quoting[:20])]
+
+    groups = similar_groups(table(enumerate(texts), DOCUMENTS), STRICT, sets_per_part=8)
+
+    assert_rows(groups.select("doc_id", "component_id"), [(i, i % 1200) for i in range(1220)])
+    assert sent_on == [0]
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = made_up.odd_documents()
 

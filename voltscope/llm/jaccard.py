@@ -19,7 +19,7 @@ from voltscope.functions.sql import Sql
 from voltscope.llm.batches import Columns, long_lists, map_groups, map_texts
 from voltscope.llm.components import connected_components
 from voltscope.llm.corpus import TEXT, unwrapped, wide_hash, without_keys, wrapped
-from voltscope.llm.neighbourhoods import find_neighbourhoods, profile_texts
+from voltscope.llm.neighbourhoods import find_neighbourhoods, profile_sets, profile_texts
 from voltscope.llm.shingles import (
     Similarity,
     bitmaps,
@@ -37,6 +37,8 @@ SETS_PER_PART = 512
 LOAD = "greatest(size / 2048, 1)"
 # One in so many of a part's sets also goes to all other parts of its band, to tie them together.
 SETS_PER_ANCHOR = 16
+# Beyond so many parts, counting a neighbourhood's shingles shuffles less than tiling it may.
+SPRAWLING_PARTS = 32
 ROW_KEY = wide_hash("doc_id", "text")
 
 
@@ -79,9 +81,13 @@ def similar_pairs(
     copies. The result grows with the square of a group's size, which ``similar_groups`` avoids.
     """
     _, _, members = _prepared(docs, similarity)
-    banded = derive(_banded(members, similarity), {"component": "node", "core": "NULL"})
-    parts = aggregate(banded, ["cell"], {"n_loose": _parts(f"sum({LOAD})", sets_per_part)})
-    placed = derive(join_lookup(banded, parts, "cell"), {"n_core": "0"})
+    banded = _banded(_divided(members, similarity, sets_per_part), similarity)
+    parts = {
+        "n_core": _parts(f"sum(IF(aloof, {LOAD}, 0))", sets_per_part),
+        "n_loose": _parts(f"sum(IF(aloof, 0, {LOAD}))", sets_per_part),
+    }
+    cells = aggregate(banded, ["cell"], parts).where("n_loose > 0")
+    placed = derive(join_lookup(banded, cells, "cell"), {"component": "node", "in_core": "aloof"})
     links = _links(_pairs_of_parts(placed), similarity, every_pair=True)
     return links.selectExpr(
         "least(a_id, b_id) AS doc_id", "greatest(a_id, b_id) AS other_id", "jaccard"
@@ -116,7 +122,8 @@ def _prepared(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 def _grouped(docs: DataFrame, similarity: Similarity, sets_per_part: int) -> DataFrame:
     """``(doc_id, key, size, head, representative_id)``; ``head`` is the group's first row."""
     rows, sets, members = _prepared(docs, similarity)
-    components = _components(_banded(members, similarity), similarity, sets_per_part)
+    banded = _banded(_divided(members, similarity, sets_per_part), similarity)
+    components = _components(banded, similarity, sets_per_part)
     linked = join_lookup(members.select("node", "digest", "head"), components, "node")
     heads = aggregate(linked, ["component"], {"head": "min(head)"})
     near = join_lookup(linked.drop("head"), heads, "component").select("digest", "head")
@@ -131,12 +138,32 @@ def _grouped(docs: DataFrame, similarity: Similarity, sets_per_part: int) -> Dat
     return led.selectExpr("doc_id", "key", "size", "ifnull(leader, head) AS head", representative)
 
 
+def _divided(members: DataFrame, similarity: Similarity, sets_per_part: int) -> DataFrame:
+    """Divide sprawling neighbourhoods anew by exact counts, which also show who is ``aloof``.
+
+    Shared passages chain unrelated texts, and pages from one template are all nearly similar.
+    Either would otherwise need tiles in the square of their number.
+    """
+    sets = members.selectExpr("node", "doc_id", "size", "shingles", "neighbourhood")
+    loads = aggregate(sets, ["neighbourhood"], {"n_parts": _parts(f"sum({LOAD})", sets_per_part)})
+    sprawling = materialize(loads.where(f"n_parts > {SPRAWLING_PARTS}"))
+    unmarked = derive(sets, {"aloof": "false"})
+    if sprawling.isEmpty():
+        return unmarked
+
+    inside = join_lookup(sets, sprawling, "neighbourhood", "semi").drop("neighbourhood")
+    profiles = materialize(profile_sets(inside, similarity))
+    found = find_neighbourhoods(profiles, similarity).join(profiles.select("node", "aloof"), "node")
+    moved = materialize(join_lookup(inside, found, "node"))
+    return join_lookup(unmarked, sprawling, "neighbourhood", "anti").unionByName(moved)
+
+
 def _banded(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Put each set into the ``cell`` of its size's octave, and of those where partners can be."""
     top, bottom = similarity.threshold.as_integer_ratio()
     bands = f"sequence(length(bin(size)), length(bin(size * {bottom}L DIV {top})))"
     cells = f"explode(transform({bands}, band -> xxhash64(neighbourhood, band))) AS cell"
-    return members.selectExpr("node", "doc_id", "size", "shingles", cells)
+    return members.selectExpr("node", "doc_id", "size", "shingles", "aloof", cells)
 
 
 def _components(banded: DataFrame, similarity: Similarity, sets_per_part: int) -> DataFrame:
@@ -144,7 +171,8 @@ def _components(banded: DataFrame, similarity: Similarity, sets_per_part: int) -
 
     The first pass compares each part only with itself and a few anchors. That settles small cells
     and joins most of a flood of near copies into a core, at linear cost. The second pass compares
-    whatever is still outside a cell's core with everything in the cell.
+    whatever is still outside a cell's core with everything in the cell. Aloof sets need no
+    comparison with one another either, and are the core where they outweigh every component.
     """
     parts = aggregate(banded, ["cell"], {"n_parts": _parts(f"sum({LOAD})", sets_per_part)})
     crowded = materialize(parts.where("n_parts > 1"))
@@ -156,21 +184,22 @@ def _components(banded: DataFrame, similarity: Similarity, sets_per_part: int) -
     if crowded.isEmpty():
         return components
 
+    label = "ifnull(component, node)"
     labelled = derive(
         join_lookup(sized.where("n_parts > 1"), components, "node", "left"),
-        {"component": "ifnull(component, node)"},
+        {"component": label, "party": f"IF(aloof, NULL, {label})"},
     )
     cores = aggregate(
-        aggregate(labelled, ["cell", "component"], {"load": f"sum({LOAD})"}),
+        aggregate(labelled, ["cell", "party"], {"load": f"sum({LOAD})"}),
         ["cell"],
         {
-            "core": "max(struct(load, component)).component",
+            "core": "max(struct(load, party)).party",
             "n_core": _parts("max(load)", sets_per_part),
             "n_loose": _parts("sum(load) - max(load)", sets_per_part),
         },
     )
     unsettled = join_lookup(labelled, cores.where("n_loose > 0"), "cell")
-    links = _links(_pairs_of_parts(unsettled), similarity)
+    links = _links(_pairs_of_parts(derive(unsettled, {"in_core": "party <=> core"})), similarity)
     return connected_components(links.select("a", "b").union(components))
 
 
@@ -180,9 +209,8 @@ def _parts(load: Sql, sets_per_part: int) -> Sql:
 
 def _pairs_of_parts(placed: DataFrame) -> DataFrame:
     """Send each set to the tiles of its ``part`` with every ``other``, except core with core."""
-    in_core = "component <=> core"
-    part = f"IF({in_core}, n_loose + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_loose))"
-    others = f"sequence(0, n_loose - 1 + IF({in_core}, 0, n_core))"
+    part = "IF(in_core, n_loose + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_loose))"
+    others = "sequence(0, n_loose - 1 + IF(in_core, 0, n_core))"
     return placed.selectExpr("*", f"{part} AS part", f"explode({others}) AS other")
 
 

@@ -6,11 +6,12 @@ the prefixes. That order decides only how much work is saved, never which texts
 
 A large corpus has more stock phrases than can be ranked, and most prefixes then hold one or two.
 Those must not chain all texts into one neighbourhood, so a prefix is made to do without a few.
+Where texts are chained all the same, their shingles can be ordered anew by exact counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -24,6 +25,7 @@ from voltscope.llm.batches import Columns, long_lists, map_batches, map_texts
 from voltscope.llm.components import connected_components, to_stars
 from voltscope.llm.shingles import Similarity, set_digest, shingle_sets
 from voltscope.operators.frames import aggregate, derive
+from voltscope.operators.joins import join_lookup
 
 # So many of the most widespread shingles are broadcast with their counts, in 16 bytes each.
 RANKED_SHINGLES = 2**19
@@ -32,10 +34,9 @@ HUB_COUNT = 64
 # Any other shingle is a hub to a crowd, which is more than this many of its sets of similar size.
 CROWD = 32
 
-PROFILE_SCHEMA = (
-    "doc_id long, key struct<high: long, low: long>, size long, digest binary, "
-    "rare array<long>, hubs array<long>, tolerated long"
-)
+PREFIX_SCHEMA = "size long, rare array<long>, hubs array<long>, tolerated long"
+TEXT_SCHEMA = f"doc_id long, key struct<high: long, low: long>, digest binary, {PREFIX_SCHEMA}"
+SET_SCHEMA = f"node long, aloof boolean, {PREFIX_SCHEMA}"
 MEETING_SCHEMA = "a long, b long, is_hub boolean, needed long"
 
 
@@ -55,7 +56,23 @@ def profile_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
             np.append(top["n"].to_numpy(), 0),
         )
     )
-    return map_texts(texts, partial(_profiles, similarity, ranking), PROFILE_SCHEMA)
+    return map_texts(texts, partial(_text_profiles, similarity, ranking), TEXT_SCHEMA)
+
+
+def profile_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The prefix of each ``(node, size, shingles)`` that shares a shingle, by exact counts.
+
+    Every shingle is shuffled, which ``profile_texts`` avoids. In return, a set's own shingles fill
+    its prefix first. It is ``aloof`` if it shares too few for any partner as large as itself, so
+    two aloof sets are never similar.
+    """
+    postings = sets.selectExpr("node", "size", "explode(shingles) AS shingle")
+    counts = aggregate(postings, ["shingle"], {"n": "count(*)"})
+    shared = join_lookup(postings, counts.where("n > 1"), "shingle")
+    in_order = "sort_array(collect_list(struct(shingle, n)))"
+    listed = aggregate(shared, ["node", "size"], {"shared": in_order})
+    arrays = listed.select("node", "size", "shared.shingle", "shared.n")
+    return map_batches(arrays, partial(_set_profiles, similarity), SET_SCHEMA)
 
 
 def find_neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -84,30 +101,48 @@ def _repeats(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     return {"shingle": shingles[counts > 1], "n": counts[counts > 1]}
 
 
-def _profiles(similarity: Similarity, ranking: Broadcast, batch: pa.RecordBatch) -> Columns:
+def _text_profiles(similarity: Similarity, ranking: Broadcast, batch: pa.RecordBatch) -> Columns:
     ranked, ranked_counts = ranking.value
-    sets = shingle_sets(batch["text"], similarity.words)
-    rare, hubs = [], []
-    for shingles in sets:
+
+    def counts_of(shingles: np.ndarray) -> np.ndarray:
         places = ranked.searchsorted(shingles)
-        counts = np.where(ranked[places] == shingles, ranked_counts[places], 0)
-        length = len(shingles) - similarity.beyond_prefix(len(shingles))
-        prefix = np.argsort(counts, kind="stable")[:length]
-        is_hub = counts[prefix] >= HUB_COUNT
-        rare.append(shingles[prefix[~is_hub]])
-        hubs.append(shingles[prefix[is_hub]])
+        return np.where(ranked[places] == shingles, ranked_counts[places], 0)
+
+    sets = shingle_sets(batch["text"], similarity.words)
     sizes = np.array([len(shingles) for shingles in sets], np.int64)
     return {
         "doc_id": batch["doc_id"],
         "key": batch["key"],
-        "size": sizes,
         "digest": [set_digest(shingles) for shingles in sets],
-        "rare": long_lists(rare),
-        "hubs": long_lists(hubs),
-        "tolerated": similarity.tolerated(sizes),
+        **_prefixes(similarity, sizes, sets, list(map(counts_of, sets))),
     }
 
 
+def _set_profiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        sizes = batch["size"].to_numpy().astype(np.int64)
+        sets, counts = ([row.values.to_numpy() for row in batch[name]] for name in ("shingle", "n"))
+        aloof = batch["n"].value_lengths().to_numpy() < similarity.least_overlap(sizes, sizes)
+        yield {"node": batch["node"], "aloof": aloof, **_prefixes(similarity, sizes, sets, counts)}
+
+
+def _prefixes(
+    similarity: Similarity,
+    sizes: np.ndarray,
+    sets: Sequence[np.ndarray],
+    counts: Sequence[np.ndarray],
+) -> Columns:
+    """Order shingles by count, then by hash. Any that ``sets`` omit are taken to come first."""
+    rare, hubs = [], []
+    for shingles, n, beyond in zip(sets, counts, similarity.beyond_prefix(sizes), strict=True):
+        prefix = np.argsort(n, kind="stable")[: max(len(shingles) - beyond, 0)]
+        is_hub = n[prefix] >= HUB_COUNT
+        rare.append(shingles[prefix[~is_hub]])
+        hubs.append(shingles[prefix[is_hub]])
+    tolerated = similarity.tolerated(sizes)
+    return dict(size=sizes, rare=long_lists(rare), hubs=long_lists(hubs), tolerated=tolerated)
+
+
 def _meetings(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Pair each posting with those before it that have its shingle and a similar size.
 

@@ -19,6 +19,7 @@ from voltscope.llm.html_blocks import read_blocks
 from voltscope.llm.suffix_arrays import owners_sharing, suffix_array
 
 PAGES = "page_id long, url string, html string"
+FRAGMENTS = [*"<>/='\"&#;!?- \n\0a9", *"<p <li <td </p </div <div <!-- <![ <script &#xD800".split()]
 
 
 @pytest.fixture
@@ -73,6 +74,32 @@ def test_reading_blocks(page, blocks):
     assert [block.text for block in read_blocks(page) if not block.furniture] == blocks
 
 
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        (f"a&#{'1' * 5000};&#{'0' * 5000}66;", ["a\N{REPLACEMENT CHARACTER}B"]),
+        (f"<p title='&#{'1' * 5000};'>a", ["a"]),
+        ('<p>a<a href="https://site.exa', ["a"]),
+        ("<p>a<!-- a note", ["a"]),
+        ("<p>a<script>if (x<y || y>z)", ["a"]),
+        ("<p>a &amp", ["a &"]),
+        ("<p class='x>a<p>b", ["a", "b"]),
+        ("a" + "<!--x>" * 100_000 + "<p>b", ["a", "b"]),
+        ("x<y " * 100_000 + "z", ["x<y " * 100_000 + "z"]),
+    ],
+    ids=range(9),
+)
+def test_broken_and_cut_off_pages(page, blocks):
+    assert [block.text for block in read_blocks(page)] == blocks
+
+
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
+def test_any_jumble_of_markup_gives_tidy_blocks(page):
+    for block in read_blocks(page):
+        assert block.text.encode() and block.text == " ".join(block.text.split())
+
+
 @pytest.mark.parametrize("pages_per_tile", [256, 30])
 def test_repeats_alone_reveal_a_template_without_telling_markup(extract, pages_per_tile):
     notice, signature = prose(-1, 30), prose(-2, 12)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -50,6 +51,10 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SERIAL_NUMBER = re.compile(r"\d{3,}")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 LINK_SHARE = 0.8
+# Eight digits are already beyond Unicode, and Python refuses to read a number of thousands.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# How a download that was cut short ends, unlike a text that ends in "x<y".
+CUT_MARKUP = re.compile(r"<(?:[!?/]|[A-Za-z][^=]*=)")
 
 
 class Block(NamedTuple):
@@ -79,12 +84,15 @@ class _Element(NamedTuple):
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The non-empty blocks in page order, with references decoded and white space collapsed."""
+    """The non-empty blocks in page order, with references decoded and white space collapsed.
+
+    A comment or an attribute that is never closed ends at the next ``>``, or with the page.
+    """
+    page = LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}"))
     reader = _BlockReader()
     # Browsers read "<![" as the start of a comment; the parser would refuse most of them.
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
+    reader.feed(page.replace("<![", "<!-["))
     reader.close()
-    reader.end_block()
     return reader.blocks
 
 
@@ -124,6 +132,17 @@ class _BlockReader(HTMLParser):
             if self.open[-1].link:
                 self.linked_chars += len(data.strip()) + 1
 
+    def close(self) -> None:
+        """Skip unclosed markup, which the parser would give as text and in quadratic time."""
+        while self.rawdata.startswith("<") and ">" in self.rawdata and not self.cdata_elem:
+            unclosed, _, rest = self.rawdata.partition(">")
+            self.rawdata = ""
+            # If one comment finds no end, no later one need look for it.
+            self.feed(rest.replace("<!--", "<!-[") if unclosed.startswith("<!--") else rest)
+        if not CUT_MARKUP.match(self.rawdata):
+            self.handle_data(unescape(self.rawdata))
+        self.end_block()
+
     def end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             inner = self.open[-1]

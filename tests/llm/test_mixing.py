@@ -11,7 +11,7 @@ import pytest
 from tests.comparison import assert_rows, column
 from tests.llm import made_up
 from tests.llm.made_up import words_of
-from voltscope.llm import queries
+from voltscope.llm import mixing, queries
 from voltscope.llm.mixing import capped_targets, mix_sources, plan_mixture
 from voltscope.llm.splitting_tree import SplittingTree, permuted
 
@@ -76,6 +76,16 @@ def test_a_mix_meets_its_targets_in_blended_shards_however_the_rows_lie(spark, m
         assert 0.4 < np.mean([row.source == "small" for row in shard]) < 0.8
 
 
+def test_blocks_grow_where_there_would_be_too_many_to_deal(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_BLOCKS", 40)
+    sized = spark.range(3000).selectExpr("id AS doc_id", "string(id % 2) AS source", "1L AS size")
+
+    mixture = plan_mixture(sized, [4, 1])
+
+    assert sum(quota.n_draws for quota in mixture.quotas) < 40
+    assert_rows(mixture.draw(sized).groupBy("source").count(), [("0", 2400), ("1", 600)])
+
+
 def test_odd_rows(odd_docs, no_docs):
     mixed = mix_sources(odd_docs, [5, 2, 1])
 

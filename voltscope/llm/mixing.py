@@ -7,6 +7,7 @@ are shuffled within their shard. There is no global sort, and a large source spa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from voltscope.functions.sql import Sql
 from voltscope.llm.batches import Columns, map_batches, offsets_of
 from voltscope.llm.corpus import WORD_COUNT, unwrapped, with_preceding, wrapped
-from voltscope.llm.splitting_tree import SplittingTree
+from voltscope.llm.splitting_tree import MAX_BLOCKS, SplittingTree
 from voltscope.operators.frames import aggregate, derive
 from voltscope.operators.joins import join_lookup
 from voltscope.runtime import materialize, small_frame, tasks_for
@@ -123,7 +124,8 @@ def plan_mixture(
 
     ``weights`` names the sources, or is a pattern that repeats over them in code point order. A
     source that is not named weighs nothing, and none is passed over more than ``max_passes``
-    times. Documents stay whole, so a source misses its target by at most half of one.
+    times. Documents stay whole, so a source misses its target by at most half of one. Blocks
+    grow beyond ``docs_per_block`` where the tree could not deal so many.
 
     Null is a source, the last one, and a null size is zero. Rows of a source with the same id,
     null included, are taken together. An empty table gives an empty mix. The plan depends on the
@@ -138,6 +140,8 @@ def plan_mixture(
     if not isinstance(weights, Mapping):
         weights = dict(zip(sizes, cycle(weights)))
     targets = capped_targets(sizes, weights, Fraction(share), Fraction(max_passes))
+    most_drawn = sum(n * math.ceil(targets[source] / size) for source, size, n in sources if size)
+    docs_per_block = max(docs_per_block, tasks_for(most_drawn, MAX_BLOCKS // 2))
     quotas = [
         Quota(source, size, targets[source], tasks_for(n_docs, docs_per_block))
         for source, size, n_docs in sources

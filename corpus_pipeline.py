@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from voltscope.llm.corpus import unwrapped, wrapped
 from voltscope.llm.jaccard import drop_near_copies
 from voltscope.llm.mixing import document_sizes, plan_mixture
-from voltscope.llm.packing import pack_pieces
+from voltscope.llm.packing import assemble_sequences, pack_pieces
 from voltscope.llm.queries import (
     END_OF_DOCUMENT,
     PACKING_VOCABULARY,
@@ -21,7 +22,7 @@ from voltscope.llm.queries import (
 from voltscope.llm.secrets import redact_secrets
 from voltscope.llm.tokenization import token_pieces, vocabulary_path
 from voltscope.llm.weak_rules import keep_good_documents
-from voltscope.runtime import new_work_folder
+from voltscope.runtime import build_session, new_work_folder
 from voltscope.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -73,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the stages and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args(argv)
+    pieces = run(spark or build_session("corpus-pipeline"), options.data)
+    assemble_sequences(pieces).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

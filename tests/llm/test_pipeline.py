@@ -53,6 +53,17 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, odd_docs):
     assert packed.where("piece = 0").count() == len(made_up.odd_documents())
 
 
+def test_the_command_writes_whole_sequences(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    docs = table([(1, "the"), (2, None)], made_up.DOCUMENTS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", str(tmp_path / "out")], spark)
+
+    (sequence,) = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert (sequence.doc_ids, sequence.offsets, len(sequence.token_ids)) == ([1, 2], [0, 2], 12)
+
+
 def test_an_empty_table_passes_through(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
 

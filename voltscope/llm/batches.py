@@ -8,13 +8,14 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Columns = dict[str, Any]
 
 SLICE_BYTES = 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -29,6 +30,7 @@ def map_batches(
     df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``step``, which yields the columns of ``schema``."""
+    use_small_batches(df.sparkSession)
     layout = arrow_layout(schema)
 
     def run(batches):
@@ -49,12 +51,23 @@ def map_groups(
     df: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply ``step`` to each group. The caller sees to it that groups fit in memory."""
+    use_small_batches(df.sparkSession)
     layout = arrow_layout(schema)
     return df.groupBy(*keys).applyInArrow(
         lambda group: pa.Table.from_pydict(step(group), layout), schema
     )
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python a slice at a time, unless it names a size of its own.
+
+    A task holds several copies of a batch outside the heap, where an executor has little room for
+    Spark's default of 64 MB. A row that is larger than a slice still travels whole.
+    """
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, SLICE_BYTES)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system; a reused worker would keep it through later jobs."""
     pa.default_memory_pool().release_unused()

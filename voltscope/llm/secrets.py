@@ -16,11 +16,10 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltscope.llm.batches import arrow_layout
+from voltscope.llm.batches import arrow_layout, use_small_batches
 from voltscope.llm.corpus import TEXT
 from voltscope.llm.tokenization import broadcast_vocabulary
 
@@ -137,9 +136,8 @@ def find_secrets(
     A null or empty text has no spans. Repeated rows and null ids are scanned like any other row,
     further columns are ignored, and an empty table gives an empty result.
     """
-    vocabulary = broadcast_vocabulary(docs.sparkSession, vocabulary_path)
-    layout = arrow_layout(f"spans {SPANS_TYPE}").field("spans").type
-    spans = _scanning(vocabulary, max_chars_per_token, partial(_listed, layout), SPANS_TYPE)
+    listed = partial(_listed, arrow_layout(f"spans {SPANS_TYPE}").field("spans").type)
+    spans = _scanning(docs.sparkSession, vocabulary_path, max_chars_per_token, listed, SPANS_TYPE)
     return docs.select("doc_id", spans.alias("spans"))
 
 
@@ -150,12 +148,17 @@ def redact_secrets(
 
     Every row and every other column stays as it is, and so does a null text.
     """
-    vocabulary = broadcast_vocabulary(docs.sparkSession, vocabulary_path)
-    changed = _scanning(vocabulary, max_chars_per_token, _redacted, "string")
+    spark = docs.sparkSession
+    changed = _scanning(spark, vocabulary_path, max_chars_per_token, _redacted, "string")
     return docs.withColumn("text", F.coalesce(changed, "text"))
 
 
-def _scanning(vocabulary: Broadcast, limit: float, report: Report, result_type: str) -> Column:
+def _scanning(
+    spark: SparkSession, vocabulary_path: str, limit: float, report: Report, result_type: str
+) -> Column:
+    use_small_batches(spark)
+    vocabulary = broadcast_vocabulary(spark, vocabulary_path)
+
     @F.arrow_udf(result_type)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = SecretScanner(vocabulary.value, limit)

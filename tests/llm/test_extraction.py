@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 
 import numpy as np
@@ -113,6 +114,37 @@ def test_repeats_alone_reveal_a_template_without_telling_markup(extract, pages_p
     assert extract(pages, pages_per_tile=pages_per_tile) == list(map("\n".join, articles))
 
 
+@pytest.mark.parametrize("pages_per_tile", [1000, 256, 30])
+def test_rotating_adverts_are_counted_over_the_whole_host(extract, pages_per_tile):
+    articles = [prose(1000 + i) for i in range(600)]
+    pages = [
+        f"<article><p>{text}</p><div>{prose(i % 200, 12)}</div></article>"
+        for i, text in enumerate(articles)
+    ]
+
+    assert extract(pages, pages_per_tile=pages_per_tile) == articles
+
+
+@pytest.mark.parametrize("pages_per_tile", [1, 7])
+def test_tiles_give_what_one_suffix_array_over_the_host_gives(table, pages_per_tile):
+    chance, rows = random.Random(0), []
+    for i in range(360):
+        host, story = i % 12, chance.choice([0, i, i, i])
+        tag = "article" if host % 2 else "div"
+        notice = prose(1, 15 * host) if story % 11 < host else ""
+        page = (
+            f"<nav>{prose(chance.randrange(20), 9)}</nav><{tag}><p>{prose(100 + story)} {notice}"
+            f"<div class=k{story % 5}>{prose(story % 7, 20)} {prose(900 + story, host)}</div>"
+        )
+        rows.append((i, f"http://h{host}.example/{i}", page if chance.random() < 0.9 else ""))
+    pages = table(rows + rows[:20], PAGES)
+
+    assert_rows(
+        extract_main_text(pages, pages_per_tile=pages_per_tile),
+        list(map(tuple, extract_main_text(pages).collect())),
+    )
+
+
 def test_an_article_loses_a_standing_notice_and_comments_but_not_a_shared_quotation(extract):
     articles = [[prose(100 + i), prose(-1, 20) if i < 3 else prose(200 + i)] for i in range(10)]
     pages = [

@@ -58,6 +58,23 @@ def map_groups(
     )
 
 
+def map_cogroups(
+    df: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    step: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Like ``map_groups``, with the rows of ``other`` that have the group's keys beside it."""
+    use_small_batches(df.sparkSession)
+    layout = arrow_layout(schema)
+    # Naming the columns anew lets Spark tell them apart where one side derives from the other.
+    left, right = (side.toDF(*side.columns).groupBy(*keys) for side in (df, other))
+    return left.cogroup(right).applyInArrow(
+        lambda group, beside: pa.Table.from_pydict(step(group, beside), layout), schema
+    )
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Have the session send rows to Python a slice at a time, unless it names a size of its own.
 

@@ -4,6 +4,9 @@ The words of a host's pages are concatenated, and a suffix array finds the long
 pages share. A run that a large share of the pages have is boilerplate. So is everything in a place
 of the template that is mostly filled with repeats, such as a rotating advert. Unique runs stay.
 
+A host too large for one suffix array is dealt into tiles. Their counts of runs and of places are
+added up before anything is decided, so every page is judged on all pages of its host.
+
 Repeats cannot reveal reader comments, or the menus of a host's only page. Whatever the markup
 itself names as such is therefore removed afterwards.
 """
@@ -20,27 +23,37 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
 from voltscope.functions.sql import literal
 from voltscope.llm.batches import (
     Columns,
-    Words,
+    map_cogroups,
     map_groups,
     map_texts,
-    offsets_of,
     owners_of,
     split_words,
 )
 from voltscope.llm.html_blocks import ARTICLE, HEADINGS, MAIN, Block, read_blocks
-from voltscope.llm.suffix_arrays import distinct_per_group, owners_sharing
+from voltscope.llm.suffix_arrays import distinct_per_group
+from voltscope.llm.word_runs import Runs, add_up
 from voltscope.operators.frames import aggregate
 from voltscope.operators.joins import join_lookup
 
 HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # A page counts towards its tile once for every so many bytes, which bounds a tile's memory.
 PAGE_BYTES = 64 * 2**10
+LOAD = f"1 + octet_length(html) DIV {PAGE_BYTES}"
+# A lot holds all copies of its articles. Only the lot of one much copied article has several parts.
+TILE = ("host", "lot", "part")
+TILE_TYPES = "host long, lot long, part long"
+# So many pages per tile are read ahead to find such articles, which affects only the tiles' sizes.
+PROBES_PER_TILE = 16
+RUN_TYPES = "runs array<long>, n_pages array<long>"
+SLOT_COUNTS = ("slot_pages", "n_words", "n_repeats", "n_inside", "n_covered")
+EXTRACTED = "page_id long, url string, text string, n_repeated_chars long, copies int"
 # With this share of its words in boilerplate, the rest of a block is a date or a name in it.
 BLOCK_SHARE = 0.7
 # With this share of their words repeated, a host's articles are versions of one text.
@@ -74,8 +87,8 @@ def extract_main_text(
     """``(page_id, url, text, n_repeated_chars)`` for each ``(page_id, url, html)``.
 
     The text has one block per line; ``n_repeated_chars`` counts what the suffix array removed. A
-    repeat has at least ``min_words`` words or is a whole block. A large host is dealt at random
-    into tiles of about ``pages_per_tile`` pages, each of which shows the host's template.
+    repeat has at least ``min_words`` words or is a whole block. A large host is dealt into tiles
+    of about ``pages_per_tile`` pages, which bounds a task's memory and does not change the result.
 
     Null or empty HTML gives an empty text, and pages without a host are compared with no others.
     Copies of an article count as one page, so they all keep it, and a repeated row is returned as
@@ -88,28 +101,66 @@ def extract_main_text(
         "make_valid_utf8(ifnull(html, '')) AS html",
         f"IF({host} IS NULL, xxhash64(page_id, html), xxhash64({host})) AS host",
     )
-    load = f"sum(1 + octet_length(html) DIV {PAGE_BYTES})"
-    hosts = aggregate(located, ["host"], {"n_tiles": f"ceil({load} / {pages_per_tile})"})
-    tiled = join_lookup(located, hosts.where("n_tiles > 1"), "host", "left").selectExpr(
-        "host",
-        "pmod(xxhash64(page_id, url, html), ifnull(n_tiles, 1)) AS tile",
-        "page_id",
-        "url",
-        "html",
+    hosts = aggregate(located, ["host"], {"n_tiles": f"ceil(sum({LOAD}) / {pages_per_tile})"})
+    sized = join_lookup(located, hosts.where("n_tiles > 1"), "host", "left")
+    small = _parsed(sized.where("n_tiles IS NULL"))
+    large = _tiled(sized.where("n_tiles IS NOT NULL"), pages_per_tile)
+    extracted = map_groups(small, ["host"], partial(_extract_host, min_words), EXTRACTED).union(
+        _extract_tiles(large, min_words)
+    )
+    return extracted.selectExpr("*", "explode(sequence(1, copies)) AS copy").drop("copies", "copy")
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    carried = pages.drop("html").schema.toDDL()
+    return map_texts(pages, _parse, f"{carried}, article long, blocks binary, copies int", "html")
+
+
+def _tiled(pages: DataFrame, pages_per_tile: int) -> DataFrame:
+    """Parse the pages and deal them by article, so that counts of different pages add up."""
+    step = max(pages_per_tile // PROBES_PER_TILE, 1)
+    probes = pages.where(f"pmod(xxhash64(page_id, url, html), {step}) < {LOAD}")
+    weighed = _parsed(probes.selectExpr("*", f"greatest({LOAD}, {step}) AS weight"))
+    parts = aggregate(weighed, ["article"], {"n_parts": f"ceil(sum(weight) / {pages_per_tile})"})
+    tiled = join_lookup(_parsed(pages), parts.where("n_parts > 1"), "article", "left").selectExpr(
+        "*",
+        "IF(n_parts IS NULL, pmod(article, n_tiles), article) AS lot",
+        "pmod(xxhash64(page_id, url, blocks), ifnull(n_parts, 1)) AS part",
     )
-    parsed = map_texts(
-        tiled,
-        _parse,
-        "host long, tile long, page_id long, url string, blocks binary, copies int",
-        column="html",
+    return tiled.drop("n_parts").repartition(*TILE)
+
+
+def _extract_tiles(tiles: DataFrame, min_words: int) -> DataFrame:
+    """Three passes over one shuffle of the pages: count runs, count slots, and cut the texts."""
+    counted = map_groups(
+        tiles, TILE, partial(_count_runs, min_words), f"{TILE_TYPES}, bucket long, {RUN_TYPES}"
     )
-    extracted = map_groups(
-        parsed,
-        ["host", "tile"],
-        partial(_extract_tile, min_words),
-        "page_id long, url string, text string, n_repeated_chars long, copies int",
+    added = map_groups(counted, ["host", "bucket"], add_up, f"{TILE_TYPES}, {RUN_TYPES}")
+    repeats = added.repartition(*TILE)
+    fields = ", ".join(f"{name}: long" for name in ("slot", *SLOT_COUNTS))
+    schema = f"{TILE_TYPES}, slots array<struct<{fields}>>"
+    slots = map_cogroups(tiles, repeats, TILE, partial(_count_slots, min_words), schema)
+    totals = repeats.unionByName(_slot_totals(slots), allowMissingColumns=True)
+    return map_cogroups(tiles, totals, TILE, partial(_extract_tile, min_words), EXTRACTED)
+
+
+def _slot_totals(tiles: DataFrame) -> DataFrame:
+    """Each slot of each tile with its counts over the host, and what all slots say of the host."""
+    # Shuffled while still packed, the counts are computed once for all three of their uses.
+    counted = tiles.repartition(*TILE).selectExpr(*TILE, "inline(slots)")
+    sums = {name: f"sum({name})" for name in SLOT_COUNTS}
+    lots = aggregate(counted, ["host", "slot", "lot"], sums | {"slot_pages": "max(slot_pages)"})
+    slots = aggregate(lots, ["host", "slot"], sums)
+    hosts = aggregate(
+        slots,
+        ["host"],
+        {
+            "main_slot": "min_by(slot, struct(n_repeats - n_words, slot))",
+            "host_inside": "sum(n_inside)",
+            "host_covered": "sum(n_covered)",
+        },
     )
-    return extracted.selectExpr("*", "explode(sequence(1, copies)) AS copy").drop("copies", "copy")
+    return counted.select(*TILE, "slot").join(slots.join(hosts, "host"), ["host", "slot"])
 
 
 def _parse(batch: pa.RecordBatch) -> Columns:
@@ -117,84 +168,122 @@ def _parse(batch: pa.RecordBatch) -> Columns:
     rows = Counter(zip(*(column.to_pylist() for column in batch.columns), strict=True))
     columns = dict(zip(batch.column_names, zip(*rows, strict=True), strict=True))
     pack = zstandard.ZstdCompressor().compress
-    blocks = (json.dumps(read_blocks(html), ensure_ascii=False) for html in columns.pop("html"))
-    packed = [pack(page.encode()) for page in blocks]
-    return {**columns, "blocks": packed, "copies": list(rows.values())}
-
-
-def _extract_tile(min_words: int, tile: pa.Table) -> Columns:
-    unpack = zstandard.ZstdDecompressor().decompress
-    pages = [
-        [Block(*fields) for fields in json.loads(unpack(page))]
-        for page in tile["blocks"].to_pylist()
-    ]
-    unique = iter(_unique_runs(pages, min_words))
-    texts, n_repeated = [], []
-    for page in pages:
-        rest = [Block(next(unique), *block[1:]) for block in page]
-        n_repeated.append(_chars(page) - _chars(rest))
-        texts.append("\n".join(block.text for block in _content(rest)))
-    carried = {name: tile[name] for name in ("page_id", "url", "copies")}
-    return {**carried, "text": texts, "n_repeated_chars": n_repeated}
-
-
-def _unique_runs(pages: Sequence[Sequence[Block]], min_words: int) -> list[str]:
-    """What is left of each block of each page without the boilerplate."""
-    blocks = [block for page in pages for block in page]
-    if not blocks:
-        return []
-    articles: dict[tuple[str, ...], int] = {}
-    own_texts = (tuple(block.text for block in page if not block.furniture) for page in pages)
-    numbers = [articles.setdefault(texts, len(articles)) for texts in own_texts]
-    page_of = np.repeat(numbers, [len(page) for page in pages])
-    words = split_words(pa.array([block.text for block in blocks]))
-    block_of, n_words = owners_of(words.offsets), np.diff(words.offsets)
-    paths = np.unique([block.path for block in blocks], return_inverse=True)[1]
-    n_pages = _pages_sharing(words, paths, page_of, min_words)
-
-    slots = np.unique([block.slot for block in blocks], return_inverse=True)[1]
-    slot_words = np.bincount(slots, n_words)
-    slot_repeats = np.bincount(slots[block_of], n_pages > 1)
-    in_main_slot = slots == np.argmax(slot_words - slot_repeats)
-    inside = np.array([block.level == ARTICLE and not block.furniture for block in blocks])
-    evidence = np.array([ELSEWHERE, BESIDE_MAIN_TEXT, INSIDE_ARTICLE])
-    min_pages, page_share, slot_share = evidence[np.where(inside, 2, in_main_slot)].T
-
-    covered = n_pages >= np.maximum(min_pages, page_share * len(articles))[block_of]
-    n_covered = np.bincount(block_of, covered)
-    in_template_slot = (
-        ((slot_repeats / slot_words)[slots] >= slot_share)
-        & (distinct_per_group(slots, page_of)[slots] >= min_pages)
-        & ~in_main_slot
-        & ~(inside & np.array([block.tag in HEADINGS for block in blocks]))
-    )
-    dropped = in_template_slot | (n_covered >= BLOCK_SHARE * n_words)
-    untouched = (n_covered == 0) & ~dropped
-    if n_covered[inside].sum() >= VERSIONS_SHARE * n_words[inside].sum():
-        untouched |= inside
+    articles, packed = [], []
+    for host, html in zip(columns["host"], columns.pop("html"), strict=True):
+        page = read_blocks(html)
+        own_text = "\n".join([str(host), *(block.text for block in page if not block.furniture)])
+        articles.append(int.from_bytes(xxhash.xxh3_64_digest(own_text.encode()), signed=True))
+        packed.append(pack(json.dumps(page, ensure_ascii=False).encode()))
+    return {**columns, "article": articles, "blocks": packed, "copies": list(rows.values())}
+
+
+def _extract_host(min_words: int, rows: pa.Table) -> Columns:
+    """A host that fits one tile has all its counts at hand."""
+    tile = _Tile(rows, min_words)
+    sharing = tile.runs.pages_in_tile(), tile.n_articles
+    slots = tile.slot_counts(*sharing)
+    host = {
+        "main_slot": tile.slots[np.argsort(slots["n_repeats"] - slots["n_words"], stable=True)[:1]],
+        "host_inside": slots["n_inside"].sum(),
+        "host_covered": slots["n_covered"].sum(),
+    }
+    return tile.extracted(*sharing, slots | host)
+
+
+def _count_runs(min_words: int, rows: pa.Table) -> Columns:
+    tile = _Tile(rows, min_words)
+    counted = tile.runs.counted(tile.n_articles, rows["n_tiles"][0].as_py())
+    return counted | {key: pa.repeat(rows[key][0], len(counted["bucket"])) for key in TILE}
 
-    texts = [block.text if whole else "" for block, whole in zip(blocks, untouched, strict=True)]
-    for i in np.flatnonzero(~untouched & ~dropped):
-        is_unique = ~covered[words.offsets[i] : words.offsets[i + 1]]
-        texts[i] = " ".join(compress(blocks[i].text.split(" "), is_unique))
-    return texts
 
+def _count_slots(min_words: int, rows: pa.Table, repeats: pa.Table) -> Columns:
+    tile = _Tile(rows, min_words)
+    slots = pa.table(tile.slot_counts(*tile.runs.pages_overall(repeats)))
+    return {"slots": [slots.to_pylist()]} | {key: rows[key][:1] for key in TILE}
 
-def _pages_sharing(
-    words: Words, paths: np.ndarray, page_of: np.ndarray, min_words: int
-) -> np.ndarray:
-    """For each word, how many different pages have a long run around it under the same tags.
 
-    In the stream, a short block is padded to ``min_words`` so that it can repeat as a whole, and
-    every block ends in a token of its own so that no repeat runs on into the next.
+def _extract_tile(min_words: int, rows: pa.Table, totals: pa.Table) -> Columns:
+    tile = _Tile(rows, min_words)
+    slots = totals.filter(totals["slot"].is_valid()).sort_by("slot")
+    counts = {name: slots[name].to_numpy() for name in slots.column_names}
+    return tile.extracted(*tile.runs.pages_overall(totals), counts)
+
+
+class _Tile:
+    """The blocks of some pages of one host.
+
+    The methods take the host's ``n_articles`` and, for each word, its ``n_pages`` in the host.
     """
-    offsets = offsets_of(np.maximum(np.diff(words.offsets), min_words) + 1)
-    block_of = owners_of(offsets)
-    places = np.arange(len(words.codes)) + (offsets - words.offsets)[owners_of(words.offsets)]
-    tokens = paths[block_of] * (len(words.vocabulary) + 1)
-    tokens[places] += words.codes + 1
-    tokens[offsets[1:] - 1] = -1 - np.arange(len(paths))
-    return owners_sharing(tokens, page_of[block_of], min_words)[places]
+
+    def __init__(self, rows: pa.Table, min_words: int) -> None:
+        unpack = zstandard.ZstdDecompressor().decompress
+        self.rows = rows
+        self.pages = [
+            [Block(*fields) for fields in json.loads(unpack(page))]
+            for page in rows["blocks"].to_pylist()
+        ]
+        self.blocks = blocks = [block for page in self.pages for block in page]
+        articles, numbers = np.unique(rows["article"].to_numpy(), return_inverse=True)
+        self.n_articles = len(articles)
+        self.page_of = np.repeat(numbers, [len(page) for page in self.pages])
+        words = split_words(pa.array([block.text for block in blocks], pa.string()))
+        self.offsets, self.block_of = words.offsets, owners_of(words.offsets)
+        paths = np.array([block.path for block in blocks], np.int64)
+        self.runs = Runs(words, paths, self.page_of, min_words)
+        slots = np.array([block.slot for block in blocks], np.int64)
+        self.slots, self.slot_of = np.unique(slots, return_inverse=True)
+        self.inside = np.array([b.level == ARTICLE and not b.furniture for b in blocks], bool)
+
+    def slot_counts(self, n_pages: np.ndarray, n_articles: int) -> Columns:
+        """Each slot's pages and words: all, repeated, in an article, and boilerplate in one."""
+        slot_of, inside = self.slot_of[self.block_of], self.inside[self.block_of]
+        covered = n_pages >= max(INSIDE_ARTICLE.min_pages, INSIDE_ARTICLE.page_share * n_articles)
+        count = partial(np.bincount, minlength=len(self.slots))
+        return {
+            "slot": self.slots,
+            "slot_pages": distinct_per_group(self.slot_of, self.page_of),
+            "n_words": count(slot_of),
+            "n_repeats": count(slot_of[n_pages > 1]),
+            "n_inside": count(slot_of[inside]),
+            "n_covered": count(slot_of[inside & covered]),
+        }
+
+    def extracted(self, n_pages: np.ndarray, n_articles: int, totals: Columns) -> Columns:
+        """The main texts, given the host's ``totals`` for each slot of the tile."""
+        unique = iter(self._unique_runs(n_pages, n_articles, totals) if self.blocks else ())
+        texts, n_repeated = [], []
+        for page in self.pages:
+            rest = [Block(next(unique), *block[1:]) for block in page]
+            n_repeated.append(_chars(page) - _chars(rest))
+            texts.append("\n".join(block.text for block in _content(rest)))
+        carried = {name: self.rows[name] for name in ("page_id", "url", "copies")}
+        return {**carried, "text": texts, "n_repeated_chars": n_repeated}
+
+    def _unique_runs(self, n_pages: np.ndarray, n_articles: int, totals: Columns) -> list[str]:
+        """What is left of each block of each page without the boilerplate."""
+        blocks, inside = self.blocks, self.inside
+        in_main_slot = (self.slots == totals["main_slot"])[self.slot_of]
+        evidence = np.array([ELSEWHERE, BESIDE_MAIN_TEXT, INSIDE_ARTICLE])
+        min_pages, page_share, slot_share = evidence[np.where(inside, 2, in_main_slot)].T
+
+        covered = n_pages >= np.maximum(min_pages, page_share * n_articles)[self.block_of]
+        n_covered = np.bincount(self.block_of, covered)
+        in_template_slot = (
+            ((totals["n_repeats"] / totals["n_words"])[self.slot_of] >= slot_share)
+            & (totals["slot_pages"][self.slot_of] >= min_pages)
+            & ~in_main_slot
+            & ~(inside & np.array([block.tag in HEADINGS for block in blocks]))
+        )
+        dropped = in_template_slot | (n_covered >= BLOCK_SHARE * np.diff(self.offsets))
+        untouched = (n_covered == 0) & ~dropped
+        if np.all(totals["host_covered"] >= VERSIONS_SHARE * totals["host_inside"]):
+            untouched |= inside
+
+        texts = [b.text if whole else "" for b, whole in zip(blocks, untouched, strict=True)]
+        for i in np.flatnonzero(~untouched & ~dropped):
+            is_unique = ~covered[self.offsets[i] : self.offsets[i + 1]]
+            texts[i] = " ".join(compress(blocks[i].text.split(" "), is_unique))
+        return texts
 
 
 def _content(page: Sequence[Block]) -> list[Block]:

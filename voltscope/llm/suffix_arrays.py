@@ -29,7 +29,12 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
 
 
 def owners_sharing(tokens: np.ndarray, owners: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most owners that have one substring of ``min_length`` or more around it.
+    """For each token, the most owners that share a substring of ``min_length`` around it."""
+    return most_around(owners_starting(tokens, owners, min_length), min_length)
+
+
+def owners_starting(tokens: np.ndarray, owners: np.ndarray, min_length: int) -> np.ndarray:
+    """For each token, how many owners have the substring of ``min_length`` that starts with it.
 
     Suffixes with a common beginning are neighbours in the suffix array, so each repeat is one
     interval of it. The stream must end in a token that occurs nowhere else.
@@ -45,8 +50,13 @@ def owners_sharing(tokens: np.ndarray, owners: np.ndarray, min_length: int) -> n
 
     from_here = np.empty(len(tokens), np.int64)
     from_here[order] = distinct_per_group(interval, owners[order])[interval]
+    return from_here
+
+
+def most_around(from_here: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the highest count among the substrings of ``length`` that hold it."""
     around = from_here.copy()
-    for shift in range(1, min_length):
+    for shift in range(1, length):
         np.maximum(around[shift:], from_here[:-shift], out=around[shift:])
     return around
 

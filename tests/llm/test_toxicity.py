@@ -91,6 +91,22 @@ def test_labels_teach_new_terms_and_harmless_neighbours_but_not_the_words_of_cop
     assert [row.score > 0.5 for row in scores] == [True, False, False]
 
 
+def test_learned_insults_are_found_with_a_misspelling_in_their_first_letters(table):
+    # The insults and their misspellings are made up for the test.
+    insults = ["blarghead"] * 30 + ["zurk"] * 30 + ["blargmonger"]
+    toxic = [f"{prose(i)} {insult}" for i, insult in enumerate(insults)]
+    clean = [f"{prose(i)} lurk blanghead" for i in range(100, 400)]
+    labels = [(i, int(i < len(toxic))) for i in range(len(toxic) + len(clean))]
+    misspelled = ["blraghead", "blerghead", "larghead", "bxlarghead", "blergmonger"]
+    unseen = [*misspelled, "zruk", "lurk", "blanghead", "blanket"]
+
+    model = fit_toxicity(table(enumerate(toxic + clean), DOCUMENTS), table(labels, LABELS))
+
+    rows = sorted(model.score(table(enumerate(unseen), DOCUMENTS)).collect())
+    assert [row.n_mentions for row in rows] == [1] * 6 + [0] * 3
+    assert [row.score > 0.5 for row in rows] == [True] * 6 + [False] * 3
+
+
 def test_odd_rows_and_labels(table, odd_docs, no_docs):
     known = [(made_up.NULL_TEXT, 1), (made_up.REPEATED, 0), (made_up.BLANK, 0)]
     labels = table([*known, *known, (None, 1), (made_up.COPY, None)], LABELS)

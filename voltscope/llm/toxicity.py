@@ -57,10 +57,11 @@ SURE_LIFT = 0.9
 MIN_BLAME = 0.04
 BLAME_ROUNDS = 3
 
-# What a given term and a learned one weigh without evidence, spelled exactly and misspelled,
-# and how many texts of evidence that is worth.
+# What a given term, a learned one and a word of a sure stem weigh without evidence, spelled
+# exactly and misspelled, and how many texts of evidence that is worth.
 GIVEN_WEIGHTS = (1.0, 0.8)
 LEARNED_WEIGHTS = (0.25, 0.25)
+SURE_WEIGHTS = tuple(SURE_LIFT * weight for weight in GIVEN_WEIGHTS)
 PRIOR_TEXTS = 2
 # Likewise for the constant, for plain, further, quoted, addressed and densely used terms,
 # and for a text's length, with which chance matches add up.
@@ -100,12 +101,19 @@ class ToxicityModel:
         return map_batches(texts_of(docs), step, schema)
 
 
-def untrained_model(given: Sequence[str] = INSULTS, learned: Sequence[str] = ()) -> ToxicityModel:
-    """A model that has seen no labels. Longer terms tolerate more edits, learned ones just one."""
+def untrained_model(
+    given: Sequence[str] = INSULTS, learned: Sequence[str] = (), sure: Sequence[str] = ()
+) -> ToxicityModel:
+    """A model that has seen no labels.
+
+    Words tolerate one edit from four letters on, and given ones two from eight. A stem tolerates
+    none, as it would then begin countless ordinary words. The whole words of ``sure`` stems catch
+    those misspellings instead; they come last, so that exact spellings still count for the stem.
+    """
     terms = [(term, (len(term) >= 4) + (len(term) >= 8)) for term in given]
-    terms += [(term, int(len(term) >= 6 and not term.endswith(STEM))) for term in learned]
-    weights = np.array(GIVEN_WEIGHTS * len(given) + LEARNED_WEIGHTS * len(learned))
-    return ToxicityModel(terms, (), weights, np.array(PRIOR_COEFFICIENTS))
+    terms += [(term, int(len(term) >= 4 and not term.endswith(STEM))) for term in (*learned, *sure)]
+    weights = GIVEN_WEIGHTS * len(given) + LEARNED_WEIGHTS * len(learned) + SURE_WEIGHTS * len(sure)
+    return ToxicityModel(terms, (), np.array(weights), np.array(PRIOR_COEFFICIENTS))
 
 
 def fit_toxicity(
@@ -127,15 +135,19 @@ def fit_toxicity(
 
     counted = map_texts(sample, _word_counts, "word string, n_toxic long, n_clean long")
     totals = aggregate(counted, ["word"], {"n_toxic": "sum(n_toxic)", "n_clean": "sum(n_clean)"})
-    words = materialize(totals.where(f"n_toxic >= {MIN_TOXIC_TEXTS} OR n_clean > n_toxic"))
-    suspects = [word for word in _suspects(words, base_rate) if word not in given]
-    model = untrained_model(given, _to_blame(sample.where("label = 1"), given, suspects))
+    words = materialize(totals)
+    lifts = _suspects(words, base_rate)
+    suspects = [word for word in lifts if word not in given]
+    learned = _to_blame(sample.where("label = 1"), given, suspects)
+    stems = [term for term in learned if term.endswith(STEM) and lifts[term] >= SURE_LIFT]
+    sure = sorted(_words_of(stems, words).difference(given, learned))
+    model = untrained_model(given, learned, sure)
     model = replace(model, ordinary=_ordinary_words(words, model.terms))
     return _calibrated(model, sample, base_rate)
 
 
-def _suspects(words: DataFrame, base_rate: float) -> list[str]:
-    """The words and stems that lean most clearly towards toxic texts."""
+def _suspects(words: DataFrame, base_rate: float) -> dict[str, float]:
+    """The words and stems that lean most clearly towards toxic texts, with their lifts."""
     base, rate = literal(base_rate), "n_toxic / (n_toxic + n_clean)"
     surprise = (
         f"n_toxic * ln({rate} / {base}) + ifnull(n_clean * ln((1 - {rate}) / (1 - {base})), 0)"
@@ -145,11 +157,18 @@ def _suspects(words: DataFrame, base_rate: float) -> list[str]:
     )
     top = leaning.orderBy(F.expr(surprise).desc(), "word").limit(MAX_CANDIDATES).collect()
     sure = {row.word for row in top if row.lift >= SURE_LIFT}
-    return [
-        row.word
+    return {
+        row.word: row.lift
         for row in top
         if sure.isdisjoint({row.word[:n] + STEM for n in STEM_LENGTHS} - {row.word})
-    ]
+    }
+
+
+def _words_of(stems: Sequence[str], words: DataFrame) -> set[str]:
+    """Every word of the toxic texts, however rare, that has one of the stems."""
+    own = F.array(*(F.concat(F.substring("word", 1, n), F.lit(STEM)) for n in STEM_LENGTHS))
+    toxic = words.where(f"n_toxic >= n_clean AND NOT endswith(word, {literal(STEM)})")
+    return {row.word for row in toxic.where(F.exists(own, lambda stem: stem.isin(stems))).collect()}
 
 
 def _to_blame(toxic: DataFrame, given: Sequence[str], suspects: Sequence[str]) -> list[str]:

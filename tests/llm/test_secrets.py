@@ -72,6 +72,25 @@ def test_nearly_every_random_key_is_found(scan):
     assert scan("".join(keys) * 20) == [("random", 0, 240_000)]
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+@pytest.mark.parametrize(("length", "least"), [(16, 425), (24, 465), (40, 490)])
+def test_most_random_keys_in_one_case_are_found(scan, letters, length, least):
+    chance = random.Random(1)
+    keys = ["".join(chance.choices(letters, k=length)) for _ in range(500)]
+
+    assert len(scan(" ".join(keys))) >= least
+
+
+def test_keys_in_one_case_are_redacted_and_long_words_are_not(table, vocabulary):
+    # These keys are made up for the test.
+    keys = "xqzvkwjhbfmdgpyu XQZVKWJHBFMDGPYU42 app_live_xqzvkwjhbfmdgpyu"
+    words = "kraftfahrzeugsteuer STREICHHOLZSCHAECHTELCHEN dichlorodiphenyltrichloroethane"
+
+    redacted = redact_secrets(table([(1, keys), (2, words)], made_up.DOCUMENTS), vocabulary)
+
+    assert_rows(redacted, [(1, "[REDACTED] [REDACTED] [REDACTED]"), (2, words)])
+
+
 def test_redaction_leaves_nothing_to_find(table, vocabulary):
     docs = table([(1, f'é token="0123456789abcdef-x" and {RANDOM}!')], made_up.DOCUMENTS)
 

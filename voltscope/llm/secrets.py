@@ -3,14 +3,17 @@
 Three patterns find the usual forms. Any other secret gives itself away by its randomness: a
 tokenizer has learned the pieces of words and code, and needs a token for every one or two
 characters of a random string. Digests and identifiers are random too, and are excluded first.
+A long run of letters in one case may be a key or a rare word, so its choice of letters counts too.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -47,8 +50,14 @@ KINDS = (*FORMS, "random")
 
 # How a byte-level vocabulary splits text before it merges bytes.
 TOKEN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+MIN_RANDOM_CHARS = 16
+CANDIDATE = rf"[A-Za-z0-9+/_-]{{{MIN_RANDOM_CHARS},}}={{0,2}}"
 MAX_CHARS_PER_TOKEN = 1.9
+# A run in one case gets this share of the limit. The share rises or falls with the log-odds that
+# its letters were drawn at random and not from a language, but stays short of what words reach.
+ONE_CASE_SHARE = 0.9
+SHARE_PER_LOG_ODDS = 0.04
+MAX_ONE_CASE_SHARE = 1.2
 # Merging bytes takes time in the square of a word's length, so a very long one goes in parts.
 CHARS_AT_ONCE = 512
 
@@ -116,9 +125,29 @@ class SecretScanner:
             for match in re.finditer(CANDIDATE, text)
             if not all(is_known[match.start() : match.end()])
             and not _is_harmless(match)
-            and self.chars_per_token(match[0]) <= self.max_chars_per_token
+            and self._is_random(match[0])
         ]
 
+    def _is_random(self, string: str) -> bool:
+        """What is built like a name is random only if one of its long parts is."""
+        parts = NAME_SEPARATOR.split(string)
+        if all(map(NAME_PART.fullmatch, parts)):
+            return any(self._is_random_run(part) for part in parts if len(part) >= MIN_RANDOM_CHARS)
+        return self.chars_per_token(string) <= self.max_chars_per_token
+
+    def _is_random_run(self, run: str) -> bool:
+        log_odds = sum(self._letter_log_odds.get(letter, 0) for letter in run.lower())
+        share = min(ONE_CASE_SHARE + SHARE_PER_LOG_ODDS * log_odds, MAX_ONE_CASE_SHARE)
+        return self.chars_per_token(run) <= share * self.max_chars_per_token
+
+    @cached_property
+    def _letter_log_odds(self) -> dict[str, float]:
+        """How much likelier each letter is in a random key than in the vocabulary's tokens."""
+        tokens = b"".join(self._encoding.token_byte_values()).lower()
+        counts = {letter: 1 + tokens.count(letter.encode()) for letter in ascii_lowercase}
+        mean = sum(counts.values()) / len(counts)
+        return {letter: math.log(mean / count) for letter, count in counts.items()}
+
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         lines = map(bytes.split, self.vocabulary.splitlines())
@@ -195,8 +224,4 @@ def _texts_matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
 
 def _is_harmless(match: re.Match[str]) -> bool:
     lead = (max(match.start() - LEAD_CHARS, 0), match.start())
-    return bool(
-        all(map(NAME_PART.fullmatch, NAME_SEPARATOR.split(match[0])))
-        or HARMLESS.fullmatch(match[0])
-        or HARMLESS_LEAD.search(match.string, *lead)
-    )
+    return bool(HARMLESS.fullmatch(match[0]) or HARMLESS_LEAD.search(match.string, *lead))

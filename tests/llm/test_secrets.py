@@ -108,13 +108,27 @@ def test_odd_rows(odd_docs, no_docs, vocabulary):
     assert find_secrets(no_docs, vocabulary).count() == 0
 
 
+def test_the_job_reports_an_assignment_from_its_keyword(spark, table, tmp_path):
+    texts = ["😀 API_Key': 'abcdefghijkl'", "token: 0123456789abcdef", "password=abcdefghijk", None]
+    table(enumerate(texts), made_up.DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+
+    expected = [(1, 0, "assign:2:25"), (1, 1, "assign:0:23,hex:7:23"), (0, 0, ""), (0, 0, "")]
+    assert_rows(
+        queries.secret_spans(spark, str(tmp_path)),
+        [
+            (doc_id, n_assign, 0, n_hex, hashlib.sha256(spans.encode()).hexdigest(), spans, 0)
+            for doc_id, (n_assign, n_hex, spans) in enumerate(expected)
+        ],
+    )
+
+
 def test_the_job_equals_a_plain_search(spark, medium_data, documents):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     forms = [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
 
     def report(text):
         found = sorted(
-            (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, least) in enumerate(forms)
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least

@@ -94,19 +94,31 @@ Report = Callable[[pa.Array, Sequence[Sequence[Span]]], pa.Array]
 
 
 class SecretScanner:
-    """Scans texts with a ``.tiktoken`` vocabulary, which has a token and its rank on each line."""
+    """Scans texts with a ``.tiktoken`` vocabulary, which has a token and its rank on each line.
 
-    def __init__(self, vocabulary: bytes, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> None:
+    The span of an assignment is its value, or with ``whole_matches`` starts at its keyword.
+    """
+
+    def __init__(
+        self,
+        vocabulary: bytes,
+        max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
+        whole_matches: bool = False,
+    ) -> None:
         self.vocabulary = vocabulary
         self.max_chars_per_token = max_chars_per_token
+        self.whole_matches = whole_matches
 
     def scan(self, texts: pa.Array) -> list[list[Span]]:
         """Each text's spans by start, then by kind. Spans of different ``FORMS`` may overlap."""
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for kind, (pattern, min_length) in FORMS.items():
             for row, text in _texts_matching(texts, pattern):
-                spans = (m.span(m.lastindex) for m in re.finditer(pattern, text, re.ASCII))
-                found[row] += (Span(kind, at, end) for at, end in spans if end - at >= min_length)
+                found[row] += (
+                    Span(kind, *match.span(0 if self.whole_matches else match.lastindex))
+                    for match in re.finditer(pattern, text, re.ASCII)
+                    if len(match[match.lastindex]) >= min_length
+                )
         for row, text in _texts_matching(texts, CANDIDATE):
             found[row] += self._random_strings(text, found[row])
         return [sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind))) for spans in found]
@@ -158,15 +170,20 @@ class SecretScanner:
 
 
 def find_secrets(
-    docs: DataFrame, vocabulary_path: str, max_chars_per_token: float = MAX_CHARS_PER_TOKEN
+    docs: DataFrame,
+    vocabulary_path: str,
+    max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
+    whole_matches: bool = False,
 ) -> DataFrame:
-    """``(doc_id, spans)`` for each row, without a shuffle; see ``SecretScanner.scan``.
+    """``(doc_id, spans)`` for each row, without a shuffle; see ``SecretScanner``.
 
     A null or empty text has no spans. Repeated rows and null ids are scanned like any other row,
     further columns are ignored, and an empty table gives an empty result.
     """
     listed = partial(_listed, arrow_layout(f"spans {SPANS_TYPE}").field("spans").type)
-    spans = _scanning(docs.sparkSession, vocabulary_path, max_chars_per_token, listed, SPANS_TYPE)
+    spans = _scanning(
+        docs.sparkSession, vocabulary_path, max_chars_per_token, listed, SPANS_TYPE, whole_matches
+    )
     return docs.select("doc_id", spans.alias("spans"))
 
 
@@ -183,14 +200,19 @@ def redact_secrets(
 
 
 def _scanning(
-    spark: SparkSession, vocabulary_path: str, limit: float, report: Report, result_type: str
+    spark: SparkSession,
+    vocabulary_path: str,
+    limit: float,
+    report: Report,
+    result_type: str,
+    whole_matches: bool = False,
 ) -> Column:
     use_small_batches(spark)
     vocabulary = broadcast_vocabulary(spark, vocabulary_path)
 
     @F.arrow_udf(result_type)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = SecretScanner(vocabulary.value, limit)
+        scanner = SecretScanner(vocabulary.value, limit, whole_matches)
         return (report(texts, scanner.scan(texts)) for texts in batches)
 
     return scan(F.expr(TEXT))

@@ -7,6 +7,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -15,9 +17,11 @@ from hypothesis import strategies as st
 from tests.comparison import assert_rows
 from tests.llm.made_up import prose
 from voltscope.llm import queries
+from voltscope.llm.batches import split_words
 from voltscope.llm.extraction import extract_main_text
 from voltscope.llm.html_blocks import read_blocks
 from voltscope.llm.suffix_arrays import owners_sharing, suffix_array
+from voltscope.llm.word_runs import Marking, Runs, add_up, shared_marks
 
 PAGES = "page_id long, url string, html string"
 FRAGMENTS = [*"<>/='\"&#;!?- \n\0a9", *"<p <li <td </p </div <div <!-- <![ <script &#xD800".split()]
@@ -145,6 +149,47 @@ def test_tiles_give_what_one_suffix_array_over_the_host_gives(table, pages_per_t
     )
 
 
+def runs_of(texts):
+    pages = np.arange(len(texts))
+    return Runs(split_words(pa.array(texts)), np.zeros_like(pages), pages, 8)
+
+
+def exchange(tiles, marking):
+    """Each word's pages over all tiles, and the bytes that were sent to find them."""
+
+    def through(step, sent):
+        rows = pa.concat_tables(
+            pa.table(own | {"lot": [lot] * len(own["bucket"])}) for lot, own in enumerate(sent)
+        )
+        buckets = (rows.filter(pc.field("bucket") == key) for key in rows["bucket"].unique())
+        back = pa.concat_tables(pa.table(step(bucket), rows.schema) for bucket in buckets)
+        answers = [back.filter(pc.field("lot") == lot) for lot in range(len(tiles))]
+        return zip(tiles, answers), rows.nbytes + back.nbytes
+
+    shared, mark_bytes = through(shared_marks, (tile.marked(marking) for tile in tiles))
+    totals, run_bytes = through(add_up, (t.counted(len(t.paths), marking, s) for t, s in shared))
+    n_pages = np.concatenate([tile.pages_overall(own)[0] for tile, own in totals])
+    return n_pages.tolist(), mark_bytes + run_bytes
+
+
+@pytest.mark.parametrize("n_marks", [1, 5000, 2**40])
+def test_counts_are_exact_however_many_marks_meet_by_chance(n_marks):
+    texts = [f"{prose(100 + i)} {prose(i % 25, 12)} {prose(-1 - i // 2, 9)}" for i in range(60)]
+    tiles = [runs_of(texts[at : at + 20]) for at in range(0, 60, 20)]
+
+    n_pages, _ = exchange(tiles, Marking(n_marks, 1 + n_marks // 7))
+
+    assert n_pages == runs_of(texts).pages_in_tile().tolist()
+
+
+def test_unique_text_costs_under_three_bytes_a_word_between_tiles():
+    tiles = [runs_of([prose(100 * lot + i, 300) for i in range(50)]) for lot in range(4)]
+
+    n_pages, n_bytes = exchange(tiles, Marking(2**22, 2**20))
+
+    assert n_bytes < 3 * len(n_pages)
+
+
 def test_an_article_loses_a_standing_notice_and_comments_but_not_a_shared_quotation(extract):
     articles = [[prose(100 + i), prose(-1, 20) if i < 3 else prose(200 + i)] for i in range(10)]
     pages = [

@@ -38,7 +38,7 @@ from voltscope.llm.batches import (
 )
 from voltscope.llm.html_blocks import ARTICLE, HEADINGS, MAIN, Block, read_blocks
 from voltscope.llm.suffix_arrays import distinct_per_group
-from voltscope.llm.word_runs import Runs, add_up
+from voltscope.llm.word_runs import Marking, Runs, add_up, shared_marks
 from voltscope.operators.frames import aggregate
 from voltscope.operators.joins import join_lookup
 
@@ -51,6 +51,8 @@ TILE = ("host", "lot", "part")
 TILE_TYPES = "host long, lot long, part long"
 # So many pages per tile are read ahead to find such articles, which affects only the tiles' sizes.
 PROBES_PER_TILE = 16
+# A host's runs have so many marks to choose from for each byte of its pages, so few meet by chance.
+MARKS_PER_BYTE = 8
 RUN_TYPES = "runs array<long>, n_pages array<long>"
 SLOT_COUNTS = ("slot_pages", "n_words", "n_repeats", "n_inside", "n_covered")
 EXTRACTED = "page_id long, url string, text string, n_repeated_chars long, copies int"
@@ -101,12 +103,16 @@ def extract_main_text(
         "make_valid_utf8(ifnull(html, '')) AS html",
         f"IF({host} IS NULL, xxhash64(page_id, html), xxhash64({host})) AS host",
     )
-    hosts = aggregate(located, ["host"], {"n_tiles": f"ceil(sum({LOAD}) / {pages_per_tile})"})
+    sizes = {
+        "n_tiles": f"ceil(sum({LOAD}) / {pages_per_tile})",
+        "n_marks": f"1 + {MARKS_PER_BYTE} * sum(octet_length(html))",
+    }
+    hosts = aggregate(located, ["host"], sizes)
     sized = join_lookup(located, hosts.where("n_tiles > 1"), "host", "left")
     small = _parsed(sized.where("n_tiles IS NULL"))
     large = _tiled(sized.where("n_tiles IS NOT NULL"), pages_per_tile)
     extracted = map_groups(small, ["host"], partial(_extract_host, min_words), EXTRACTED).union(
-        _extract_tiles(large, min_words)
+        _extract_tiles(large, min_words, pages_per_tile)
     )
     return extracted.selectExpr("*", "explode(sequence(1, copies)) AS copy").drop("copies", "copy")
 
@@ -127,13 +133,17 @@ def _tiled(pages: DataFrame, pages_per_tile: int) -> DataFrame:
         "IF(n_parts IS NULL, pmod(article, n_tiles), article) AS lot",
         "pmod(xxhash64(page_id, url, blocks), ifnull(n_parts, 1)) AS part",
     )
-    return tiled.drop("n_parts").repartition(*TILE)
+    return tiled.drop("n_tiles", "n_parts").repartition(*TILE)
 
 
-def _extract_tiles(tiles: DataFrame, min_words: int) -> DataFrame:
-    """Three passes over one shuffle of the pages: count runs, count slots, and cut the texts."""
-    counted = map_groups(
-        tiles, TILE, partial(_count_runs, min_words), f"{TILE_TYPES}, bucket long, {RUN_TYPES}"
+def _extract_tiles(tiles: DataFrame, min_words: int, pages_per_tile: int) -> DataFrame:
+    """Four passes over one shuffle of the pages: mark runs, count them, count slots, cut texts."""
+    settings = min_words, MARKS_PER_BYTE * PAGE_BYTES * pages_per_tile
+    dealt = f"{TILE_TYPES}, bucket long"
+    marked = map_groups(tiles, TILE, partial(_mark_runs, *settings), f"{dealt}, marks binary")
+    shared = map_groups(marked, ["host", "bucket"], shared_marks, f"{TILE_TYPES}, marks binary")
+    counted = map_cogroups(
+        tiles, shared, TILE, partial(_count_runs, *settings), f"{dealt}, {RUN_TYPES}"
     )
     added = map_groups(counted, ["host", "bucket"], add_up, f"{TILE_TYPES}, {RUN_TYPES}")
     repeats = added.repartition(*TILE)
@@ -190,10 +200,18 @@ def _extract_host(min_words: int, rows: pa.Table) -> Columns:
     return tile.extracted(*sharing, slots | host)
 
 
-def _count_runs(min_words: int, rows: pa.Table) -> Columns:
-    tile = _Tile(rows, min_words)
-    counted = tile.runs.counted(tile.n_articles, rows["n_tiles"][0].as_py())
-    return counted | {key: pa.repeat(rows[key][0], len(counted["bucket"])) for key in TILE}
+def _mark_runs(min_words: int, per_bucket: int, rows: pa.Table) -> Columns:
+    marking = Marking(rows["n_marks"][0].as_py(), per_bucket)
+    return _from_tile(rows, _Tile(rows, min_words).runs.marked(marking))
+
+
+def _count_runs(min_words: int, per_bucket: int, rows: pa.Table, shared: pa.Table) -> Columns:
+    tile, marking = _Tile(rows, min_words), Marking(rows["n_marks"][0].as_py(), per_bucket)
+    return _from_tile(rows, tile.runs.counted(tile.n_articles, marking, shared))
+
+
+def _from_tile(rows: pa.Table, dealt: Columns) -> Columns:
+    return dealt | {key: pa.repeat(rows[key][0], len(dealt["bucket"])) for key in TILE}
 
 
 def _count_slots(min_words: int, rows: pa.Table, repeats: pa.Table) -> Columns:

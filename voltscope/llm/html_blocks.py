@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from functools import lru_cache
 from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -55,6 +56,10 @@ LINK_SHARE = 0.8
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # How a download that was cut short ends, unlike a text that ends in "x<y".
 CUT_MARKUP = re.compile(r"<(?:[!?/]|[A-Za-z][^=]*=)")
+# Most tags are as plain as these, and need none of the parser's care for broken markup.
+PLAIN_TAG = re.compile(r"</?(a|b|br|div|em|h[1-6]|i|li|p|span|strong|td|tr|ul)>")
+# Pages of one template open the same elements again and again.
+REMEMBERED_ELEMENTS = 1024
 
 
 class Block(NamedTuple):
@@ -106,6 +111,22 @@ class _BlockReader(HTMLParser):
         self.linked_chars = 0
         self.shared_depth = 0
 
+    def parse_starttag(self, i: int) -> int:
+        if plain := PLAIN_TAG.match(self.rawdata, i):
+            self.handle_starttag(plain[1], [])
+            return plain.end()
+        return super().parse_starttag(i)
+
+    def parse_endtag(self, i: int) -> int:
+        if not self.cdata_elem and (plain := PLAIN_TAG.match(self.rawdata, i)):
+            self.handle_endtag(plain[1])
+            return plain.end()
+        return super().parse_endtag(i)
+
+    def updatepos(self, i: int, j: int) -> int:
+        """Move on without counting lines, which nothing here asks for."""
+        return j
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
@@ -159,33 +180,56 @@ class _BlockReader(HTMLParser):
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    names = _names(attributes) if attributes else []
+    if not attributes:
+        return _element(parent, tag)
+    return _element(
+        parent,
+        tag,
+        attributes.get("class") or "",
+        attributes.get("id") or "",
+        attributes.get("role") or "",
+        attributes.get("itemprop") == "articleBody",
+        _is_hidden(attributes),
+        "href" in attributes,
+    )
+
+
+@lru_cache(REMEMBERED_ELEMENTS)
+def _element(
+    parent: _Element,
+    tag: str,
+    classes: str = "",
+    element_id: str = "",
+    role: str = "",
+    is_article: bool = False,
+    is_hidden: bool = False,
+    has_target: bool = False,
+) -> _Element:
+    names = _names(f"{classes} {element_id} {role}")
     marks = FURNITURE_WORDS.intersection(word for name in names for word in name)
-    unread = parent.unread or tag in UNREAD_TAGS or _is_hidden(attributes)
-    link = parent.link or (tag == "a" and "href" in attributes)
+    unread = parent.unread or tag in UNREAD_TAGS or is_hidden
+    link = parent.link or (tag == "a" and has_target)
     if tag not in BLOCK_TAGS:
         return _Element(tag, *parent[1:-2], unread or bool(marks), link)
 
     level, furniture = parent.level, parent.furniture | marks
     if tag in FURNITURE_TAGS:
         furniture |= {tag}
-    elif tag == "main" or attributes.get("role") == "main":
+    elif tag == "main" or role == "main":
         level, furniture = max(level, MAIN), frozenset()
-    elif tag == "article" or attributes.get("itemprop") == "articleBody":
+    elif tag == "article" or is_article:
         # Some sites wrap every page in one form.
         level, furniture = ARTICLE, furniture - {"form"}
     elif any(CONTENT_WORDS.issuperset(name) for name in names):
         level = max(level, MAIN)
     path = zlib.crc32(tag.encode(), parent.path)
-    classes = SERIAL_NUMBER.sub("", attributes.get("class") or "")
-    slot = zlib.crc32(f"{tag}{names}{classes}".encode(), parent.slot)
+    slot = zlib.crc32(f"{tag}{names}{SERIAL_NUMBER.sub('', classes)}".encode(), parent.slot)
     return _Element(tag, tag, path, slot, level, furniture, unread, link)
 
 
-def _names(attributes: dict[str, str | None]) -> list[list[str]]:
+def _names(names: str) -> list[list[str]]:
     """The words of each class, id and role."""
-    names = " ".join(attributes.get(kind) or "" for kind in ("class", "id", "role")).split()
-    split = ([word.lower() for word in NAME_WORD.findall(name)] for name in names)
+    split = ([word.lower() for word in NAME_WORD.findall(name)] for name in names.split())
     return [words for words in split if words and DESCRIBING_WORDS.isdisjoint(words)]
 
 

@@ -1,13 +1,21 @@
-"""Counting the pages that share a run of words, within one tile of pages and over many tiles."""
+"""Counting the pages that share a run of words, within one tile of pages and over many tiles.
+
+Most runs occur once. So tiles first exchange only a short mark for each run, and send a run's whole
+hash only if it repeats within the tile or another tile has its mark. Equal runs have equal marks,
+so no repeat is missed, and different runs with one mark are told apart by their hashes.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 
-from voltscope.llm.batches import Columns, Words, offsets_of, owners_of, run_starts
+from voltscope.llm.batches import Columns, Words, offsets_of, owners_of, run_starts, sorted_set
 from voltscope.llm.shingles import MIXER
 from voltscope.llm.suffix_arrays import most_around, owners_sharing, owners_starting
 
@@ -15,6 +23,17 @@ from voltscope.llm.suffix_arrays import most_around, owners_sharing, owners_star
 EVERY_PAGE = 0
 
 
+class Marking(NamedTuple):
+    """Shortens hashes to ``n_marks`` different marks, and deals those into ranges."""
+
+    n_marks: int
+    per_bucket: int
+
+    def marks(self, hashes: np.ndarray) -> np.ndarray:
+        """The mark of each hash."""
+        return (hashes.view(np.uint64) % self.n_marks).view(np.int64)
+
+
 class Runs:
     """The runs of ``length`` words in a tile's blocks. Equal runs also have the same tags.
 
@@ -33,13 +52,26 @@ class Runs:
         """For each word, how many different pages of the tile have a run around it."""
         return owners_sharing(self._tokens(), self.page_of[self.block_of], self.length)[self.places]
 
-    def counted(self, n_pages: int, n_buckets: int) -> Columns:
-        """Every different run's hash and number of pages, in one row per range of hashes."""
+    def marked(self, marking: Marking) -> Columns:
+        """The different marks of all runs, packed into one row per range of marks."""
+        marks = sorted_set(marking.marks(self._hashes()[1]))
+        buckets, packed = _packed(marks // marking.per_bucket, marks)
+        return {"bucket": buckets, "marks": packed}
+
+    def counted(self, n_pages: int, marking: Marking, shared: pa.Table) -> Columns:
+        """The hash and number of pages of each run that may repeat, in one row per range of marks.
+
+        ``shared`` holds the tile's rows of ``shared_marks``.
+        """
         starts, hashes = self._hashes()
         counts = owners_starting(self._tokens(), self.page_of[self.block_of], self.length)[starts]
-        runs, first = np.unique(np.append(hashes, EVERY_PAGE), return_index=True)
-        ranges = ((runs >> 32) * n_buckets) >> 32
-        buckets, lists = _listed(ranges, runs, np.append(counts, n_pages)[first])
+        met = pc.is_in(marking.marks(hashes), pa.array(_unpacked(shared)[0]))
+        sent = met.to_numpy(zero_copy_only=False) | (counts > 1)
+        runs, first = np.unique(np.append(hashes[sent], EVERY_PAGE), return_index=True)
+        counts = np.append(counts[sent], n_pages)[first]
+        ranges = marking.marks(runs) // marking.per_bucket
+        order = np.argsort(ranges, kind="stable")
+        buckets, lists = _listed(ranges[order], runs[order], counts[order])
         return {"bucket": buckets, **lists}
 
     def pages_overall(self, totals: pa.Table) -> tuple[np.ndarray, int]:
@@ -74,6 +106,15 @@ class Runs:
         return np.flatnonzero(fits), hashes[fits].view(np.int64)
 
 
+def shared_marks(bucket: pa.Table) -> Columns:
+    """Leave each row of ``Runs.marked`` with those of its marks that another row has too."""
+    marks, row_of = _unpacked(bucket)
+    ordered = np.sort(marks)
+    met = pc.is_in(marks, pa.array(ordered[~run_starts(ordered)])).to_numpy(zero_copy_only=False)
+    kept, packed = _packed(row_of[met], marks[met])
+    return {**bucket.drop_columns("marks").take(kept).to_pydict(), "marks": packed}
+
+
 def add_up(bucket: pa.Table) -> Columns:
     """Give each row of ``Runs.counted`` the totals of its runs that more than one page has.
 
@@ -93,6 +134,26 @@ def add_up(bucket: pa.Table) -> Columns:
     return {**rows.drop_columns(list(lists)).take(kept).to_pydict(), **lists}
 
 
+def _packed(keys: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Each of the sorted keys once, with its rising marks as compressed steps.
+
+    The steps' lowest bytes come first and their highest last, where nearly all are zero.
+    """
+    pack = zstandard.ZstdCompressor(level=1).compress
+    starts = np.flatnonzero(run_starts(keys))
+    steps = (np.diff(own, prepend=0).astype("<i8") for own in np.split(marks, starts)[1:])
+    return keys[starts], [pack(own.view(np.uint8).reshape(-1, 8).T.tobytes()) for own in steps]
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The marks of all rows, and for each the number of its row."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    planes = (np.frombuffer(unpack(packed), np.uint8) for packed in rows["marks"].to_pylist())
+    lists = [own.reshape(8, -1).T.copy().view("<i8").cumsum() for own in planes]
+    offsets = offsets_of([len(own) for own in lists])
+    return np.concatenate([np.empty(0, np.int64), *lists]), owners_of(offsets)
+
+
 def _listed(keys: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, Columns]:
     """Each of the sorted keys once, with the lists of its runs and of their counts."""
     starts = np.flatnonzero(run_starts(keys))

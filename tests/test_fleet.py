@@ -6,6 +6,7 @@ from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_rows, column, connect
 from tests.made_up import frame, message, registration
@@ -13,6 +14,7 @@ from voltscope.models.linear import LinearModel, fit_linear
 from voltscope.models.selection import ModelInService, challenge, cross_validate
 from voltscope.models.split import train_test_split
 from voltscope.models.trees import TreeModel, fit_gbt
+from voltscope.operators import survivorship
 from voltscope.plans.fleet import market_segments
 from voltscope.plans.shared_sql import MODEL_ROWS
 from voltscope.plans.upkeep import retrained_price_model
@@ -40,6 +42,18 @@ def test_a_master_record_takes_the_latest_of_each_attribute_and_one_whole_addres
     )
 
 
+def test_records_are_settled_in_bounded_tasks_beside_a_huge_key(spark, monkeypatch):
+    monkeypatch.setattr(survivorship, "ROWS_PER_TASK", 100, raising=False)
+    rows = spark.range(0, 4000, 1, 2).selectExpr(
+        "IF(id < 3000, id DIV 2, NULL) AS key", "id AS age", "nullif(id % 2, 0) AS odd"
+    )
+
+    records = survivorship.consolidate(rows, "key", "age DIV 2", [["age"], ["odd"]])
+
+    assert_rows(records, [(key, 2 * key, 1, 2) for key in range(1500)] + [(None, 3000, 1, 1000)])
+    assert max(column(records.groupBy(F.spark_partition_id()).count(), "count")) <= 100
+
+
 def test_the_balance_compares_month_ends_and_fills_quiet_months(spark):
     messages = [
         message(1, "update", 1, county=None),

@@ -65,13 +65,13 @@ def _size_in_bytes(df: DataFrame) -> int:
 def _salted_join(df: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Spread the rows of hot keys over many salts, and copy only those keys' lookup rows."""
     n_salts = shuffle_partitions(df.sparkSession)
-    is_hot = _is_hot_key(df, key)
+    is_hot = is_hot_key(df, key)
     spread = derive(df, {"_salt": f"IF({is_hot}, pmod(spark_partition_id(), {n_salts}), 0)"})
     copied = derive(lookup, {"_salt": f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))"})
     return spread.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
-def _is_hot_key(df: DataFrame, key: str) -> Sql:
+def is_hot_key(df: DataFrame, key: str) -> Sql:
     """A test for the few hundred keys at most, null included, that reach ``HOT_KEY_SHARE``."""
     key_hash = f"xxhash64({ident(key)})"
     frequent = approx_frequent_values(df.selectExpr(f"{key_hash} AS hash"), "hash", HOT_KEY_SHARE)

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 
 from voltscope.functions.sql import Sql, aliased, array, ident, idents
 from voltscope.operators.frames import aggregate
+from voltscope.operators.joins import is_hot_key
+from voltscope.runtime import tasks_for
+
+# A task sorts its rows unpacked, at some twenty times their size in a file.
+ROWS_PER_TASK = 250_000
 
 
 def nulls_last(values: Sequence[Sql]) -> Sql:
@@ -21,16 +26,19 @@ def consolidate(
     """One row per key, with ``n_rows``. A group of columns comes from the first row that has any.
 
     Rows are ordered by ``precedence``, and then by their values in table order. Of the rows with
-    the same gaps only the first can contribute, so even a huge key is soon reduced to a few rows.
+    the same gaps only the first can contribute, so a huge key is reduced to a few rows before the
+    shuffle. All other rows are sorted only after it, in tasks of about ``ROWS_PER_TASK``.
     """
     columns = [name for name in df.columns if any(name in group for group in groups)]
     has_any = array(" OR ".join(f"{c} IS NOT NULL" for c in idents(group)) for group in groups)
-    rows = df.selectExpr(
-        ident(key), f"{has_any} AS _has", f"{nulls_last([precedence, *idents(columns)])} AS _row"
-    )
-    firsts = aggregate(rows, [key, "_has"], {"_row": "min(_row)", "n_rows": "count(*)"})
+    ranked = nulls_last([precedence, *idents(columns)])
+    rows = df.selectExpr(ident(key), f"{has_any} AS _has", f"{ranked} AS _row", "1L AS n_rows")
+    is_hot = is_hot_key(df, key)
+    thinned = rows.where(f"NOT ({is_hot})").union(_firsts(rows.where(is_hot), key))
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    dealt = thinned.repartition(max(n_cores, tasks_for(df.count(), ROWS_PER_TASK)), ident(key))
     listed = aggregate(
-        firsts,
+        _firsts(dealt, key),
         [key],
         {"_rows": "sort_array(collect_list(struct(_row, _has)))", "n_rows": "sum(n_rows)"},
     )
@@ -41,3 +49,7 @@ def consolidate(
         if name in group
     }
     return listed.selectExpr(ident(key), *aliased(chosen), "n_rows")
+
+
+def _firsts(rows: DataFrame, key: str) -> DataFrame:
+    return aggregate(rows, [key, "_has"], {"_row": "min(_row)", "n_rows": "sum(n_rows)"})

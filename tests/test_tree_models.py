@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, column
 from voltscope.models import evaluation, trees, tuning
@@ -120,6 +121,20 @@ def test_a_large_forest_is_mllibs_own_on_the_rows(spark):
     assert scores.rmse < 0.65 * scores.baseline_rmse
 
 
+def test_a_forest_deals_a_crowded_partition_into_bounded_tasks(spark, monkeypatch):
+    rows, fit, sizes = priced_rows(spark, 210_000).coalesce(1), RandomForestRegressor.fit, []
+
+    def watched_fit(forest, frame):
+        sizes.extend(column(frame.groupBy(F.spark_partition_id()).count(), "count"))
+        return fit(forest, frame)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched_fit)
+    model, again = (trees.fit_random_forest(rows, FEATURES, "label", max_depth=0) for _ in range(2))
+
+    assert max(sizes) <= 200_000 and sum(sizes) == 2 * 210_000
+    assert model.transform(rows).first() == pytest.approx(again.transform(rows).first(), rel=1e-12)
+
+
 def test_with_many_values_cells_fit_within_three_percent_of_rows(spark):
     many = train_test_split(priced_rows(spark, 12_000), "id").materialized()
     on_rows = GBTRegressor(maxIter=5).fit(vectors(many.train))

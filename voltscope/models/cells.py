@@ -15,12 +15,13 @@ from typing import NamedTuple
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltscope.functions.features import plain
 from voltscope.functions.sql import Sql, aliased, idents
 from voltscope.functions.statistics import population_variance
 from voltscope.models.inputs import Features, feature_expressions, fittable_rows
-from voltscope.operators.frames import aggregate
+from voltscope.operators.frames import aggregate, other_columns
 from voltscope.runtime import materialize, tasks_for
 
 FEATURE_PREFIX = "_feature_"
@@ -54,6 +55,19 @@ class Cells:
         """The cells that meet a condition on the extra columns given to ``collapse``."""
         return Cells(self.frame.where(condition), self.feature_stages)
 
+    def spread(self, per_task: int) -> Cells:
+        """The same cells, dealt anew if any partition has more than ``per_task`` of them.
+
+        New partitions are sorted, so that a retried task draws the same numbers for the same cells.
+        """
+        sizes = self.frame.groupBy(F.spark_partition_id()).count()
+        n_parts, n_cells, fullest = sizes.selectExpr("count(*)", "sum(count)", "max(count)").first()
+        if n_parts == 0 or fullest <= per_task:
+            return self
+        dealt = self.frame.repartition(max(n_parts, tasks_for(n_cells, per_task)))
+        order = idents(other_columns(dealt, [VECTOR]))
+        return Cells(dealt.sortWithinPartitions(*order), self.feature_stages)
+
     @cached_property
     def labels(self) -> LabelSummary | None:
         """A summary of the labels; ``None`` if there are no cells."""

@@ -33,6 +33,8 @@ from voltscope.runtime import small_frame
 DEFAULT_SEED = 42
 # Every boosting task carries all the trees since the last checkpoint.
 TREES_PER_CHECKPOINT = 4
+# A forest's task holds a resampling count of four bytes for each of its rows and each tree.
+DRAWS_PER_TASK = 20_000_000
 
 _OUTPUT = "_output"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "predictionCol": _OUTPUT}
@@ -96,7 +98,8 @@ def fit_random_forest(
     # distance from the mean, for which 0 is the right guess.
     mean, least, greatest, _ = map(literal, rows.labels)
     forest = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed, **_COLUMNS)
-    trees = forest.fit(derive(rows.frame, {LABEL: f"{LABEL} - {mean}"}))
+    spread = rows.spread(math.ceil(DRAWS_PER_TASK / num_trees))
+    trees = forest.fit(derive(spread.frame, {LABEL: f"{LABEL} - {mean}"}))
     return _assemble(rows, trees, f"greatest({least}, least({mean} + {_OUTPUT}, {greatest}))")
 
 

@@ -153,6 +153,27 @@ def test_only_a_better_model_goes_into_service(spark, tmp_path):
     assert cross_validate({"line": line}, spoiled, "y") == pytest.approx(honest)
 
 
+def test_a_challenge_scores_each_combination_of_named_inputs_once(spark, tmp_path, monkeypatch):
+    rows = spark.range(600).selectExpr("id", "nullif(id % 7, 0) AS x", "id % 7 + id % 3 AS y")
+    split, transform, n_scored = train_test_split(rows, "id"), LinearModel.transform, []
+    candidates = {"line": partial(fit_linear, features=["x"], label="y")}
+
+    def report(folder, inputs):
+        service = ModelInService(spark, str(tmp_path / folder))
+        service.replace(LinearModel({"x": "x"}, 0.0, [2.0]), n_train=2)
+        return challenge(service, candidates, split, "y", inputs)
+
+    def watched_transform(model, df):
+        n_scored.append(df.count())
+        return transform(model, df)
+
+    row_by_row = report("rows", ()).collect()
+    monkeypatch.setattr(LinearModel, "transform", watched_transform)
+
+    assert_rows(report("combinations", ["x"]), row_by_row)
+    assert n_scored == [7] * 5
+
+
 def test_retraining_puts_trees_in_place_of_the_line(spark, medium_data):
     rows = {row.model_name: row for row in retrained_price_model(spark, medium_data).collect()}
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import fmean, stdev
+
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -10,7 +12,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, column
-from voltscope.models import evaluation, trees, tuning
+from voltscope.models import evaluation, resamples, trees, tuning
+from voltscope.models.cells import WEIGHT, cell_per_row
 from voltscope.models.linear import fit_linear
 from voltscope.models.split import train_test_split
 
@@ -135,6 +138,69 @@ def test_a_forest_deals_a_crowded_partition_into_bounded_tasks(spark, monkeypatc
     assert model.transform(rows).first() == pytest.approx(again.transform(rows).first(), rel=1e-12)
 
 
+def test_the_trees_of_a_million_rows_grow_on_resampled_cells(spark, monkeypatch, tmp_path):
+    n_rows, fit, seen = 1_200_000, RandomForestRegressor.fit, []
+    rows, some = priced_rows(spark, n_rows), priced_rows(spark, 3000)
+
+    def watched_fit(forest, frame):
+        model = fit(forest, frame)
+        seen.append((model, *frame.selectExpr("count(*)", f"sum({WEIGHT})").first()))
+        return model
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched_fit)
+    trees.fit_random_forest(rows, FEATURES, "label", num_trees=6).save(spark, str(tmp_path / "m"))
+    loaded = trees.TreeModel.load(spark, str(tmp_path / "m"))
+
+    fits, n_points, n_drawn = zip(*seen, strict=True)
+    assert max(n_points) <= 16 * 300
+    assert len(set(n_drawn)) == 6 and n_drawn == pytest.approx([n_rows] * 6, rel=0.005)
+    assert {(m.getBootstrap(), m.getFeatureSubsetStrategy()) for m in fits} == {(False, "onethird")}
+    assert [tree.depth for tree in loaded.ensemble.trees] == [5] * 6
+    assert loaded.importances["strong"] > 0.8
+    error, deviation = loaded.transform(some).selectExpr(
+        "sqrt(avg(pow(prediction - label, 2)))", "stddev(label)"
+    ).first()
+    assert error < 0.65 * deviation
+
+
+def test_resampled_cells_vary_as_a_bootstrap_of_single_rows_does(spark):
+    """Cell 0 has 9,000 rows in several tasks, half labelled -1 and half 1. Cell 1 has one row."""
+    labelled = spark.range(0, 9001, 1, 8).selectExpr("id DIV 9000 AS `x.`", "id % 2 * 2 - 1 AS y")
+    rows = cell_per_row(labelled, ["x."], "y")
+    sizes = resamples.cell_sizes(rows)
+
+    def draw(n_resamples, seed):
+        frames = resamples.resampled_cells(rows, sizes, n_resamples, seed, rows_per_task=2000)
+        return [[(n, mean) for _, n, mean in cells.collect()] for cells in frames]
+
+    drawn = draw(100, seed=-1)
+
+    counts, means = zip(*(crowded for crowded, *_ in drawn), strict=True)
+    lone = [cell for _, *others in drawn for cell in others]
+    assert sizes == (9001, 2, 9000)
+    assert fmean(counts) == pytest.approx(9000, abs=40) and abs(fmean(means)) < 0.005
+    assert (stdev(counts), stdev(means)) == pytest.approx((9000**0.5, 9000**-0.5), rel=0.25)
+    assert 48 <= len(lone) <= 78 and {mean for _, mean in lone} == {-1}
+    assert draw(2, seed=1) == draw(2, seed=1) != draw(2, seed=2)
+
+
+def test_a_tree_on_resampled_cells_is_mllibs_tree_on_the_drawn_rows(table, split, monkeypatch):
+    monkeypatch.setattr(trees, "LONE_FIT_COST_IN_ROWS", 0)
+    # With the label and the id as further features, the same draws come back row by row.
+    rows = cell_per_row(split.train, [*FEATURES, "label", "id"], "label")
+    sizes = resamples.cell_sizes(rows)
+    (draws,) = resamples.resampled_cells(rows, sizes, 1, trees.DEFAULT_SEED, sizes.n_rows)
+    drawn = [row.toArray()[:3] for row, n_times, _ in draws.collect() for _ in range(int(n_times))]
+    resample = table(drawn, "weak double, strong double, label double")
+    on_rows = RandomForestRegressor(numTrees=1, bootstrap=False).fit(vectors(resample))
+
+    on_cells = trees.fit_random_forest(split.train, FEATURES, "label", num_trees=1)
+
+    expected = on_rows.transform(vectors(split.test)).select("id", "prediction").collect()
+    assert_rows(on_cells.transform(split.test).select("id", "prediction"), expected)
+    assert list(on_cells.importances.values()) == pytest.approx(list(on_rows.featureImportances))
+
+
 def test_with_many_values_cells_fit_within_three_percent_of_rows(spark):
     many = train_test_split(priced_rows(spark, 12_000), "id").materialized()
     on_rows = GBTRegressor(maxIter=5).fit(vectors(many.train))

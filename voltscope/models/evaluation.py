@@ -52,9 +52,16 @@ def rmse(predictions: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
     return aggregate(predictions, by, measures)
 
 
-def held_out_rmse(model: Model, split: Split, label: str) -> float | None:
-    """The model's RMSE on the test rows; ``None`` if it predicts none."""
-    return rmse(predict(model, split.test), label).first()["rmse"]
+def rmse_on(model: Model, df: DataFrame, label: str, inputs: Sequence[str] = ()) -> float | None:
+    """The model's RMSE; ``None`` if it predicts no row. For ``inputs``, see ``predict_all``."""
+    return rmse(predict_all({PREDICTION: model}, df, inputs), label).first()["rmse"]
+
+
+def held_out_rmse(
+    model: Model, split: Split, label: str, inputs: Sequence[str] = ()
+) -> float | None:
+    """``rmse_on`` the test rows."""
+    return rmse_on(model, split.test, label, inputs)
 
 
 def errors_by_segment(predictions: DataFrame, label: str, dimensions: Sequence[str]) -> DataFrame:

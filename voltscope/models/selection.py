@@ -10,7 +10,7 @@ from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltscope.models.evaluation import Model, held_out_rmse, predict, rmse
+from voltscope.models.evaluation import Model, held_out_rmse, rmse_on
 from voltscope.models.linear import LinearModel
 from voltscope.models.split import Split
 from voltscope.models.trees import TreeModel
@@ -57,17 +57,21 @@ class ModelInService:
 
 
 def cross_validate(
-    candidates: Mapping[str, Candidate], split: Split, label: str, folds: int = 3
+    candidates: Mapping[str, Candidate],
+    split: Split,
+    label: str,
+    folds: int = 3,
+    inputs: Sequence[str] = (),
 ) -> dict[str, float | None]:
     """Each candidate's mean RMSE over the same folds of the training rows, fitted side by side.
 
-    It is ``None`` if any fold could not be fitted or scored.
+    It is ``None`` if any fold could not be fitted or scored. For ``inputs``, see ``predict_all``.
     """
 
     def error(name: str, fold: int) -> float | None:
         is_held = f"{split.fold(folds)} = {fold}"
         model = candidates[name](split.train.where(f"NOT {is_held}"))
-        return rmse(predict(model, split.train.where(is_held)), label).first()["rmse"]
+        return rmse_on(model, split.train.where(is_held), label, inputs)
 
     tasks = {run: partial(error, *run) for run in product(candidates, range(folds))}
     errors = run_concurrently(split.rows.sparkSession, tasks)
@@ -76,20 +80,25 @@ def cross_validate(
 
 
 def challenge(
-    service: ModelInService, candidates: Mapping[str, Candidate], split: Split, label: str
+    service: ModelInService,
+    candidates: Mapping[str, Candidate],
+    split: Split,
+    label: str,
+    inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the model in service if the best candidate has a lower test error, and report.
 
     The challenger is chosen by cross-validation alone; a tie goes to the one named first, and an
     unknown error ranks last. The report has a row per candidate and one for ``SERVING``.
+    For ``inputs``, which must cover the model in service too, see ``predict_all``.
     """
     spark = split.rows.sparkSession
     serving, n_serving = service.load()
     n_train, n_test = split.sizes
-    cv_rmse = cross_validate(candidates, split, label)
+    cv_rmse = cross_validate(candidates, split, label, inputs=inputs)
     fits = {name: partial(fit, split.train) for name, fit in candidates.items()}
     models = {SERVING: serving, **run_concurrently(spark, fits)}
-    test_rmse = {name: held_out_rmse(model, split, label) for name, model in models.items()}
+    test_rmse = {name: held_out_rmse(model, split, label, inputs) for name, model in models.items()}
 
     challenger = _best(cv_rmse)
     live = _best({name: test_rmse[name] for name in (SERVING, challenger)})

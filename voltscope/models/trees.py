@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from random import Random
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
@@ -26,15 +29,21 @@ from voltscope.models.cells import (
     collapse,
 )
 from voltscope.models.inputs import PREDICTION, Features, all_finite
+from voltscope.models.resamples import cell_sizes, resampled_cells
 from voltscope.models.split import Split
 from voltscope.operators.frames import derive
-from voltscope.runtime import small_frame
+from voltscope.runtime import run_concurrently, small_frame
 
 DEFAULT_SEED = 42
 # Every boosting task carries all the trees since the last checkpoint.
 TREES_PER_CHECKPOINT = 4
 # A forest's task holds a resampling count of four bytes for each of its rows and each tree.
 DRAWS_PER_TASK = 20_000_000
+# A tree that is fitted alone, on cells, has Spark jobs of its own. They take about as long as this
+# many rows take for one tree of a joint fit, and each cell adds to that.
+LONE_FIT_COST_IN_ROWS = 1_000_000
+CELL_COST_IN_ROWS = 20
+TREES_AT_ONCE = 8
 
 _OUTPUT = "_output"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "predictionCol": _OUTPUT}
@@ -89,7 +98,9 @@ def fit_random_forest(
 ) -> TreeModel:
     """Fit the mean of ``num_trees`` trees, each grown on a bootstrap resample of the rows.
 
-    MLlib passes over ``train`` several times, so store it first if it is costly to compute.
+    Where rows far outnumber their cells, each resample is reduced to cells before its tree grows,
+    which spares the pass over the rows for every level. The draws depend on that choice, as they do
+    on the partitioning. ``train`` is read several times, so store it if it is costly to compute.
     """
     rows = cell_per_row(train, features, label)
     if rows.labels is None:
@@ -98,8 +109,13 @@ def fit_random_forest(
     # distance from the mean, for which 0 is the right guess.
     mean, least, greatest, _ = map(literal, rows.labels)
     forest = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed, **_COLUMNS)
-    spread = rows.spread(math.ceil(DRAWS_PER_TASK / num_trees))
-    trees = forest.fit(derive(spread.frame, {LABEL: f"{LABEL} - {mean}"}))
+    centred = {LABEL: f"{LABEL} - {mean}"}
+    sizes, per_task = cell_sizes(rows), math.ceil(DRAWS_PER_TASK / num_trees)
+    if sizes.n_rows > LONE_FIT_COST_IN_ROWS + CELL_COST_IN_ROWS * sizes.n_cells:
+        resamples = resampled_cells(rows, sizes, num_trees, seed, per_task)
+        trees = _tree_per_resample(forest, [derive(cells, centred) for cells in resamples])
+    else:
+        trees = forest.fit(derive(rows.spread(per_task).frame, centred))
     return _assemble(rows, trees, f"greatest({least}, least({mean} + {_OUTPUT}, {greatest}))")
 
 
@@ -168,6 +184,30 @@ def boosting_curve(
     )
 
 
+def _tree_per_resample(
+    forest: RandomForestRegressor, resamples: Sequence[DataFrame]
+) -> RandomForestRegressionModel:
+    """Grow one of the forest's trees on each resample, and join them by MLlib's JVM constructor."""
+    # Left to itself, MLlib offers a node a third of the features only if it fits several trees.
+    subset = "onethird" if len(resamples) > 1 else "all"
+    settings = {param.name: value for param, value in forest.extractParamMap().items()}
+    settings |= {"numTrees": 1, "bootstrap": False, "featureSubsetStrategy": subset}
+
+    def grow(place: int) -> RandomForestRegressionModel:
+        seed = Random(f"{forest.getSeed()}:{place}").getrandbits(63)
+        return RandomForestRegressor(**settings).setSeed(seed).fit(resamples[place])
+
+    spark = resamples[0].sparkSession
+    fits = {place: partial(grow, place) for place in range(len(resamples))}
+    grown = run_concurrently(spark, fits, TREES_AT_ONCE)
+    regression = spark._jvm.org.apache.spark.ml.regression
+    trees = spark._sc._gateway.new_array(regression.DecisionTreeRegressionModel, len(grown))
+    for place, model in grown.items():
+        trees[place] = model._java_obj.trees()[0]
+    joined = regression.RandomForestRegressionModel(forest.uid, trees, grown[0].numFeatures)
+    return RandomForestRegressionModel._from_java(joined.copy(forest._to_java().extractParamMap()))
+
+
 def _assemble(cells: Cells, trees: Transformer | None = None, outcome: Sql = _OUTPUT) -> TreeModel:
     """The pipeline from raw rows to a prediction, which is null if there are no trees."""
     preparation, assembler = cells.feature_stages

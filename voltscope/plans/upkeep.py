@@ -12,7 +12,7 @@ from voltscope.plans.shared_sql import CLEAN, LATEST_MESSAGES, MESSAGES, upper
 from voltscope.registry import pricing
 from voltscope.registry.rules import PRICE
 from voltscope.registry.upkeep import SENT_MONTH, RangeSummary, merge_feed, start_registry
-from voltscope.runtime import new_work_folder
+from voltscope.runtime import cached, new_work_folder
 from voltscope.sources.keyed import KeyedTable
 
 _RECORD = "* EXCLUDE (message_id, change_kind, changed_at, sent_at)"
@@ -40,7 +40,11 @@ def retrained_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     before = inputs.price_split(spark, data_dir)
     service.replace(pricing.fit_linear_price(before.train), n_train=before.sizes[0])
     current = pricing.price_split(merged_registry(spark, data_dir)).materialized()
-    return challenge(service, pricing.RETRAINING_CANDIDATES, current, PRICE)
+    # Fits and scores read the rows dozens of times, and a cache reads far faster than a checkpoint.
+    with cached(current.rows):
+        return challenge(
+            service, pricing.RETRAINING_CANDIDATES, current, PRICE, pricing.MODEL_INPUTS
+        )
 
 
 def refreshed_range_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime
 
 import pytest
@@ -127,6 +128,53 @@ def test_a_small_batch_looks_up_only_its_own_vehicles(spark, deliver, tmp_path):
     assert_rows(job.result(), [("Birch", 10_238, 100.0), ("Elm", 2, 100.0)])
 
 
+def test_a_block_reaches_python_in_three_columns(spark, deliver, tmp_path, capsys):
+    query = CountyRanges(spark, str(tmp_path / "job")).start(deliver([message(1, "new", 1)]))
+    query.awaitTermination()
+
+    query.explain()
+
+    shuffled = re.search(r"Exchange .*\n.*Project \[(.*)\]", capsys.readouterr().out)[1]
+    assert re.fullmatch(r"array\(.*\) AS numbers#\d+, county#\d+, shiftright.*", shuffled)
+
+
+def test_a_batch_changes_the_totals_once_per_vehicle(spark, deliver, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    changes = []
+
+    class Watched(CountyRanges):
+        def _apply(self, batch, number):
+            changes.append(sorted(map(tuple, batch.collect())))
+            return True
+
+    moves = [message(day, "update", 1, day=day, county=f"County {day}") for day in range(1, 6)]
+    job = Watched(spark, str(tmp_path / "job"))
+    for messages in ([message(0, "new", 1)], moves, moves):
+        job.start(deliver(messages)).awaitTermination()
+
+    assert changes == [[("Birch", 1, 100)], [("Birch", -1, -100), ("County 5", 1, 100)], []]
+
+
+def test_county_means_with_gaps_copies_and_extreme_ids(spark, deliver, tmp_path):
+    job = CountyRanges(spark, str(tmp_path / "job"))
+    top = 2**63 - 1
+    extremes = [message(top - 1, "new", top)] * 2 + [message(1, "new", top - 1, electric_range=300)]
+    gaps = [
+        message(2, "new", -top, county=None),
+        message(3, "new", 0, electric_range=None),
+        message(4, "new", 1),
+        message(5, "new", None, county=""),
+        message(6, "new", 1000, county="Oak") | {"changed_at": None},
+        message(None, "new", 2000, county="Oak"),
+    ]
+    moves = [message(top, "update", top, county="Elm")]
+    moves += [message(7 + i, "update", v, day=1, county="Elm") for i, v in enumerate([1, -top])]
+    unchanged = [("", 1, 100.0), ("Oak", 2, 100.0)]
+
+    assert_rows(job.catch_up(deliver([], extremes, gaps), 1), [("Birch", 3, 500 / 3), *unchanged])
+    assert_rows(job.catch_up(deliver(moves)), [("Birch", 1, 300.0), ("Elm", 3, 100.0), *unchanged])
+
+
 def test_times_of_change_are_compared_as_written(spark, deliver, tmp_path):
     # The session's clocks skip from 2:00 to 3:00 on this day.
     times = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 3, 10)]

stream_county_range: hand Python fewer columns per block of vehicles

Symptom: Keeping county ranges current took 6,627 CPU seconds per GB of feed, 6,407 of them in Python.
Evidence: The state step took 138 task seconds on 500,000 messages and the scan 2. Spark built six pandas Series for each of 64,364 blocks of ids, which hold 5.5 vehicles on average.
Fix: A message's numbers travel in one column, so a block needs three Series. Its answer has one net change per vehicle and is typed once per Arrow batch. The state's layout is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1884 -> 1131 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 10063 -> 5486 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 59 -> 38 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1926 -> 1195 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from voltscope.functions.sql import all_of, only_if
+from voltscope.functions.sql import all_of, array, only_if
 from voltscope.operators.changes import latest_per_key
 from voltscope.operators.frames import derive
 from voltscope.operators.summaries import sum_by
@@ -31,6 +32,7 @@ _MICROSECOND_OF_CHANGE = (
     "(1440L * unix_date(date(changed_at)) + 60 * hour(changed_at) + minute(changed_at)) * 60000000"
     " + bigint(extract(SECOND FROM changed_at) * 1000000)"
 )
+_EARLIEST = f"{-(2**63)}L"
 
 _latest_messages = partial(latest_per_key, key=VEHICLE, version=MESSAGE_ORDER)
 
@@ -86,25 +88,38 @@ class CountyRanges(UpdateJob):
 
 
 def _county_changes(messages: DataFrame) -> DataFrame:
-    """What each batch adds to the counties' ``n`` and ``total_range``, or takes from them."""
+    """What each batch adds to the counties' ``n`` and ``total_range``, or takes from them.
+
+    Spark builds a pandas Series for every column of every block, which costs more than the work on
+    the block's messages. So the four numbers of a message travel in one column.
+    """
+    output_columns = pd.Index(["county", "n", "total_range"])
 
     def update(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState):
-        stored = state.get[0] if state.exists else []
-        vehicles = {vehicle: rest for vehicle, *rest in stored}
-        changes = []
+        stored = {vehicle: rest for vehicle, *rest in state.get[0]} if state.exists else {}
+        newer = {}
         for batch in batches:
-            for vehicle, *arrived, _ in batch.itertuples(index=False, name=None):
-                before = vehicles.get(vehicle)
-                if before is None or arrived[:2] > before[:2]:
-                    vehicles[vehicle] = arrived
-                    changes += [(1, *arrived[2:]), *([(-1, *before[2:])] if before else [])]
-        if changes:
-            state.update(([(vehicle, *rest) for vehicle, rest in vehicles.items()],))
+            for numbers, county, _ in batch.to_numpy().tolist():
+                vehicle, moment, message_id, miles = numbers.tolist()
+                before = newer.get(vehicle) or stored.get(vehicle)
+                if before is None or [moment, message_id] > before[:2]:
+                    newer[vehicle] = [moment, message_id, county, miles]
+        if newer:
+            state.update(([(vehicle, *rest) for vehicle, rest in (stored | newer).items()],))
+        changes = [(1, *arrived[2:]) for arrived in newer.values()]
+        changes += [(-1, *stored[vehicle][2:]) for vehicle in newer if vehicle in stored]
         counted = [(county, n, n * miles) for n, county, miles in changes if county is not None]
         if counted:
-            yield pd.DataFrame(counted, columns=["county", "n", "total_range"])
-
-    blocks = derive(messages, {"block": f"shiftright({VEHICLE}, {_BLOCK_BITS})"})
+            # Left as objects, the values get their types once per Arrow batch and not per block.
+            yield pd.DataFrame(np.array(counted, object), columns=output_columns, dtype=object)
+
+    # One null would turn all the numbers of its block into floats.
+    order = [f"ifnull({name}, {_EARLIEST})" for name in ("moment", "message_id")]
+    added = {
+        "numbers": array([VEHICLE, *order, "miles"]),
+        "block": f"shiftright({VEHICLE}, {_BLOCK_BITS})",
+    }
+    blocks = derive(messages, added).select("numbers", "county", "block")
     return blocks.groupBy("block").applyInPandasWithState(
         update,
         outputStructType="county string, n bigint, total_range bigint",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -40,6 +41,33 @@ def test_counts_equal_plain_counting(table, texts):
     assert_rows(statistics.select(*COUNTS), [(i, *counted(text)) for i, text in rows])
 
 
+def test_words_and_marks_are_counted_across_odd_spacing_and_scripts(table):
+    def marks(text):
+        words = words_of(text)
+        chars = "".join(words)
+        return {
+            "n_words": len(words),
+            "word_chars": len(chars),
+            "n_short_words": sum(len(word) <= 3 and word.isalpha() for word in words),
+            "n_non_letters": sum(not char.isalpha() for char in chars),
+            "n_capitals": sum(char.isupper() for char in chars),
+            "n_symbols": chars.count("#"),
+            "n_exclamations": chars.count("!"),
+            "n_sentence_ends": sum(word[-1] in ".!" for word in words),
+            "n_noisy_words": sum(bool(re.search("[7#]|!.", word)) for word in words),
+        }
+
+    # Garbled texts, made up for the test.
+    chance = random.Random(0)
+    alphabet = "       \t\n\x0b\x0c\r\x1c\xa0aaaaaaaéж中𝐚A𝐀😀.!#7"
+    texts = ["".join(chance.choices(alphabet, k=size % 60)) for size in range(600)]
+    rows = [(1, None), (1, None), (None, " "), (2, "No! it is not. "), *enumerate(texts)]
+
+    statistics = text_statistics(table(rows, DOCUMENTS)).select("doc_id", *marks(""))
+
+    assert_rows(statistics, [(doc_id, *marks(text).values()) for doc_id, text in rows])
+
+
 def test_accuracies_are_recovered_without_labels(table):
     chance = np.random.default_rng(0)
     accuracies = np.array([0.95, 0.9, 0.85, 0.7, 0.55])
@@ -79,6 +107,13 @@ def test_statistics_need_no_python_and_no_shuffle(spark, small_data, capsys):
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
 
 
+def test_no_pattern_collects_its_matches_from_the_whole_text(spark, small_data, capsys):
+    text_statistics(spark.read.parquet(f"{small_data}/documents.parquet")).explain()
+
+    searches = re.findall(r"(regexp_\w+)\(lambda body#", capsys.readouterr().out)
+    assert searches == ["regexp_replace"]
+
+
 def test_the_job_counts_exactly_and_tells_junk_from_prose(spark, medium_data, documents):
     result = queries.quality_verdicts(spark, medium_data)
 

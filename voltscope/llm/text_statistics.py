@@ -8,14 +8,19 @@ from voltscope.functions.sql import Sql, literal, record
 from voltscope.llm.corpus import TEXT, WORD
 
 REPEAT_WINDOW = 5
+SHORT_WORD_LETTERS = 3
 
-# Statistics that count the matches of a pattern.
+_SPACE = r"\s"
+_PLAIN_WORDS = r" [\p{Ll} ]* "
+_FROM_FIRST_NON_LETTER = r"[^\p{L} ]\S*"
+
+# Statistics that count the matches of a pattern. Runs of words in lower-case letters, which are
+# most of any prose, are cut out first. So a match must lie within a word that is not of that kind.
 PATTERNS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_non_letters": r"[^\p{IsAlphabetic}\s]",
     "n_capitals": r"\p{Lu}",
     "n_sentence_ends": r"[.!?](?!\S)",
-    "n_short_words": r"(?:^|\s)\p{L}{1,3}+(?!\S)",
     "n_noisy_words": r"[0-9#*$%&|<>=+@^~_{}\\!?](?:\S+|(?<![!?]))",
 }
 
@@ -42,25 +47,28 @@ def text_statistics(docs: DataFrame, *carried: Sql) -> DataFrame:
 
     Words lie between ASCII white space. Besides ``PATTERNS``, the counts are ``n_words``,
     ``n_distinct_words``, ``word_chars``, ``n_exclamations``, ``n_lines`` (those with a word),
-    ``n_dup_lines`` (equal to an earlier one), ``n_doubled_words`` (equal to the one before) and
-    ``n_repeat_words`` (in any window of five words that occurs more than once). A null or empty
-    text counts zero throughout.
+    ``n_dup_lines`` (equal to an earlier one), ``n_doubled_words`` (equal to the one before),
+    ``n_short_words`` (up to three letters and nothing else) and ``n_repeat_words`` (in any window
+    of five words that occurs more than once). A null or empty text counts zero throughout.
     """
     counts = {
         "n_words": "size(words)",
-        "word_chars": "length(concat_ws('', words))",
+        "word_chars": "length(body) - (size(pieces) - 1)",
         "n_distinct_words": "size(array_distinct(hashes))",
         "n_repeat_words": _repeat_words("hashes"),
         "n_doubled_words": "size(filter(hashes, (word, i) -> word = get(hashes, i - 1)))",
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        "n_exclamations": "octet_length(body) - octet_length(replace(body, '!'))",
-        **{name: f"regexp_count(body, {literal(pattern)})" for name, pattern in PATTERNS.items()},
+        "n_exclamations": "octet_length(rest) - octet_length(replace(rest, '!'))",
+        "n_short_words": _short_words("words"),
+        **{name: f"regexp_count(rest, {literal(pattern)})" for name, pattern in PATTERNS.items()},
     }
     measured = _let(
         record({name: f"CAST({count} AS BIGINT)" for name, count in counts.items()}),
         body=TEXT,
-        words=f"regexp_extract_all(body, {literal(WORD)}, 0)",
+        rest=f"regexp_replace(body, {literal(_PLAIN_WORDS)}, ' ')",
+        pieces=f"split(body, {literal(_SPACE)})",
+        words="filter(pieces, piece -> piece != '')",
         hashes="transform(words, word -> xxhash64(word))",
         lines=f"filter(split(body, '\\n'), line -> line RLIKE {literal(WORD)})",
     )
@@ -68,6 +76,14 @@ def text_statistics(docs: DataFrame, *carried: Sql) -> DataFrame:
     return rows.selectExpr("*", *(f"{ratio} AS {name}" for name, ratio in RATIOS.items()))
 
 
+def _short_words(words: Sql) -> Sql:
+    """One search through all words of few characters finds those that are not only letters."""
+    return _let(
+        f"size(brief) - regexp_count(array_join(brief, ' '), {literal(_FROM_FIRST_NON_LETTER)})",
+        brief=f"filter({words}, word -> length(word) <= {SHORT_WORD_LETTERS})",
+    )
+
+
 def _repeat_words(hashes: Sql) -> Sql:
     """Sorting brings equal windows together, so a text of n words costs n log n."""
     window = ", ".join(f"{hashes}[at + {shift}]" for shift in range(REPEAT_WINDOW))

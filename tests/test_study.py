@@ -8,7 +8,7 @@ from tests.comparison import assert_matches_sql, assert_rows, connect
 from voltscope.models.tuning import Grid
 from voltscope.plans import inputs
 from voltscope.plans.index import JOBS, statement_of
-from voltscope.registry import cleaning, pricing, study
+from voltscope.registry import charts, cleaning, pricing, reports, study
 from voltscope.registry.study import run_study
 from voltscope.sources.stored import StoredTable
 
@@ -42,6 +42,39 @@ def test_cleaning_twice_changes_nothing(spark, odd_data, stage):
     assert_rows(stage(once), once.collect())
 
 
+@pytest.mark.parametrize("data", ["odd_data", "constant_data", "empty_data"])
+def test_shared_counts_give_the_results_of_the_rows(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    registrations = inputs.registrations(spark, data_dir)
+    groups = [
+        (study.ANALYSES_OF_RANGE_COUNTS, charts.range_counts(registrations)),
+        (study.ANALYSES_OF_ADOPTION_COUNTS, reports.adoption_counts(registrations)),
+    ]
+
+    with connect(data_dir) as connection:
+        for analyses, counts in groups:
+            for name, analysis in analyses.items():
+                statement = statement_of(JOBS[JOB_OF_RESULT[name]])
+                assert_matches_sql(analysis(registrations, counts=counts), connection, statement)
+
+
+def test_four_range_charts_take_three_passes(spark, constant_data, tmp_path, monkeypatch):
+    registrations = inputs.registrations(spark, constant_data)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def tallied(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    names = ("histogram", "scatter_density", "scatter_by_segment", "box_stats")
+    monkeypatch.setattr(study, "RESULTS", ("clean_registry", *names))
+    run_study(registrations.mapInArrow(tallied, registrations.schema), str(tmp_path))
+
+    passes_for_cleaning = 1
+    assert rows_read.value == (passes_for_cleaning + 3) * registrations.count()
+
+
 def test_an_absent_column_stops_the_study_before_it_writes(spark, odd_data, tmp_path):
     incomplete = inputs.registrations(spark, odd_data).drop("county", "base_msrp")
 

@@ -53,11 +53,14 @@ class Axis:
 NO_AXIS = Axis(low=0.0, high=1.0, bins=0)
 
 
-def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
-    """``(bin, bin_low, bin_high, n)`` for all bins, empty ones included; no rows without data."""
+def histogram(df: DataFrame, column: str, bins: int = 20, weight: Sql = "1") -> DataFrame:
+    """``(bin, bin_low, bin_high, n)`` for all bins, empty ones included; no rows without data.
+
+    Each row counts ``weight`` times.
+    """
     usable, axes = _measure(df, [column], bins)
     (axis,) = axes or [NO_AXIS]
-    hits = usable.selectExpr(f"{axis.bin_of(column)} AS bin", "1 AS n")
+    hits = usable.selectExpr(f"{axis.bin_of(column)} AS bin", f"{weight} AS n")
     every_bin = df.sparkSession.range(0, axis.bins, 1, 1).selectExpr("int(id) AS bin", "0 AS n")
     counts = aggregate(hits.union(every_bin), ["bin"], {"n": "sum(n)"})
     return counts.orderBy("bin").selectExpr(
@@ -66,10 +69,18 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
 
 
 def scatter_density(
-    df: DataFrame, x: str, y: str, bins: int = 50, by: Sequence[str] = ()
+    df: DataFrame,
+    x: str,
+    y: str,
+    bins: int = 50,
+    by: Sequence[str] = (),
+    extremes: DataFrame | None = None,
 ) -> DataFrame:
-    """``(x_bin, y_bin, x_low, y_low, n)`` for each occupied cell; groups share the axes."""
-    usable, axes = _measure(df, [x, y], bins)
+    """``(x_bin, y_bin, x_low, y_low, n)`` for each occupied cell; groups share the axes.
+
+    ``extremes``, a few of the points that include the outermost ones, spares the first pass.
+    """
+    usable, axes = _measure(df, [x, y], bins, extremes)
     x_axis, y_axis = axes or [NO_AXIS, NO_AXIS]
     cells = usable.selectExpr(
         *idents(by), f"{x_axis.bin_of(x)} AS x_bin", f"{y_axis.bin_of(y)} AS y_bin"
@@ -83,17 +94,32 @@ def scatter_density(
 
 
 def scatter_by_segment(
-    df: DataFrame, x: str, y: str, column: str, segments: Mapping[str, str], bins: int = 50
+    df: DataFrame,
+    x: str,
+    y: str,
+    column: str,
+    segments: Mapping[str, str],
+    bins: int = 50,
+    extremes: DataFrame | None = None,
 ) -> DataFrame:
-    """``scatter_density`` per ``segment``, on axes that span just the given segments."""
-    return scatter_density(label_segments(df, column, segments), x, y, bins, by=["segment"])
+    """``scatter_density`` per ``segment``, on axes that span just the given segments.
+
+    Any ``extremes`` must include the outermost points of each segment.
+    """
+    if extremes is not None:
+        extremes = label_segments(extremes, column, segments)
+    return scatter_density(label_segments(df, column, segments), x, y, bins, ["segment"], extremes)
 
 
-def _measure(df: DataFrame, columns: Sequence[str], bins: int) -> tuple[DataFrame, list[Axis]]:
+def _measure(
+    df: DataFrame, columns: Sequence[str], bins: int, extremes: DataFrame | None = None
+) -> tuple[DataFrame, list[Axis]]:
     """The rows that can be placed, and an axis per column; no axes if there is no such row."""
     if bins < 1:
         raise ValueError("There must be at least one bin")
-    usable = df.where(all_of(is_finite(column) for column in idents(columns)))
+    is_usable = all_of(is_finite(column) for column in idents(columns))
+    usable = df.where(is_usable)
+    points = usable if extremes is None else extremes.where(is_usable)
     values = [as_double(column) for column in idents(columns)]
-    spans = usable.selectExpr(*(f"array(min({value}), max({value}))" for value in values)).first()
+    spans = points.selectExpr(*(f"array(min({value}), max({value}))" for value in values)).first()
     return usable, [Axis(low, high, bins) for low, high in spans if low is not None]

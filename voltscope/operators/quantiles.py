@@ -28,13 +28,16 @@ def exact_quantiles(
     return _quantiles(frequencies, levels).withColumnRenamed("_key", key)
 
 
-def box_stats(df: DataFrame, key: str, value: str, reach: float = 1.5) -> DataFrame:
+def box_stats(
+    df: DataFrame, key: str, value: str, reach: float = 1.5, weight: Sql = "1"
+) -> DataFrame:
     """Per group: ``n``, the quartiles, the whiskers and ``n_outliers``.
 
     The fences lie ``reach`` box lengths beyond the box. A whisker ends at the furthest value
     within its fence, but never inside the box. Values strictly beyond a fence are outliers.
+    Each row counts ``weight`` times.
     """
-    frequencies = value_frequencies(measured_rows(df, key, value), key, value)
+    frequencies = value_frequencies(measured_rows(df, key, value), key, value, weight)
     measures = {
         "n": "sum(_n)",
         "whisker_low": f"min(least({only_if('_value >= _low_fence', '_value')}, q1))",

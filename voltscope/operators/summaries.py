@@ -10,16 +10,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from voltscope.functions.sql import ident
+from voltscope.functions.sql import Sql, ident
 from voltscope.operators.cleaning import drop_missing, fill_constant
 from voltscope.operators.frames import aggregate, derive, other_columns
 from voltscope.operators.ordering import descending, number_rows, sort_by, top_per_group
 from voltscope.operators.projection import filter_not_null
 
 
-def frequencies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row count ``n`` of every combination of the keys that occurs, in no order."""
-    return aggregate(df, keys, {"n": "count(*)"})
+def frequencies(df: DataFrame, keys: Sequence[str], weight: Sql | None = None) -> DataFrame:
+    """The row count ``n`` of every combination of the keys that occurs, in no order.
+
+    With a ``weight``, each row counts that many times.
+    """
+    return aggregate(df, keys, {"n": f"sum({weight})" if weight else "count(*)"})
 
 
 def count_by(df: DataFrame, key: str) -> DataFrame:
@@ -32,9 +35,9 @@ def cross_counts(df: DataFrame, row_key: str, column_key: str) -> DataFrame:
     return sort_by(frequencies(df, [row_key, column_key]), [row_key, column_key])
 
 
-def value_counts(df: DataFrame, column: str) -> DataFrame:
+def value_counts(df: DataFrame, column: str, weight: Sql | None = None) -> DataFrame:
     """The whole frequency table, with ``place`` counting from the most frequent value."""
-    return number_rows(frequencies(df, [column]), [descending("n"), column], ties=False)
+    return number_rows(frequencies(df, [column], weight), [descending("n"), column], ties=False)
 
 
 def top_k_by_count(df: DataFrame, column: str, k: int = 10) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from voltscope.functions.sql import Sql, only_if
 from voltscope.operators import binning, intervals, quantiles
+from voltscope.operators.frames import aggregate
 from voltscope.operators.sampling import sample_per_group
 from voltscope.operators.trends import monthly_trend
 from voltscope.registry.cleaning import priced_rows, ranged_rows, segmented_rows
-from voltscope.registry.rules import PRICE, RANGE, SEGMENTS, VEHICLE
+from voltscope.registry.rules import HAS_PRICE, PRICE, RANGE, SEGMENTS, VEHICLE
+from voltscope.runtime import materialize
 
 _GRID_NAMES = {
     "x_bin": "range_bin",
@@ -23,22 +26,40 @@ def registration_trend(registrations: DataFrame) -> DataFrame:
     return monthly_trend(registrations, "registered_on").orderBy("month_end")
 
 
-def range_histogram(registrations: DataFrame, bins: int = 20) -> DataFrame:
+def range_counts(registrations: DataFrame) -> DataFrame:
+    """Per make, type and known range: the row count, and the least and greatest known price.
+
+    Given these ``counts``, the histogram and the box plot need no pass over the rows, and a density
+    grid needs one instead of two.
+    """
+    price = only_if(HAS_PRICE, PRICE)
+    measures = {"n": "count(*)", "price_span": f"array(min({price}), max({price}))"}
+    return materialize(aggregate(ranged_rows(registrations), ["make", "ev_type", RANGE], measures))
+
+
+def range_histogram(
+    registrations: DataFrame, bins: int = 20, counts: DataFrame | None = None
+) -> DataFrame:
     """Histogram of the known ranges."""
-    counts = binning.histogram(ranged_rows(registrations), RANGE, bins)
-    return counts.withColumnRenamed("bin", "range_bin")
+    rows, weight = _weighted_ranges(registrations, counts)
+    return binning.histogram(rows, RANGE, bins, weight).withColumnRenamed("bin", "range_bin")
 
 
-def range_price_density(registrations: DataFrame, bins: int = 50) -> DataFrame:
+def range_price_density(
+    registrations: DataFrame, bins: int = 50, counts: DataFrame | None = None
+) -> DataFrame:
     """Range against price as counts on a grid, in place of a point for every vehicle."""
-    grid = binning.scatter_density(priced_rows(registrations), RANGE, PRICE, bins)
+    rows, extremes = priced_rows(registrations), _outermost_points(counts)
+    grid = binning.scatter_density(rows, RANGE, PRICE, bins, extremes=extremes)
     return grid.withColumnsRenamed(_GRID_NAMES)
 
 
-def range_price_density_by_segment(registrations: DataFrame, bins: int = 50) -> DataFrame:
+def range_price_density_by_segment(
+    registrations: DataFrame, bins: int = 50, counts: DataFrame | None = None
+) -> DataFrame:
     """Range against price for battery and plug-in hybrid vehicles, on one shared grid."""
-    rows = priced_rows(registrations)
-    grid = binning.scatter_by_segment(rows, RANGE, PRICE, "ev_type", SEGMENTS, bins)
+    rows, extremes = priced_rows(registrations), _outermost_points(counts)
+    grid = binning.scatter_by_segment(rows, RANGE, PRICE, "ev_type", SEGMENTS, bins, extremes)
     return grid.withColumnsRenamed(_GRID_NAMES)
 
 
@@ -48,9 +69,10 @@ def range_price_sample(registrations: DataFrame, size: int = 1000) -> DataFrame:
     return sample_per_group(points, "segment", size)
 
 
-def range_boxes(registrations: DataFrame) -> DataFrame:
+def range_boxes(registrations: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Box plot of range per make."""
-    return quantiles.box_stats(ranged_rows(registrations), "make", RANGE)
+    rows, weight = _weighted_ranges(registrations, counts)
+    return quantiles.box_stats(rows, "make", RANGE, weight=weight)
 
 
 def range_outliers(registrations: DataFrame) -> DataFrame:
@@ -68,3 +90,13 @@ def range_bars_bootstrap(registrations: DataFrame) -> DataFrame:
     """Bar chart of mean range per make, with 95% bootstrap intervals, which suit rare makes."""
     rows = ranged_rows(registrations)
     return intervals.mean_ci_bootstrap(rows, "make", RANGE, output="avg_range")
+
+
+def _weighted_ranges(registrations: DataFrame, counts: DataFrame | None) -> tuple[DataFrame, Sql]:
+    return (ranged_rows(registrations), "1") if counts is None else (counts, "n")
+
+
+def _outermost_points(counts: DataFrame | None) -> DataFrame | None:
+    if counts is None:
+        return None
+    return counts.selectExpr("ev_type", RANGE, f"explode(price_span) AS {PRICE}")

@@ -5,6 +5,8 @@ Those that cover the clean rows accept the stored clean registry as well as the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from voltscope.functions.sql import literal
@@ -18,6 +20,8 @@ from voltscope.registry import cleaning, rules
 from voltscope.registry.rules import DISTRICT, PRICE, RANGE, YEAR
 from voltscope.runtime import materialize
 
+_LEADING = ("model", DISTRICT, "city")
+
 
 def range_and_price_summary(registrations: DataFrame) -> DataFrame:
     """Count, mean, deviation and extremes of the known ranges and of the known prices."""
@@ -36,23 +40,36 @@ def correlation_report(registrations: DataFrame) -> DataFrame:
     return corr_sections(cleaning.without_placeholders(ranged), sections)
 
 
-def fleet_variety(registrations: DataFrame) -> DataFrame:
+def adoption_counts(registrations: DataFrame) -> DataFrame:
+    """Clean rows per model year, per model, per district and per city, from one pass.
+
+    Given these ``counts``, a report needs no pass of its own.
+    """
+    counts = aggregate_by_each(_clean(registrations), [YEAR, *_LEADING], {"n": "count(*)"})
+    return materialize(counts)
+
+
+def fleet_variety(registrations: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """How many different model years, models and districts the clean rows hold."""
-    return profiling.distinct_counts(_clean(registrations), [YEAR, "model", DISTRICT])
+    columns = [YEAR, "model", DISTRICT]
+    if counts is None:
+        return profiling.distinct_counts(_clean(registrations), columns)
+    parts = (profiling.distinct_counts(_counts_of(counts, name), [name]) for name in columns)
+    return reduce(DataFrame.union, parts)
 
 
-def adoption_report(registrations: DataFrame, k: int = 10) -> DataFrame:
+def adoption_report(
+    registrations: DataFrame, k: int = 10, counts: DataFrame | None = None
+) -> DataFrame:
     """Clean rows per model year in year order, and the ``k`` leading models, districts and cities.
 
     All four are counted in one pass.
     """
-    leading = ["model", DISTRICT, "city"]
-    counts = materialize(
-        aggregate_by_each(_clean(registrations), [YEAR, *leading], {"n": "count(*)"})
-    )
-    years = number_rows(counts.where(f"dimension = '{YEAR}'"), [YEAR], ties=False)
+    if counts is None:
+        counts = adoption_counts(registrations)
+    years = number_rows(_counts_of(counts, YEAR), [YEAR], ties=False)
     leaders = top_per_group(
-        counts.where(f"dimension <> '{YEAR}'"), ["dimension"], [descending("n"), *leading], k
+        counts.where(f"dimension <> '{YEAR}'"), ["dimension"], [descending("n"), *_LEADING], k
     )
     return years.unionByName(leaders).selectExpr("dimension", "int(place) AS place", "item", "n")
 
@@ -75,9 +92,11 @@ def range_by_year_and_make(registrations: DataFrame) -> DataFrame:
     return summaries.mean_by(_clean(registrations), [YEAR, "make"], RANGE, "avg_range")
 
 
-def city_ranking(registrations: DataFrame) -> DataFrame:
+def city_ranking(registrations: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Every city with its number of clean rows and its place by that number."""
-    return summaries.value_counts(_clean(registrations), "city")
+    if counts is None:
+        return summaries.value_counts(_clean(registrations), "city")
+    return summaries.value_counts(_counts_of(counts, "city"), "city", weight="n")
 
 
 def types_by_country(registrations: DataFrame) -> DataFrame:
@@ -119,6 +138,10 @@ def range_price_by_segment(registrations: DataFrame) -> DataFrame:
     return aggregate(cleaning.priced_rows(registrations), ["make", "ev_type"], measures)
 
 
+def _counts_of(counts: DataFrame, dimension: str) -> DataFrame:
+    return counts.where(f"dimension = {literal(dimension)}")
+
+
 def _clean(registrations: DataFrame) -> DataFrame:
     """Clean rows with years and districts as integers; the stored clean registry has doubles."""
     codes = {name: f"int({name})" for name in (YEAR, DISTRICT)}

@@ -21,31 +21,42 @@ from voltscope.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
-Analysis = Callable[[DataFrame], DataFrame]
+Analysis = Callable[..., DataFrame]
 
 ANALYSES_OF_ALL_ROWS: dict[str, Analysis] = {
     "registry_profile": table_profile,
     "duplicate_count": quality.duplicates_by_stage,
     "describe_numeric": reports.range_and_price_summary,
     "monthly_trend": charts.registration_trend,
-    "histogram": charts.range_histogram,
-    "scatter_density": charts.range_price_density,
-    "scatter_by_segment": charts.range_price_density_by_segment,
-    "box_stats": charts.range_boxes,
     "mean_ci": charts.range_bars,
     "correlation_report": reports.correlation_report,
 }
 ANALYSES_OF_CLEAN_ROWS: dict[str, Analysis] = {
-    "distinct_counts": reports.fleet_variety,
-    "adoption_report": reports.adoption_report,
     "mean_by_filled": reports.range_by_state,
     "county_range_ranking": reports.county_range_ranking,
     "mean_by": reports.range_by_year_and_make,
-    "value_counts": reports.city_ranking,
     "cross_counts": reports.types_by_country,
 }
+ANALYSES_OF_RANGE_COUNTS: dict[str, Analysis] = {
+    "histogram": charts.range_histogram,
+    "scatter_density": charts.range_price_density,
+    "scatter_by_segment": charts.range_price_density_by_segment,
+    "box_stats": charts.range_boxes,
+}
+ANALYSES_OF_ADOPTION_COUNTS: dict[str, Analysis] = {
+    "distinct_counts": reports.fleet_variety,
+    "adoption_report": reports.adoption_report,
+    "value_counts": reports.city_ranking,
+}
 MODEL_RESULTS = ("compare_models", "feature_importances")
-RESULTS = ("clean_registry", *ANALYSES_OF_ALL_ROWS, *ANALYSES_OF_CLEAN_ROWS, *MODEL_RESULTS)
+RESULTS = (
+    "clean_registry",
+    *ANALYSES_OF_ALL_ROWS,
+    *ANALYSES_OF_RANGE_COUNTS,
+    *ANALYSES_OF_CLEAN_ROWS,
+    *ANALYSES_OF_ADOPTION_COUNTS,
+    *MODEL_RESULTS,
+)
 
 
 def run_study(
@@ -60,7 +71,8 @@ def run_study(
 
     A result lies at ``<output_folder>/<result_name>``, where ``StoredTable`` reads it, and is
     also published in the catalog if ``database`` is given. The registry is cleaned once, and the
-    grouped reports and the models read the stored clean table.
+    grouped reports and the models read the stored clean table. Counts that several results rest
+    on are taken once.
 
     Each table is replaced atomically, so after a stop the study can simply run again. With
     ``resume`` it continues the run that began last, provided that one read the same files, and
@@ -82,6 +94,12 @@ def run_study(
             tables[name].replace(analysis(rows))
             logger.info("Saved %s", name)
 
+    def save_counted(analyses: dict[str, Analysis], count: Analysis, rows: DataFrame) -> None:
+        if pending.intersection(analyses):
+            counts = count(rows)
+            for name, analysis in analyses.items():
+                save_analysis(name, partial(analysis, counts=counts), rows)
+
     def save_models(rows: DataFrame) -> None:
         if pending.intersection(MODEL_RESULTS):
             split = pricing.price_split(rows).materialized()
@@ -92,7 +110,15 @@ def run_study(
 
     save_analysis("clean_registry", clean_registry, registrations)
     clean = tables["clean_registry"].read()
-    tasks = {"models": partial(save_models, clean)}
+    tasks = {
+        "models": partial(save_models, clean),
+        "range_counts": partial(
+            save_counted, ANALYSES_OF_RANGE_COUNTS, charts.range_counts, registrations
+        ),
+        "adoption_counts": partial(
+            save_counted, ANALYSES_OF_ADOPTION_COUNTS, reports.adoption_counts, clean
+        ),
+    }
     for analyses, rows in ((ANALYSES_OF_ALL_ROWS, registrations), (ANALYSES_OF_CLEAN_ROWS, clean)):
         for name, analysis in analyses.items():
             tasks[name] = partial(save_analysis, name, analysis, rows)

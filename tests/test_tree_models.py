@@ -80,6 +80,20 @@ def test_search_equals_fitting_every_setting_separately(split):
     assert column(report, "test_rmse") == [None, None, None, pytest.approx(test_rmse)]
 
 
+def test_only_the_winning_depth_is_refitted(split, monkeypatch):
+    depths = []
+
+    def boost(cells, n_rounds, depth):
+        depths.append(depth)
+        return trees.boost(cells, n_rounds, depth)
+
+    monkeypatch.setattr(tuning, "boost", boost)
+    search = tuning.grid_search(split, FEATURES, "label", tuning.Grid([1, 3], [1], folds=2))
+
+    assert search.best.max_depth == 3
+    assert sorted(depths) == [1, 1, 3, 3, 3]
+
+
 def test_test_rows_play_no_part_in_a_search(split):
     spoiled_label = f"IF({split.is_test}, 1e9, label) AS label"
     spoiled = split.transform(lambda rows: rows.selectExpr("* EXCEPT (label)", spoiled_label))

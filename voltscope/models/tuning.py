@@ -63,9 +63,9 @@ def grid_search(
     """Validate all settings on the same folds of the training rows, and refit the best.
 
     The rows are read once. A shorter boosted model is the beginning of a longer one, so one fit
-    per depth and fold scores every number of trees, and one more per depth, on all training
-    rows, holds the refit of whichever wins. For the default grid that makes 12 fits instead of
-    28, and none waits for another: up to ``parallelism``, by default all, run at the same time.
+    per depth and fold scores every number of trees. Up to ``parallelism`` of these, by default
+    all, run at the same time. Only the winning depth is then fitted on all training rows. For the
+    default grid that makes 10 fits instead of 28.
 
     Ties go to the simpler setting. A fold with nothing to fit or to score is left out of the mean.
     """
@@ -76,7 +76,7 @@ def grid_search(
         model = boost(cells.where(f"NOT {is_held}"), max(grid.n_rounds), depth)
         return model, rmse_by_round(model, cells.where(is_held))
 
-    runs = product(grid.depths, [*range(grid.folds), None])
+    runs = product(grid.depths, range(grid.folds))
     tasks = {run: partial(fit, *run) for run in runs}
     outcomes = run_concurrently(split.rows.sparkSession, tasks, parallelism)
     curves = {run: curve for run, (_, curve) in outcomes.items()}
@@ -88,7 +88,7 @@ def grid_search(
 
     cv_rmse = {setting: mean_rmse(setting) for setting in grid.settings}
     best = min(cv_rmse, key=lambda s: math.inf if cv_rmse[s] is None else cv_rmse[s])
-    refitted, _ = outcomes[best.max_depth, None]
+    refitted, _ = fit(best.max_depth, None)
     return Search(cv_rmse, best, first_trees(refitted, best.n_rounds))
 
 
